@@ -1,0 +1,29 @@
+"""Parquet output that is read back and compared before anyone relies on it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from marketmill.errors import StoreError
+from marketmill.operators.fingerprint import Fingerprint, FingerprintTap, fingerprint
+
+
+def write_verified(frame: DataFrame, path: str) -> Fingerprint:
+    """Write `frame` to a new folder and make sure that its values, nulls and types all arrived.
+
+    The frame is computed once: its fingerprint is taken on the way out. Verifying costs one scan.
+    """
+    tap = FingerprintTap(frame)
+    tap.frame.write.mode("errorifexists").parquet(path)
+    written = tap.result()
+    verify_parquet(frame.sparkSession, path, frame.schema, written)
+    return written
+
+
+def verify_parquet(spark: SparkSession, path: str, schema: T.StructType, expected: Fingerprint) -> None:
+    """Raise unless the files at `path` have exactly that schema and fingerprint."""
+    stored = spark.read.parquet(path)
+    if stored.schema.simpleString() != schema.simpleString():
+        raise StoreError(f"{path} holds {stored.schema.simpleString()}, not {schema.simpleString()}")
+    found = fingerprint(stored)
+    if found != expected:
+        raise StoreError(f"{path} differs from what was written: {found.rows} rows read, {expected.rows} written")
