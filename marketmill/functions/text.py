@@ -1,32 +1,57 @@
 """Text normalisation."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ZIP_DIGITS = 5
 
+# No character beyond the first two Unicode planes is white space or decomposes to ASCII.
+_NON_ASCII = range(0x80, 0x20000)
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def pad_zip(column: str) -> Column:
     """A ZIP prefix as text with its leading zeros restored. Longer values are never cut."""
-    text = F.col(column).cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(ZIP_DIGITS)), "0")
+    text = f"CAST({column} AS string)"
+    return F.expr(f"lpad({text}, greatest(length({text}), {ZIP_DIGITS}), '0')")
 
 
 def fold_text(column: str) -> Column:
     """Fold spelling variants together: strip outer white space, lower-case, NFKD, keep ASCII.
 
-    Spark has no Unicode normalisation, so Arrow kernels do it batch by batch. On a large table,
-    aggregate to the distinct spellings first.
+    Spark has no Unicode normalisation. But once only ASCII is kept, what is left of a character does
+    not depend on its neighbours, so a translation table does the same without leaving the JVM.
+    """
+    single, several = _ascii_remains()
+    stripped = F.btrim(column, F.lit(_WHITE_SPACE))
+    translated = F.translate(stripped, "".join(single), "".join(single.values()))
+    return F.regexp_replace(_expand(translated, stripped, several), r"[^\x00-\x7f]", "")
+
+
+def _expand(text: Column, original: Column, remains: dict[str, str]) -> Column:
+    """Spell out ligatures, fractions and the like. Only text that has one pays for it.
+
+    The table is appended to the text, so that a look-ahead can fetch each character's entry.
     """
+    wanted = f"[{''.join(remains)}]"
+    table = "" + "".join(character + letters for character, letters in remains.items())
+    marked = F.concat(F.replace(text, F.lit("")), F.lit(table))
+    expanded = F.regexp_replace(marked, rf"(?s)({wanted})(?=[^]*.*?\1(\p{{ASCII}}+))|.*", "$2")
+    return F.when(original.rlike(wanted), expanded).otherwise(text)
 
-    # Nested, so that it travels to the executors by value and they need no copy of this package.
-    def fold(text: pa.Array) -> pa.Array:
-        decomposed = pc.utf8_normalize(pc.utf8_lower(pc.utf8_trim_whitespace(text)), "NFKD")
-        return pc.replace_substring_regex(decomposed, r"[^\x00-\x7f]", "")
 
-    return F.arrow_udf(fold, "string")(column)
+@cache
+def _ascii_remains() -> tuple[dict[str, str], dict[str, str]]:
+    """The characters that fold to one other ASCII character, and those that fold to several."""
+    single, several = {}, {}
+    for character in map(chr, (*range(ord("A"), ord("Z") + 1), *_NON_ASCII)):
+        remains = "".join(filter(str.isascii, unicodedata.normalize("NFKD", character.lower())))
+        if remains:
+            (single if len(remains) == 1 else several)[character] = remains
+    return single, several
 
 
 def sql_literal(text: str) -> str:
