@@ -1 +1,5 @@
-"""Column expressions shared by all jobs."""
+"""Spark SQL expressions shared by all jobs.
+
+The helpers take and return expression text, so they nest freely and work in `selectExpr`, `where`
+and `spark.sql` alike. All of them compile to built-in functions: no row ever leaves the JVM.
+"""

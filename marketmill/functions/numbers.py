@@ -1,68 +1,70 @@
 """Sums, means and shares in which unknown never turns into zero."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from marketmill.functions.text import sql_name
+from marketmill.functions.sql import Sql, identifier, with_named
 
-MONEY_SQL = "decimal(18,2)"
 EARTH_RADIUS_KM = 6371
 
 
-def money_sum(column: str) -> Column:
+def as_money(amount: Sql) -> Sql:
+    return f"CAST({amount} AS decimal(18,2))"
+
+
+def money_sum(amount: Sql) -> Sql:
     """The exact sum of the known amounts; null if none is known."""
-    return F.expr(f"CAST(sum({column}) AS {MONEY_SQL})")
+    return as_money(f"sum({amount})")
 
 
-def money_mean(column: str) -> Column:
+def money_mean(amount: Sql) -> Sql:
     """The mean of the known amounts. `avg` would cut a decimal mean to six places."""
-    return F.expr(f"try_divide(CAST(sum({column}) AS double), count({column}))")
+    return ratio(f"sum({amount})", f"count({amount})")
 
 
-def ratio(numerator: str, denominator: str) -> Column:
-    """The quotient as a double; null if the denominator is zero or either side is unknown."""
-    return F.expr(f"try_divide(CAST({numerator} AS double), CAST({denominator} AS double))")
+def count_sum(count: Sql) -> Sql:
+    """The sum of partial counts. Unlike an amount, a count of nothing is 0."""
+    return f"coalesce(sum({count}), 0)"
 
 
-def true_rate(column: str) -> Column:
-    """The share of true among the known values of a flag."""
-    return F.expr(f"avg(CAST({column} AS int))")
+def ratio(numerator: Sql, denominator: Sql) -> Sql:
+    """The quotient as a double; null if the denominator is zero or either side is unknown."""
+    return f"try_divide(CAST({numerator} AS double), CAST({denominator} AS double))"
 
 
-def row_count() -> Column:
-    return F.expr("count(*)")
+def true_rate(flag: Sql) -> Sql:
+    """The share of true among the known values of a flag."""
+    return f"avg(CAST({flag} AS int))"
 
 
-def null_count(column: str) -> Column:
-    return F.expr(f"count_if({column} IS NULL)")
+def null_count(value: Sql) -> Sql:
+    return f"count_if({value} IS NULL)"
 
 
-def percent(count: str, total: str) -> Column:
+def percent(count: Sql, total: Sql) -> Sql:
     """`count` as a percentage of `total`, to two decimals, exact halves to even.
 
     Integer arithmetic keeps the halves exact at any row count.
     """
     whole, rest = f"({count} * 10000 div {total})", f"({count} * 10000 % {total})"
     step_up = f"CAST(2 * {rest} + {whole} % 2 > {total} AS int)"
-    return F.expr(f"CAST(CASE WHEN {total} > 0 THEN ({whole} + {step_up}) * 0.01 ELSE 0 END AS decimal(5,2))")
-
-
-def known_value_sql(field: T.StructField) -> str:
-    """The column as SQL text, with NaN read as null."""
-    name = sql_name(field.name)
-    return f"nanvl({name}, NULL)" if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else name
-
-
-def nan_to_null(frame: DataFrame) -> DataFrame:
-    """Treat NaN as unknown. Spark would rank it above every number."""
-    return frame.selectExpr(*[f"{known_value_sql(field)} AS {sql_name(field.name)}" for field in frame.schema])
+    return f"CAST(CASE WHEN {total} > 0 THEN ({whole} + {step_up}) * 0.01 ELSE 0 END AS decimal(5,2))"
 
 
-def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+def great_circle_km(lat_a: Sql, lng_a: Sql, lat_b: Sql, lng_b: Sql) -> Sql:
     """The haversine distance between two points given in degrees."""
     half_chord_squared = (
         f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
         f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
     )
-    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt({half_chord_squared}))")
+    return f"(2 * {EARTH_RADIUS_KM} * asin(sqrt({half_chord_squared})))"
+
+
+def is_floating(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.DoubleType, T.FloatType))
+
+
+def nan_to_null(frame: DataFrame) -> DataFrame:
+    """Treat NaN as unknown. Spark would rank it above every number."""
+    known = {field.name: f"nanvl({identifier(field.name)}, NULL)" for field in frame.schema if is_floating(field)}
+    return with_named(frame, **known) if known else frame

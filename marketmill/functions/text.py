@@ -1,64 +1,54 @@
 """Text normalisation."""
 
+import json
 import unicodedata
 from functools import cache
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from marketmill.functions.sql import Sql, literal
 
 ZIP_DIGITS = 5
 
 # No character beyond the first two Unicode planes is white space or decomposes to ASCII.
-_NON_ASCII = range(0x80, 0x20000)
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_CODE_POINTS = range(0x20000)
+_ALREADY_FOLDED_OR_ONE_CHARACTER = r"(?s)[\p{ASCII}&&[^A-Z]]+|."
 
 
-def pad_zip(column: str) -> Column:
+def pad_zip(zip_code: Sql) -> Sql:
     """A ZIP prefix as text with its leading zeros restored. Longer values are never cut."""
-    text = f"CAST({column} AS string)"
-    return F.expr(f"lpad({text}, greatest(length({text}), {ZIP_DIGITS}), '0')")
+    text = f"CAST({zip_code} AS string)"
+    return f"lpad({text}, greatest(length({text}), {ZIP_DIGITS}), '0')"
 
 
-def fold_text(column: str) -> Column:
-    """Fold spelling variants together: strip outer white space, lower-case, NFKD, keep ASCII.
+def matches(text: Sql, pattern: str) -> Sql:
+    """Whether the whole text matches a regular expression. `$` would let a final line break pass."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(anchored)})"
 
-    Spark has no Unicode normalisation. But once only ASCII is kept, what is left of a character does
-    not depend on its neighbours, so a translation table does the same without leaving the JVM.
-    """
-    single, several = _ascii_remains()
-    stripped = F.btrim(column, F.lit(_WHITE_SPACE))
-    translated = F.translate(stripped, "".join(single), "".join(single.values()))
-    return F.regexp_replace(_expand(translated, stripped, several), r"[^\x00-\x7f]", "")
 
+def fold_text(text: Sql) -> Sql:
+    """Fold spelling variants together: strip outer white space, lower-case, NFKD, keep ASCII.
 
-def _expand(text: Column, original: Column, remains: dict[str, str]) -> Column:
-    """Spell out ligatures, fractions and the like. Only text that has one pays for it.
-
-    The table is appended to the text, so that a look-ahead can fetch each character's entry.
+    Spark has no Unicode normalisation. But once only ASCII is kept, what is left of a character does
+    not depend on its neighbours, so a lookup per character does the same without a Python worker.
     """
-    wanted = f"[{''.join(remains)}]"
-    table = "" + "".join(character + letters for character, letters in remains.items())
-    marked = F.concat(F.replace(text, F.lit("")), F.lit(table))
-    expanded = F.regexp_replace(marked, rf"(?s)({wanted})(?=[^]*.*?\1(\p{{ASCII}}+))|.*", "$2")
-    return F.when(original.rlike(wanted), expanded).otherwise(text)
+    stripped = f"btrim({text}, {_white_space()})"
+    pieces = f"regexp_extract_all({stripped}, {literal(_ALREADY_FOLDED_OR_ONE_CHARACTER)}, 0)"
+    folded = f"""CASE WHEN ascii(piece) < 128 AND piece NOT BETWEEN 'A' AND 'Z' THEN piece
+                      ELSE try_element_at({_ascii_remains()}, piece) END"""
+    return f"array_join(transform({pieces}, piece -> {folded}), '')"
 
 
 @cache
-def _ascii_remains() -> tuple[dict[str, str], dict[str, str]]:
-    """The characters that fold to one other ASCII character, and those that fold to several."""
-    single, several = {}, {}
-    for character in map(chr, (*range(ord("A"), ord("Z") + 1), *_NON_ASCII)):
-        remains = "".join(filter(str.isascii, unicodedata.normalize("NFKD", character.lower())))
-        if remains:
-            (single if len(remains) == 1 else several)[character] = remains
-    return single, several
-
+def _white_space() -> Sql:
+    return literal("".join(filter(str.isspace, map(chr, _CODE_POINTS))))
 
-def sql_literal(text: str) -> str:
-    """`text` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-
-def sql_name(name: str) -> str:
-    """`name` as a quoted Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+@cache
+def _ascii_remains() -> Sql:
+    """A map from each character that folding changes to the ASCII that is left of it, if any."""
+    table = {}
+    for character in map(chr, _CODE_POINTS):
+        decomposed = unicodedata.normalize("NFKD", character.lower())
+        if decomposed != character and (remains := "".join(filter(str.isascii, decomposed))):
+            table[character] = remains
+    return f"from_json({literal(json.dumps(table, ensure_ascii=False, separators=(',', ':')))}, 'map<string,string>')"

@@ -1,60 +1,71 @@
 """Local times without a zone. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from marketmill.functions.sql import Sql
+from marketmill.functions.text import matches
 
 SECONDS_PER_DAY = 86400
 
 # A cast alone would also accept bare dates, zones and outer white space.
-_TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE, _CLOCK = r"(?!0000)\d\d\d\d-\d\d-\d\d", r"\d\d:\d\d:\d\d"
+_EXPORT_TIME = f"{_DATE} {_CLOCK}"
+_ISO_TIME = rf"{_DATE}T{_CLOCK}(?:\.\d{{1,6}})?"
 
 
-def parse_time_sql(text: str) -> str:
-    """`parse_time` as SQL text, for building long lists of expressions cheaply."""
-    return f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN try_cast({text} AS timestamp_ntz) END"
+def parse_time(text: Sql) -> Sql:
+    """The time written as `YYYY-MM-DD HH:MM:SS`; null for other text and impossible dates."""
+    return f"IF({matches(text, _EXPORT_TIME)}, try_cast({text} AS timestamp_ntz), NULL)"
 
 
-def parse_time(column: str) -> Column:
-    """The time written as `YYYY-MM-DD HH:MM:SS`; null for other text and impossible dates."""
-    return F.expr(parse_time_sql(column))
+def is_unparsable_time(text: Sql) -> Sql:
+    """Whether there is text that `parse_time` cannot read."""
+    return f"({text} IS NOT NULL AND {parse_time(text)} IS NULL)"
 
 
-def elapsed_seconds(start: str, end: str) -> Column:
-    """Signed whole seconds from `start` to `end`."""
-    return F.expr(f"CAST({end} - {start} AS bigint)")
+def parse_iso_time(text: Sql) -> Sql:
+    """The time written as `YYYY-MM-DDTHH:MM:SS` with up to six decimals; null for anything else."""
+    return f"IF({matches(text, _ISO_TIME)}, try_cast({text} AS timestamp_ntz), NULL)"
 
 
-def elapsed_days(start: str, end: str) -> Column:
-    """Signed fractional days from `start` to `end`; every day has 24 hours."""
-    return elapsed_seconds(start, end) / SECONDS_PER_DAY
+def iso_text(time: Sql) -> Sql:
+    """`YYYY-MM-DDTHH:MM:SS`, with six decimals only if the time has a fraction."""
+    text = f"replace(CAST({time} AS string), ' ', 'T')"
+    return f"IF(contains({text}, '.'), rpad({text}, {len('YYYY-MM-DDTHH:MM:SS.ffffff')}, '0'), {text})"
 
 
-def calendar_days(start: str, end: str) -> Column:
-    """Days between the two dates, whatever the hours."""
-    return F.expr(f"datediff(CAST({end} AS date), CAST({start} AS date))")
+def day_of(time: Sql) -> Sql:
+    return f"CAST({time} AS date)"
 
 
-def month_start(column: str) -> Column:
+def month_start(time: Sql) -> Sql:
     """The first day of the month, as a date."""
-    return F.expr(f"trunc(CAST({column} AS date), 'month')")
+    return f"trunc({day_of(time)}, 'month')"
 
 
-def months_apart(first: str, second: str) -> Column:
-    """Calendar months from the month of `first` to the month of `second`."""
-    return F.expr(f"(year({second}) - year({first})) * 12 + month({second}) - month({first})")
+def date_key(time: Sql) -> Sql:
+    """The day as the number YYYYMMDD."""
+    return f"(year({time}) * 10000 + month({time}) * 100 + day({time}))"
 
 
-def date_key(column: str) -> Column:
-    """The day as the number YYYYMMDD."""
-    return F.expr(f"year({column}) * 10000 + month({column}) * 100 + day({column})")
+def elapsed_seconds(start: Sql, end: Sql) -> Sql:
+    """Signed whole seconds from `start` to `end`."""
+    return f"CAST({end} - {start} AS bigint)"
 
 
-def iso_text(column: str) -> Column:
-    """`YYYY-MM-DDTHH:MM:SS`, with six decimals only if the time has a fraction."""
-    text = F.replace(F.col(column).cast("string"), F.lit(" "), F.lit("T"))
-    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+def elapsed_days(start: Sql, end: Sql) -> Sql:
+    """Signed fractional days from `start` to `end`; every day has 24 hours."""
+    return f"({elapsed_seconds(start, end)} / {SECONDS_PER_DAY})"
+
+
+def calendar_days(start: Sql, end: Sql) -> Sql:
+    """Days between the two dates, whatever the hours."""
+    return f"datediff({day_of(end)}, {day_of(start)})"
+
+
+def months_apart(first: Sql, second: Sql) -> Sql:
+    """Calendar months from the month of `first` to the month of `second`."""
+    return f"((year({second}) - year({first})) * 12 + month({second}) - month({first}))"
 
 
-def known_before(first: str, second: str) -> Column:
+def known_before(first: Sql, second: Sql) -> Sql:
     """True if `first` is strictly before `second`; false, not null, if either is missing."""
-    return F.expr(f"coalesce({first} < {second}, false)")
+    return f"coalesce({first} < {second}, false)"

@@ -13,6 +13,7 @@ BYTES = T.BinaryType()
 MONEY = T.DecimalType(18, 2)
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
+INSTANT = T.TimestampType()
 
 PURCHASE = "order_purchase_timestamp"
 APPROVAL = "order_approved_at"
@@ -23,6 +24,8 @@ ORDER_TIMES = (PURCHASE, APPROVAL, CARRIER, DELIVERY, ESTIMATE)
 REVIEW_SENT = "review_creation_date"
 REVIEW_ANSWERED = "review_answer_timestamp"
 PERSON = "customer_unique_id"
+CATEGORY = "product_category_name"
+ENGLISH_CATEGORY = "product_category_name_english"
 
 # The statuses that an order can have.
 ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled", "unavailable")
@@ -55,10 +58,6 @@ class Table:
     zip_column: str | None = None
     flags: tuple[str, ...] = ()
 
-    @property
-    def raw_name(self) -> str:
-        return f"raw_{self.name}"
-
     @property
     def clean_schema(self) -> T.StructType:
         """Times are typed, ZIP prefixes are text, names are spelt right and flags come last."""
@@ -176,6 +175,8 @@ _TABLES = (
     ),
 )
 TABLES = {table.name: table for table in _TABLES}
+RAW_SCHEMAS = {table.name: table.raw_schema for table in _TABLES}
+CLEAN_SCHEMAS = {table.name: table.clean_schema for table in _TABLES}
 
 # ZIP prefixes and categories have no link on purpose: gaps in their coverage stay visible.
 LINKS = (
@@ -187,10 +188,17 @@ LINKS = (
     Link("reviews", "orders", "order_id"),
 )
 
-# One delivery of a message from a topic; topic, partition and offset are its position.
-MESSAGE_SCHEMA = schema(
-    topic=TEXT, partition_id=INT, offset_id=LONG, message_key=BYTES, payload=BYTES, broker_time=TIME
-)
+# Three more sources lie beside the export: a later export of the orders, of which nothing is assumed;
+# the archive of the order topics, one row per delivery of a message; and the files that shops drop off.
+RESENT_ORDERS, MESSAGES, DELIVERED_FILES = "resent_orders", "order_messages", "csv_files"
+SOURCE_SCHEMAS = {
+    **RAW_SCHEMAS,
+    RESENT_ORDERS: RAW_SCHEMAS["orders"],
+    MESSAGES: schema(topic=TEXT, partition_id=INT, offset_id=LONG, message_key=BYTES, payload=BYTES, broker_time=TIME),
+    DELIVERED_FILES: schema(delivery_id=LONG, file_name=TEXT, content=BYTES, dropped_at=TIME),
+}
+
 
-# One file that a shop has dropped off.
-DELIVERED_FILE_SCHEMA = schema(delivery_id=LONG, file_name=TEXT, content=BYTES, dropped_at=TIME)
+def source_name(table: str) -> str:
+    """What a table is called in a data folder and in findings: `raw_orders` for `orders`, and so on."""
+    return f"raw_{table}" if table in TABLES else table

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill.errors import SourceError
-from marketmill.functions.text import sql_literal, sql_name
+from marketmill.functions.numbers import is_floating
+from marketmill.functions.sql import Sql, any_of, identifier, literal, named, with_named
 
 
 @dataclass(frozen=True)
@@ -19,9 +19,10 @@ class Tolerance:
     relative: float = 0.0
 
 
-def compare_by_key(
-    before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: Tolerance = Tolerance()
-) -> DataFrame:
+EXACT = Tolerance()
+
+
+def compare_by_key(before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: Tolerance = EXACT) -> DataFrame:
     """One row per key of either table, with `outcome`, `before_rows`, `after_rows`, `changed_columns`.
 
     The outcome is the first that applies of 'null_key', 'repeated_key', 'removed', 'added', 'changed'
@@ -32,38 +33,44 @@ def compare_by_key(
     if absent:
         raise SourceError(f"Cannot compare: the second table lacks the columns {absent}")
     fields = sorted((field for field in before.schema if field.name not in key), key=lambda field: field.name)
-    names = [sql_name(field.name) for field in fields]
-    keys = [sql_name(name) for name in key]
-    row = f"struct({', '.join(names) or 'true AS present'})"
-
-    sides = before.selectExpr(*keys, f"{row} AS _before").unionByName(
-        after.selectExpr(*keys, f"{row} AS _after"), allowMissingColumns=True
+    row = f"struct({', '.join(identifier(field.name) for field in fields) or 'true AS present'})"
+    sides = before.select(*key, *named(_before=row)).unionByName(
+        after.select(*key, *named(_after=row)), allowMissingColumns=True
     )
-    paired = sides.groupBy(*keys).agg(
-        F.count("_before").alias("before_rows"),
-        F.count("_after").alias("after_rows"),
-        F.any_value("_before", True).alias("_before"),
-        F.any_value("_after", True).alias("_after"),
+    paired = sides.groupBy(*key).agg(
+        *named(
+            before_rows="count(_before)",
+            after_rows="count(_after)",
+            _before="any_value(_before, true)",
+            _after="any_value(_after, true)",
+        )
     )
-    null_key = " OR ".join(f"{name} IS NULL" for name in keys) or "false"
-    differing = ", ".join(f"IF({_same(field, tolerance)}, NULL, {sql_literal(field.name)})" for field in fields)
-    changed = f"""IF(before_rows = 1 AND after_rows = 1 AND NOT ({null_key}),
+
+    null_key = any_of(f"{identifier(name)} IS NULL" for name in key)
+    differing = ", ".join(f"IF({_same(field, tolerance)}, NULL, {literal(field.name)})" for field in fields)
+    changed = f"""IF(before_rows = 1 AND after_rows = 1 AND NOT {null_key},
                      array_compact(CAST(array({differing}) AS array<string>)), array())"""
     outcome = f"""CASE WHEN {null_key} THEN 'null_key'
                        WHEN before_rows > 1 OR after_rows > 1 THEN 'repeated_key'
-                       WHEN after_rows = 0 AND before_rows = 1 THEN 'removed'
-                       WHEN before_rows = 0 AND after_rows = 1 THEN 'added'
+                       WHEN after_rows < before_rows THEN 'removed'
+                       WHEN after_rows > before_rows THEN 'added'
                        WHEN size(changed_columns) > 0 THEN 'changed'
                        ELSE 'equal' END"""
-    return paired.withColumn("changed_columns", F.expr(changed)).selectExpr(
-        *keys, f"{outcome} AS outcome", "before_rows", "after_rows", "changed_columns"
+    return with_named(paired, changed_columns=changed).select(
+        *key, *named(outcome=outcome), "before_rows", "after_rows", "changed_columns"
     )
 
 
-def _same(field: T.StructField, tolerance: Tolerance) -> str:
-    before, after = (f"{side}.{sql_name(field.name)}" for side in ("_before", "_after"))
+def unmatched_keys(first: DataFrame, second: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that occur in only one of the two tables."""
+    sides = first.select(*key, *named(side="1")).unionByName(second.select(*key, *named(side="2")))
+    return sides.groupBy(*key).agg(*named(matched="min(side) < max(side)")).where("NOT matched").select(*key)
+
+
+def _same(field: T.StructField, tolerance: Tolerance) -> Sql:
+    before, after = (f"{side}.{identifier(field.name)}" for side in ("_before", "_after"))
     same = f"{before} <=> {after}"
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+    if is_floating(field):
         allowed = f"{tolerance.absolute}D + {tolerance.relative}D * least(abs({before}), abs({after}))"
         same += f" OR coalesce(abs({after} - {before}) <= {allowed}, false)"
     return same

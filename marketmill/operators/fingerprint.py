@@ -4,11 +4,13 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
-from marketmill.functions.text import sql_name
+from marketmill.functions.sql import Sql, identifier, named
 
-_LANES = ("_digest_a", "_digest_b")
+_HASHES = ("_hash_a", "_hash_b")
+
+# Each 64-bit hash is summed in pieces of this many bits, so no sum overflows below 2**47 rows.
+_PIECE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -17,36 +19,31 @@ class Fingerprint:
     digest: str
 
 
-def row_digests_sql(values: list[str]) -> list[str]:
-    """Two independent 64-bit hashes of a row, as SQL text.
-
-    Hashing skips nulls, so each value is preceded by whether it is null. That keeps null apart from
-    empty text, and a value apart from the same value in another column.
-    """
-    arguments = ", ".join(f"isnull({value}), {value}" for value in values)
-    return [f"xxhash64('{lane}', {arguments})" for lane in _LANES]
-
-
 class FingerprintTap:
     """Takes the fingerprint of `frame` while an action, such as a write, consumes it anyway.
 
-    The sums are gathered in the action's last stage, where Spark counts a retried task only once.
+    Row hashes are summed, not combined by XOR, in which a pair of copies would cancel out. The sums
+    are gathered in the action's last stage, where Spark counts a retried task only once.
     """
 
     def __init__(self, frame: DataFrame):
         fields = sorted(frame.schema, key=lambda field: field.name)
         self._shape = ",".join(field.simpleString() for field in fields)
         self._observation = Observation()
-        digests = row_digests_sql([sql_name(field.name) for field in fields])
-        hashed = frame.selectExpr("*", *[f"{digest} AS {lane}" for digest, lane in zip(digests, _LANES)])
-        # Sums rather than XOR, in which a pair of copies would cancel out.
-        sums = [F.expr(f"coalesce(sum(CAST({lane} AS decimal(28,0))), 0) AS {lane}") for lane in _LANES]
-        self.frame = hashed.observe(self._observation, F.expr("count(*) AS rows"), *sums).drop(*_LANES)
+        values = [identifier(field.name) for field in fields]
+        hashed = frame.select("*", *named(**{name: _row_hash(name, values) for name in _HASHES}))
+        sums = ", ".join(
+            f"sum(shiftright({name}, {shift}) & {2**_PIECE_BITS - 1})"
+            for name in _HASHES
+            for shift in range(0, 64, _PIECE_BITS)
+        )
+        totals = named(rows="count(*)", sums=f"concat_ws(',', {sums})")
+        self.frame = hashed.observe(self._observation, *totals).drop(*_HASHES)
 
     def result(self) -> Fingerprint:
         """Waits for the action on `frame` to finish."""
         seen = self._observation.get
-        summary = "|".join([self._shape, *(str(int(seen[name])) for name in ("rows", *_LANES))])
+        summary = f"{self._shape}|{seen['rows']}|{seen['sums']}"
         return Fingerprint(seen["rows"], hashlib.sha256(summary.encode()).hexdigest())
 
 
@@ -55,3 +52,11 @@ def fingerprint(frame: DataFrame) -> Fingerprint:
     tap = FingerprintTap(frame)
     tap.frame.write.format("noop").mode("append").save()
     return tap.result()
+
+
+def _row_hash(seed: str, values: list[Sql]) -> Sql:
+    """Hashing skips nulls, so each value is preceded by whether it is null.
+
+    That keeps null apart from empty text, and a value apart from the same value in another column.
+    """
+    return f"xxhash64('{seed}', {', '.join(f'isnull({value}), {value}' for value in values)})"

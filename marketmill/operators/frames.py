@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from marketmill.functions.sql import identifier, with_named
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name.
@@ -14,6 +16,8 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     Halving keeps the analysis of a long union from growing with the square of its length.
     """
     frames = list(frames)
+    if not frames:
+        raise ValueError("There is nothing to unite")
     if len(frames) == 1:
         return frames[0]
     middle = len(frames) // 2
@@ -31,3 +35,16 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.Struct
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return literal_rows(spark, [], schema)
+
+
+def fill_counts(rows: DataFrame, counts: Iterable[str]) -> DataFrame:
+    """Set counts to 0 where an outer join found nothing to count."""
+    return with_named(rows, **{name: f"coalesce({identifier(name)}, 0)" for name in counts})
+
+
+def with_empty_groups(
+    rows: DataFrame, key: Sequence[str], groups: Iterable[Sequence], counts: Iterable[str] = ()
+) -> DataFrame:
+    """One row for each of the listed groups. Where `rows` has none, `counts` are 0 and the rest is null."""
+    listed = literal_rows(rows.sparkSession, groups, T.StructType([rows.schema[name] for name in key]))
+    return fill_counts(listed.join(rows, list(key), "left"), counts)

@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketmill.functions.text import sql_name
+from marketmill.functions.sql import Sql, identifier, named
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes last by the SQL expressions in `order`; nulls come first.
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+    """The row of each key that comes last in `order`, whose first expression must never be null.
 
     Rows that tie must be copies. Columns that the caller never uses are not shuffled.
     """
-    rank = f"struct({', '.join(order)})"
-    others = [sql_name(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*[F.expr(f"max_by({name}, {rank}) AS {name}") for name in others])
+    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    last = {name: f"max_by({identifier(name)}, _rank)" for name in rows.columns if name not in key}
+    return rows.select("*", *named(_rank=rank)).groupBy(*key).agg(*named(**last))
 
 
-def most_frequent_sql(value: str, count: str) -> str:
+def most_frequent(value: Sql, count: Sql) -> Sql:
     """An aggregate over value counts: the most frequent non-null value, ties to the smallest."""
-    return f"min_by({value}, struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)"
+    return f"(min(struct(-{count} AS rank, {value} AS value)) FILTER (WHERE {value} IS NOT NULL)).value"

@@ -5,22 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions.text import sql_name
+from marketmill.functions.sql import identifier
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on like-named columns, with null matching null. The key columns are those of `left`."""
     renamed = {name: f"_right_{name}" for name in on}
-    condition = " AND ".join(f"{sql_name(name)} <=> {sql_name(other)}" for name, other in renamed.items())
+    condition = " AND ".join(f"{identifier(name)} <=> {identifier(other)}" for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Attach to each of `rows` the one row of `table` that has its key. A null key finds nothing.
+    """A many-to-one join: attach to each of `rows` the row of `table` that has its key. Null finds nothing.
 
     Adaptive execution broadcasts `table` when it is small. When it is not, it splits the partitions
     of hot keys, but only if both sides come straight out of a shuffle and nothing afterwards relies
-    on the join's partitioning. A plain join with an aggregate by the same key meets neither
+    on the join's partitioning. A plain join next to an aggregate by the same key meets neither
     condition. The null-safe comparison hashes differently from the bare key, so it meets both.
     """
-    return join_nulls_equal(rows, table.where(f"{sql_name(on)} IS NOT NULL"), [on], how)
+    return join_nulls_equal(rows, table.where(f"{identifier(on)} IS NOT NULL"), [on], how)

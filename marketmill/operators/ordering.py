@@ -1,10 +1,4 @@
-"""Row numbers and running sums without sorting a table, or a hot group, in one task.
-
-The rows are cut into slices of about equal size by range partitioning, and each slice is worked on
-alone. What the slices before it add up to comes from a table with one row per slice. Range
-boundaries are sampled, so the slices are checkpointed: every later reader, and every task that is
-retried after losing an executor, sees the same ones.
-"""
+"""Row numbers and running sums without sorting a table, or a crowded group, in one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -12,71 +6,50 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.operators.joins import join_nulls_equal
+from marketmill.functions.sql import Sql, with_named
+from marketmill.operators.slices import SLICE, cut_into_slices, split_crowded
 from marketmill.sources.scratch import materialize
 
-SLICE = "_slice"
-
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
 POSITION_BITS = 33
 
 
-def position_in_partition() -> Column:
-    """0, 1, 2 and so on within each partition."""
-    return F.monotonically_increasing_id().bitwiseAND(2**POSITION_BITS - 1)
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column `name`: 1, 2, 3 and so on without gaps. `order` must leave no ties."""
+    """Add the column `name`: 1, 2, 3 and so on without gaps. `order` must leave no ties.
+
+    Each range partition numbers its own rows; only the partitions' sizes are collected. They are
+    written down first because range boundaries are sampled and would differ on a second computation.
+    """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(ranged.withColumns({SLICE: F.spark_partition_id(), name: position_in_partition()}))
+    position = f"monotonically_increasing_id() & {2**POSITION_BITS - 1}"
+    sliced = materialize(with_named(ranged, **{SLICE: "spark_partition_id()", name: position}))
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     first_number = f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"
-    return sliced.withColumn(name, F.col(name) + F.expr(first_number)).drop(SLICE)
+    return with_named(sliced, **{name: f"{first_number} + {name}"}).drop(SLICE)
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "position") -> DataFrame:
-    """The first `count` rows, numbered from 1. Each task hands on no more than `count` rows."""
+def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows with their `position` from 1. Each task hands on no more than `count` rows."""
     top = rows.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def slice_by_range(rows: DataFrame, columns: Sequence[str], slices: int | None = None) -> DataFrame:
-    """Add the slice number, which ascends with `columns`. Spark sizes the slices unless told."""
-    ranged = rows.repartitionByRange(slices, *columns) if slices else rows.repartitionByRange(*columns)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-
-def slice_subtotals(sliced: DataFrame, group: Sequence[str], addends: Sequence[str]) -> DataFrame:
-    """Per group and slice, for each addend: `_within_x` of that slice and `_before_x` of earlier ones."""
-    subtotals = sliced.groupBy(*group, SLICE).agg(*[F.sum(name).alias(f"_within_{name}") for name in addends])
-    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return subtotals.withColumns({f"_before_{name}": F.sum(f"_within_{name}").over(earlier) for name in addends})
-
-
-def running_sums(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    slices: int | None = None,
-) -> DataFrame:
+def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Mapping[str, Sql]) -> DataFrame:
     """Add running sums within each group, in ascending `order` (nulls first, no ties).
 
     A null addend carries the total forward, and a total is null until its first known addend. The
-    running sum of 1 is the row's number in its group.
+    running sum of 1 is the row's number in its group. Materialize `rows` if it is costly to compute.
     """
-    sliced = slice_by_range(rows.withColumns(dict(sums)), [*group, *order], slices)
-
-    # Only the group that opens a slice can also have rows in an earlier one, so both broadcasts
-    # hold at most two rows per slice.
-    openers = sliced.groupBy(SLICE).agg(F.min(F.struct(*group)).alias("opener")).select("opener.*")
-    straddling = join_nulls_equal(sliced, F.broadcast(openers), group, "left_semi")
-    carried = slice_subtotals(straddling, group, list(sums)).drop(*[f"_within_{name}" for name in sums])
 
-    so_far = Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumns({name: F.sum(name).over(so_far) for name in sums})
-    totals = {name: F.expr(f"coalesce({name} + _before_{name}, {name}, _before_{name})") for name in sums}
-    joined = join_nulls_equal(within, F.broadcast(carried), [*group, SLICE])
-    return joined.withColumns(totals).select(*rows.columns, *sums)
+    def summed_within(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return frame.withColumns({name: F.sum(name).over(so_far) for name in sums})
+
+    ordinary, crowd = split_crowded(with_named(rows, **sums), group)
+    result = summed_within(ordinary, group)
+    if crowd is None:
+        return result
+    per_slice = summed_within(cut_into_slices(crowd, group, order, list(sums)), [*group, SLICE])
+    carried = {name: f"coalesce(_before_{name} + {name}, _before_{name}, {name})" for name in sums}
+    return result.unionByName(with_named(per_slice, **carried).select(*result.columns))

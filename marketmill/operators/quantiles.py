@@ -1,77 +1,96 @@
-"""Exact quantiles per group, for groups of any size."""
+"""Exact quantiles and summary statistics per group, for groups of any size.
+
+The operators work on weighted values: a row with `value` and `weight` stands for that many equal
+values. `value_counts` shrinks raw values to that form before anything is sorted.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.functions.numbers import count_sum
+from marketmill.functions.sql import Sql, any_of, named
 from marketmill.operators.joins import join_nulls_equal
-from marketmill.operators.ordering import SLICE, slice_by_range, slice_subtotals
+from marketmill.operators.slices import SLICE, Crowd, cut_into_slices, split_crowded
 from marketmill.sources.scratch import materialize
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+STATISTICS = ("mean", "std_dev", "min_value", *QUARTILES, "max_value")
+
 
-# Spark's `percentile` keeps a whole group in memory. Larger groups than this never reach it.
-IN_MEMORY_GROUP_ROWS = 100_000
+def value_counts(rows: DataFrame, group: Sequence[str], value: Sql = "value") -> DataFrame:
+    """Each group's distinct known values as doubles, with their weights. Computed once, for several readers."""
+    values = rows.select(*group, *named(value=f"CAST({value} AS double)"))
+    counts = values.groupBy(*group, "value").agg(*named(weight="count(nanvl(value, NULL))"))
+    return materialize(counts.where("weight > 0"))
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    weight: str | None = None,
-    in_memory_rows: int = IN_MEMORY_GROUP_ROWS,
-) -> DataFrame:
-    """One row per group that has a known value, with a double column per named quantile.
+def exact_quantiles(weighted: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """One row per group, with a column per named quantile of its weighted, non-null values.
 
     Quantile p is the value at position p * (n - 1) of the n sorted values, counted from 0 and
-    interpolated linearly. With `weight`, a row stands for that many equal values. `rows` is read
-    several times, so materialize it if it is costly to compute.
+    interpolated linearly. Spark's own `percentile` would hold each whole group in one task's memory.
     """
-    values = rows.selectExpr(*group, f"CAST({value} AS double) AS _value", f"CAST({weight or 1} AS bigint) AS _weight")
-    values = values.where("_value IS NOT NULL AND NOT isnan(_value)")
-    large = materialize(values.groupBy(*group).count().where(F.col("count") > in_memory_rows).drop("count"))
-    if large.isEmpty():
-        return _in_memory(values, group, quantiles)
-    of_small = _in_memory(join_nulls_equal(values, large, group, "left_anti"), group, quantiles)
-    return of_small.unionByName(_across_slices(join_nulls_equal(values, large, group, "left_semi"), group, quantiles))
-
-
-def _in_memory(values: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    shares = ", ".join(f"{share}D" for share in quantiles.values())
-    found = values.groupBy(*group).agg(F.expr(f"percentile(_value, array({shares}), _weight) AS _found"))
-    return found.selectExpr(*group, *[f"_found[{index}] AS {name}" for index, name in enumerate(quantiles)])
-
-
-def _across_slices(values: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Count each value, slice the counts by range, and sort only the slices that hold a wanted position."""
-    counts = values.groupBy(*group, "_value").agg(F.sum("_weight").alias("_weight"))
-    sliced = slice_by_range(counts, [*group, "_value"])
-    positions = {name: f"({share}D * (_total - 1))" for name, share in quantiles.items()}
-
-    def holds(position: str, start: str, size: str) -> str:
-        return f"({position} >= {start} AND {position} < {start} + {size})"
-
-    neighbours = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]
-    wanted_slices = (
-        slice_subtotals(sliced, group, ["_weight"])
-        .withColumn("_total", F.sum("_within__weight").over(Window.partitionBy(*group)))
-        .withColumn("_slice_start", F.expr("coalesce(_before__weight, 0)"))
-        .where(" OR ".join(holds(neighbour, "_slice_start", "_within__weight") for neighbour in neighbours))
-    )
-    so_far = Window.partitionBy(*group, SLICE).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    placed = join_nulls_equal(sliced, wanted_slices, [*group, SLICE], "inner").withColumn(
-        "_start", F.col("_slice_start") + F.sum("_weight").over(so_far) - F.col("_weight")
+    positions = {name: f"({share}D * (_total_weight - 1))" for name, share in quantiles.items()}
+    wanted = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]
+
+    ordinary, crowd = split_crowded(weighted.select(*group, "value", "weight"), group)
+    placed = ordinary.withColumns(
+        {"_start": _weight_before(group), "_total_weight": F.sum("weight").over(_by_value(group, whole=True))}
     )
+    if crowd is not None:
+        placed = placed.unionByName(_place_crowded(crowd, group, wanted).select(*placed.columns))
+    neighbours = placed.where(any_of(_covers("_start", "weight", position) for position in wanted))
+    return neighbours.groupBy(*group).agg(*named(**{name: _value_at(at) for name, at in positions.items()}))
+
 
-    def interpolated(position: str) -> str:
-        below, above = (
-            f"max(_value) FILTER (WHERE {holds(f'{side}({position})', '_start', '_weight')})"
-            for side in ("floor", "ceil")
+def describe(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: `value_count`, `negative_count` and the `STATISTICS`, with a sample standard deviation.
+
+    Deviations are measured from the median, which is never far from the mean. That keeps the one-pass
+    variance accurate for values that are large and close together.
+    """
+    centred = join_nulls_equal(weighted, materialize(exact_quantiles(weighted, group, QUARTILES)), group, "inner")
+    deviations, squares = "sum(weight * (value - median))", "sum(weight * pow(value - median, 2))"
+    return centred.groupBy(*group, *QUARTILES).agg(
+        *named(
+            value_count="sum(weight)",
+            negative_count=count_sum("IF(value < 0, weight, 0)"),
+            mean="sum(weight * value) / sum(weight)",
+            std_dev=f"sqrt(try_divide({squares} - pow({deviations}, 2) / sum(weight), sum(weight) - 1))",
+            min_value="min(value)",
+            max_value="max(value)",
         )
-        fraction = f"max({position} - floor({position}))"
-        return f"IF({below} = {above}, {below}, (1 - {fraction}) * {below} + {fraction} * {above})"
+    )
+
 
-    return placed.groupBy(*group).agg(*[F.expr(f"{interpolated(p)} AS {name}") for name, p in positions.items()])
+def _place_crowded(crowd: Crowd, group: Sequence[str], wanted: Sequence[Sql]) -> DataFrame:
+    """Merge equal values, which no range could separate, then sort only the slices with a wanted position."""
+    merged = crowd.rows.groupBy(*group, "value").agg(*named(weight="sum(weight)"))
+    sliced = cut_into_slices(replace(crowd, rows=merged), group, ["value"], ["weight"])
+    near = sliced.where(any_of(_covers("coalesce(_before_weight, 0)", "_within_weight", at) for at in wanted))
+    return near.withColumn("_start", F.expr("coalesce(_before_weight, 0)") + _weight_before([*group, SLICE]))
+
+
+def _by_value(partition: Sequence[str], whole: bool = False):
+    last = Window.unboundedFollowing if whole else Window.currentRow
+    return Window.partitionBy(*partition).orderBy("value").rowsBetween(Window.unboundedPreceding, last)
+
+
+def _weight_before(partition: Sequence[str]) -> Column:
+    return F.sum("weight").over(_by_value(partition)) - F.col("weight")
+
+
+def _covers(start: Sql, size: Sql, position: Sql) -> Sql:
+    return f"({position} - {start} BETWEEN 0 AND {size} - 1)"
+
+
+def _value_at(position: Sql) -> Sql:
+    below, above = (
+        f"max(IF({_covers('_start', 'weight', f'{side}({position})')}, value, NULL))" for side in ("floor", "ceil")
+    )
+    fraction = f"max({position} - floor({position}))"
+    return f"IF({below} = {above}, {below}, (1 - {fraction}) * {below} + {fraction} * {above})"

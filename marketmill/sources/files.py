@@ -1,6 +1,8 @@
 """Folders and small JSON records on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,10 +14,9 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Nothing in it is ever replaced."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -33,6 +34,14 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in found if not entry.startswith((".", "_")))
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def modified_at(self, name: str = "") -> int:
+        """When the entry was last changed, in milliseconds since the epoch."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
     def read_record(self, name: str) -> dict | None:
         """The JSON record of that name, or None if there is none."""
         if not self.exists(name):
@@ -49,19 +58,29 @@ class Folder:
         draft = f"{parent}{slash}_draft-{uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(record, indent=1, sort_keys=True).encode())
+            stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        self.reveal(draft, name)
-
-    def reveal(self, draft: str, name: str) -> None:
-        """Give a finished file or folder, which the caller has just written, its final name."""
         if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise StoreError(f"Cannot create {self / name}: another writer got there first")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder of a new name that is removed again when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
+        name = self._create_unique(f"{prefix}-")
         self._fs.deleteOnExit(self._at(name))
         return self / name
+
+    @contextmanager
+    def attempt(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new name under `parent`, and remove it again if the block fails."""
+        name = self._create_unique(f"{parent}/")
+        try:
+            yield name
+        except Exception:
+            self._fs.delete(self._at(name), True)
+            raise
+
+    def _create_unique(self, prefix: str) -> str:
+        name = prefix + uuid4().hex
+        self._fs.mkdirs(self._at(name))
+        return name

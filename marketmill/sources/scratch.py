@@ -13,15 +13,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise MarketmillError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="marketmill-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise MarketmillError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketmill-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,6 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared space, for several readers that must see the same rows."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` once into the shared space, for several readers that must see the same rows.
+
+    Unlike a checkpoint, a Parquet table lets each reader skip columns and tells the planner its true size.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -1,17 +1,16 @@
 """Publishing several tables together or not at all.
 
-Tables are written to new folders, which nobody reads yet. One small pointer record that lists them
+Tables are written to a new folder, which nobody reads yet. One small pointer record that lists them
 then makes them current. Readers follow the pointer with the highest number, so they see either all
-of the old tables or all of the new ones. Nothing is overwritten or deleted: a reader who resolved
-the old pointer can finish, and a failed writer leaves only folders that nothing points to.
+of the old tables or all of the new ones. Nothing published is overwritten or deleted, so a reader
+who resolved the old pointer can finish.
 """
 
-import json
-import re
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,22 +18,23 @@ from pyspark.sql import types as T
 from marketmill.errors import StoreError
 from marketmill.session import concurrently
 from marketmill.sources.files import Folder
-from marketmill.sources.parquet import write_verified
 from marketmill.sources.scratch import scratch_folder
 from marketmill.sources.tables import LazyTables, Tables
-
-POINTERS = "pointers"
-_POINTER_NAME = re.compile(r"[0-9]{12}\.json")
+from marketmill.sources.verified import read_files, write_files, write_verified
 
 
 @dataclass(frozen=True)
 class Part:
-    """One finished Parquet folder, named relative to its store."""
+    """One finished folder of files, named relative to its store."""
 
     folder: str
-    schema: str
+    file_format: str
+    schema: dict
     rows: int
-    digest: str | None = None
+    digest: str
+
+
+Parts = Mapping[str, Sequence[Part]]
 
 
 @dataclass(frozen=True)
@@ -42,19 +42,15 @@ class Version:
     """What a pointer lists. Number 0 stands for a store in which nothing is published yet."""
 
     number: int = 0
-    tables: Mapping[str, Sequence[Part]] = field(default_factory=dict)
+    tables: Parts = field(default_factory=dict)
     notes: Mapping = field(default_factory=dict)
 
+    def row_count(self, table: str) -> int:
+        return sum(part.rows for part in self.tables.get(table, ()))
 
-Staged = dict[str, list[Part]]
-
-
-def parts_to_json(tables: Mapping[str, Sequence[Part]]) -> dict:
-    return {name: [asdict(part) for part in parts] for name, parts in tables.items()}
-
-
-def parts_from_json(tables: Mapping[str, list[dict]]) -> Staged:
-    return {name: [Part(**part) for part in parts] for name, parts in tables.items()}
+    def digests(self) -> dict[str, list[str]]:
+        """Equal for two versions that hold the same rows in the same parts."""
+        return {name: [part.digest for part in parts] for name, parts in self.tables.items()}
 
 
 class Store:
@@ -69,39 +65,51 @@ class Store:
         """The store at `path`; without one, a new store that lasts until the application ends."""
         return cls(spark, path or scratch_folder(spark, purpose))
 
-    def stage(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], under: str = "data") -> Staged:
-        """Write and verify tables side by side in a folder of their own, unseen by readers.
-
-        A table may be given as a function, if building it runs jobs that should overlap as well.
-        """
-        batch = f"{under}/{uuid4().hex}"
+    def child(self, name: str) -> "Store":
+        """A store with pointers of its own in a subfolder."""
+        return Store(self.spark, self.folder / name)
 
-        def write(name: str) -> list[Part]:
-            frame = tables[name]
-            frame = frame if isinstance(frame, DataFrame) else frame()
-            written = write_verified(frame, self.folder / f"{batch}/{name}")
-            return [Part(f"{batch}/{name}", frame.schema.json(), written.rows, written.digest)]
+    @contextmanager
+    def draft(self) -> Iterator["Draft"]:
+        """A new folder to write and check tables in. If the block fails, nothing is left of it."""
+        with self.folder.attempt("data") as name:
+            yield Draft(self, name)
 
-        return concurrently(self.spark, {name: partial(write, name) for name in tables})
-
-    def publish(self, tables: Mapping[str, Sequence[Part]], after: Version, notes: Mapping | None = None) -> Version:
+    def publish(self, tables: Parts, after: Version, notes: Mapping | None = None) -> Version:
         """Make `tables` current. Fails if someone else has published since `after` was read."""
         version = Version(after.number + 1, dict(tables), dict(notes or {}))
-        record = {"tables": parts_to_json(tables), "notes": version.notes}
-        self.folder.create_record(f"{POINTERS}/{version.number:012d}.json", record)
+        self.folder.create_record(_pointer(version.number), asdict(version))
         return version
 
-    def replace(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> Tables:
-        """Stage `tables`, publish them in place of all earlier ones, and return the stored copies."""
+    @contextmanager
+    def replacing(self) -> Iterator["Draft"]:
+        """A draft whose tables replace all earlier ones if, and when, the block succeeds."""
         before = self.current()
-        return self.read(self.publish(self.stage(tables), before).tables)
+        with self.draft() as draft:
+            yield draft
+        self.publish(draft.parts, before, draft.notes)
+
+    def replace(self, tables: Tables, **notes) -> Tables:
+        """Publish `tables` in place of all earlier ones, and return the stored copies."""
+        with self.replacing() as draft:
+            draft.notes.update(notes)
+            return draft.write(tables)
 
     def current(self) -> Version:
-        pointers = [name for name in self.folder.names(POINTERS) if _POINTER_NAME.fullmatch(name)]
-        if not pointers:
+        """The latest version. Pointers are numbered without gaps, so a search finds it without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_pointer(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+        if not latest:
             return Version()
-        record = self.folder.read_record(f"{POINTERS}/{pointers[-1]}")
-        return Version(int(pointers[-1].removesuffix(".json")), parts_from_json(record["tables"]), record["notes"])
+        record = self.folder.read_record(_pointer(latest))
+        tables = {name: [Part(**part) for part in parts] for name, parts in record["tables"].items()}
+        return Version(latest, tables, record["notes"])
 
     def published(self) -> Tables:
         """The current tables, all of one version. Refuses a pointer to anything unfinished."""
@@ -113,22 +121,35 @@ class Store:
                 raise StoreError(f"Version {version.number} of {self.folder.path} is incomplete: {part.folder}")
         return self.read(version.tables)
 
-    def read(self, tables: Mapping[str, Sequence[Part]]) -> Tables:
-        """Staged or published tables as frames."""
+    def read(self, tables: Parts) -> Tables:
+        """Drafted or published tables as frames."""
         return LazyTables(tables, lambda name: self.read_parts(tables[name]))
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(parts[0].schema))
-        return self.spark.read.schema(schema).parquet(*[self.folder / part.folder for part in parts])
+        paths = [self.folder / part.folder for part in parts]
+        return read_files(self.spark, paths, T.StructType.fromJson(parts[0].schema), parts[0].file_format)
+
+
+class Draft:
+    """Tables that are written but not yet visible to readers."""
+
+    def __init__(self, store: Store, folder: str):
+        self._store, self._folder = store, folder
+        self.parts: dict[str, list[Part]] = {}
+        self.notes: dict = {}
+
+    def write(self, tables: Tables, file_format: str = "parquet", verify: bool = True) -> Tables:
+        """Write the tables side by side, read each back to verify it, and return the stored copies."""
 
+        def write_one(name: str) -> list[Part]:
+            frame, folder = tables[name], f"{self._folder}/{name}"
+            written = (write_verified if verify else write_files)(frame, self._store.folder / folder, file_format)
+            return [Part(folder, file_format, frame.schema.jsonValue(), written.rows, written.digest)]
 
-def layer(tables: Tables, name: str) -> Tables:
-    """The tables called `name/...`, under their short names."""
-    prefix = f"{name}/"
-    names = [full.removeprefix(prefix) for full in tables if full.startswith(prefix)]
-    return LazyTables(names, lambda short: tables[prefix + short])
+        parts = concurrently(self._store.spark, {name: partial(write_one, name) for name in tables})
+        self.parts.update(parts)
+        return self._store.read(parts)
 
 
-def in_layer(name: str, tables: Mapping) -> dict:
-    """The same tables, called `name/...`."""
-    return {f"{name}/{short}": table for short, table in tables.items()}
+def _pointer(number: int) -> str:
+    return f"pointers/{number:012d}.json"

@@ -1,4 +1,4 @@
-"""Opening the Parquet tables of a data folder."""
+"""Sets of named tables, and opening the Parquet tables of a data folder."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketmill.errors import SourceError
-from marketmill.model import TABLES
+from marketmill.model import RAW_SCHEMAS, SOURCE_SCHEMAS, TABLES, source_name
 from marketmill.session import concurrently
 from marketmill.sources.files import Folder
 
 Tables = Mapping[str, DataFrame]
 
-RESENT_ORDERS = "resent_orders"
-
 
 class LazyTables(Mapping):
     """Named frames that are each built on first use, so a job pays only for those it reads."""
@@ -25,6 +23,11 @@ class LazyTables(Mapping):
         self._locks = {name: Lock() for name in names}
         self._built: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, **builders: Callable[[], DataFrame]) -> "LazyTables":
+        """Tables that each have a function of their own."""
+        return cls(builders, lambda name: builders[name]())
+
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._built:
@@ -41,49 +44,42 @@ class LazyTables(Mapping):
         return len(self._locks)
 
 
-def stored_name(name: str) -> str:
-    """What a table is called in a data folder: `raw_orders` for `orders`, and so on."""
-    return TABLES[name].raw_name if name in TABLES else name
+def layer(tables: Tables, name: str) -> Tables:
+    """The tables called `name/...`, under their short names."""
+    prefix = f"{name}/"
+    names = [full.removeprefix(prefix) for full in tables if full.startswith(prefix)]
+    return LazyTables(names, lambda short: tables[prefix + short])
 
 
 def table_path(data_dir: str, name: str) -> str:
     """A table is one Parquet file or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{stored_name(name)}.parquet"
-
+    return f"{str(data_dir).rstrip('/')}/{source_name(name)}.parquet"
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One source table under its declared schema. Opening it starts no Spark job."""
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
-def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The nine raw tables under their declared schemas. Opening one starts no Spark job."""
-    return LazyTables(TABLES, lambda name: read_table(spark, data_dir, name, TABLES[name].raw_schema))
 
-
-def resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A later export of the orders, of which nothing is assumed."""
-    return read_table(spark, data_dir, RESENT_ORDERS, TABLES["orders"].raw_schema)
+def raw_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = TABLES) -> Tables:
+    """Source tables under their declared schemas: the nine of the export, unless others are named."""
+    return LazyTables(names, partial(read_table, spark, data_dir))
 
 
 def tables_as_stored(spark: SparkSession, data_dir: str, names: Iterable[str] = TABLES) -> Tables:
     """Tables with the columns and types that their files really have. Lists all absent ones at once."""
     names, present = list(names), Folder(spark, data_dir).names()
-    absent = [stored_name(name) for name in names if f"{stored_name(name)}.parquet" not in present]
+    absent = [source_name(name) for name in names if f"{source_name(name)}.parquet" not in present]
     if absent:
         raise SourceError(f"Missing tables in {data_dir}: {', '.join(absent)}")
-    return concurrently(spark, {name: partial(_read_as_stored, spark, table_path(data_dir, name)) for name in names})
-
-
-def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return concurrently(spark, {name: partial(spark.read.parquet, table_path(data_dir, name)) for name in names})
 
 
 def checked_raw_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = TABLES) -> Tables:
-    """Raw tables under their declared schemas, after making sure that no table or column is absent."""
-    names = list(names)
-    require_columns(tables_as_stored(spark, data_dir, names), {name: TABLES[name].raw_schema for name in names})
-    raw = raw_tables(spark, data_dir)
-    return {name: raw[name] for name in names}
+    """Like `raw_tables`, but refuses absent tables and columns. A declared schema would read those as null."""
+    schemas = {name: RAW_SCHEMAS[name] for name in names}
+    require_columns(tables_as_stored(spark, data_dir, schemas), schemas)
+    return raw_tables(spark, data_dir, schemas)
 
 
 def require_columns(tables: Tables, schemas: Mapping[str, T.StructType], typed: bool = False) -> None:
