@@ -11,7 +11,7 @@ from marketmill.functions.sql import as_rows, named, with_named
 from marketmill.functions.text import fold_text, pad_zip
 from marketmill.model import LATITUDES, LONGITUDES
 from marketmill.operators.grouping import most_frequent
-from marketmill.operators.quantiles import MEDIAN, exact_quantiles
+from marketmill.operators.quantiles import exact_medians
 from marketmill.sources.scratch import materialize
 
 ZIP = "geolocation_zip_code_prefix"
@@ -24,13 +24,13 @@ IN_COUNTRY = " AND ".join(
 )
 
 # An approximate median is off by at most one rank in this many.
-SKETCH_ACCURACY = 1000
+SKETCH_ACCURACY = 500
 
 
 def clean_geolocation(raw: DataFrame) -> DataFrame:
     """One row per ZIP prefix with a point in the country: median coordinates, most frequent city and state."""
     points = materialize(kept_points(raw))
-    places = _median_coordinates(points).join(_usual_names(points), ZIP, "left")
+    places = exact_medians(points, [ZIP], [LAT, LNG]).join(_usual_names(points), ZIP, "left")
     return with_named(places, **{ZIP: pad_zip(ZIP)})
 
 
@@ -67,13 +67,6 @@ def discarded_points(raw: DataFrame) -> DataFrame:
     )
 
 
-def _median_coordinates(points: DataFrame) -> DataFrame:
-    axes = as_rows([{"is_lat": "true", "value": LAT}, {"is_lat": "false", "value": LNG}])
-    medians = exact_quantiles(points.selectExpr(ZIP, axes, "1L AS weight"), [ZIP, "is_lat"], MEDIAN)
-    pivoted = {LAT: "max(median) FILTER (WHERE is_lat)", LNG: "max(median) FILTER (WHERE NOT is_lat)"}
-    return medians.groupBy(ZIP).agg(*named(**pivoted))
-
-
 def _usual_names(points: DataFrame) -> DataFrame:
     """City and state are elected separately. Counting first means that each spelling is folded only once."""
     spellings = points.groupBy(ZIP, CITY, STATE).count()

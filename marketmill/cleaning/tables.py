@@ -21,7 +21,7 @@ from marketmill.model import (
     REVIEW_SENT,
 )
 from marketmill.operators.frames import literal_rows
-from marketmill.operators.grouping import last_per_key
+from marketmill.operators.grouping import first_per_key
 from marketmill.sources.tables import LazyTables, Tables, raw_tables
 
 UNKNOWN_CATEGORY = "unknown"
@@ -74,7 +74,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
         _with_times(raw, [REVIEW_SENT, REVIEW_ANSWERED]),
         has_comment="review_comment_title IS NOT NULL OR review_comment_message IS NOT NULL",
     )
-    return last_per_key(typed, ["order_id"], [f"{REVIEW_ANSWERED} IS NULL", REVIEW_ANSWERED, "review_id"])
+    return first_per_key(typed, ["order_id"], f"{REVIEW_ANSWERED} DESC NULLS FIRST, review_id DESC")
 
 
 def clean_products(raw: DataFrame) -> DataFrame:

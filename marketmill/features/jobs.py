@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from marketmill.features.customers import customer_features
+from marketmill.features.customers import customer_features, order_sequence
 from marketmill.features.orders import order_features
 from marketmill.features.products import catalogue, product_features
 from marketmill.model import CLEAN_SCHEMAS, PERSON
@@ -49,6 +49,12 @@ def store_features(clean: Tables, store: Store, gated: bool = False) -> Tables:
     return store.read(draft.parts)
 
 
+def store_order_sequence(clean: Tables, store: Store) -> DataFrame:
+    """Publish each order's place in its person's history, or raise if a key or link of the sources is broken."""
+    require_sound_sources(clean, ("orders", "customers", "items", "payments"))
+    return store.replace({"order_sequence": order_sequence(clean)})["order_sequence"]
+
+
 def reconcile_features(spark: SparkSession, clean: Tables, features: Tables) -> Reconciliation:
     """Twenty checks that no row, count or amount was lost or doubled on the way into the feature tables."""
     tables = {name: clean[name] for name in SOURCES}

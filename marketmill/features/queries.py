@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmill.cleaning.tables import cleaned_tables, open_cleaned
 from marketmill.errors import DataError
 from marketmill.features import customers, orders, products, summaries
-from marketmill.features.jobs import RECONCILIATION, SOURCES, require_sound_sources, store_features
+from marketmill.features.jobs import RECONCILIATION, SOURCES, store_features, store_order_sequence
 from marketmill.functions.sql import with_named
 from marketmill.operators.frames import no_rows
 from marketmill.operators.joins import lookup
@@ -60,12 +60,10 @@ def customer_order_sequence(spark: SparkSession, data_dir: str, output_dir: str
     """
     clean = open_cleaned(spark, data_dir)
     try:
-        require_sound_sources(clean, ("orders", "customers", "items", "payments"))
+        return store_order_sequence(clean, Store.at(spark, output_dir, "order-sequence"))
     except DataError as error:
         log.error("The order sequence was not stored: %s", error)
         return customers.order_sequence(clean)
-    store = Store.at(spark, output_dir, "order-sequence")
-    return store.replace({"order_sequence": customers.order_sequence(clean)})["order_sequence"]
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from marketmill.functions.sql import Sql, literal
 BYTE_ORDER_MARK = "\ufeff"
 
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field is.
-INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_COMPLETE_FIELDS = rf'(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+'
-_ENDS_OPEN = rf'{_COMPLETE_FIELDS}"{INSIDE_QUOTES}\z'
+_COMPLETE_FIELDS = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+'
+_ENDS_OPEN = rf'{_COMPLETE_FIELDS}"{_INSIDE_QUOTES}\z'
 
 
 def utf8_text(content: Sql) -> Sql:
@@ -23,24 +23,31 @@ def utf8_text(content: Sql) -> Sql:
     return f"substr({text}, IF(startswith({content}, X'{BYTE_ORDER_MARK.encode().hex()}'), 2, 1))"
 
 
+def has_quotes(text: Sql) -> Sql:
+    """Text without quotes can simply be cut at its separators, which is much faster."""
+    return f"""contains({text}, '"')"""
+
+
 def csv_records(text: Sql) -> Sql:
     """The records as they are written, header included. Empty lines are not records."""
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+    lines = rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
+    return f"IF({has_quotes(text)}, regexp_extract_all({text}, {literal(_RECORD)}, 0), {lines})"
 
 
 def csv_fields(record: Sql) -> Sql:
     """The fields of one record as they are written."""
-    return f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
+    quoted = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
+    return f"IF({has_quotes(record)}, {quoted}, split({record}, ','))"
 
 
 def csv_value(field: Sql) -> Sql:
     """What a field stands for; null if it is empty, quoted or not."""
-    parts = literal(rf'(?s)\A"({INSIDE_QUOTES})"(.*)')
+    parts = literal(rf'(?s)\A"({_INSIDE_QUOTES})"(.*)')
     inside, after = (f"regexp_extract({field}, {parts}, {group})" for group in (1, 2))
     return f"""nullif(IF(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field}), '')"""
 
 
 def ends_inside_quotes(text: Sql, starts_inside: bool = False) -> Sql:
     """Whether a quoted field is still open at the end of one record or line."""
-    pattern = rf'\A{INSIDE_QUOTES}(?:\z|"[^,]*+,{_ENDS_OPEN})' if starts_inside else rf"\A{_ENDS_OPEN}"
+    pattern = rf'\A{_INSIDE_QUOTES}(?:\z|"[^,]*+,{_ENDS_OPEN})' if starts_inside else rf"\A{_ENDS_OPEN}"
     return f"({text} RLIKE {literal(pattern)})"

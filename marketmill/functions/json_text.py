@@ -37,8 +37,8 @@ def variant_text(variant: Sql) -> Sql:
 
 
 def variant_integer(variant: Sql) -> Sql:
-    """The value of a JSON integer literal; null for `1.0`, `true`, `"1"` and all other values."""
-    return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"
+    """The value of a JSON integer literal that fits an int; null for `1.0`, `true`, `"1"` and all other values."""
+    return f"IF(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS int), NULL)"
 
 
 def json_string(text: Sql) -> Sql:
@@ -60,10 +60,13 @@ def json_object(members: Mapping[str, Sql], gap: str = "") -> Sql:
     return f"concat({', '.join(pieces)}, '}}')"
 
 
-def uuid5(namespace: UUID, name: Sql) -> Sql:
-    """The lower-case version-5 UUID of RFC 4122: a SHA-1 digest with its version and variant bits set."""
-    digest = f"sha1(concat(X'{namespace.hex}', CAST({name} AS binary)))"
-    variant = "translate(substr(digest, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab')"
-    grouped = f"""concat(substr(digest, 1, 8), '-', substr(digest, 9, 4), '-5', substr(digest, 14, 3), '-',
-                         {variant}, substr(digest, 18, 3), '-', substr(digest, 21, 12))"""
-    return f"transform(array({digest}), digest -> {grouped})[0]"
+def uuid5_digest(namespace: UUID, name: Sql) -> Sql:
+    """The SHA-1 digest from which a version-5 UUID is made. Keep it in a column: `uuid5` mentions it often."""
+    return f"sha1(concat(X'{namespace.hex}', CAST({name} AS binary)))"
+
+
+def uuid5(digest: Sql) -> Sql:
+    """The lower-case UUID of RFC 4122: the digest's first 128 bits, with the version and variant bits set."""
+    variant = f"substr('89ab89ab89ab89ab', instr('0123456789abcdef', substr({digest}, 17, 1)), 1)"
+    return f"""concat(substr({digest}, 1, 8), '-', substr({digest}, 9, 4), '-5', substr({digest}, 14, 3), '-',
+                      {variant}, substr({digest}, 18, 3), '-', substr({digest}, 21, 12))"""

@@ -46,10 +46,11 @@ def as_rows(records: Iterable[Mapping[str, Sql]]) -> Sql:
     return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
 
 
-def with_computed_once(frame: DataFrame, /, **expressions: Sql) -> DataFrame:
-    """Add costly columns that later filters may use.
+def sealed(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Make sure that costly columns are computed once, however later filters use them. They move to the end.
 
     Spark pushes a filter through a projection by copying the projected expressions into it, once per
     mention. It cannot do that to the output of a generator, even one that yields a single row.
     """
-    return frame.selectExpr("*", as_rows([expressions]))
+    passed = {name: identifier(name) for name in columns}
+    return frame.selectExpr(*[identifier(name) for name in frame.columns if name not in passed], as_rows([passed]))

@@ -1,6 +1,6 @@
 """A yes-or-no prediction per order, learnt from earlier orders and judged on later ones.
 
-The model is a ridge logistic regression. Categories are hashed into a fixed number of columns, so its
+The model is a ridge logistic regression. Categories are hashed into a bounded number of columns, so its
 size does not grow with the number of sellers or routes, and no list of them is ever collected.
 """
 
@@ -20,12 +20,14 @@ from marketmill.model import PURCHASE
 from marketmill.models.scaling import fit_standardisation
 from marketmill.sources.scratch import materialize, scratch_folder
 
-HASHED_COLUMNS = 2**15
+# Categories are hashed into one column per few training orders, within these bounds.
+ORDERS_PER_COLUMN = 4
+MIN_COLUMNS, MAX_COLUMNS = 2**10, 2**16
 
 # The penalty on each weight, in units of one training order's loss. It keeps rare categories near zero.
 RIDGE = 10.0
 MAX_ITERATIONS = 100
-TOLERANCE = 1e-5
+TOLERANCE = 1e-3
 
 # Beyond this many decimals, a probability only reflects the order in which Spark has added up gradients.
 PROBABILITY_DECIMALS = 6
@@ -66,7 +68,7 @@ def predict_later_orders(orders: DataFrame, label: Sql, features: Features, firs
     count, positives = training.selectExpr("count(*)", "count_if(label)").first()
     base_rate = (positives + 1) / (count + 2)
     if 0 < positives < count:
-        scored = _fit_and_score(training, held_out, list(features.numeric), RIDGE / count)
+        scored = _fit_and_score(training, held_out, list(features.numeric), count)
     else:
         scored = held_out.withColumn("probability", F.lit(base_rate))
     return Prediction(scored.select("order_id", "label", "probability"), base_rate)
@@ -98,16 +100,17 @@ def held_out_quality(predictions: DataFrame, base_rate: float) -> DataFrame:
     )
 
 
-def _fit_and_score(training: DataFrame, held_out: DataFrame, numeric: list[str], penalty: float) -> DataFrame:
+def _fit_and_score(training: DataFrame, held_out: DataFrame, numeric: list[str], count: int) -> DataFrame:
+    columns = min(max(count // ORDERS_PER_COLUMN, MIN_COLUMNS), MAX_COLUMNS)
     standardised = fit_standardisation(training, {name: name for name in numeric})
     encoder = PipelineModel(
         [
-            HashingTF(inputCol="tokens", outputCol="categories", numFeatures=HASHED_COLUMNS, binary=True),
+            HashingTF(inputCol="tokens", outputCol="categories", numFeatures=columns, binary=True),
             VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features"),
         ]
     )
     learner = LogisticRegression(
-        labelCol="target", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        labelCol="target", regParam=RIDGE / count, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
     model = learner.fit(encoder.transform(with_named(training, target="double(label)", **standardised)))
 

@@ -1,20 +1,20 @@
-"""Picking one row or value per group by aggregation, so hot groups shrink before the shuffle."""
+"""Picking one row or value per group in ways that shrink a hot group before the shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketmill.functions.sql import Sql, identifier, named
+from marketmill.functions.sql import Sql, identifier, with_named
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql]) -> DataFrame:
-    """The row of each key that comes last in `order`, whose first expression must never be null.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sql, count: int = 1) -> DataFrame:
+    """The `count` rows of each key that come first by the ORDER BY list `order`.
 
-    Rows that tie must be copies. Columns that the caller never uses are not shuffled.
+    Spark applies a small limit on a row number in the map tasks too (`WindowGroupLimit`), so at most
+    `count` rows per key leave each of them.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    last = {name: f"max_by({identifier(name)}, _rank)" for name in rows.columns if name not in key}
-    return rows.select("*", *named(_rank=rank)).groupBy(*key).agg(*named(**last))
+    place = f"row_number() OVER (PARTITION BY {', '.join(map(identifier, key))} ORDER BY {order})"
+    return with_named(rows, _place=place).where(f"_place <= {count}").drop("_place")
 
 
 def most_frequent(value: Sql, count: Sql) -> Sql:

@@ -1,17 +1,16 @@
 """Exact quantiles and summary statistics per group, for groups of any size.
 
-The operators work on weighted values: a row with `value` and `weight` stands for that many equal
-values. `value_counts` shrinks raw values to that form before anything is sorted.
+Most operators here work on weighted values: one row per group and `value`, whose `weight` says how often
+it occurs. `value_counts` shrinks raw values to that form, so a hot value costs nothing to sort.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import count_sum
-from marketmill.functions.sql import Sql, any_of, named
+from marketmill.functions.sql import Sql, any_of, as_rows, identifier, named
 from marketmill.operators.joins import join_nulls_equal
 from marketmill.operators.slices import SLICE, Crowd, cut_into_slices, split_crowded
 from marketmill.sources.scratch import materialize
@@ -47,6 +46,29 @@ def exact_quantiles(weighted: DataFrame, group: Sequence[str], quantiles: Mappin
     return neighbours.groupBy(*group).agg(*named(**{name: _value_at(at) for name, at in positions.items()}))
 
 
+def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group with the median of each of `columns`, from plain rows without nulls in them.
+
+    A group that has been counted and found small is sorted as an array, which is several times faster
+    than a window. Crowded groups go through `exact_quantiles`. Materialize `rows` if it is costly.
+    """
+    ordinary, crowd = split_crowded(rows.select(*group, *columns), group)
+    values = {name: identifier(name) for name in columns}
+    lists = ordinary.groupBy(*group).agg(
+        *named(**{name: f"sort_array(collect_list(double({value})))" for name, value in values.items()})
+    )
+    middles = {name: f"({of}[(size({of}) - 1) div 2] + {of}[size({of}) div 2]) / 2" for name, of in values.items()}
+    medians = lists.select(*group, *named(**middles))
+    if crowd is None:
+        return medians
+
+    cells = as_rows({"_column": str(number), "value": value} for number, value in enumerate(values.values()))
+    per_column = [*group, "_column"]
+    found = exact_quantiles(value_counts(crowd.rows.selectExpr("*", cells), per_column), per_column, MEDIAN)
+    pivoted = {name: f"max(IF(_column = {number}, median, NULL))" for number, name in enumerate(columns)}
+    return medians.unionByName(found.groupBy(*group).agg(*named(**pivoted)))
+
+
 def describe(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group: `value_count`, `negative_count` and the `STATISTICS`, with a sample standard deviation.
 
@@ -68,14 +90,13 @@ def describe(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _place_crowded(crowd: Crowd, group: Sequence[str], wanted: Sequence[Sql]) -> DataFrame:
-    """Merge equal values, which no range could separate, then sort only the slices with a wanted position."""
-    merged = crowd.rows.groupBy(*group, "value").agg(*named(weight="sum(weight)"))
-    sliced = cut_into_slices(replace(crowd, rows=merged), group, ["value"], ["weight"])
+    """Sort only the slices that hold a wanted position."""
+    sliced = cut_into_slices(crowd, group, ["value"], ["weight"])
     near = sliced.where(any_of(_covers("coalesce(_before_weight, 0)", "_within_weight", at) for at in wanted))
     return near.withColumn("_start", F.expr("coalesce(_before_weight, 0)") + _weight_before([*group, SLICE]))
 
 
-def _by_value(partition: Sequence[str], whole: bool = False):
+def _by_value(partition: Sequence[str], whole: bool = False) -> WindowSpec:
     last = Window.unboundedFollowing if whole else Window.currentRow
     return Window.partitionBy(*partition).orderBy("value").rowsBetween(Window.unboundedPreceding, last)
 

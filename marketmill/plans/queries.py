@@ -1,7 +1,6 @@
 """Whole runs, from a folder of raw tables to a published snapshot."""
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from marketmill.functions.sql import literal, named
 from marketmill.model import RESENT_ORDERS, TABLES
 from marketmill.operators.frames import no_rows, union_all
 from marketmill.plans.order_refresh import refresh_orders
-from marketmill.plans.snapshot import SnapshotRun
+from marketmill.plans.snapshot import SnapshotRun, new_run_id
 from marketmill.quality.gates import FINDINGS
 from marketmill.sources.store import Store
 from marketmill.sources.tables import raw_tables, read_table
@@ -34,7 +33,7 @@ def batch_snapshot_run(
     data breaks a rule, nothing is published and there are no rows.
     """
     snapshots = Store.at(spark, output_dir, "snapshots")
-    run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    run_id = run_id or new_run_id()
     try:
         if pause_after:
             SnapshotRun(snapshots, data_dir, run_id, with_warehouse).run(stop_after=pause_after)

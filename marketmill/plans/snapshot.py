@@ -9,6 +9,7 @@ import logging
 import re
 import time
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from marketmill.cleaning.jobs import store_cleaned
@@ -35,6 +36,10 @@ STAGES = tuple(stage for step in STEPS for stage in step)
 _STARTED, _PUBLISHED = "started.json", "published.json"
 
 
+def new_run_id() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 class SnapshotRun:
     """One run id in a store of snapshots, bound to the sources and settings with which it was first started."""
 

@@ -9,7 +9,7 @@ from marketmill.functions.times import elapsed_days
 from marketmill.model import APPROVAL, CARRIER, DELIVERY
 from marketmill.operators.frames import fill_counts
 from marketmill.operators.joins import join_nulls_equal, lookup
-from marketmill.operators.quantiles import MEDIAN, exact_quantiles, value_counts
+from marketmill.operators.quantiles import MEDIAN, exact_medians, exact_quantiles, value_counts
 from marketmill.sources.scratch import materialize
 
 # Each anomaly with the time that should come second, then the time that should come first.
@@ -82,8 +82,8 @@ def free_shipping(items: DataFrame) -> DataFrame:
     """One row per seller who shipped a unit for free. Many free units at usual prices point to a policy."""
     free = materialize(items.where("freight_value = 0").select("seller_id", "order_id", "price"))
     sellers = items.groupBy("seller_id").agg(*named(free_units="count_if(freight_value = 0)", units="count(*)"))
-    prices = free.where("price IS NOT NULL").select("seller_id", *named(value="double(price)", weight="1L"))
-    medians = exact_quantiles(prices, ["seller_id"], {"median_free_price": 0.5})
+    prices = free.where("price IS NOT NULL").select("seller_id", *named(median_free_price="price"))
+    medians = exact_medians(prices, ["seller_id"], ["median_free_price"])
     paying_orders = items.where("freight_value > 0").select("order_id").distinct()
     mixed = (
         lookup(free.select("seller_id", "order_id"), paying_orders, "order_id", "left_semi")

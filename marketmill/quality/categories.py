@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketmill.functions.sql import any_of, identifier, is_one_of, literal, named, with_named
 from marketmill.functions.text import fold_text
+from marketmill.operators.grouping import first_per_key
 from marketmill.quality.columns import COLUMN_ID, ColumnSet
 from marketmill.quality.findings import as_findings
 from marketmill.quality.rules import ERROR, WARNING
@@ -55,10 +56,7 @@ def _disallowed(spellings: DataFrame, columns: ColumnSet, allowed: Mapping[str,
         )
     )
     totals = offending.groupBy(COLUMN_ID).agg(*named(finding_count="sum(row_count)", value_count="count(*)"))
-
-    # Spark applies a limit on a row number before the shuffle too, so few rows reach the window's task.
-    ranked = with_named(offending, place=f"row_number() OVER (PARTITION BY {COLUMN_ID} ORDER BY spelling)")
-    smallest = ranked.where(f"place <= {EXAMPLES}")
+    smallest = first_per_key(offending, [COLUMN_ID], "spelling", EXAMPLES)
     examples = smallest.groupBy(COLUMN_ID).agg(*named(examples="sort_array(collect_list(spelling))"))
     return with_named(
         totals.join(examples, COLUMN_ID),

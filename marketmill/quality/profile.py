@@ -27,15 +27,13 @@ def profile(tables: Tables) -> DataFrame:
     columns = ColumnSet(tables)
     frequencies = materialize(_frequencies(columns))
     counts = frequencies.groupBy(COLUMN_ID).agg(
-        *named(
-            null_count=count_sum("IF(known, 0, weight)"),
-            distinct_count="count_if(known)",
-            top_value=most_frequent("text", "weight"),
-            top_count="max(IF(text IS NOT NULL, weight, NULL))",
-        )
+        *named(null_count=count_sum("IF(known, 0, weight)"), distinct_count="count_if(known)")
     )
+    texts = frequencies.where("text IS NOT NULL").groupBy(COLUMN_ID)
+    tops = texts.agg(*named(top_value=most_frequent("text", "weight"), top_count="max(weight)"))
     statistics = describe(frequencies.where("value IS NOT NULL"), [COLUMN_ID])
-    per_column = columns.with_all_columns(counts.join(statistics, COLUMN_ID, "left"), ["null_count", "distinct_count"])
+    described = counts.join(tops, COLUMN_ID, "left").join(statistics, COLUMN_ID, "left")
+    per_column = columns.with_all_columns(described, ["null_count", "distinct_count"])
     copies = count_violations(tables, [no_copies(name, frame.columns) for name, frame in tables.items()])
     per_table = copies.selectExpr("table_name", "row_count", "finding_count AS duplicate_rows")
     counted = ("row_count", "duplicate_rows", "null_count", "distinct_count")

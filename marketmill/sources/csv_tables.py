@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from marketmill.errors import SourceError
-from marketmill.functions.csv_text import csv_fields, ends_inside_quotes
+from marketmill.functions.csv_text import csv_fields, ends_inside_quotes, has_quotes
 from marketmill.functions.numbers import nan_to_null
-from marketmill.functions.sql import any_of, identifier, named, with_computed_once, with_named
+from marketmill.functions.sql import any_of, identifier, named, with_named
 from marketmill.model import TEXT, schema
 from marketmill.sources.verified import CSV_DIALECT
 
@@ -53,12 +53,13 @@ def read_csv(spark: SparkSession, path: str, declared: T.StructType | None) -> C
     text = _read_fields(spark, path, header, spans_lines, crlf=first.value.endswith("\r"))
     typed = {field.name: f"try_cast({identifier(field.name)} AS {field.dataType.simpleString()})" for field in declared}
     mistyped = any_of(f"{identifier(name)} IS NOT NULL AND {value} IS NULL" for name, value in typed.items())
+    judged = text.select(*named(**typed, _mistyped=mistyped, _too_long=f"size({csv_fields(_UNEVEN)}) > {len(header)}"))
     counts = {
-        "have more fields than the header": f"count_if(size({csv_fields(_UNEVEN)}) > {len(header)})",
-        "hold a value that does not fit its column": f"count_if({mistyped})",
+        "have more fields than the header": "count_if(_too_long)",
+        "hold a value that does not fit its column": "count_if(_mistyped)",
     }
     bad_records = Observation()
-    return CsvTable(nan_to_null(text.observe(bad_records, *named(**counts)).select(*named(**typed))), bad_records)
+    return CsvTable(nan_to_null(judged.observe(bad_records, *named(**counts)).drop("_mistyped", "_too_long")), bad_records)
 
 
 def _read_fields(spark: SparkSession, path: str, header: list[str], spans_lines: bool, crlf: bool) -> DataFrame:
@@ -84,8 +85,8 @@ def _inspect_lines(lines: DataFrame) -> bool:
         "value",
         *named(file="_metadata.file_path", place="struct(_metadata.file_block_start, monotonically_increasing_id())"),
     )
-    notable = with_computed_once(
-        placed.where("""contains(value, '"') OR NOT is_valid_utf8(value)"""),
+    notable = with_named(
+        placed.where(f"{has_quotes('value')} OR NOT is_valid_utf8(value)"),
         is_utf8="is_valid_utf8(value)",
         opens=ends_inside_quotes("value"),
         stays_open=ends_inside_quotes("value", starts_inside=True),

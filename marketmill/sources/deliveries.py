@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marketmill.functions.csv_text import csv_fields, csv_records, csv_value, ends_inside_quotes, utf8_text
-from marketmill.functions.sql import Sql, any_of, identifier, literal, named, with_computed_once, with_named
+from marketmill.functions.sql import Sql, any_of, identifier, literal, named, sealed, with_named
 from marketmill.functions.text import matches
 from marketmill.functions.times import parse_time
 from marketmill.model import INT, TABLES, TEXT, TIME
@@ -16,13 +16,13 @@ _EXPECTED_DATASETS = f"array({', '.join(map(literal, sorted(TABLES)))})"
 
 def split_files(files: DataFrame) -> DataFrame:
     """Add each file's `records`, header first, and the `fault` that makes it unreadable, if any."""
-    split = with_computed_once(files, records=csv_records(utf8_text("content")))
-    widths = with_computed_once(split, widths=f"transform(records, record -> size({csv_fields('record')}))")
+    split = with_named(with_named(files, text=utf8_text("content")), records=csv_records("text"))
+    widths = with_named(split, widths=f"transform(records, record -> size({csv_fields('record')}))")
     fault = f"""CASE WHEN records IS NULL THEN 'is not valid UTF-8'
                      WHEN size(records) = 0 THEN 'has no header'
                      WHEN {ends_inside_quotes("element_at(records, -1)")} THEN 'ends inside a quoted field'
                      WHEN array_max(widths) > widths[0] THEN 'has a record with more fields than the header' END"""
-    return with_named(widths, fault=fault).drop("widths")
+    return sealed(with_named(widths, fault=fault).drop("text", "widths"), ["records", "fault"])
 
 
 def check_deliveries(files: DataFrame) -> DataFrame:
@@ -60,15 +60,15 @@ def read_records(split: DataFrame, declared: T.StructType) -> DataFrame:
     """
     header = f"transform({csv_fields('records[0]')}, field -> {csv_value('field')})"
     places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in declared.names)
-    readable = with_computed_once(split.where("fault IS NULL"), header=header)
+    readable = with_named(split.where("fault IS NULL"), header=header)
     records = with_named(readable, places=f"array({places})").selectExpr(
         "delivery_id", "places", "posexplode(records) AS (record_number, record)"
     )
-    fields = with_computed_once(records.where("record_number > 0"), fields=csv_fields("record"))
+    fields = with_named(records.where("record_number > 0"), fields=csv_fields("record"))
     texts = {name: csv_value(f"get(fields, places[{number}])") for number, name in enumerate(declared.names)}
     values = {field.name: _convert(identifier(field.name), field.dataType) for field in declared}
     lost = any_of(f"{identifier(name)} IS NOT NULL AND {value} IS NULL" for name, value in values.items())
-    return with_computed_once(fields, **texts).select(
+    return with_named(fields, **texts).select(
         "delivery_id", *named(record_number="bigint(record_number)", **values, has_bad_value=lost)
     )
 

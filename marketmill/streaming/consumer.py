@@ -8,13 +8,13 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from marketmill.functions.sql import Sql, any_of, named, with_named
+from marketmill.functions.sql import named, with_named
 from marketmill.functions.times import day_of
 from marketmill.model import BYTES, DATE, INSTANT, INT, LONG, TEXT, TIME, schema
 from marketmill.session import cached, concurrently
 from marketmill.streaming.events import validate
 from marketmill.streaming.runner import StreamJob
-from marketmill.streaming.tables import Changes, StreamTable
+from marketmill.streaming.tables import Changes, StreamTable, Written
 from marketmill.streaming.topics import POSITION
 
 OUTCOMES = ("inserted", "duplicate", "rejected")
@@ -40,15 +40,21 @@ QUARANTINE = StreamTable(
     key=POSITION,
 )
 
-# With more days than this in a batch, the stored events are narrowed by a range instead of a list.
-MAX_LISTED_DAYS = 200
-
 
 def event_counts(events: DataFrame) -> DataFrame:
     """Events and distinct orders per type, from the event table."""
     return events.groupBy("event_type").agg(*named(event_count="count(*)", orders="count(DISTINCT order_id)"))
 
 
+def insert_new_events(changes: Changes, table: StreamTable, events: DataFrame) -> Written:
+    """Insert the events that `table` lacks. They are read three times, so they should be cached.
+
+    An event's id fixes its day, so only the stored events of the batch's own days are searched.
+    """
+    days = sorted(f"DATE '{day}'" for (day,) in events.select("event_day").distinct().collect())
+    return changes.insert_absent(table, events, among=f"event_day IN ({', '.join(days) or 'NULL'})")
+
+
 def _judged(messages: DataFrame) -> DataFrame:
     judged = with_named(validate(messages), event_day=day_of("occurred_at"), received_at="current_timestamp()")
     return judged.select(*dict.fromkeys([*EVENTS.schema.names, *QUARANTINE.schema.names]))
@@ -56,20 +62,14 @@ def _judged(messages: DataFrame) -> DataFrame:
 
 def _store_both(batch: DataFrame, changes: Changes) -> Counter:
     with cached(batch):
-        seen = batch.agg(
-            *named(
-                valid="count_if(reason IS NULL)",
-                rejected="count(reason)",
-                days="sort_array(collect_set(IF(reason IS NULL, event_day, NULL)))",
-            )
-        ).first()
+        valid, rejected = batch.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
         events = with_named(batch.where("reason IS NULL"), payload="string(payload)")
         writes = {
-            "events": lambda: changes.insert_absent(EVENTS, events, among=_on_days(seen.days)),
+            "events": lambda: insert_new_events(changes, EVENTS, events),
             "rejects": lambda: changes.insert_absent(QUARANTINE, batch.where("reason IS NOT NULL")),
         }
-        inserted = concurrently(batch.sparkSession, writes)["events"]
-    return Counter(inserted=inserted, duplicate=seen.valid - inserted, rejected=seen.rejected)
+        inserted = concurrently(batch.sparkSession, writes)["events"].count
+    return Counter(inserted=inserted, duplicate=valid - inserted, rejected=rejected)
 
 
 def _store_rejects(batch: DataFrame, changes: Changes) -> Counter:
@@ -78,14 +78,6 @@ def _store_rejects(batch: DataFrame, changes: Changes) -> Counter:
         return Counter(rejected=batch.count())
 
 
-def _on_days(days: list) -> Sql:
-    """An event's id fixes its day, so only stored events of a batch's own days can be repeated in it."""
-    dates = [f"DATE '{day.isoformat()}'" for day in days]
-    if len(dates) > MAX_LISTED_DAYS:
-        return f"event_day >= {dates[0]} AND event_day <= {dates[-1]}"
-    return f"event_day IN ({', '.join(dates)})" if dates else any_of([])
-
-
 CONSUME = StreamJob(_judged, _store_both)
 
 # Only the quarantine, for watching a topic's health without keeping its events.

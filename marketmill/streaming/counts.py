@@ -1,15 +1,21 @@
 """Running counts of accepted events.
 
-Each count is a number of distinct facts, such as "this event exists" or "this order was shipped". The
-stream's state passes a fact on only the first time, and the batch adds its new facts to the stored
-counts. There is no watermark: no event is too late to count, and no repeat too late to be recognised.
+Each count is a number of distinct facts, such as "this event exists" or "this order was shipped". A
+batch finds the facts that are new, and adds them to the stored counts that they touch. There is no
+watermark: no event is too late to count, and no repeat too late to be recognised.
+
+Facts that belong to a day are remembered in a table, of which a batch reads only its own days. Whether
+an order has been counted belongs to no day, so that is remembered in the stream's keyed state.
 """
 
 from pyspark.sql import DataFrame
 
 from marketmill.functions.sql import as_rows, named
 from marketmill.functions.times import day_of
-from marketmill.model import DATE, LONG, TEXT, schema
+from marketmill.model import DATE, FLAG, LONG, TEXT, schema
+from marketmill.operators.frames import literal_rows
+from marketmill.session import cached
+from marketmill.streaming.consumer import insert_new_events
 from marketmill.streaming.events import accepted
 from marketmill.streaming.runner import StreamJob, first_sightings
 from marketmill.streaming.tables import Changes, StreamTable
@@ -22,38 +28,46 @@ DAILY_COUNTS = StreamTable(
     schema(event_day=DATE, event_type=TEXT, event_count=LONG, late_arrivals=LONG),
     key=("event_day", "event_type"),
 )
+COUNTED_ARRIVALS = StreamTable(
+    "counted_arrivals",
+    schema(event_id=TEXT, is_punctual=FLAG, event_day=DATE, event_type=TEXT),
+    key=("event_id", "is_punctual", "event_day", "event_type"),
+)
 
 
 def _new_events_and_orders(messages: DataFrame) -> DataFrame:
     facts = as_rows([{"is_event": "true", "id": "event_id"}, {"is_event": "false", "id": "order_id"}])
-    return first_sightings(accepted(messages).selectExpr("event_type", facts), ["event_type", "is_event", "id"])
+    return first_sightings(accepted(messages).selectExpr("event_type", facts), ["id", "is_event", "event_type"])
 
 
 def _add_to_type_counts(facts: DataFrame, changes: Changes) -> dict[str, int]:
-    return _add(changes, TYPE_COUNTS, facts, event_count="count_if(is_event)", orders="count_if(NOT is_event)")
+    added = facts.groupBy("event_type").agg(*named(event_count="count_if(is_event)", orders="count_if(NOT is_event)"))
+    # Reading the batch updates the state, so it is read once. That leaves one row per event type.
+    return _add(changes, TYPE_COUNTS, literal_rows(facts.sparkSession, added.collect(), TYPE_COUNTS.schema))
 
 
-def _new_arrivals(messages: DataFrame) -> DataFrame:
+def _arrivals(messages: DataFrame) -> DataFrame:
     """Two facts per event: that it has arrived, and that a copy of it has arrived in time.
 
     Late events are those with only the first. If a punctual copy is read after a late one, the second
     fact turns up in that batch and takes the event off the late count again.
     """
-    in_time = f"broker_time - {LATE_AFTER} <= occurred_at"
-    facts = named(event_day=day_of("occurred_at"), is_punctual=f"explode(IF({in_time}, array(false, true), array(false)))")
-    arrivals = accepted(messages).select("event_type", "event_id", *facts)
-    return first_sightings(arrivals, ["event_day", "event_type", "event_id", "is_punctual"])
+    facts = f"explode(IF(broker_time <= occurred_at + {LATE_AFTER}, array(false, true), array(false)))"
+    return accepted(messages).select("event_id", "event_type", *named(event_day=day_of("occurred_at"), is_punctual=facts))
 
 
-def _add_to_daily_counts(facts: DataFrame, changes: Changes) -> dict[str, int]:
+def _add_to_daily_counts(arrivals: DataFrame, changes: Changes) -> dict[str, int]:
+    with cached(arrivals):
+        facts = insert_new_events(changes, COUNTED_ARRIVALS, arrivals).rows
     arrived, punctual = "count_if(NOT is_punctual)", "count_if(is_punctual)"
-    return _add(changes, DAILY_COUNTS, facts, event_count=arrived, late_arrivals=f"{arrived} - {punctual}")
+    added = facts.groupBy(*DAILY_COUNTS.key).agg(*named(event_count=arrived, late_arrivals=f"{arrived} - {punctual}"))
+    return _add(changes, DAILY_COUNTS, added)
 
 
-def _add(changes: Changes, table: StreamTable, facts: DataFrame, **increments: str) -> dict[str, int]:
-    touched = facts.groupBy(*table.key).agg(*named(**increments))
-    return {"upserted": changes.upsert(table, touched, {name: f"old.{name} + new.{name}" for name in increments})}
+def _add(changes: Changes, table: StreamTable, increments: DataFrame) -> dict[str, int]:
+    sums = {name: f"old.{name} + new.{name}" for name in table.schema.names if name not in table.key}
+    return {"upserted": changes.upsert(table, increments, sums).count}
 
 
 COUNT_BY_TYPE = StreamJob(_new_events_and_orders, _add_to_type_counts, stateful=True)
-COUNT_BY_DAY = StreamJob(_new_arrivals, _add_to_daily_counts, stateful=True)
+COUNT_BY_DAY = StreamJob(_arrivals, _add_to_daily_counts)

@@ -4,6 +4,8 @@ An event's id is derived from its other fields. So publishing the same fact twic
 and a consumer can tell a repeat from a correction, and a damaged message from a sound one.
 """
 
+import json
+import re
 from uuid import NAMESPACE_URL
 
 from pyspark.sql import DataFrame
@@ -14,10 +16,12 @@ from marketmill.functions.json_text import (
     json_object,
     json_string,
     uuid5,
+    uuid5_digest,
     variant_integer,
     variant_text,
 )
-from marketmill.functions.sql import Sql, is_one_of, literal, with_computed_once, with_named
+from marketmill.functions.sql import Sql, is_one_of, literal, named, sealed, with_named
+from marketmill.functions.text import matches
 from marketmill.functions.times import iso_text, parse_iso_time
 from marketmill.model import APPROVAL, CARRIER, DELIVERY, PURCHASE, REVIEW_ANSWERED
 
@@ -38,13 +42,16 @@ _FREE_TEXTS = ("event_id", "order_id", "customer_id", "timestamp")
 _TEXTS = ("event_type", "timestamp_basis", *_FREE_TEXTS)
 FIELDS = ("schema_version", *_TEXTS)
 
+# How `as_messages` lays out a payload, with `@` for each text. Nearly all messages look like this.
+_USUAL_LAYOUT = json.dumps({"schema_version": SCHEMA_VERSION, **dict.fromkeys(_TEXTS, "@")}, sort_keys=True)
+_PAYLOAD_TEXT = "try_validate_utf8(string(payload))"
+
 
 def as_messages(events: DataFrame) -> DataFrame:
     """`message_key` and `payload` for rows of `order_id`, `customer_id`, `event_type` and `occurred_at`."""
-    stamped = with_computed_once(events, timestamp=iso_text("occurred_at"))
-    payload = json_object({**_identifying_members(), "event_id": _quoted(_event_id())}, gap=" ")
-    encoded = with_computed_once(stamped, message_key="binary(order_id)", payload=f"binary({payload})")
-    return encoded.select("message_key", "payload")
+    hashed = with_named(with_named(events, timestamp=iso_text("occurred_at")), digest=_id_digest())
+    payload = json_object({**_identifying_members(), "event_id": _quoted(uuid5("digest"))}, gap=" ")
+    return sealed(hashed.select(*named(message_key="binary(order_id)", payload=f"binary({payload})")), ["payload"])
 
 
 def validate(messages: DataFrame) -> DataFrame:
@@ -52,27 +59,21 @@ def validate(messages: DataFrame) -> DataFrame:
 
     The reason names the first rule that the message breaks. No payload can make this fail.
     """
-    text = "try_validate_utf8(CAST(payload AS string))"
-    parsed = with_computed_once(messages, members=json_members(text))
-    decoded = with_computed_once(
-        parsed,
-        schema_version=variant_integer("members['schema_version']"),
-        **{name: variant_text(f"members['{name}']") for name in _TEXTS},
-    )
-    timed = with_computed_once(decoded, occurred_at=parse_iso_time("timestamp"))
+    decoded = with_named(_with_fields(messages), occurred_at=parse_iso_time("timestamp"), digest=_id_digest())
+    names = f"array({', '.join(map(literal, sorted(FIELDS)))})"
     rules = {
-        "json": f"members IS NOT NULL OR {is_json(text)}",
-        "fields": f"sort_array(map_keys(members)) = array({', '.join(map(literal, sorted(FIELDS)))})",
+        "json": f"pieces IS NOT NULL OR members IS NOT NULL OR {is_json(_PAYLOAD_TEXT)}",
+        "fields": f"pieces IS NOT NULL OR sort_array(map_keys(members)) = {names}",
         "version": f"schema_version = {SCHEMA_VERSION}",
         "type": f"{is_one_of('event_type', EVENT_TYPES)} AND timestamp_basis = '{TIMESTAMP_BASIS}'",
         "value": " AND ".join(f"length({name}) BETWEEN 1 AND {MAX_TEXT_LENGTH}" for name in _FREE_TEXTS),
         "timestamp": "occurred_at IS NOT NULL",
-        "id": f"event_id = {_event_id()}",
+        "id": f"event_id = {uuid5('digest')}",
         "key": "message_key = binary(order_id)",
     }
     first_broken = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in rules.items())
-    judged = with_computed_once(timed, reason=f"CASE {first_broken} END").drop("members")
-    return with_named(judged, schema_version="try_cast(schema_version AS int)")
+    judged = with_named(decoded, reason=f"CASE {first_broken} END").drop("pieces", "members", "digest")
+    return sealed(judged, [*FIELDS, "occurred_at", "reason"])
 
 
 def accepted(messages: DataFrame) -> DataFrame:
@@ -80,8 +81,25 @@ def accepted(messages: DataFrame) -> DataFrame:
     return validate(messages).where("reason IS NULL")
 
 
-def _event_id() -> Sql:
-    return uuid5(NAMESPACE_URL, json_object(_identifying_members()))
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add the `FIELDS`, each null unless it is there with the right type.
+
+    A payload in the usual layout, with nothing escaped, is cut into `pieces` at its quotes. That is several
+    times cheaper than the JSON parser, which reads all other payloads into `members`.
+    """
+    is_usual = matches("string(payload)", re.escape(_USUAL_LAYOUT).replace("@", r"[\w.:-]*+"))
+    cut = with_named(messages, pieces=f"""IF({is_usual}, split(string(payload), '"'), NULL)""")
+    parsed = with_named(cut, members=f"IF(pieces IS NULL, {json_members(_PAYLOAD_TEXT)}, NULL)")
+    places = {name: _USUAL_LAYOUT.split('"').index(name) + 2 for name in _TEXTS}
+    return with_named(
+        parsed,
+        schema_version=f"nvl2(pieces, {SCHEMA_VERSION}, {variant_integer('members.schema_version')})",
+        **{name: f"coalesce(pieces[{place}], {variant_text(f'members.{name}')})" for name, place in places.items()},
+    )
+
+
+def _id_digest() -> Sql:
+    return uuid5_digest(NAMESPACE_URL, json_object(_identifying_members()))
 
 
 def _identifying_members() -> dict[str, Sql]:

@@ -67,23 +67,22 @@ def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 class StreamRun:
-    """A job that reads a topic into a store. Runs with the same `progress` name continue each other."""
+    """One run of a job that reads a topic into a store. Runs with the same `progress` name continue each other."""
 
-    def __init__(self, job: StreamJob, topic: Topic, store: Store, progress: str = "main"):
-        self.job, self.topic, self.store = job, topic, store
+    def __init__(self, job: StreamJob, topic: Topic, store: Store, progress: str = "main", until: Until = DRAINED):
+        self.job, self.topic, self.store, self.until = job, topic, store, until
         self._checkpoint = Folder(store.spark, store.folder / f"progress/{progress}")
         self._query: StreamingQuery | None = None
-        self._until, self._limit_reached = DRAINED, False
+        self._messages_by_batch: dict[int, int] = {}
 
-    def run(self, until: Until = DRAINED) -> Counter:
+    def run(self) -> Counter:
         """Run the stream, and return what this run has added to the job's `totals`."""
         before = self.totals()
-        self._until, self._limit_reached = until, False
         self._query = self._start()
         try:
             self._wait(self._query)
         except StreamingQueryException:
-            if not self._limit_reached:
+            if not self._is_over_limit():
                 raise
         finally:
             self._query.stop()
@@ -119,20 +118,25 @@ class StreamRun:
         writer = self.job.prepare(self.topic.stream(spark)).writeStream.outputMode("update")
         writer = writer.foreachBatch(self._apply_within_limit).option("checkpointLocation", self._checkpoint.path)
         with session_settings(spark, settings):
-            return (writer.trigger(availableNow=True) if self._until.drained else writer).start()
+            return (writer.trigger(availableNow=True) if self.until.drained else writer).start()
 
     def _apply_within_limit(self, batch: DataFrame, batch_id: int) -> None:
         """Failing is the only way to end a stream before a batch without recording that batch as done."""
-        if self._until.max_messages is not None and self._query is not None:
-            if sum(progress.numInputRows for progress in self._query.recentProgress) >= self._until.max_messages:
-                self._limit_reached = True
-                raise InterruptedError("The run has reached its limit of messages")
+        if self.until.max_messages is not None and self._query is not None:
+            reports = self._query.recentProgress
+            self._messages_by_batch |= {done.batchId: done.numInputRows for done in reports if done.numInputRows}
+        if self._is_over_limit():
+            raise InterruptedError("The run has reached its limit of messages")
         self.apply_batch(batch, batch_id)
 
+    def _is_over_limit(self) -> bool:
+        limit = self.until.max_messages
+        return limit is not None and sum(self._messages_by_batch.values()) >= limit
+
     def _wait(self, query: StreamingQuery) -> None:
         busy_at = time.monotonic()
         while not query.awaitTermination(0.2):
             if query.status["isDataAvailable"] or query.status["message"].startswith("Initializing"):
                 busy_at = time.monotonic()
-            elif self._until.idle_seconds is not None and time.monotonic() - busy_at >= self._until.idle_seconds:
+            elif self.until.idle_seconds is not None and time.monotonic() - busy_at >= self.until.idle_seconds:
                 return

@@ -1,4 +1,4 @@
-"""Stored tables that a stream changes batch by batch, at a cost that follows the batch and not the table.
+"""Stored tables that a stream changes batch by batch.
 
 A batch never rewrites a table. It adds one part with its new or changed rows; for a changed key, the
 newest part wins. Now and then the newest parts are merged, so that readers never face many.
@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from marketmill.functions.sql import Sql, named, with_named
+from marketmill.functions.sql import Sql, named
 from marketmill.operators.frames import no_rows
-from marketmill.operators.grouping import last_per_key
+from marketmill.operators.grouping import first_per_key
 from marketmill.session import cached
 from marketmill.sources.store import Draft, Part, Store, Version
 
@@ -38,7 +38,16 @@ class StreamTable:
 
     def newest(self, rows: DataFrame, parts: int) -> DataFrame:
         """Drop rows that a later part has replaced. Only upserts replace any."""
-        return last_per_key(rows, self.key, [_WRITTEN_IN]) if parts > 1 and _WRITTEN_IN in rows.columns else rows
+        may_repeat = parts > 1 and _WRITTEN_IN in rows.columns
+        return first_per_key(rows, self.key, f"{_WRITTEN_IN} DESC") if may_repeat else rows
+
+
+@dataclass(frozen=True)
+class Written:
+    """The rows that a change has stored, and their number."""
+
+    rows: DataFrame
+    count: int
 
 
 class Changes:
@@ -49,8 +58,8 @@ class Changes:
         self.tables = {name: list(parts) for name, parts in before.tables.items()}
         self.notes = dict(before.notes)
 
-    def insert_absent(self, table: StreamTable, rows: DataFrame, among: Sql = "true") -> int:
-        """Insert one of `rows` for each key that the table lacks, and return their number.
+    def insert_absent(self, table: StreamTable, rows: DataFrame, among: Sql = "true") -> Written:
+        """Insert one of `rows` for each key that the table lacks. `rows` is read twice.
 
         `among` is a condition that every stored row with one of these keys meets; it spares reading the rest.
         """
@@ -62,32 +71,27 @@ class Changes:
             fresh = fresh.join(stored.join(rows.select(*key).distinct(), key, "left_semi"), key, "left_anti")
         return self._add_part(table, fresh.select(*table.schema.names))
 
-    def upsert(self, table: StreamTable, rows: DataFrame, merge: Mapping[str, Sql]) -> int:
-        """Insert `rows`, one per key, and return their number. Where the key is stored already, update its row.
+    def upsert(self, table: StreamTable, rows: DataFrame, merge: Mapping[str, Sql]) -> Written:
+        """Insert `rows`, one per key, or update the stored row where there is one. `rows` is read twice.
 
         `merge` gives each updated column from the values `old.x` and `new.x`.
         """
-        key, parts = list(table.key), self.tables.get(table.name)
-        if not parts:
-            return self._add_part(table, self._stamped(table, rows))
-        with cached(rows):
-            touched = self._store.read_parts(parts).join(rows, key, "left_semi")
-            paired = rows.alias("new").join(table.newest(touched, len(parts)).alias("old"), key, "left")
+        key = list(table.key)
+        if parts := self.tables.get(table.name):
+            touched = table.newest(self._store.read_parts(parts).join(rows, key, "left_semi"), len(parts))
             values = {name: f"IF(old.{_WRITTEN_IN} IS NULL, new.{name}, {merged})" for name, merged in merge.items()}
-            return self._add_part(table, self._stamped(table, paired.select(*key, *named(**values))))
-
-    def _stamped(self, table: StreamTable, rows: DataFrame) -> DataFrame:
-        return with_named(rows.select(*table.schema.names), **{_WRITTEN_IN: f"{self._version}L"})
+            rows = rows.alias("new").join(touched.alias("old"), key, "left").select(*key, *named(**values))
+        return self._add_part(table, rows.select(*table.schema.names, *named(**{_WRITTEN_IN: f"{self._version}L"})))
 
-    def _add_part(self, table: StreamTable, rows: DataFrame) -> int:
+    def _add_part(self, table: StreamTable, rows: DataFrame) -> Written:
         added = self._write(table.name, rows)
         parts = [part for part in (*self.tables.get(table.name, ()), added) if part.rows]
         if len(parts) > MAX_PARTS:
             first = _first_to_merge(parts)
             merged = table.newest(self._store.read_parts(parts[first:]), len(parts) - first)
-            parts[first:] = [self._write(f"{table.name}-merged", merged.select(*rows.columns))]
+            parts[first:] = [self._write(f"{table.name}-merged", merged)]
         self.tables[table.name] = parts
-        return added.rows
+        return Written(self._store.read_parts([added]), added.rows)
 
     def _write(self, name: str, rows: DataFrame) -> Part:
         self._draft.write({name: rows}, verify=False)

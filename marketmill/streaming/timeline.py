@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from marketmill.functions.sql import named, with_named
-from marketmill.model import FLAG, LONG, TEXT, TIME, schema
+from marketmill.functions.times import day_of
+from marketmill.model import DATE, FLAG, LONG, TEXT, TIME, schema
+from marketmill.session import cached
 from marketmill.sources.store import Store
+from marketmill.streaming.consumer import insert_new_events
 from marketmill.streaming.events import EVENT_TYPES, accepted
-from marketmill.streaming.runner import StreamJob, first_sightings
+from marketmill.streaming.runner import StreamJob
 from marketmill.streaming.tables import Changes, StreamTable, changing
 
 # Each column of the timeline, and the type of event that sets it.
@@ -27,6 +30,11 @@ TIMELINES = StreamTable(
     ),
     key=("order_id",),
 )
+MERGED_EVENTS = StreamTable(
+    "merged_events",
+    schema(event_id=TEXT, event_day=DATE, order_id=TEXT, event_type=TEXT, occurred_at=TIME),
+    key=("event_id",),
+)
 
 
 def start_from_snapshot(orders: DataFrame, store: Store) -> None:
@@ -49,11 +57,13 @@ def current_timelines(store: Store) -> DataFrame:
     return TIMELINES.read(store).drop(*_FROM_EVENT.values())
 
 
-def _new_events(messages: DataFrame) -> DataFrame:
-    return first_sightings(accepted(messages), ["event_id", "order_id", "event_type", "occurred_at"])
+def _accepted_events(messages: DataFrame) -> DataFrame:
+    return with_named(accepted(messages), event_day=day_of("occurred_at")).select(*MERGED_EVENTS.schema.names)
 
 
-def _merge_events(events: DataFrame, changes: Changes) -> dict[str, int]:
+def _merge_events(batch: DataFrame, changes: Changes) -> dict[str, int]:
+    with cached(batch):
+        events = insert_new_events(changes, MERGED_EVENTS, batch).rows
     latest = {step: f"max(IF(event_type = '{kind}', occurred_at, NULL))" for step, kind in STEPS.items()}
     news = events.groupBy("order_id").agg(
         *named(
@@ -67,7 +77,7 @@ def _merge_events(events: DataFrame, changes: Changes) -> dict[str, int]:
     for step, flag in _FROM_EVENT.items():
         merge[step] = f"IF(old.{flag}, greatest(old.{step}, new.{step}), coalesce(new.{step}, old.{step}))"
         merge[flag] = f"old.{flag} OR new.{flag}"
-    return {"upserted": changes.upsert(TIMELINES, news, merge)}
+    return {"upserted": changes.upsert(TIMELINES, news, merge).count}
 
 
-MERGE_TIMELINES = StreamJob(_new_events, _merge_events, stateful=True)
+MERGE_TIMELINES = StreamJob(_accepted_events, _merge_events)
