@@ -19,10 +19,10 @@ def with_named(frame: DataFrame, /, **expressions: Sql) -> DataFrame:
 
 
 def literal(text: str | None) -> Sql:
-    """`text` as a string literal."""
+    """`text` as a string literal. Spark would substitute a setting for a bare `${name}`, even in quotes."""
     if text is None:
         return "CAST(NULL AS string)"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def identifier(name: str) -> Sql:

@@ -53,15 +53,20 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def _fit_centres(persons: DataFrame, point: list[Sql], segments: int) -> list[list[float]]:
-    def fit(points: DataFrame, seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
-
-    with cached(persons.select(array_to_vector(F.expr(f"array({', '.join(point)})")).alias("features"))) as points:
-        if not points.count():
-            return []
-        models = concurrently(persons.sparkSession, {str(seed): partial(fit, points, seed) for seed in range(STARTS)})
-        best = min(models.values(), key=lambda model: model.summary.trainingCost)
-        return [centre.tolist() for centre in best.clusterCenters()]
+    """Persons with equal features are merged into one weighted point, which keeps every iteration small."""
+    counts = persons.groupBy("recency_days", "frequency", "monetary").count()
+    vector = array_to_vector(F.expr(f"array({', '.join(point)})"))
+    with cached(counts.select(vector.alias("features"), "count")) as points:
+        if points.count() <= segments:
+            return [row.features.toArray().tolist() for row in points.collect()]
+
+        def fit(seed: int) -> KMeansModel:
+            learner = KMeans(k=segments, seed=seed, initSteps=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+            return learner.setWeightCol("count").fit(points)
+
+        models = concurrently(persons.sparkSession, {str(seed): partial(fit, seed) for seed in range(STARTS)})
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _nearest_centre(point: list[Sql], centres: list[list[float]]) -> Sql:

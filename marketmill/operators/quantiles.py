@@ -64,7 +64,7 @@ def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
 
     cells = as_rows({"_column": str(number), "value": value} for number, value in enumerate(values.values()))
     per_column = [*group, "_column"]
-    found = exact_quantiles(value_counts(crowd.rows.selectExpr("*", cells), per_column), per_column, MEDIAN)
+    found = exact_quantiles(value_counts(crowd.rows.select(*group, F.expr(cells)), per_column), per_column, MEDIAN)
     pivoted = {name: f"max(IF(_column = {number}, median, NULL))" for number, name in enumerate(columns)}
     return medians.unionByName(found.groupBy(*group).agg(*named(**pivoted)))
 

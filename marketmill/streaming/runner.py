@@ -22,6 +22,8 @@ from marketmill.sources.store import Store
 from marketmill.streaming.tables import Changes, changing
 from marketmill.streaming.topics import Topic
 
+POLL_SECONDS = 0.2
+
 # State that never expires must live on disk, and be checkpointed by its changes. A session's own settings win.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -122,21 +124,22 @@ class StreamRun:
 
     def _apply_within_limit(self, batch: DataFrame, batch_id: int) -> None:
         """Failing is the only way to end a stream before a batch without recording that batch as done."""
-        if self.until.max_messages is not None and self._query is not None:
-            reports = self._query.recentProgress
-            self._messages_by_batch |= {done.batchId: done.numInputRows for done in reports if done.numInputRows}
         if self._is_over_limit():
             raise InterruptedError("The run has reached its limit of messages")
         self.apply_batch(batch, batch_id)
 
     def _is_over_limit(self) -> bool:
-        limit = self.until.max_messages
-        return limit is not None and sum(self._messages_by_batch.values()) >= limit
+        if self.until.max_messages is None or self._query is None:
+            return False
+        finished = {batch.batchId: batch.numInputRows for batch in self._query.recentProgress if batch.numInputRows}
+        self._messages_by_batch = self._messages_by_batch | finished
+        return sum(self._messages_by_batch.values()) >= self.until.max_messages
 
     def _wait(self, query: StreamingQuery) -> None:
         busy_at = time.monotonic()
-        while not query.awaitTermination(0.2):
-            if query.status["isDataAvailable"] or query.status["message"].startswith("Initializing"):
+        while not query.awaitTermination(POLL_SECONDS) and not self._is_over_limit():
+            status = query.status
+            if status["isDataAvailable"] or status["message"].startswith("Initializing"):
                 busy_at = time.monotonic()
             elif self.until.idle_seconds is not None and time.monotonic() - busy_at >= self.until.idle_seconds:
                 return

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from marketmill.functions.sql import Sql, named
 from marketmill.operators.frames import no_rows
 from marketmill.operators.grouping import first_per_key
-from marketmill.session import cached
 from marketmill.sources.store import Draft, Part, Store, Version
 
 MAX_PARTS = 24

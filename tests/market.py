@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketmill.model import SOURCE_SCHEMAS, TABLES, source_name
+from marketmill.operators.frames import literal_rows
 
 NAN = float("nan")
 
@@ -204,3 +205,7 @@ def _awkward_files() -> list[tuple]:
 
 def _money(text: str | None) -> Decimal | None:
     return text and Decimal(text)
+
+
+def frames(spark, tables: dict[str, list[tuple]]) -> dict:
+    return {name: literal_rows(spark, rows, SOURCE_SCHEMAS[name]) for name, rows in tables.items()}
