@@ -31,7 +31,7 @@ SELECT
     zeroifnull(payments) AS payment_count,
     review_score,
     has_comment,
-    timestampdiff(SECOND, order_purchase_timestamp, order_delivered_customer_date) / 86400 AS delivery_duration_days,
+    bigint(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS delivery_duration_days,
     datediff(order_delivered_customer_date, order_estimated_delivery_date) AS delivery_delay_days,
     delivery_delay_days > 0 AS is_late
 FROM {orders} AS orders
