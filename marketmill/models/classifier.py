@@ -1,6 +1,6 @@
 """A yes-or-no prediction per order, learnt from earlier orders and judged on later ones.
 
-The model is a ridge logistic regression. Categories are hashed into a bounded number of columns, so its
+The model is a ridge logistic regression. Categories are hashed into a fixed number of columns, so its
 size does not grow with the number of sellers or routes, and no list of them is ever collected.
 """
 
@@ -8,9 +8,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,7 @@ from marketmill.model import PURCHASE
 from marketmill.models.scaling import fit_standardisation
 from marketmill.sources.scratch import materialize, scratch_folder
 
-# Categories are hashed into one column per few training orders, within these bounds.
-ORDERS_PER_COLUMN = 4
-MIN_COLUMNS, MAX_COLUMNS = 2**10, 2**16
+HASHED_COLUMNS = 2**16
 
 # The penalty on each weight, in units of one training order's loss. It keeps rare categories near zero.
 RIDGE = 10.0
@@ -54,13 +51,11 @@ class Prediction:
 
 def predict_later_orders(orders: DataFrame, label: Sql, features: Features, first_test_day: date) -> Prediction:
     """Fit on the labelled orders purchased before a day, and predict all that were purchased from then on."""
-    tokens = [f"concat('{name}=', coalesce(string({value}), ''))" for name, value in features.categorical.items()]
-    tokens += [f"IF({value} IS NULL, '{name} is unknown', NULL)" for name, value in features.numeric.items()]
     described = named(
         label=label,
         is_test=f"{PURCHASE} >= TIMESTAMP_NTZ '{first_test_day.isoformat()}'",
-        tokens=f"array_compact(array({', '.join(tokens)}))",
         **{name: f"double({value})" for name, value in features.numeric.items()},
+        **{name: f"coalesce(string({value}), '')" for name, value in features.categorical.items()},
     )
     examples = materialize(orders.select("order_id", *described))
     training, held_out = examples.where("NOT is_test AND label IS NOT NULL"), examples.where("is_test")
@@ -68,7 +63,7 @@ def predict_later_orders(orders: DataFrame, label: Sql, features: Features, firs
     count, positives = training.selectExpr("count(*)", "count_if(label)").first()
     base_rate = (positives + 1) / (count + 2)
     if 0 < positives < count:
-        scored = _fit_and_score(training, held_out, list(features.numeric), count)
+        scored = _fit_and_score(training, held_out, features, RIDGE / count)
     else:
         scored = held_out.withColumn("probability", F.lit(base_rate))
     return Prediction(scored.select("order_id", "label", "probability"), base_rate)
@@ -100,22 +95,22 @@ def held_out_quality(predictions: DataFrame, base_rate: float) -> DataFrame:
     )
 
 
-def _fit_and_score(training: DataFrame, held_out: DataFrame, numeric: list[str], count: int) -> DataFrame:
-    columns = min(max(count // ORDERS_PER_COLUMN, MIN_COLUMNS), MAX_COLUMNS)
-    standardised = fit_standardisation(training, {name: name for name in numeric})
-    encoder = PipelineModel(
-        [
-            HashingTF(inputCol="tokens", outputCol="categories", numFeatures=columns, binary=True),
-            VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features"),
-        ]
+def _fit_and_score(training: DataFrame, held_out: DataFrame, features: Features, penalty: float) -> DataFrame:
+    standardised = fit_standardisation(training, {name: name for name in features.numeric})
+    # That a value is missing can say more than any value would, so each gap gets a weight of its own.
+    gaps = {f"no_{name}": f"IF({name} IS NULL, 1D, NULL)" for name in features.numeric}
+    hasher = FeatureHasher(
+        inputCols=[*standardised, *gaps, *features.categorical], outputCol="features", numFeatures=HASHED_COLUMNS
     )
+
+    def encoded(orders: DataFrame) -> DataFrame:
+        return hasher.transform(with_named(orders, target="double(label)", **standardised, **gaps))
+
     learner = LogisticRegression(
-        labelCol="target", regParam=RIDGE / count, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        labelCol="target", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    model = learner.fit(encoder.transform(with_named(training, target="double(label)", **standardised)))
-
     # A model that was just fitted drags its training summary, and with it the session, into every task.
     saved_at = f"{scratch_folder(training.sparkSession, 'model')}/weights"
-    model.save(saved_at)
-    scored = LogisticRegressionModel.load(saved_at).transform(encoder.transform(with_named(held_out, **standardised)))
+    learner.fit(encoded(training)).save(saved_at)
+    scored = LogisticRegressionModel.load(saved_at).transform(encoded(held_out))
     return scored.withColumn("probability", F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS))

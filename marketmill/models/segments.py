@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import money_mean
 from marketmill.functions.sql import Sql, named, with_named
 from marketmill.models.scaling import fit_standardisation
-from marketmill.session import cached, concurrently
+from marketmill.session import concurrently
+from marketmill.sources.scratch import materialize
 
 SEGMENTS = 5
 FEATURES = {"recency": "recency_days", "frequency": "ln(frequency)", "spend": "ln(1 + monetary)"}
@@ -22,6 +23,10 @@ STARTS = 3
 TOLERANCE = 2e-3
 MAX_ITERATIONS = 300
 
+# Centres are fitted on a grid of this many cells per standard deviation, if at least so many cells are in use.
+CELLS_PER_DEVIATION = 20
+MIN_CELLS = 500
+
 _ELIGIBLE = "monetary >= 0"
 
 
@@ -53,18 +58,34 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def _fit_centres(persons: DataFrame, point: list[Sql], segments: int) -> list[list[float]]:
-    """Persons with equal features are merged into one weighted point, which keeps every iteration small."""
-    counts = persons.groupBy("recency_days", "frequency", "monetary").count()
-    vector = array_to_vector(F.expr(f"array({', '.join(point)})"))
-    with cached(counts.select(vector.alias("features"), "count")) as points:
+    """Merge the persons of each grid cell into one weighted point, so iterations do not grow with the data.
+
+    A cell is much smaller than a segment, so this hardly moves the centres. Data that fills only a few
+    cells may have its structure inside them, and is merged only where the features are equal.
+    """
+    cell = [f"floor({value} * {CELLS_PER_DEVIATION})" for value in point]
+    points = _weighted_points(persons, point, merged_by=cell)
+    if points.count() < max(MIN_CELLS, segments):
+        points = _weighted_points(persons, point, merged_by=point)
         if points.count() <= segments:
             return [row.features.toArray().tolist() for row in points.collect()]
+    return _best_k_means(points, segments)
+
+
+def _weighted_points(persons: DataFrame, point: list[Sql], merged_by: list[Sql]) -> DataFrame:
+    """Sorted, so that the random starts do not depend on the order in which the rows arrive."""
+    groups = persons.groupBy(*named(**{f"key_{number}": key for number, key in enumerate(merged_by)}))
+    means = groups.agg(*named(mean=f"array({', '.join(f'avg({value})' for value in point)})", weight="count(*)"))
+    ordered = materialize(means.sortWithinPartitions(*means.columns[: len(merged_by)]))
+    return ordered.select(array_to_vector("mean").alias("features"), "weight")
+
 
-        def fit(seed: int) -> KMeansModel:
-            learner = KMeans(k=segments, seed=seed, initSteps=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-            return learner.setWeightCol("count").fit(points)
+def _best_k_means(points: DataFrame, segments: int) -> list[list[float]]:
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, seed=seed, initSteps=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+        return learner.setWeightCol("weight").fit(points)
 
-        models = concurrently(persons.sparkSession, {str(seed): partial(fit, seed) for seed in range(STARTS)})
+    models = concurrently(points.sparkSession, {str(seed): partial(fit, seed) for seed in range(STARTS)})
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

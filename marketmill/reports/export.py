@@ -84,12 +84,14 @@ def export_reports(data: ReportData, selection: Selection, store: Store) -> Tabl
     """Publish the reports as sorted CSV, if the written files agree with each other, and return them."""
     reports = business_reports(data.select(selection))
 
-    def in_reading_order(name: str) -> DataFrame:
+    def for_reading(name: str) -> DataFrame:
+        if name == "overview":
+            return reports[name].select(*named(population=literal(selection.label)), "*")
         ranking = [F.desc_nulls_last(RANKED_BY[name])] if name in RANKED_BY else []
-        return reports[name].orderBy(*ranking, *REPORT_KEYS[name]) if REPORT_KEYS[name] else reports[name]
+        return reports[name].orderBy(*ranking, *REPORT_KEYS[name])
 
     with store.replacing() as draft:
-        written = draft.write(LazyTables(reports, in_reading_order), "csv")
+        written = draft.write(LazyTables(reports, for_reading), "csv")
         cross_check(store.spark, written).enforce()
     return written
 

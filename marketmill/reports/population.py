@@ -24,6 +24,13 @@ class Selection:
         if isinstance(self.statuses, str):
             raise TypeError("statuses must be a list of statuses, not one string")
 
+    @property
+    def label(self) -> str:
+        """A short description, such as 'all' or 'delivered+shipped from 2023-01-01'."""
+        statuses = "all" if self.statuses is None else "+".join(self.statuses) or "none"
+        days = (f" {word} {day}" for word, day in (("from", self.first_day), ("through", self.last_day)) if day)
+        return statuses + "".join(days)
+
     def of(self, orders: DataFrame) -> DataFrame:
         """The selected orders. Bare columns are compared with constants, so the filters reach a Parquet scan."""
         if self.statuses is not None:
