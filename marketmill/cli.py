@@ -76,7 +76,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Take a raw export through all stages and publish it as a snapshot."""
     run_id = args.run_id or new_run_id()
     log.info("Starting run %s", run_id)
-    SnapshotRun(Store(spark, args.snapshots), args.source, run_id, not args.no_warehouse, args.format).run(args.stop_after)
+    snapshot = SnapshotRun(Store(spark, args.snapshots), args.source, run_id, not args.no_warehouse, args.format)
+    snapshot.run(args.stop_after)
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:

@@ -33,10 +33,8 @@ def _sales(sold: DataFrame) -> DataFrame:
     Counting those rows gives the three distinct counts. The rows per order also carry the amounts, and
     give each order's score one vote, however many units of the product it holds.
     """
-    partners = [["order_id", "review_score"], [PERSON], ["seller_id"]]
-    pairs = sold.groupingSets(
-        [["product_id", *partner] for partner in partners], "product_id", "order_id", "review_score", PERSON, "seller_id"
-    ).agg(
+    sets = [["product_id", "order_id", "review_score"], ["product_id", PERSON], ["product_id", "seller_id"]]
+    pairs = sold.groupingSets(sets, "product_id", "order_id", "review_score", PERSON, "seller_id").agg(
         *named(
             units="count(*)",
             price="sum(price)",

@@ -29,7 +29,8 @@ def coverage(clean: Tables) -> DataFrame:
     )
 
     def lacking(measure: str, rows: DataFrame, condition: str) -> DataFrame:
-        return rows.agg(*named(measure=literal(measure), missing_count=f"count_if({condition})", total_count="count(*)"))
+        counts = named(missing_count=f"count_if({condition})", total_count="count(*)")
+        return rows.agg(*named(measure=literal(measure)), *counts)
 
     inactive = lacking("customers_without_orders", _orders_per_person(clean), "order_count = 0")
     untranslated = lacking("products_without_translation", catalogue(clean), f"{ENGLISH_CATEGORY} IS NULL")

@@ -65,7 +65,8 @@ BEFORE_REVIEW = Features(
 def late_delivery_risk(clean: Tables, first_test_day: date) -> Prediction:
     """The probability that an order arrives after its promised day."""
     units = lookup(lookup(clean["items"], clean["products"], "product_id"), clean["sellers"], "seller_id")
-    baskets = _baskets(units, "seller_state", top_weight="max(product_weight_g)", several_states=_varies("seller_state"))
+    shipping = {"top_weight": "max(product_weight_g)", "several_states": _varies("seller_state")}
+    baskets = _baskets(units, "seller_state", **shipping)
     orders = lookup(orders_with(clean), clean["customers"], "customer_id").join(baskets, "order_id", "left")
     return predict_later_orders(orders, "is_late", AT_PURCHASE, first_test_day)
 

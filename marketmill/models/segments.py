@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import money_mean
 from marketmill.functions.sql import Sql, named, with_named
@@ -94,5 +93,5 @@ def _nearest_centre(point: list[Sql], centres: list[list[float]]) -> Sql:
     def squared_distance(centre: list[float]) -> Sql:
         return " + ".join(f"pow({value} - ({at}D), 2)" for value, at in zip(point, centre, strict=True))
 
-    options = (f"struct({squared_distance(centre)} AS distance, {number} AS id)" for number, centre in enumerate(centres))
+    options = (f"struct({squared_distance(at)} AS distance, {number} AS id)" for number, at in enumerate(centres))
     return f"array_min(array({', '.join(options)})).id"

@@ -26,4 +26,4 @@ def refresh_orders(candidate: DataFrame, related: Tables, store: Store) -> None:
     with store.replacing() as draft:
         written = draft.write({"orders": candidate})
         counts = count_violations({"customers": related["customers"], "items": related["items"], **written}, ORDER_GATE)
-        require_no_errors(store.child(FINDINGS).replace({FINDINGS: counts})[FINDINGS])
+        require_no_errors(store.child(FINDINGS).replace({FINDINGS: counts})[FINDINGS].collect())

@@ -44,7 +44,12 @@ class SnapshotRun:
     """One run id in a store of snapshots, bound to the sources and settings with which it was first started."""
 
     def __init__(
-        self, snapshots: Store, source_dir: str, run_id: str, with_warehouse: bool = True, source_format: str = "parquet"
+        self,
+        snapshots: Store,
+        source_dir: str,
+        run_id: str,
+        with_warehouse: bool = True,
+        source_format: str = "parquet",
     ):
         if not re.fullmatch(r"[^\W_][\w.-]*", run_id, re.ASCII):
             raise ValueError(f"A run id must be a plain folder name, not {run_id!r}")

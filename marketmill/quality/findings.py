@@ -7,9 +7,10 @@ one row per task before the shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from marketmill.errors import DataError
 from marketmill.functions.numbers import count_sum, nan_to_null, percent
@@ -17,23 +18,19 @@ from marketmill.functions.sql import Sql, as_rows, identifier, literal, named, w
 from marketmill.model import source_name
 from marketmill.operators.frames import union_all
 from marketmill.quality.rules import ERROR, KeyRule, RowRule, Rule
+from marketmill.session import concurrently
 from marketmill.sources.tables import LazyTables, Tables
 
 FINDING_COLUMNS = ("table_name", "check_name", "column_name", "finding_count", "percent", "severity")
+FINDINGS_SCHEMA = (
+    "table_name string, check_name string, column_name string, finding_count bigint, percent decimal(5,2),"
+    " severity string, message string"
+)
 
 
 def count_violations(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
-    """One row per rule, kept or broken: the `FINDING_COLUMNS`, `message` and `parent_table`."""
-    known = LazyTables(tables, lambda name: nan_to_null(tables[name]))
-    by_table, by_kind_of_key = defaultdict(list), defaultdict(list)
-    for rule in rules:
-        if isinstance(rule, KeyRule):
-            by_kind_of_key[(rule.parent or rule.key).columns].append(rule)
-        else:
-            by_table[rule.table].append(rule)
-    scans = [_scan(known[table], row_rules) for table, row_rules in by_table.items()]
-    censuses = [_census(known, key_rules) for key_rules in by_kind_of_key.values()]
-    return as_findings(union_all([*scans, *censuses]), "parent_table", "row_count")
+    """One row per rule, kept or broken: the `FINDING_COLUMNS`, `message`, `parent_table` and `row_count`."""
+    return as_findings(union_all(build() for build in _passes(tables, rules)), "parent_table", "row_count")
 
 
 def find_violations(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
@@ -41,17 +38,27 @@ def find_violations(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
     return count_violations(tables, rules).where("finding_count > 0")
 
 
-def require_no_errors(findings: DataFrame) -> None:
-    """Raise one error that spells out every finding of severity 'error'. There is at most one per rule."""
-    errors = findings.where(f"severity = '{ERROR}' AND finding_count > 0").select("message").collect()
-    if errors:
-        raise DataError("; ".join(sorted(error.message for error in errors)))
+def list_violations(tables: Tables, rules: Sequence[Rule]) -> list[Row]:
+    """The findings, at most one per rule, for a caller who must act on them. All passes run side by side."""
+    if not rules:
+        return []
+
+    def findings_of(build: Callable[[], DataFrame]) -> list[Row]:
+        return as_findings(build().where("finding_count > 0")).collect()
+
+    jobs = {str(number): partial(findings_of, build) for number, build in enumerate(_passes(tables, rules))}
+    return [row for found in concurrently(tables[rules[0].table].sparkSession, jobs).values() for row in found]
+
+
+def require_no_errors(findings: Iterable[Row]) -> None:
+    """Raise one error that spells out every finding of severity 'error'."""
+    if errors := [found.message for found in findings if found.severity == ERROR and found.finding_count]:
+        raise DataError("; ".join(sorted(errors)))
 
 
 def require(tables: Tables, rules: Sequence[Rule]) -> None:
     """Raise unless the tables keep every rule of severity 'error'."""
-    if rules:
-        require_no_errors(count_violations(tables, rules))
+    require_no_errors(list_violations(tables, rules))
 
 
 def as_findings(counts: DataFrame, *details: str) -> DataFrame:
@@ -62,8 +69,21 @@ def as_findings(counts: DataFrame, *details: str) -> DataFrame:
     return described.select(*FINDING_COLUMNS, "message", *details)
 
 
-def _scan(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    return rows.selectExpr(as_rows(_counted(rule, f"count_if({rule.broken})", "count(*)") for rule in rules))
+def _passes(tables: Tables, rules: Iterable[Rule]) -> list[Callable[[], DataFrame]]:
+    """A builder for each scan and each census."""
+    known = LazyTables(tables, lambda name: nan_to_null(tables[name]))
+    shared = defaultdict(list)
+    for rule in rules:
+        if isinstance(rule, KeyRule):
+            shared[_census, (rule.parent or rule.key).columns].append(rule)
+        else:
+            shared[_scan, rule.table].append(rule)
+    return [partial(count, known, sharing) for (count, _), sharing in shared.items()]
+
+
+def _scan(tables: Tables, rules: Sequence[RowRule]) -> DataFrame:
+    counts = as_rows(_counted(rule, f"count_if({rule.broken})", "count(*)") for rule in rules)
+    return tables[rules[0].table].selectExpr(counts)
 
 
 def _census(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:

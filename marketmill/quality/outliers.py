@@ -1,6 +1,7 @@
 """Values beyond the interquartile fences of their column, with exact or approximate quartiles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill.functions.numbers import count_sum
@@ -55,11 +56,12 @@ def _in_smallest_units(columns: ColumnSet) -> DataFrame:
 
 def _count_beyond_fences(columns: ColumnSet, weighted: DataFrame, quartiles: DataFrame, factor: float) -> DataFrame:
     reach = f"{float(factor)}D * (q3 - q1)"
-    fences = materialize(with_named(quartiles, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}"))
+    fences = with_named(quartiles, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}")
     totals = named(
         row_count="sum(weight)",
         value_count=count_sum("IF(value IS NOT NULL, weight, 0)"),
         outlier_count=count_sum("IF(value < lower_fence OR value > upper_fence, weight, 0)"),
         **{name: f"max({name}) / {columns.per_column(_units_per_one)}" for name in FENCE_COLUMNS},
     )
-    return weighted.join(fences, COLUMN_ID).groupBy(COLUMN_ID).agg(*totals)
+    # There is one row of fences per checked column, whatever the size of the tables.
+    return weighted.join(F.broadcast(fences), COLUMN_ID).groupBy(COLUMN_ID).agg(*totals)

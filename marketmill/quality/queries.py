@@ -1,6 +1,7 @@
 """Quality checks, profiles and anomaly reports on a folder of raw tables."""
 
 import logging
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from marketmill.cleaning.tables import cleaned_tables, open_cleaned
 from marketmill.model import RESENT_ORDERS, TABLES
 from marketmill.operators.compare import compare_by_key
-from marketmill.operators.frames import union_all
+from marketmill.operators.frames import literal_rows
 from marketmill.operators.grouping import most_frequent
 from marketmill.operators.ordering import first_rows
 from marketmill.quality import anomalies, rulebook
 from marketmill.quality.categories import category_findings, folded_groups, spelling_counts
 from marketmill.quality.column_types import check_types, type_findings
 from marketmill.quality.columns import ColumnSet
-from marketmill.quality.findings import FINDING_COLUMNS, find_violations
+from marketmill.quality.findings import FINDING_COLUMNS, FINDINGS_SCHEMA, find_violations, list_violations
 from marketmill.quality.gates import FINDINGS, run_gate
 from marketmill.quality.outliers import FENCE_FACTOR, approximate_fences, outlier_findings
 from marketmill.quality.profile import approximate_profile, profile
@@ -57,13 +58,16 @@ def exploratory_quality_report(spark: SparkSession, data_dir: str, output_dir: s
         *rulebook.TIME_ORDER,
         *rulebook.COVERAGE,
     ]
+    categorical, measured = ColumnSet(raw, rulebook.CATEGORICAL_COLUMNS), ColumnSet(raw, rulebook.MEASURED_COLUMNS)
     sections = {
-        "rules": lambda: find_violations(raw, [rule for rule in rules if rule.table in raw]),
-        "types": lambda: type_findings(tables_as_stored(spark, data_dir), rulebook.EXPECTED_TYPES),
-        "spellings": lambda: category_findings(ColumnSet(raw, rulebook.CATEGORICAL_COLUMNS), rulebook.ALLOWED_VALUES),
-        "outliers": lambda: outlier_findings(ColumnSet(raw, rulebook.MEASURED_COLUMNS)),
+        "rules": lambda: list_violations(raw, [rule for rule in rules if rule.table in raw]),
+        "types": lambda: type_findings(tables_as_stored(spark, data_dir), rulebook.EXPECTED_TYPES).collect(),
+        "spellings": lambda: category_findings(categorical, rulebook.ALLOWED_VALUES).collect(),
+        "outliers": lambda: outlier_findings(measured).collect(),
     }
-    report = union_all(found.select(*FINDING_COLUMNS, "message") for found in concurrently(spark, sections).values())
+    findings = chain.from_iterable(concurrently(spark, sections).values())
+    common = [[finding[name] for name in (*FINDING_COLUMNS, "message")] for finding in findings]
+    report = literal_rows(spark, sorted(common), FINDINGS_SCHEMA)
     return Store.at(spark, output_dir, "quality-report").replace({FINDINGS: report})[FINDINGS]
 
 

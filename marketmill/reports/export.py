@@ -103,10 +103,11 @@ def cross_check(spark: SparkSession, reports: Tables) -> Reconciliation:
         return Check(f"{report}: {whole}", Total(report, f"coalesce(sum({part}), 0)"), _overall(whole))
 
     with_revenue = ("monthly_sales", "category_sales", "product_sales", "seller_performance", "geography")
+    with_orders = ("monthly_sales", "geography", "review_delivery")
     complete_cohorts = "IF(month_offset = 0 AND retention_rate = 1, cohort_size, 0)"
     checks = [
         *(adds_up(report, "item_revenue", "item_revenue") for report in with_revenue),
-        *(adds_up(report, "order_count", "order_count") for report in ("monthly_sales", "geography", "review_delivery")),
+        *(adds_up(report, "order_count", "order_count") for report in with_orders),
         adds_up("customer_rfm", "frequency", "order_count"),
         adds_up("customer_activity", "new_customers", "customer_count"),
         adds_up("customer_cohorts", complete_cohorts, "customer_count"),

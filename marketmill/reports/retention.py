@@ -28,9 +28,8 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
     """One row per cohort and month from its first through the last observed. A month without orders is 0."""
     cells = with_named(_cohorts(orders), month_offset="explode(sequence(0, last_offset))")
     active = "coalesce(try_element_at(active, month_offset), 0)"
-    return cells.selectExpr(
-        "cohort_month", "month_offset", f"{active} AS customers", "cohort_size", f"{active} / cohort_size AS retention_rate"
-    )
+    counted = with_named(cells, customers=active, retention_rate=f"{active} / cohort_size")
+    return counted.select("cohort_month", "month_offset", "customers", "cohort_size", "retention_rate")
 
 
 def retention_matrix(orders: DataFrame) -> DataFrame:

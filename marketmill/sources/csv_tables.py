@@ -59,7 +59,8 @@ def read_csv(spark: SparkSession, path: str, declared: T.StructType | None) -> C
         "hold a value that does not fit its column": "count_if(_mistyped)",
     }
     bad_records = Observation()
-    return CsvTable(nan_to_null(judged.observe(bad_records, *named(**counts)).drop("_mistyped", "_too_long")), bad_records)
+    rows = judged.observe(bad_records, *named(**counts)).drop("_mistyped", "_too_long")
+    return CsvTable(nan_to_null(rows), bad_records)
 
 
 def _read_fields(spark: SparkSession, path: str, header: list[str], spans_lines: bool, crlf: bool) -> DataFrame:
@@ -75,33 +76,26 @@ def _read_fields(spark: SparkSession, path: str, header: list[str], spans_lines:
 
 
 def _inspect_lines(lines: DataFrame) -> bool:
-    """Raise if a file is not UTF-8 or ends inside quotes. Return whether a quoted field may span lines.
-
-    Whether a line ends inside quotes can depend on whether it starts there, so both cases are worked
-    out. Where they agree, the line settles the matter, and each later line either keeps or flips it.
-    Few lines have any bearing on this, and only three flags of each are shuffled.
+    """Raise if a file is not UTF-8 or ends inside quotes. Return whether a quoted field may span lines."""
+    place = named(file="_metadata.file_path", block="_metadata.file_block_start", line="monotonically_increasing_id()")
+    notable = lines.select("value", *place).where(f"{has_quotes('value')} OR NOT is_valid_utf8(value)")
+    opening = with_named(notable, damaged="NOT is_valid_utf8(value)", ends_open=ends_inside_quotes("value"))
+    settles = f"ends_open = {ends_inside_quotes('value', starts_inside=True)}"
+    blocks = _in_sequence(with_named(opening, settles=settles, spans_lines="ends_open"), ["file", "block"], "line")
+    files = _in_sequence(blocks, ["file"], "block")
+    found = files.agg(*named(**{flag: f"bool_or({flag})" for flag in ("damaged", "ends_open", "spans_lines")})).first()
+    if found.damaged or found.ends_open:
+        raise SourceError("is not valid UTF-8" if found.damaged else "ends inside a quoted field")
+    return bool(found.spans_lines)
+
+
+def _in_sequence(pieces: DataFrame, whole: list[str], order: str) -> DataFrame:
+    """Combine the flags of consecutive pieces of text: lines into blocks, or blocks into files.
+
+    `ends_open` says that a piece ends inside quotes if it starts outside them. If it would end the same
+    way from inside, it `settles` the matter. Each piece after the last such one keeps or flips it.
     """
-    placed = lines.select(
-        "value",
-        *named(file="_metadata.file_path", place="struct(_metadata.file_block_start, monotonically_increasing_id())"),
-    )
-    notable = with_named(
-        placed.where(f"{has_quotes('value')} OR NOT is_valid_utf8(value)"),
-        is_utf8="is_valid_utf8(value)",
-        opens=ends_inside_quotes("value"),
-        stays_open=ends_inside_quotes("value", starts_inside=True),
-    )
-    settled = with_named(notable, settled_at="max(IF(opens = stays_open, place, NULL)) OVER (PARTITION BY file)")
-    files = settled.groupBy("file").agg(
-        *named(
-            is_utf8="bool_and(is_utf8)",
-            ends_open="count_if(opens AND (settled_at IS NULL OR place >= settled_at)) % 2 = 1",
-            spans_lines="bool_or(opens)",
-        )
-    )
-    damaged, cut_off, spans_lines = files.selectExpr(
-        "bool_or(NOT is_utf8)", "bool_or(ends_open)", "bool_or(spans_lines)"
-    ).first()
-    if damaged or cut_off:
-        raise SourceError("is not valid UTF-8" if damaged else "ends inside a quoted field")
-    return bool(spans_lines)
+    last_settled = f"max(IF(settles, {order}, NULL)) OVER (PARTITION BY {', '.join(whole)})"
+    flags = {flag: f"bool_or({flag})" for flag in ("damaged", "settles", "spans_lines")}
+    ends_open = f"count_if(ends_open AND {order} >= coalesce(last_settled, 0)) % 2 = 1"
+    return with_named(pieces, last_settled=last_settled).groupBy(*whole).agg(*named(**flags, ends_open=ends_open))

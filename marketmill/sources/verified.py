@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 from marketmill.errors import StoreError
 from marketmill.operators.fingerprint import Fingerprint, FingerprintTap, fingerprint
 
-# CSV as in RFC 4180. Spark's defaults would escape with backslashes and trim values as it writes them.
+# CSV as in RFC 4180. Spark's defaults would escape with backslashes, trim values and drop quoted NUL characters.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

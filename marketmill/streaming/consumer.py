@@ -33,6 +33,7 @@ EVENTS = StreamTable(
         received_at=INSTANT,
     ),
     key=("event_id",),
+    sorted_by="event_day",
 )
 QUARANTINE = StreamTable(
     "rejected_messages",
@@ -62,20 +63,27 @@ def _judged(messages: DataFrame) -> DataFrame:
 
 def _store_both(batch: DataFrame, changes: Changes) -> Counter:
     with cached(batch):
-        valid, rejected = batch.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
         events = with_named(batch.where("reason IS NULL"), payload="string(payload)")
+        valid = events.count()
         writes = {
-            "events": lambda: insert_new_events(changes, EVENTS, events),
-            "rejects": lambda: changes.insert_absent(QUARANTINE, batch.where("reason IS NOT NULL")),
+            "inserted": lambda: insert_new_events(changes, EVENTS, events).count,
+            "rejected": lambda: _quarantine(changes, batch.where("reason IS NOT NULL")),
         }
-        inserted = concurrently(batch.sparkSession, writes)["events"].count
-    return Counter(inserted=inserted, duplicate=valid - inserted, rejected=rejected)
+        outcomes = concurrently(batch.sparkSession, writes)
+    return Counter(outcomes, duplicate=valid - outcomes["inserted"])
 
 
 def _store_rejects(batch: DataFrame, changes: Changes) -> Counter:
     with cached(batch):
-        changes.insert_absent(QUARANTINE, batch)
-        return Counter(rejected=batch.count())
+        return Counter(rejected=_quarantine(changes, batch))
+
+
+def _quarantine(changes: Changes, rejects: DataFrame) -> int:
+    """Keep each position once, and return the number of rejected deliveries."""
+    count, first_offset = rejects.selectExpr("count(*)", "min(offset_id)").first()
+    if count:
+        changes.insert_absent(QUARANTINE, rejects, among=f"offset_id >= {first_offset}")
+    return count
 
 
 CONSUME = StreamJob(_judged, _store_both)

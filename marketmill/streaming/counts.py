@@ -10,7 +10,7 @@ an order has been counted belongs to no day, so that is remembered in the stream
 
 from pyspark.sql import DataFrame
 
-from marketmill.functions.sql import as_rows, named
+from marketmill.functions.sql import as_rows, named, with_named
 from marketmill.functions.times import day_of
 from marketmill.model import DATE, FLAG, LONG, TEXT, schema
 from marketmill.operators.frames import literal_rows
@@ -32,6 +32,7 @@ COUNTED_ARRIVALS = StreamTable(
     "counted_arrivals",
     schema(event_id=TEXT, is_punctual=FLAG, event_day=DATE, event_type=TEXT),
     key=("event_id", "is_punctual", "event_day", "event_type"),
+    sorted_by="event_day",
 )
 
 
@@ -53,7 +54,8 @@ def _arrivals(messages: DataFrame) -> DataFrame:
     fact turns up in that batch and takes the event off the late count again.
     """
     facts = f"explode(IF(broker_time <= occurred_at + {LATE_AFTER}, array(false, true), array(false)))"
-    return accepted(messages).select("event_id", "event_type", *named(event_day=day_of("occurred_at"), is_punctual=facts))
+    arrivals = with_named(accepted(messages), event_day=day_of("occurred_at"), is_punctual=facts)
+    return arrivals.select(*COUNTED_ARRIVALS.schema.names)
 
 
 def _add_to_daily_counts(arrivals: DataFrame, changes: Changes) -> dict[str, int]:

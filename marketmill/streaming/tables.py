@@ -22,11 +22,12 @@ _WRITTEN_IN = "written_in_version"
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table with one row per key."""
+    """A table with one row per key. Files are sorted by `sorted_by`, so that filters on it skip most pages."""
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
+    sorted_by: str | None = None
 
     def read(self, store: Store) -> DataFrame:
         """The rows as of the last finished batch. Safe to call while the stream runs."""
@@ -83,17 +84,17 @@ class Changes:
         return self._add_part(table, rows.select(*table.schema.names, *named(**{_WRITTEN_IN: f"{self._version}L"})))
 
     def _add_part(self, table: StreamTable, rows: DataFrame) -> Written:
-        added = self._write(table.name, rows)
+        added = self._write(table, table.name, rows)
         parts = [part for part in (*self.tables.get(table.name, ()), added) if part.rows]
         if len(parts) > MAX_PARTS:
             first = _first_to_merge(parts)
             merged = table.newest(self._store.read_parts(parts[first:]), len(parts) - first)
-            parts[first:] = [self._write(f"{table.name}-merged", merged)]
+            parts[first:] = [self._write(table, f"{table.name}-merged", merged)]
         self.tables[table.name] = parts
         return Written(self._store.read_parts([added]), added.rows)
 
-    def _write(self, name: str, rows: DataFrame) -> Part:
-        self._draft.write({name: rows}, verify=False)
+    def _write(self, table: StreamTable, name: str, rows: DataFrame) -> Part:
+        self._draft.write({name: rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows}, verify=False)
         return self._draft.parts[name][0]
 
 

@@ -34,6 +34,7 @@ MERGED_EVENTS = StreamTable(
     "merged_events",
     schema(event_id=TEXT, event_day=DATE, order_id=TEXT, event_type=TEXT, occurred_at=TIME),
     key=("event_id",),
+    sorted_by="event_day",
 )
 
 

@@ -28,9 +28,13 @@ class KafkaTopic:
     partitions: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": self.messages_per_batch}
-        records = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers).options(**options)
-        return from_kafka_records(records.load())
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": self.messages_per_batch,
+        }
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> int:
         """Send the messages, and count them once all replicas have acknowledged them."""

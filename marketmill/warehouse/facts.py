@@ -23,7 +23,9 @@ def fact_orders(clean: Tables, dim_customer: DataFrame, geography: DataFrame) ->
     return facts.select(*STAR_SCHEMAS["fact_orders"].names)
 
 
-def fact_order_items(clean: Tables, dim_customer: DataFrame, dim_product: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def fact_order_items(
+    clean: Tables, dim_customer: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
+) -> DataFrame:
     """One row per unit whose order, person, product and seller all exist. Payments have no place at this grain."""
     orders = with_named(orders_with(clean, "customers"), purchase_date_key=date_key(PURCHASE))
     buyers = lookup(orders, dim_customer, PERSON, "inner").select("order_id", "customer_key", "purchase_date_key")

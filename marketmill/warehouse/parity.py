@@ -1,25 +1,36 @@
 """Verifying the relational tables and their SQL views against results that are computed another way."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from marketmill.features.orders import order_metrics
 from marketmill.features.products import catalogue
 from marketmill.functions.sql import literal, named
-from marketmill.model import TABLES
+from marketmill.model import FLAG, LONG, TABLES, TEXT, schema
 from marketmill.operators.compare import Tolerance, compare_by_key
-from marketmill.operators.frames import union_all
+from marketmill.operators.frames import literal_rows
 from marketmill.reports.export import REPORT_KEYS, ReportData, business_reports
 from marketmill.session import concurrently
 from marketmill.sources.scratch import materialize
-from marketmill.sources.tables import Tables
+from marketmill.sources.tables import LazyTables, Tables
 from marketmill.warehouse.relational import ORDER_VIEW, REPORT_VIEWS, with_views
 from marketmill.warehouse.schemas import RELATIONAL_SOURCES
 
 # Means of doubles depend, in their last digits, on the order in which rows are added up.
 SUMMATION_NOISE = Tolerance(absolute=1e-8, relative=1e-12)
 
+_MEASURES = {
+    "expected_rows": "coalesce(sum(before_rows), 0)",
+    "actual_rows": "coalesce(sum(after_rows), 0)",
+    "missing_keys": "count_if(outcome = 'removed')",
+    "extra_keys": "count_if(outcome = 'added')",
+    "ambiguous_keys": "count_if(outcome IN ('null_key', 'repeated_key'))",
+    "changed_rows": "count_if(outcome = 'changed')",
+}
+PARITY_SCHEMA = schema(check_name=TEXT, kind=TEXT, **dict.fromkeys(_MEASURES, LONG), passed=FLAG)
+
 
 def check_parity(spark: SparkSession, clean: Tables, loaded: Tables) -> DataFrame:
     """One row per table, view and SQL report: how many of its keys are missing, extra, repeated or changed.
@@ -27,28 +38,28 @@ def check_parity(spark: SparkSession, clean: Tables, loaded: Tables) -> DataFram
     Tables are compared with the cleaned input. Views, which run on the loaded tables, are compared with
     the DataFrame reports on that input; the two share no code.
     """
-    order_sides = {"sql": with_views(spark, loaded)[ORDER_VIEW], "frames": order_metrics(clean)}
-    orders = concurrently(spark, {side: partial(materialize, frame) for side, frame in order_sides.items()})
-    actual = with_views(spark, {**loaded, ORDER_VIEW: orders["sql"]})
-    reports = business_reports(ReportData(orders["frames"], clean["items"], catalogue(clean), clean["sellers"]))
-    expectations = [
-        *(("table", name, clean[source], TABLES[source].key) for name, source in RELATIONAL_SOURCES.items()),
-        ("view", ORDER_VIEW, orders["frames"], ["order_id"]),
-        *(("report", name, reports[name], REPORT_KEYS[name]) for name in REPORT_VIEWS),
-    ]
-    return union_all(
-        compare_by_key(expected, actual[name], key, SUMMATION_NOISE).agg(
-            *named(
-                kind=literal(kind),
-                check_name=literal(name),
-                expected_rows="coalesce(sum(before_rows), 0)",
-                actual_rows="coalesce(sum(after_rows), 0)",
-                missing_keys="count_if(outcome = 'removed')",
-                extra_keys="count_if(outcome = 'added')",
-                ambiguous_keys="count_if(outcome IN ('null_key', 'repeated_key'))",
-                changed_rows="count_if(outcome = 'changed')",
-                passed="count_if(outcome != 'equal') = 0",
-            )
-        )
-        for kind, name, expected, key in expectations
+    orders = LazyTables.of(
+        sql=lambda: materialize(with_views(spark, loaded)[ORDER_VIEW]),
+        frames=lambda: materialize(order_metrics(clean)),
     )
+
+    def of_table(name: str) -> Row:
+        source = RELATIONAL_SOURCES[name]
+        return _differences("table", clean[source], loaded[name], TABLES[source].key)
+
+    def of_report(name: str) -> Row:
+        expected = business_reports(ReportData(orders["frames"], clean["items"], catalogue(clean), clean["sellers"]))
+        actual = with_views(spark, {**loaded, ORDER_VIEW: orders["sql"]})
+        return _differences("report", expected[name], actual[name], REPORT_KEYS[name])
+
+    checks = {
+        **{name: partial(of_table, name) for name in RELATIONAL_SOURCES},
+        ORDER_VIEW: lambda: _differences("view", orders["frames"], orders["sql"], ["order_id"]),
+        **{name: partial(of_report, name) for name in REPORT_VIEWS},
+    }
+    return literal_rows(spark, [(name, *row) for name, row in concurrently(spark, checks).items()], PARITY_SCHEMA)
+
+
+def _differences(kind: str, expected: DataFrame, actual: DataFrame, key: Sequence[str]) -> Row:
+    summary = named(kind=literal(kind), **_MEASURES, passed="count_if(outcome != 'equal') = 0")
+    return compare_by_key(expected, actual, key, SUMMATION_NOISE).agg(*summary).first()

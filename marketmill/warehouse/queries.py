@@ -1,6 +1,7 @@
 """Warehouse tables and loads, from a folder of raw tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,6 +146,9 @@ def _item_dimensions(spark: SparkSession, clean: Tables) -> Tables:
 def _cleaned_once(spark: SparkSession, raw: Tables) -> Tables:
     """Cleaned tables for a job that reads them often: the two that take shuffles to clean are written down."""
     clean = cleaned_tables(raw)
-    costly = {"geolocation": lambda: materialize(clean["geolocation"]), "reviews": lambda: materialize(clean["reviews"])}
-    computed = concurrently(spark, costly)
-    return {**clean, **computed}
+
+    def written_down(name: str) -> DataFrame:
+        return materialize(clean[name])
+
+    costly = concurrently(spark, {name: partial(written_down, name) for name in ("geolocation", "reviews")})
+    return {**clean, **costly}

@@ -29,7 +29,8 @@ def load_relational(clean: Tables, store: Store, replace: bool = False) -> Table
         raise StoreError(f"{store.folder.path} holds rows in {', '.join(populated)}; ask for replacement")
     with store.draft() as draft:
         loaded = draft.write(as_relational(clean))
-        require({source: loaded[name] for name, source in RELATIONAL_SOURCES.items()}, rulebook.relational_constraints())
+        copies = {source: loaded[name] for name, source in RELATIONAL_SOURCES.items()}
+        require(copies, rulebook.relational_constraints())
     store.publish(draft.parts, before)
     return loaded
 

@@ -55,10 +55,12 @@ def product(product_id, category, weight, photos=1.0) -> tuple:
 
 def sound() -> dict[str, list[tuple]]:
     """Passes both gates. Ana orders twice, Bo's only order is canceled and bare, and Cy never orders."""
+    on_the_day = ("2023-01-10 09", "2023-01-12", "2023-01-11", "2023-01-20 21", "2023-01-20")
+    three_days_late = ("2023-03-11 23:59:59", "2023-03-12 02:30", "2023-03-14", "2023-03-25", "2023-03-22")
     return {
         "orders": [
-            order("basket", "ana-1", "delivered", "2023-01-10 09", "2023-01-12", "2023-01-11", "2023-01-20 21", "2023-01-20"),
-            order("slow", "ana-2", "delivered", "2023-03-11 23:59:59", "2023-03-12 02:30", "2023-03-14", "2023-03-25", "2023-03-22"),
+            order("basket", "ana-1", "delivered", *on_the_day),
+            order("slow", "ana-2", "delivered", *three_days_late),
             order("bare", "bo-1", "canceled", "2023-04-02 08"),
         ],
         "customers": [

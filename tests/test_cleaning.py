@@ -40,7 +40,10 @@ def test_a_zero_weight_becomes_a_flagged_unknown(clean):
 
 
 def test_copies_of_a_point_count_once_but_spellings_count_each(clean):
-    assert rows(clean["geolocation"]) == [("01234", -23.5, -46.5, "sao tome", "AA"), ("77001", 5.3, -34.8, "ponta", "BB")]
+    assert rows(clean["geolocation"]) == [
+        ("01234", -23.5, -46.5, "sao tome", "AA"),
+        ("77001", 5.3, -34.8, "ponta", "BB"),
+    ]
 
 
 def test_an_unanswered_review_is_the_latest_and_ties_go_to_the_greatest_id(spark):

@@ -8,9 +8,11 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketmill.errors import RunConflict, SourceError
 from marketmill.model import DELIVERED_FILES, INT, RAW_SCHEMAS, TEXT, schema
+from marketmill.session import session_settings
 from marketmill.sources import exports
 from marketmill.sources.csv_tables import read_csv
 from marketmill.sources.deliveries import read_records, split_files
@@ -30,7 +32,8 @@ def as_csv(records, line_end="\n", **dialect) -> bytes:
 
 
 def odd_records(count: int) -> list[tuple]:
-    draw, pieces = random.Random(3), ["a", " ", ",", '"', '"', "\\", "\n", "\r\n", "é😀", "#", "\t", "NaN"]
+    draw = random.Random(3)
+    pieces = ["a", " ", ",", '"', '"', "\\", "\n", "\r\n", "é😀", "#", "\t", "NaN", "\rx", "\0", "\u2028"]
     return [tuple("".join(draw.choices(pieces, k=draw.randrange(5))) or None for _ in "abc") for _ in range(count)]
 
 
@@ -90,7 +93,8 @@ def test_both_readers_find_the_same_faults(spark, tmp_path, content, fault):
 def test_a_value_of_the_wrong_type_is_a_fault_of_a_dataset(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes(b"n,unused\n1,x\nfive,x\n")
     table = read_csv(spark, str(tmp_path / "t.csv"), schema(n=INT))
-    assert (rows(table.rows), table.faults()) == ([(1,), (None,)], ["1 records hold a value that does not fit its column"])
+    assert rows(table.rows) == [(1,), (None,)]
+    assert table.faults() == ["1 records hold a value that does not fit its column"]
 
 
 def test_ingestion_keeps_every_row_and_is_bound_to_its_sources(csv_dir, store):
@@ -141,7 +145,8 @@ def test_delivered_reviews_agree_with_the_standard_library(spark, sample_data, s
             return None
 
     folder, expected, unreadable = str(sample_data / "sf0.1"), [], set()
-    for file in pq.read_table(table_path(folder, DELIVERED_FILES), filters=[("file_name", "=", "reviews.csv")]).to_pylist():
+    files = pq.read_table(table_path(folder, DELIVERED_FILES), filters=[("file_name", "=", "reviews.csv")])
+    for file in files.to_pylist():
         try:
             text = io.StringIO(file["content"].decode("utf-8-sig"), newline="")
             header, *records = filter(None, csv.reader(text, strict=True))
@@ -157,3 +162,19 @@ def test_delivered_reviews_agree_with_the_standard_library(spark, sample_data, s
 
     assert rows(csv_reviews_read(spark, folder, store.folder.path)) == in_order(expected)
     assert {row.delivery_id for row in store.published()["unreadable_files"].collect()} == unreadable != set()
+
+
+def test_a_large_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    def read(name: str, content: bytes):
+        (tmp_path / name).write_bytes(content)
+        return read_csv(spark, str(tmp_path / name), THREE_TEXTS).rows
+
+    flat = as_csv(["abc", *((number, 'a,"b"', "x\ry") for number in range(2000))])
+    spanning = flat + as_csv([(1, 2, 'a,""\n' * 3000)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        summary = read("flat.csv", flat).selectExpr("c", "spark_partition_id() AS task").groupBy("c")
+        ((text, count, last_task),) = summary.agg(F.count("*"), F.max("task")).collect()
+        assert (text, count) == ("x\ry", 2000) and last_task > 5
+        assert read("spanning.csv", spanning).count() == 2001
+        with pytest.raises(SourceError, match="ends inside"):
+            read("cut.csv", spanning[:-2])

@@ -51,7 +51,7 @@ PAYLOADS_BY_REASON = {
         *(event(schema_version=version) for version in (2, "1", True, 1.0, None, [1], 2**32 + 1, 10**50)),
         edited(b": 1,", b": 1e0,"),
     ],
-    "type": [event(kind="ORDER_CREATED"), event(kind=None), event(kind=["order_created"]), event(timestamp_basis="utc")],
+    "type": [*(event(kind=kind) for kind in ("ORDER_CREATED", None, ["order_created"])), event(timestamp_basis="utc")],
     "value": [*(event(customer=value) for value in ("", "x" * 129, 17, None, True, {"a": "b"})), event(at=20230110)],
     "timestamp": [
         event(at=at)
@@ -92,7 +92,8 @@ def test_an_orders_events_are_published_together_in_time_order_and_alike_each_ti
 
 
 def test_a_limit_keeps_the_earliest_orders(clean):
-    assert {row.order_id for row in lifecycle_events(clean["orders"], clean["reviews"], 2).collect()} == {"basket", "slow"}
+    events = lifecycle_events(clean["orders"], clean["reviews"], 2)
+    assert {row.order_id for row in events.collect()} == {"basket", "slow"}
     with pytest.raises(ValueError):
         lifecycle_events(clean["orders"], clean["reviews"], 0)
 

@@ -34,7 +34,8 @@ def test_lateness_goes_by_the_day_and_durations_keep_their_sign(features):
 def test_an_order_without_rows_has_zero_counts_and_unknown_amounts(features):
     bare = by_key(features["orders"], "order_id")["bare"]
     assert (bare.item_count, bare.payment_count, bare.has_items, bare.has_review) == (0, 0, False, False)
-    assert {bare.total_item_value, bare.total_payment, bare.has_comment, bare.is_late, bare.flag_zero_installments} == {None}
+    assert {bare.total_item_value, bare.total_payment} == {None}
+    assert {bare.has_comment, bare.is_late, bare.flag_zero_installments} == {None}
 
 
 def test_persons_span_their_records_and_no_orders_differs_from_no_known_spend(features):

@@ -18,7 +18,8 @@ def evaluate(spark):
 
     def apply(expression: str, inputs: list, columns: str = "x string") -> list:
         records = [value if isinstance(value, tuple) else (value,) for value in inputs]
-        return [value for (value,) in literal_rows(spark, records, columns).coalesce(1).selectExpr(expression).collect()]
+        table = literal_rows(spark, records, columns).coalesce(1)
+        return [value for (value,) in table.selectExpr(expression).collect()]
 
     return apply
 

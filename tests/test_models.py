@@ -26,19 +26,23 @@ def test_segments_are_a_tight_converged_solution_in_order_of_spend(spark, sample
     assert np.mean(distances.argmin(axis=1) == own) >= 0.98
     assert ((points - means[own]) ** 2).sum() <= 0.4 * (points**2).sum()
     assert persons.groupby("segment").monetary.mean().is_monotonic_increasing
-    assert dict(rows(store.published()["segments"].select("segment", "customers"))) == dict(persons.segment.value_counts())
+    sizes = store.published()["segments"].select("segment", "customers")
+    assert dict(rows(sizes)) == dict(persons.segment.value_counts())
 
 
 @pytest.mark.parametrize("distinct", [1, 5, 6])
 def test_few_distinct_persons_fill_as_many_segments_as_they_can(spark, distinct):
     records = [(3, 1, float(2**power)) for power in range(distinct) for _ in range(1 + 20 * (power == 0))]
-    rfm = literal_rows(spark, [*records, (1, 1, None), (1, 1, -1.0)], "recency_days int, frequency long, monetary double")
+    records += [(1, 1, None), (1, 1, -1.0)]
+    rfm = literal_rows(spark, records, "recency_days int, frequency long, monetary double")
     segments = dict(rows(assign_segments(rfm).select("monetary", "segment").distinct()))
     assert (segments.pop(None), segments.pop(-1.0)) == (None, None)
     assert set(segments.values()) == set(range(1, min(distinct, 5) + 1))
 
 
-@pytest.mark.parametrize(("query", "least"), [(queries.predict_late_delivery, 0.70), (queries.predict_unhappy_review, 0.78)])
+@pytest.mark.parametrize(
+    ("query", "least"), [(queries.predict_late_delivery, 0.70), (queries.predict_unhappy_review, 0.78)]
+)
 def test_predictions_rank_and_match_the_held_out_orders(spark, sample_data, store, query, least):
     scored = query(spark, str(sample_data / "sf0.1"), store.folder.path).toDF("order_id", "label", "p").toPandas()
     assert scored.order_id.is_unique and scored.p.between(0, 1).all()

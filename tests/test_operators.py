@@ -64,7 +64,7 @@ def test_medians_are_exact_and_separate(sample_rows, samples, group_limit):
 def test_running_sums_carry_over_nulls_and_slices(spark, group_limit):
     draw = random.Random(2)
     records = [
-        (draw.choice(["hot", "hot", None, f"cold {step % 50}"]), step, draw.choice([None, step]) if step > 200 else None)
+        (draw.choice(["hot", "hot", None, str(step % 50)]), step, draw.choice([None, step]) if step > 200 else None)
         for step in range(700)
     ]
     history, expected = defaultdict(list), {}

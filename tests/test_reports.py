@@ -56,7 +56,8 @@ def test_one_status_must_still_be_a_list():
 def test_means_and_rates_are_over_known_values(reports):
     overview = reports["overview"].first()
     assert (overview.order_count, overview.known_payment_orders, overview.average_order_value) == (3, 2, 53.75)
-    assert (overview.known_delivery_outcomes, overview.late_delivery_rate, overview.repeat_customer_rate) == (2, 0.5, 0.5)
+    assert (overview.known_delivery_outcomes, overview.late_delivery_rate) == (2, 0.5)
+    assert (overview.customer_count, overview.repeat_customer_rate) == (2, 0.5)
 
 
 def test_running_revenue_carries_over_a_month_of_unknown_revenue(reports):
@@ -89,7 +90,8 @@ def test_reports_are_plain_csv_in_reading_order(exported):
     (part,) = exported.current().tables["category_sales"]
     files = sorted(Path(exported.folder / part.folder).glob("*.csv"))
     records = [record for file in files for record in csv.DictReader(file.read_text().splitlines())]
-    assert [(record["category"], record["item_revenue"]) for record in records] == [("luzes", "50.00"), ("kites", "48.00")]
+    revenues = [(record["category"], record["item_revenue"]) for record in records]
+    assert revenues == [("luzes", "50.00"), ("kites", "48.00")]
 
 
 def test_reports_that_disagree_are_noticed(spark, reports):

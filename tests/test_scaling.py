@@ -42,7 +42,10 @@ def test_a_lookup_between_aggregates_is_split_on_a_hot_key(huge):
 
 def test_flagging_payments_is_split_on_a_hot_order(huge):
     payments = huge.selectExpr(
-        f"{HOT_KEY} AS order_id", "id + 2 AS payment_sequential", "1 AS payment_installments", "sha2(string(id), 256) AS x"
+        f"{HOT_KEY} AS order_id",
+        "id + 2 AS payment_sequential",
+        "1 AS payment_installments",
+        "sha2(string(id), 256) AS x",
     )
     assert "skew=true" in final_plan(clean_payments(payments).selectExpr("max(x)", "max(flag_missing_first_payment)"))
 

@@ -13,10 +13,11 @@ from tests import market
 from tests.support import files_below, rows
 
 COLUMNS = "id int, text string, amount decimal(18,2), share double, day date, at timestamp_ntz, flag boolean"
+TEXTS = ["", " a ", 'b,"\\"\r\n\n😀', "#", '"', '""', "\r", "a\0,\0"]
 RECORDS = [
     (1, "00123", Decimal("0.10"), 1 / 3, date(2023, 3, 12), datetime(2023, 3, 12, 2, 30), True),
     (2, None, None, None, None, None, None),
-    *((3 + n, text, None, 1e-9, None, None, False) for n, text in enumerate(["", " a ", 'b,"\\"\r\n\n😀', "#", '"'])),
+    *((3 + n, text, None, 1e-9, None, None, False) for n, text in enumerate(TEXTS)),
 ]
 
 

@@ -48,7 +48,8 @@ def test_a_broken_constraint_keeps_the_earlier_load(clean, relational):
 
 
 def test_zips_without_coordinates_stay_visible(star):
-    assert rows(star.published()["dim_geography"].select("geography_key", "zip_code_prefix", "city", "has_coordinates")) == [
+    geography = star.published()["dim_geography"]
+    assert rows(geography.select("geography_key", "zip_code_prefix", "city", "has_coordinates")) == [
         (1, "00055", None, False),
         (2, "01234", "sao tome", True),
         (3, "77001", "ponta", True),
