@@ -14,7 +14,7 @@ from marketmill.operators.reconcile import Check, Reconciliation, Total, reconci
 from marketmill.quality import rulebook
 from marketmill.quality.findings import require
 from marketmill.sources.store import Store
-from marketmill.sources.tables import LazyTables, Tables, require_columns
+from marketmill.sources.tables import Tables, require_columns
 
 SOURCES = ("orders", "customers", "items", "payments", "reviews", "products", "translation")
 FEATURE_KEYS = {"orders": "order_id", "customers": PERSON, "products": "product_id"}
@@ -36,17 +36,14 @@ def store_features(clean: Tables, store: Store, gated: bool = False) -> Tables:
     if not gated:
         require_sound_sources(clean)
     with store.replacing() as draft:
-        orders = draft.write({"orders": order_features(clean)})["orders"]
-        derived = draft.write(
-            LazyTables.of(
-                customers=lambda: customer_features(orders, clean["customers"]),
-                products=lambda: product_features(catalogue(clean), clean["items"], orders),
-            )
+        features = draft.build(
+            orders=lambda _: order_features(clean),
+            customers=lambda built: customer_features(built["orders"], clean["customers"]),
+            products=lambda built: product_features(catalogue(clean), clean["items"], built["orders"]),
         )
-        outcome = reconcile_features(store.spark, clean, {"orders": orders, **derived})
+        outcome = reconcile_features(store.spark, clean, features)
         outcome.enforce()
-        draft.write({RECONCILIATION: outcome.report})
-    return store.read(draft.parts)
+        return {**features, RECONCILIATION: draft.write_one(RECONCILIATION, outcome.report)}
 
 
 def store_order_sequence(clean: Tables, store: Store) -> DataFrame:

@@ -26,11 +26,8 @@ RIDGE = 10.0
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
-# Beyond this many decimals, a probability only reflects the order in which Spark has added up gradients.
-PROBABILITY_DECIMALS = 6
-
-# The area under the ROC curve is computed from probabilities in this many steps.
-ROC_STEPS = 10_000
+# Probabilities come in this many steps. Finer ones would also show the order in which Spark adds up gradients.
+PROBABILITY_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +72,7 @@ def held_out_quality(predictions: DataFrame, base_rate: float) -> DataFrame:
     scored = predictions.where("label IS NOT NULL").selectExpr(
         "label", as_rows({"predictor": literal(name), "p": value} for name, value in predictors.items())
     )
-    steps = scored.groupBy("predictor", *named(step=f"floor(p * {ROC_STEPS})")).agg(
+    steps = scored.groupBy("predictor", *named(step=f"rint(p * {PROBABILITY_STEPS})")).agg(
         *named(
             yes="count_if(label)",
             no="count_if(NOT label)",
@@ -113,4 +110,6 @@ def _fit_and_score(training: DataFrame, held_out: DataFrame, features: Features,
     saved_at = f"{scratch_folder(training.sparkSession, 'model')}/weights"
     learner.fit(encoded(training)).save(saved_at)
     scored = LogisticRegressionModel.load(saved_at).transform(encoded(held_out))
-    return scored.withColumn("probability", F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS))
+    step = f"greatest(least(rint(raw * {PROBABILITY_STEPS}), {PROBABILITY_STEPS - 1}), 1)"
+    raw = scored.withColumn("raw", vector_to_array("probability")[1])
+    return with_named(raw, probability=f"{step} / {PROBABILITY_STEPS}")

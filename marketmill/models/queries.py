@@ -45,6 +45,6 @@ def predict_unhappy_review(
 def _store_with_quality(prediction: Prediction, store: Store) -> DataFrame:
     """Publish the `predictions` together with their `quality` against a constant baseline."""
     with store.replacing() as draft:
-        predictions = draft.write({"predictions": prediction.rows})["predictions"]
-        draft.write({"quality": held_out_quality(predictions, prediction.base_rate)})
+        predictions = draft.write_one("predictions", prediction.rows)
+        draft.write_one("quality", held_out_quality(predictions, prediction.base_rate))
     return predictions

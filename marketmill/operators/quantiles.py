@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import count_sum
 from marketmill.functions.sql import Sql, any_of, as_rows, identifier, named
 from marketmill.operators.joins import join_nulls_equal
-from marketmill.operators.slices import SLICE, Crowd, cut_into_slices, split_crowded
+from marketmill.operators.slices import SLICE, Crowd, cut_into_slices, group_limit, split_crowded
 from marketmill.sources.scratch import materialize
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("mean", "std_dev", "min_value", *QUARTILES, "max_value")
 
+# An array cannot spill to disk as a window can, so it has a tighter bound.
+MAX_ARRAY_VALUES = 100_000
+
 
 def value_counts(rows: DataFrame, group: Sequence[str], value: Sql = "value") -> DataFrame:
     """Each group's distinct known values as doubles, with their weights. Computed once, for several readers."""
@@ -52,7 +55,8 @@ def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str])
     A group that has been counted and found small is sorted as an array, which is several times faster
     than a window. Crowded groups go through `exact_quantiles`. Materialize `rows` if it is costly.
     """
-    ordinary, crowd = split_crowded(rows.select(*group, *columns), group)
+    limit = min(group_limit(rows.sparkSession), MAX_ARRAY_VALUES)
+    ordinary, crowd = split_crowded(rows.select(*group, *columns), group, limit)
     values = {name: identifier(name) for name in columns}
     lists = ordinary.groupBy(*group).agg(
         *named(**{name: f"sort_array(collect_list(double({value})))" for name, value in values.items()})

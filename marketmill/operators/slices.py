@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmill.operators.joins import join_nulls_equal
@@ -34,19 +34,23 @@ class Crowd:
     slices: int
 
 
-def split_crowded(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Crowd | None]:
-    """The rows of ordinary groups, and those of crowded groups if there are any.
+def group_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def split_crowded(rows: DataFrame, group: Sequence[str], limit: int | None = None) -> tuple[DataFrame, Crowd | None]:
+    """The rows of ordinary groups, and those of groups beyond the session's or the given limit, if any.
 
     `rows` is read several times, so materialize it if it is costly to compute.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    spark = rows.sparkSession
+    limit = limit or group_limit(spark)
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
     crowded_rows = sizes.agg(F.sum("_rows")).first()[0]
     if not crowded_rows:
         return rows, None
     keys = materialize(sizes.select(*group))
-    tasks = min(ceil(crowded_rows / limit), int(settings.get("spark.sql.shuffle.partitions")))
+    tasks = min(ceil(crowded_rows / limit), int(spark.conf.get("spark.sql.shuffle.partitions")))
     crowd = Crowd(join_nulls_equal(rows, keys, group, "left_semi"), tasks * SLICES_PER_TASK)
     return join_nulls_equal(rows, keys, group, "left_anti"), crowd
 

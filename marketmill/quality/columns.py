@@ -1,6 +1,6 @@
 """Treating columns of many tables as one long table, so that they share their shuffles."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -39,7 +39,7 @@ class ColumnSet:
         """An expression that picks, by `column_id`, a constant that belongs to the column."""
         return f"array({', '.join(constant(field) for _, field in self.fields)})[{COLUMN_ID}]"
 
-    def with_all_columns(self, rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    def with_all_columns(self, rows: DataFrame, counts: Iterable[str]) -> DataFrame:
         """Add a row for each column that has none, as those of an empty table."""
         return with_empty_groups(rows, [COLUMN_ID], [(number,) for number in range(len(self.fields))], counts)
 

@@ -17,7 +17,7 @@ from marketmill.functions.numbers import count_sum, nan_to_null, percent
 from marketmill.functions.sql import Sql, as_rows, identifier, literal, named, with_named
 from marketmill.model import source_name
 from marketmill.operators.frames import union_all
-from marketmill.quality.rules import ERROR, KeyRule, RowRule, Rule
+from marketmill.quality.rules import DUPLICATES, ERROR, UNIQUE_VALUES, KeyRule, RowRule, Rule
 from marketmill.session import concurrently
 from marketmill.sources.tables import LazyTables, Tables
 
@@ -39,15 +39,17 @@ def find_violations(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
 
 
 def list_violations(tables: Tables, rules: Sequence[Rule]) -> list[Row]:
-    """The findings, at most one per rule, for a caller who must act on them. All passes run side by side."""
-    if not rules:
-        return []
+    """The findings, at most one per rule, for a caller who must act on them.
 
-    def findings_of(build: Callable[[], DataFrame]) -> list[Row]:
-        return as_findings(build().where("finding_count > 0")).collect()
-
-    jobs = {str(number): partial(findings_of, build) for number, build in enumerate(_passes(tables, rules))}
-    return [row for found in concurrently(tables[rules[0].table].sparkSession, jobs).values() for row in found]
+    A table with a unique key has no copies. So the search for copies, which shuffles whole rows, waits
+    for the table's key rules and is skipped if one of them holds.
+    """
+    keys = [rule for rule in rules if rule.check == UNIQUE_VALUES]
+    waiting = [rule for rule in rules if rule.check == DUPLICATES and any(key.table == rule.table for key in keys)]
+    found = _side_by_side(tables, [rule for rule in rules if rule not in waiting])
+    repeating = {(row.table_name, row.column_name) for row in found if row.check_name == UNIQUE_VALUES}
+    unique = {key.table for key in keys if (source_name(key.table), key.column) not in repeating}
+    return found + _side_by_side(tables, [rule for rule in waiting if rule.table not in unique])
 
 
 def require_no_errors(findings: Iterable[Row]) -> None:
@@ -69,6 +71,17 @@ def as_findings(counts: DataFrame, *details: str) -> DataFrame:
     return described.select(*FINDING_COLUMNS, "message", *details)
 
 
+def _side_by_side(tables: Tables, rules: Sequence[Rule]) -> list[Row]:
+    if not rules:
+        return []
+
+    def findings_of(build: Callable[[], DataFrame]) -> list[Row]:
+        return as_findings(build().where("finding_count > 0")).collect()
+
+    jobs = {str(number): partial(findings_of, build) for number, build in enumerate(_passes(tables, rules))}
+    return [row for found in concurrently(tables[rules[0].table].sparkSession, jobs).values() for row in found]
+
+
 def _passes(tables: Tables, rules: Iterable[Rule]) -> list[Callable[[], DataFrame]]:
     """A builder for each scan and each census."""
     known = LazyTables(tables, lambda name: nan_to_null(tables[name]))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketmill.model import CLEAN_SCHEMAS, RAW_SCHEMAS, TABLES, source_name
+from marketmill.model import CLEAN_SCHEMAS, RAW_SCHEMAS
 from marketmill.operators.frames import literal_rows
 from marketmill.quality import rulebook
 from marketmill.quality.findings import FINDINGS_SCHEMA, list_violations, require_no_errors
@@ -30,14 +30,7 @@ class Verdict:
 def run_gate(tables: Tables, store: Store, cleaned: bool) -> Verdict:
     """Check the nine raw or cleaned tables, and store the findings whatever they are."""
     require_columns(tables, CLEAN_SCHEMAS if cleaned else RAW_SCHEMAS, typed=cleaned)
-    keyless = [name for name, table in TABLES.items() if not (cleaned or table.keyed_when_raw)]
-    found = list_violations(tables, [*rulebook.gate_rules(cleaned), *rulebook.distinct_rows(keyless)])
-
-    # A table whose key is unique has no copies, so its whole rows need not be shuffled to look for them.
-    repeating = {finding.table_name for finding in found if finding.check_name == "unique_values"}
-    if suspects := [name for name in TABLES if source_name(name) in repeating]:
-        found += list_violations(tables, rulebook.distinct_rows(suspects, cleaned))
-
+    found = list_violations(tables, rulebook.gate_rules(cleaned))
     passed = all(finding.severity != ERROR for finding in found)
     findings = literal_rows(store.spark, found, FINDINGS_SCHEMA)
     return Verdict(store.replace({FINDINGS: findings}, passed=passed)[FINDINGS], passed)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from marketmill.functions.numbers import count_sum, is_floating, nan_to_null, null_count
+from marketmill.functions.numbers import is_floating, nan_to_null, null_count
 from marketmill.functions.sql import Sql, as_rows, identifier, literal, named, with_named
 from marketmill.model import source_name
-from marketmill.operators.frames import union_all
+from marketmill.operators.frames import fill_counts, no_rows, union_all
 from marketmill.operators.grouping import most_frequent
 from marketmill.operators.quantiles import STATISTICS, describe
 from marketmill.quality.columns import COLUMN_ID, ColumnSet
@@ -18,6 +18,8 @@ from marketmill.sources.tables import Tables
 # A HyperLogLog sketch of 2**14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_COUNTS = {"row_count": "sum(weight)", "null_count": "sum(IF(known, 0, weight))", "distinct_count": "count_if(known)"}
+
 
 def profile(tables: Tables) -> DataFrame:
     """One row per column: exact counts, statistics for numbers, and the most frequent value for text.
@@ -26,34 +28,23 @@ def profile(tables: Tables) -> DataFrame:
     """
     columns = ColumnSet(tables)
     frequencies = materialize(_frequencies(columns))
-    counts = frequencies.groupBy(COLUMN_ID).agg(
-        *named(null_count=count_sum("IF(known, 0, weight)"), distinct_count="count_if(known)")
-    )
+    counts = materialize(columns.with_all_columns(frequencies.groupBy(COLUMN_ID).agg(*named(**_COUNTS)), _COUNTS))
     texts = frequencies.where("text IS NOT NULL").groupBy(COLUMN_ID)
     tops = texts.agg(*named(top_value=most_frequent("text", "weight"), top_count="max(weight)"))
     statistics = describe(frequencies.where("value IS NOT NULL"), [COLUMN_ID])
-    described = counts.join(tops, COLUMN_ID, "left").join(statistics, COLUMN_ID, "left")
-    per_column = columns.with_all_columns(described, ["null_count", "distinct_count"])
-    copies = count_violations(tables, [no_copies(name, frame.columns) for name, frame in tables.items()])
-    per_table = copies.selectExpr("table_name", "row_count", "finding_count AS duplicate_rows")
+    described = columns.with_names(counts.join(tops, COLUMN_ID, "left").join(statistics, COLUMN_ID, "left"))
+    complete = described.join(_copies(tables, columns.with_names(counts)), "table_name", "left")
     counted = ("row_count", "duplicate_rows", "null_count", "distinct_count")
-    return (
-        columns.with_names(per_column)
-        .join(per_table, "table_name")
-        .select("table_name", "column_name", *counted, *STATISTICS, "top_value", "top_count")
+    return fill_counts(complete, ["duplicate_rows"]).select(
+        "table_name", "column_name", *counted, *STATISTICS, "top_value", "top_count"
     )
 
 
 def column_totals(tables: Tables) -> DataFrame:
     """One row per column with exact control totals, for comparing a copy of the tables with its source."""
     columns = ColumnSet(tables)
-    totals = {
-        "row_count": "sum(weight)",
-        "null_count": "sum(IF(known, 0, weight))",
-        "distinct_count": "count_if(known)",
-        "text_length": "sum(weight * length(text))",
-    }
-    found = columns.with_all_columns(_frequencies(columns).groupBy(COLUMN_ID).agg(*named(**totals)), list(totals))
+    totals = {**_COUNTS, "text_length": "sum(weight * length(text))"}
+    found = columns.with_all_columns(_frequencies(columns).groupBy(COLUMN_ID).agg(*named(**totals)), totals)
     is_text = columns.per_column(lambda field: str(isinstance(field.dataType, T.StringType)))
     return columns.with_names(with_named(found, text_length=f"IF({is_text}, text_length, NULL)"))
 
@@ -77,6 +68,15 @@ def approximate_profile(tables: Tables) -> DataFrame:
     )
 
 
+def _copies(tables: Tables, counts: DataFrame) -> DataFrame:
+    """The copied rows per table. One with a column that never repeats has none, and need not be shuffled."""
+    unique = {name for (name,) in counts.where("distinct_count = row_count").select("table_name").collect()}
+    rules = [no_copies(name, frame.columns) for name, frame in tables.items() if source_name(name) not in unique]
+    if not rules:
+        return no_rows(counts.sparkSession, "table_name string, duplicate_rows bigint")
+    return count_violations(tables, rules).selectExpr("table_name", "finding_count AS duplicate_rows")
+
+
 def _frequencies(columns: ColumnSet) -> DataFrame:
     """One row per column and distinct value: `weight`, `known`, and the `text` or numeric `value`.
 

@@ -69,15 +69,16 @@ def complete_columns(cleaned: bool = False) -> list[Rule]:
     return [rules.not_missing(name, column) for name, schema in schemas.items() for column in schema.names]
 
 
-def distinct_rows(names: Collection[str] = TABLES, cleaned: bool = False) -> list[Rule]:
+def distinct_rows(cleaned: bool = False) -> list[Rule]:
     schemas = CLEAN_SCHEMAS if cleaned else RAW_SCHEMAS
-    return [rules.no_copies(name, schemas[name].names) for name in names]
+    return [rules.no_copies(name, schema.names) for name, schema in schemas.items()]
 
 
 def gate_rules(cleaned: bool) -> list[Rule]:
-    """The rules of a gate, apart from `distinct_rows`. Reversed times only warn: cleaning flags them."""
+    """The rules of the gate before or after cleaning. Reversed times only warn: cleaning flags them."""
     return [
         *complete_columns(cleaned),
+        *distinct_rows(cleaned),
         *keys_and_links(cleaned=cleaned),
         *POSSIBLE_VALUES,
         rules.in_time_order("orders", APPROVAL, CARRIER, WARNING, typed=cleaned),
@@ -92,6 +93,7 @@ def relational_constraints() -> list[Rule]:
     return [*keys_and_links(), *POSSIBLE_VALUES, *EXTRA_CONSTRAINTS, *zips]
 
 
+# Columns that look like keys. The two of the reviews are known not to be.
 CANDIDATE_KEYS = (
     *rules.primary_key("customers", "customer_id"),
     *rules.primary_key("orders", "order_id"),
@@ -116,6 +118,7 @@ PLAUSIBLE_VALUES = (
     rules.in_range("geolocation", "geolocation_lng", *LONGITUDES),
 )
 
+# Pairs of times in which the first should not come after the second.
 _ORDER_STEPS = ((PURCHASE, APPROVAL), (APPROVAL, CARRIER), (CARRIER, DELIVERY), (PURCHASE, DELIVERY))
 TIME_ORDER = (
     *(rules.in_time_order(export, *step) for export in ORDER_EXPORTS for step in _ORDER_STEPS),
@@ -141,14 +144,18 @@ EXPECTED_TYPES = {
     ("products", "product_name_length"): "double",
 }
 
+# Columns in which one value should have one spelling.
 CATEGORICAL_COLUMNS = {
     **dict.fromkeys(ORDER_EXPORTS, ("order_status",)),
     "payments": ("payment_type",),
-    **{name: (f"{name.removesuffix('s')}_city", f"{name.removesuffix('s')}_state") for name in _ZIP_COLUMNS},
+    "customers": ("customer_city", "customer_state"),
+    "sellers": ("seller_city", "seller_state"),
+    "geolocation": ("geolocation_city", "geolocation_state"),
     "products": (CATEGORY,),
 }
 ALLOWED_VALUES = {"order_status": ORDER_STATUSES}
 
+# Columns that are searched for outliers.
 MEASURED_COLUMNS = {
     "items": ("price", "freight_value"),
     "payments": ("payment_value",),

@@ -9,6 +9,7 @@ from marketmill.functions.times import is_unparsable_time, parse_time
 from marketmill.model import source_name
 
 ERROR, WARNING = "error", "warning"
+DUPLICATES, UNIQUE_VALUES = "duplicates", "unique_values"
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def not_missing(table: str, column: str, check: str = "missing_values", severity
 
 def no_copies(table: str, columns: Sequence[str]) -> KeyRule:
     """No row equals another in all `columns`. Nulls are equal; the first of each kind is not counted."""
-    return KeyRule(table, "duplicates", "all", WARNING, "are copies of another row", Key(table, tuple(columns)))
+    return KeyRule(table, DUPLICATES, "all", WARNING, "are copies of another row", Key(table, tuple(columns)))
 
 
 def primary_key(table: str, *columns: str) -> list[Rule]:
@@ -58,7 +59,7 @@ def primary_key(table: str, *columns: str) -> list[Rule]:
     incomplete = any_of(f"{identifier(column)} IS NULL" for column in columns)
     return [
         RowRule(table, "null_key", label, ERROR, "lack part of their key", incomplete),
-        KeyRule(table, "unique_values", label, ERROR, "repeat the key of another row", Key(table, columns)),
+        KeyRule(table, UNIQUE_VALUES, label, ERROR, "repeat the key of another row", Key(table, columns)),
     ]
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketmill.functions.sql import literal, named, with_named
@@ -49,11 +49,12 @@ def customer_rfm(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     figures = named(frequency="count(*)", last_purchase=f"max({PURCHASE})", monetary=PAYMENTS)
     persons = materialize(_by_person(dated(orders)).agg(*figures))
     last_day = persons.selectExpr(day_of("max(last_purchase)")).first()[0]
-    if as_of and last_day and as_of < last_day:
+    if last_day is None:
+        return with_named(persons, recency_days="CAST(NULL AS int)")
+    as_of = as_of or last_day + timedelta(days=1)
+    if as_of < last_day:
         raise ValueError(f"as_of is {as_of}, which is before the last purchase on {last_day}")
-    reference_day = as_of or (last_day and last_day + timedelta(days=1))
-    recency = calendar_days("last_purchase", literal(reference_day and reference_day.isoformat()))
-    return with_named(persons, recency_days=recency)
+    return with_named(persons, recency_days=calendar_days("last_purchase", literal(as_of.isoformat())))
 
 
 def repeat_customers(orders: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def repeat_customers(orders: DataFrame) -> DataFrame:
     return number_rows(persons.where("order_count > 1"), [F.desc_nulls_last("observed_spend"), PERSON], "position")
 
 
-def _by_person(orders: DataFrame):
+def _by_person(orders: DataFrame) -> GroupedData:
     return orders.where(f"{PERSON} IS NOT NULL").groupBy(PERSON)
 
 

@@ -5,7 +5,7 @@ Windows without a partition appear only on tables with one row per month, whose
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from marketmill.functions.numbers import as_money, count_sum, money_mean, money_sum, ratio, true_rate
 from marketmill.functions.sql import is_one_of, literal, named, with_named
@@ -117,5 +117,5 @@ def status_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def _by_month(orders: DataFrame):
+def _by_month(orders: DataFrame) -> GroupedData:
     return dated(orders).groupBy(*named(month=month_start(PURCHASE)))

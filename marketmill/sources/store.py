@@ -7,10 +7,11 @@ who resolved the old pointer can finish.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -138,17 +139,26 @@ class Draft:
         self.parts: dict[str, list[Part]] = {}
         self.notes: dict = {}
 
-    def write(self, tables: Tables, file_format: str = "parquet", verify: bool = True) -> Tables:
+    def write(self, tables: Tables, file_format: str = "parquet") -> Tables:
         """Write the tables side by side, read each back to verify it, and return the stored copies."""
+        return self._all_at_once(LazyTables(tables, lambda name: self.write_one(name, tables[name], file_format)))
 
-        def write_one(name: str) -> list[Part]:
-            frame, folder = tables[name], f"{self._folder}/{name}"
-            written = (write_verified if verify else write_files)(frame, self._store.folder / folder, file_format)
-            return [Part(folder, file_format, frame.schema.jsonValue(), written.rows, written.digest)]
+    def build(self, **builders: Callable[[Tables], DataFrame]) -> Tables:
+        """Like `write`, for tables that are built from the stored copies of each other.
 
-        parts = concurrently(self._store.spark, {name: partial(write_one, name) for name in tables})
-        self.parts.update(parts)
-        return self._store.read(parts)
+        Each builder is given those copies, and waits only for the ones that it takes.
+        """
+        stored = LazyTables(builders, lambda name: self.write_one(name, builders[name](stored)))
+        return self._all_at_once(stored)
+
+    def write_one(self, name: str, frame: DataFrame, file_format: str = "parquet", verify: bool = True) -> DataFrame:
+        folder = f"{self._folder}/{name}"
+        written = (write_verified if verify else write_files)(frame, self._store.folder / folder, file_format)
+        self.parts[name] = [Part(folder, file_format, frame.schema.jsonValue(), written.rows, written.digest)]
+        return self._store.read_parts(self.parts[name])
+
+    def _all_at_once(self, tables: LazyTables) -> Tables:
+        return concurrently(self._store.spark, {name: partial(getitem, tables, name) for name in tables})
 
 
 def _pointer(number: int) -> str:

@@ -21,7 +21,7 @@ class LazyTables(Mapping):
     def __init__(self, names: Iterable[str], build: Callable[[str], DataFrame]):
         self._build = build
         self._locks = {name: Lock() for name in names}
-        self._built: dict[str, DataFrame] = {}
+        self._outcomes: dict[str, DataFrame | Exception] = {}
 
     @classmethod
     def of(cls, **builders: Callable[[], DataFrame]) -> "LazyTables":
@@ -29,10 +29,16 @@ class LazyTables(Mapping):
         return cls(builders, lambda name: builders[name]())
 
     def __getitem__(self, name: str) -> DataFrame:
+        """Threads that ask for the same table share one attempt to build it, and its failure too."""
         with self._locks[name]:
-            if name not in self._built:
-                self._built[name] = self._build(name)
-        return self._built[name]
+            if name not in self._outcomes:
+                try:
+                    self._outcomes[name] = self._build(name)
+                except Exception as error:
+                    self._outcomes[name] = error
+        if isinstance(outcome := self._outcomes[name], Exception):
+            raise outcome
+        return outcome
 
     def __contains__(self, name: object) -> bool:
         return name in self._locks

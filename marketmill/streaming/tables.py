@@ -94,7 +94,8 @@ class Changes:
         return Written(self._store.read_parts([added]), added.rows)
 
     def _write(self, table: StreamTable, name: str, rows: DataFrame) -> Part:
-        self._draft.write({name: rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows}, verify=False)
+        ordered = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+        self._draft.write_one(name, ordered, verify=False)
         return self._draft.parts[name][0]
 
 

@@ -1,6 +1,6 @@
 """Where messages are sent to and read from: a Kafka topic, or a folder of Parquet files standing in for one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,11 +10,11 @@ from marketmill.model import MESSAGES, SOURCE_SCHEMAS
 from marketmill.operators.ordering import POSITION_BITS
 from marketmill.sources.files import Folder
 from marketmill.sources.store import Store
-from marketmill.sources.tables import read_table, table_path
+from marketmill.sources.tables import table_path
 
 POSITION = ("topic", "partition_id", "offset_id")
 REPLAY_BATCHES = 3
-MESSAGES_PER_FILE = 50_000
+MIN_MESSAGES_PER_FILE = 4000
 ARCHIVE_BYTES_PER_PARTITION = 32 * 2**20
 
 
@@ -96,19 +96,25 @@ def archived_topic(data_dir: str, store: Store, batches: int = REPLAY_BATCHES) -
     A stream advances file by file. An archive with enough files is read where it is. One with fewer is
     first cut into more, once, inside the `store` of the job that reads it.
     """
-    spark, path = store.spark, table_path(data_dir, MESSAGES)
-    archive, folder = read_table(spark, data_dir, MESSAGES), Folder(spark, path)
-    if len(archive.inputFiles()) < batches:
-        inbox = store.child(f"inbox/{folder.size()}-{folder.modified_at()}")
-        if not inbox.current().number:
-            rows_per_file = min(ceil(archive.count() / batches), MESSAGES_PER_FILE)
-            with inbox.folder.attempt("data") as name:
-                archive.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(inbox.folder / name)
-            inbox.publish({}, inbox.current(), {"folder": name})
-        path = inbox.folder / inbox.current().notes["folder"]
-        archive = FolderTopic(path).read(spark)
+    spark, archive = store.spark, FolderTopic(table_path(data_dir, MESSAGES))
+    folder = Folder(spark, archive.path)
+    if len(archive.read(spark).inputFiles()) < batches:
+        archive = _cut_into_files(archive, store.child(f"inbox/{folder.size()}-{folder.modified_at()}"), batches)
 
     # Every partition of a stream's state costs a commit per batch, so a small archive gets few.
     wanted = max(ceil(folder.size() / ARCHIVE_BYTES_PER_PARTITION), spark.sparkContext.defaultParallelism)
     partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return FolderTopic(path, files_per_batch=ceil(len(archive.inputFiles()) / batches), partitions=partitions)
+    files = len(archive.read(spark).inputFiles())
+    return replace(archive, files_per_batch=ceil(files / batches), partitions=partitions)
+
+
+def _cut_into_files(archive: FolderTopic, inbox: Store, batches: int) -> FolderTopic:
+    """A copy with about two files per core and batch, unless they would be tiny."""
+    if not inbox.current().number:
+        messages = archive.read(inbox.spark)
+        per_batch, cores = ceil(messages.count() / batches), inbox.spark.sparkContext.defaultParallelism
+        per_file = min(per_batch, max(ceil(per_batch / (2 * cores)), MIN_MESSAGES_PER_FILE))
+        with inbox.folder.attempt("data") as name:
+            messages.write.mode("append").option("maxRecordsPerFile", per_file).parquet(inbox.folder / name)
+        inbox.publish({}, inbox.current(), {"folder": name})
+    return replace(archive, path=inbox.folder / inbox.current().notes["folder"])

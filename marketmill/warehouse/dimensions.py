@@ -62,11 +62,9 @@ def dim_seller(sellers: DataFrame, geography: DataFrame) -> DataFrame:
 
 def dim_date(orders: DataFrame) -> DataFrame:
     """One row per day from the earliest to the latest of all order times, without gaps."""
-    first, last = (
-        day_of(f"{across}({', '.join(f'{down}({time})' for time in ORDER_TIMES)})")
-        for across, down in (("least", "min"), ("greatest", "max"))
-    )
-    days = orders.selectExpr(f"explode(sequence({first}, {last})) AS day")
+    times = ", ".join(ORDER_TIMES)
+    span = orders.agg(*named(first_day=day_of(f"min(least({times}))"), last_day=day_of(f"max(greatest({times}))")))
+    days = span.selectExpr("explode(sequence(first_day, last_day)) AS day")
     return days.select(
         *named(
             date_key=date_key("day"),

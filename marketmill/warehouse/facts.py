@@ -12,6 +12,8 @@ from marketmill.sources.tables import Tables
 from marketmill.warehouse.dimensions import with_geography_key
 from marketmill.warehouse.schemas import DATE_ROLES, STAR_SCHEMAS
 
+_ORDER_KEYS = ("order_id", "customer_key", "purchase_date_key")
+
 
 def fact_orders(clean: Tables, dim_customer: DataFrame, geography: DataFrame) -> DataFrame:
     """One row per order that has a customer record. The delivery address belongs to the order, not the person."""
@@ -23,13 +25,18 @@ def fact_orders(clean: Tables, dim_customer: DataFrame, geography: DataFrame) ->
     return facts.select(*STAR_SCHEMAS["fact_orders"].names)
 
 
-def fact_order_items(
-    clean: Tables, dim_customer: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
-) -> DataFrame:
-    """One row per unit whose order, person, product and seller all exist. Payments have no place at this grain."""
+def order_keys(clean: Tables, dim_customer: DataFrame) -> DataFrame:
+    """The three columns of `fact_orders` that the unit facts need, without the cost of the others."""
     orders = with_named(orders_with(clean, "customers"), purchase_date_key=date_key(PURCHASE))
-    buyers = lookup(orders, dim_customer, PERSON, "inner").select("order_id", "customer_key", "purchase_date_key")
-    facts = lookup(clean["items"], buyers, "order_id", "inner")
+    return lookup(orders, dim_customer, PERSON, "inner").select(*_ORDER_KEYS)
+
+
+def fact_order_items(items: DataFrame, orders: DataFrame, dim_product: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """One row per unit whose order, person, product and seller all exist. Payments have no place at this grain.
+
+    `orders` is `fact_orders` or `order_keys`.
+    """
+    facts = lookup(items, orders.select(*_ORDER_KEYS), "order_id", "inner")
     facts = lookup(facts, dim_product.select("product_id", "product_key"), "product_id", "inner")
     facts = lookup(facts, dim_seller.select("seller_id", "seller_key"), "seller_id", "inner")
     return with_named(facts, units="1").select(*STAR_SCHEMAS["fact_order_items"].names)

@@ -67,15 +67,15 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit facts with the keys of person, product, seller and purchase day."""
     clean = open_cleaned(spark, data_dir)
-    return facts.fact_order_items(clean, **_item_dimensions(spark, clean))
+    return facts.fact_order_items(clean["items"], **_sources_of_unit_keys(spark, clean))
 
 
 def star_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue by year, month and English category, answered from the star schema."""
     clean = open_cleaned(spark, data_dir)
-    dims = _item_dimensions(spark, clean)
-    item_facts, calendar = facts.fact_order_items(clean, **dims), dimensions.dim_date(clean["orders"])
-    return facts.sales_by_month_and_category(item_facts, calendar, dims["dim_product"])
+    keyed = _sources_of_unit_keys(spark, clean)
+    item_facts, calendar = facts.fact_order_items(clean["items"], **keyed), dimensions.dim_date(clean["orders"])
+    return facts.sales_by_month_and_category(item_facts, calendar, keyed["dim_product"])
 
 
 def refresh_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,10 +133,10 @@ def _geography_keys(spark: SparkSession, data_dir: str, clean: Tables) -> DataFr
     return dimensions.geography_keys(located, clean["customers"], clean["sellers"])
 
 
-def _item_dimensions(spark: SparkSession, clean: Tables) -> Tables:
+def _sources_of_unit_keys(spark: SparkSession, clean: Tables) -> Tables:
     """What the unit facts take their keys from. A seller's key does not depend on where they are."""
     builders = {
-        "dim_customer": lambda: dimensions.dim_customer(clean["customers"]),
+        "orders": lambda: facts.order_keys(clean, dimensions.dim_customer(clean["customers"])),
         "dim_product": lambda: dimensions.dim_product(catalogue(clean)),
         "dim_seller": lambda: number_rows(clean["sellers"].select("seller_id"), ["seller_id"], "seller_key"),
     }

@@ -1,12 +1,12 @@
 """Refreshing the star schema: all seven tables are rebuilt, reconciled, and then switched together."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.features.products import catalogue
 from marketmill.model import PERSON
 from marketmill.operators.reconcile import Check, Reconciliation, Total, reconcile
-from marketmill.sources.store import Store
-from marketmill.sources.tables import LazyTables, Tables, require_columns
+from marketmill.sources.store import Draft, Store
+from marketmill.sources.tables import Tables, require_columns
 from marketmill.warehouse import dimensions, facts
 from marketmill.warehouse.schemas import STAR_SCHEMAS
 
@@ -32,32 +32,33 @@ def refresh_star(clean: Tables, store: Store) -> Tables:
     either way, in the child store `validation`.
     """
     with store.replacing() as draft:
-
-        def written(**builders) -> Tables:
-            tables = draft.write(LazyTables.of(**builders))
-            require_columns(tables, {name: STAR_SCHEMAS[name] for name in builders}, typed=True)
-            return tables
-
-        keys = dimensions.geography_keys(clean["geolocation"], clean["customers"], clean["sellers"])
-        dims = written(
-            dim_customer=lambda: dimensions.dim_customer(clean["customers"]),
-            dim_geography=lambda: dimensions.dim_geography(keys, clean["geolocation"]),
-            dim_product=lambda: dimensions.dim_product(catalogue(clean)),
-            dim_seller=lambda: dimensions.dim_seller(clean["sellers"], keys),
-            dim_date=lambda: dimensions.dim_date(clean["orders"]),
-        )
-        persons, products, sellers = dims["dim_customer"], dims["dim_product"], dims["dim_seller"]
-        fact_tables = written(
-            fact_orders=lambda: facts.fact_orders(clean, persons, keys),
-            fact_order_items=lambda: facts.fact_order_items(clean, persons, products, sellers),
-        )
-        outcome = reconcile_star(store.spark, clean, {**dims, **fact_tables})
+        star = _write_star(clean, draft)
+        require_columns(star, STAR_SCHEMAS, typed=True)
+        outcome = reconcile_star(store.spark, clean, star)
         store.child(VALIDATION).replace({VALIDATION: outcome.report}, passed=not outcome.failures)
         outcome.enforce()
-    return store.read(draft.parts)
+    return star
 
 
 def reconcile_star(spark: SparkSession, clean: Tables, star: Tables) -> Reconciliation:
     """Nine exact checks of rows and money in the star schema against its sources."""
     sources = {check.expected.table: clean[check.expected.table] for check in STAR_CHECKS}
     return reconcile(spark, {**sources, **star}, STAR_CHECKS)
+
+
+def _write_star(clean: Tables, draft: Draft) -> Tables:
+    def geography() -> DataFrame:
+        keys = dimensions.geography_keys(clean["geolocation"], clean["customers"], clean["sellers"])
+        return dimensions.dim_geography(keys, clean["geolocation"])
+
+    return draft.build(
+        dim_customer=lambda _: dimensions.dim_customer(clean["customers"]),
+        dim_geography=lambda _: geography(),
+        dim_product=lambda _: dimensions.dim_product(catalogue(clean)),
+        dim_seller=lambda star: dimensions.dim_seller(clean["sellers"], star["dim_geography"]),
+        dim_date=lambda _: dimensions.dim_date(clean["orders"]),
+        fact_orders=lambda star: facts.fact_orders(clean, star["dim_customer"], star["dim_geography"]),
+        fact_order_items=lambda star: facts.fact_order_items(
+            clean["items"], star["fact_orders"], star["dim_product"], star["dim_seller"]
+        ),
+    )

@@ -14,7 +14,8 @@ from tests import market
 def spark():
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "6g"})
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", {**settings, "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,7 +7,7 @@ import pytest
 from marketmill.cleaning.tables import clean_payments, open_cleaned
 from marketmill.features.orders import order_features
 from marketmill.operators.joins import lookup
-from marketmill.operators.slices import GROUP_LIMIT_SETTING, SLICE, cut_into_slices, split_crowded
+from marketmill.operators.slices import SLICE, cut_into_slices, split_crowded
 from marketmill.quality import queries as quality
 from marketmill.reports import queries as reports
 from marketmill.reports.population import Selection
@@ -50,9 +50,8 @@ def test_flagging_payments_is_split_on_a_hot_order(huge):
     assert "skew=true" in final_plan(clean_payments(payments).selectExpr("max(x)", "max(flag_missing_first_payment)"))
 
 
-def test_a_crowded_group_is_cut_into_small_slices(spark, huge):
-    with session_settings(spark, {GROUP_LIMIT_SETTING: "10000"}):
-        ordinary, crowd = split_crowded(huge.selectExpr(f"{HOT_KEY} AS key", "id"), ["key"])
+def test_a_crowded_group_is_cut_into_small_slices(huge):
+    ordinary, crowd = split_crowded(huge.selectExpr(f"{HOT_KEY} AS key", "id"), ["key"], 10_000)
     sizes = [size for _, size in cut_into_slices(crowd, ["key"], ["id"], ["id"]).groupBy(SLICE).count().collect()]
     assert (ordinary.count(), sum(sizes)) == (60_000, 30_000)
     assert max(sizes) < 10_000

@@ -3,6 +3,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from marketmill.errors import SourceError, StoreError
 from marketmill.operators.fingerprint import fingerprint
@@ -43,6 +44,17 @@ def test_verification_notices_other_values_and_other_types(spark, table, tmp_pat
         verify_files(spark, path, table.withColumn("id", table.id.cast("bigint")).schema, written)
 
 
+def test_a_task_that_dies_halfway_is_written_and_counted_once(spark, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This loss of an executor is made up for the test")
+
+    numbers = spark.range(0, 50_000, 1, 2)
+    store.replace({"t": numbers.mapInArrow(die_on_first_attempt, numbers.schema)})
+    assert store.current().digests() == {"t": [fingerprint(numbers).digest]}
+
+
 def test_a_failed_replacement_leaves_no_trace(store, table):
     store.replace({"t": table})
     before = files_below(store.folder.path)
