@@ -1,12 +1,13 @@
 """Storing cleaned tables, and showing what cleaning has changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.cleaning.tables import cleaned_tables
 from marketmill.functions.numbers import as_money, money_sum, nan_to_null, null_count
 from marketmill.functions.sql import Sql, as_rows, identifier, literal, named, with_named
-from marketmill.model import source_name
+from marketmill.model import PERSON, source_name
 from marketmill.operators.frames import union_all
+from marketmill.operators.reconcile import Check, Reconciliation, Total, reconcile
 from marketmill.quality import rulebook
 from marketmill.quality.findings import require
 from marketmill.sources.store import Store
@@ -15,6 +16,19 @@ from marketmill.sources.tables import Tables
 # The amount that cleaning must leave untouched, by table.
 AMOUNTS = {"items": "price", "payments": "payment_value"}
 
+# What cleaning must conserve: by name, the table and an aggregate that is the same before and after.
+CONSERVED = {
+    "orders": ("orders", "count(*)"),
+    "persons": ("customers", f"count(DISTINCT {PERSON})"),
+    "customer ZIP prefixes": ("customers", "count(DISTINCT customer_zip_code_prefix)"),
+    "item value": ("items", "sum(price)"),
+    "freight": ("items", "sum(freight_value)"),
+    "payments": ("payments", "sum(payment_value)"),
+    "reviewed orders": ("reviews", "count(DISTINCT order_id)"),
+    "products": ("products", "count(*)"),
+    "seller ZIP prefixes": ("sellers", "count(DISTINCT seller_zip_code_prefix)"),
+}
+
 
 def store_cleaned(raw: Tables, store: Store) -> Tables:
     """Clean the given tables and publish them together. An unparsable time stops it before any write."""
@@ -22,6 +36,17 @@ def store_cleaned(raw: Tables, store: Store) -> Tables:
     return store.replace(cleaned_tables(raw))
 
 
+def reconcile_cleaning(spark: SparkSession, raw: Tables, clean: Tables) -> Reconciliation:
+    """Check that cleaning has lost no order, person or money, and merged no ZIP prefixes."""
+    checks = [
+        Check(name, Total(table, aggregate), Total(source_name(table), aggregate))
+        for name, (table, aggregate) in CONSERVED.items()
+    ]
+    names = {table for table, _ in CONSERVED.values()}
+    tables = {name: clean[name] for name in names} | {source_name(name): raw[name] for name in names}
+    return reconcile(spark, tables, checks)
+
+
 def compare_tables(raw: Tables, clean: Tables) -> DataFrame:
     """One row per table: its rows, columns and main amount before and after cleaning."""
 

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.cleaning import geolocation
-from marketmill.cleaning.jobs import compare_nulls, compare_tables, store_cleaned
+from marketmill.cleaning.jobs import compare_nulls, compare_tables, reconcile_cleaning, store_cleaned
 from marketmill.cleaning.tables import cleaned_tables
 from marketmill.errors import DataError
 from marketmill.sources.store import Store
@@ -89,6 +89,12 @@ def cleaning_null_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_nulls(raw, cleaned_tables(raw))
 
 
+def cleaning_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and amounts that cleaning must conserve, after and before it."""
+    raw = raw_tables(spark, data_dir)
+    return reconcile_cleaning(spark, raw, cleaned_tables(raw)).report
+
+
 def approx_zip_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median coordinates per ZIP prefix, with the exact number of points behind them."""
     return geolocation.approximate_centres(read_table(spark, data_dir, "geolocation"))

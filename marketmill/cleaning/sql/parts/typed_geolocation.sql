@@ -1,3 +1,4 @@
+-- One place per ZIP prefix.
 SELECT
     geolocation_zip_code_prefix,
     median(geolocation_lat) AS geolocation_lat,

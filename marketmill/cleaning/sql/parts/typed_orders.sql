@@ -1,3 +1,4 @@
+-- The cleaned orders.
 SELECT
     *,
     coalesce(order_delivered_carrier_date < order_approved_at, false) AS flag_carrier_before_approval,

@@ -1,3 +1,4 @@
+-- The cleaned payments.
 SELECT
     *,
     coalesce(payment_installments < 1, false) AS flag_zero_installments,

@@ -1,3 +1,4 @@
+-- The cleaned products.
 SELECT
     product_id,
     coalesce(product_category_name, 'unknown') AS product_category_name,

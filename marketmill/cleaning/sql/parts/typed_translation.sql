@@ -1,3 +1,4 @@
+-- The translations, completed with the manual ones.
 SELECT * FROM raw_translation
 UNION ALL
 SELECT *

@@ -1,3 +1,4 @@
+-- Every text that should be a time and is none.
 SELECT *
 FROM raw_cells
 WHERE regexp_matches(column_name, '_(timestamp|at|date)$') AND text IS NOT NULL

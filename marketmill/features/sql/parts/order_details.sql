@@ -1,3 +1,4 @@
+-- One row per order, with all its features.
 SELECT
     typed_orders.*,
     typed_customers.* EXCLUDE (customer_id),

@@ -1,3 +1,4 @@
+-- One row per person, with all their features.
 SELECT
     customer_unique_id,
     count(order_id) AS order_count,

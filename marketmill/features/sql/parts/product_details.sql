@@ -1,3 +1,4 @@
+-- One row per product, with all its features.
 SELECT
     typed_products.*,
     product_category_name_english,

@@ -14,4 +14,5 @@ FROM (
     UNION ALL SELECT 'analytical', 'products', count(*) FROM raw_products
 ) AS published(layer, table_name, row_count)
 WHERE NOT EXISTS (FROM broken_constraints)
-    AND NOT EXISTS (FROM (FROM raw_gate_counts UNION ALL FROM clean_gate_counts) WHERE severity = 'error' AND finding_count > 0)
+    AND NOT EXISTS (FROM (FROM raw_gate_counts UNION ALL FROM clean_gate_counts)
+        WHERE severity = 'error' AND finding_count > 0)

@@ -2,7 +2,8 @@ WITH gate(check_name, finding_count) AS (
     SELECT 'null_key', count(*) - count(order_id) FROM resent_orders
     UNION ALL SELECT 'unique_values', count(*) - count(DISTINCT [order_id]) FROM resent_orders
     UNION ALL SELECT 'null_foreign_key', count(*) - count(customer_id) FROM resent_orders
-    UNION ALL SELECT 'referential_integrity', count(customer_id) FROM resent_orders ANTI JOIN raw_customers USING (customer_id)
+    UNION ALL SELECT 'referential_integrity', count(customer_id) FROM resent_orders ANTI JOIN raw_customers
+        USING (customer_id)
     UNION ALL SELECT 'orphaned_items', count(*) FROM raw_items ANTI JOIN resent_orders USING (order_id)
     UNION ALL SELECT 'unparsable_time', count(DISTINCT line)
     FROM (SELECT row_number() OVER () AS line, * FROM resent_orders)
@@ -16,5 +17,6 @@ SELECT
     check_name,
     finding_count,
     CASE WHEN passed THEN 2 ELSE 1 END AS current_snapshot,
-    CASE WHEN passed THEN (SELECT count(*) FROM resent_orders) ELSE (SELECT count(*) FROM raw_orders) END AS current_rows
+    CASE WHEN passed THEN (SELECT count(*) FROM resent_orders)
+        ELSE (SELECT count(*) FROM raw_orders) END AS current_rows
 FROM verdicts

@@ -1,3 +1,4 @@
+-- Every rule of the gate after cleaning, zero counts included.
 SELECT
     table_name, unnest(['null_key', 'unique_values']) AS check_name, column_name,
     unnest([count(*) FILTER (list_count(parts) < len(parts)), count(*) - count(DISTINCT parts)]) AS finding_count,

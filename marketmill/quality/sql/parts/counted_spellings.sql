@@ -1,3 +1,4 @@
+-- The rows per categorical column and spelling.
 SELECT table_name, column_name, text, folded, n, sum(n) OVER (PARTITION BY table_name, column_name) AS table_rows
 FROM (
     SELECT table_name, column_name, text, count(*) AS n

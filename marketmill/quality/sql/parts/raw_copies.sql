@@ -1,3 +1,4 @@
+-- Per raw table, its copied rows beyond the first of each.
 SELECT 'raw_orders' AS table_name, count(*) - count(DISTINCT whole) AS copies, count(*) AS row_count
 FROM raw_orders AS whole
 UNION ALL

@@ -157,17 +157,24 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_business_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = DELIVERED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    selection: Selection = DELIVERED,
+    snapshots_dir: str | None = None,
 ) -> DataFrame:
     """Write the ten business reports as CSV, and return the rows and revenue found in each.
 
-    Reports read only published data, so the tables that they need are first published as a snapshot.
+    Reports read only the last completely published snapshot in `snapshots_dir`. Without that folder,
+    the tables that they need are first built from `data_dir` and published in working space.
     """
-    clean = open_cleaned(spark, data_dir)
-    store = Store.at(spark, output_dir, "reports")
-    snapshot = store.child("snapshot")
-    snapshot.replace(ReportData(order_metrics(clean), clean["items"], catalogue(clean), clean["sellers"]).as_snapshot())
-    return report_sizes(export_reports(ReportData.published_in(snapshot), selection, store))
+    snapshots = Store.at(spark, snapshots_dir, "snapshots")
+    if not snapshots_dir:
+        clean = open_cleaned(spark, data_dir)
+        data = ReportData(order_metrics(clean), clean["items"], catalogue(clean), clean["sellers"])
+        snapshots.replace(data.as_snapshot())
+    reports = export_reports(ReportData.published_in(snapshots), selection, Store.at(spark, output_dir, "reports"))
+    return report_sizes(reports)
 
 
 def _with_customer_if_any(orders: DataFrame, clean: Tables) -> DataFrame:

@@ -1,3 +1,4 @@
+-- Every message with its fields and the first rule that it breaks, if any.
 WITH decoded AS (
     SELECT *, try(decode(payload)) AS text, CASE WHEN json_valid(text) THEN text::JSON END AS body FROM order_messages
 ),

@@ -1,3 +1,4 @@
+-- The product dimension.
 SELECT
     product_id, row_number() OVER (ORDER BY product_id) AS product_key,
     product_category_name AS category, product_category_name_english AS category_english,

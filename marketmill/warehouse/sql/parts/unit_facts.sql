@@ -1,3 +1,4 @@
+-- The fact table with one row per unit.
 SELECT
     order_id, order_item_id, customer_key, product_key, seller_key,
     strftime(order_purchase_timestamp, '%Y%m%d')::INTEGER AS purchase_date_key,

@@ -1,3 +1,4 @@
+-- The key of every known ZIP prefix.
 SELECT zip_code_prefix, row_number() OVER (ORDER BY zip_code_prefix) AS geography_key
 FROM (
     SELECT geolocation_zip_code_prefix FROM kept_points

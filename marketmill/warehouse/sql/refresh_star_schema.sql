@@ -6,7 +6,8 @@ FROM (
     UNION ALL SELECT 'items', count(*), (SELECT count(*) FROM raw_items) FROM unit_facts
     UNION ALL SELECT 'products', count(*), (SELECT count(*) FROM raw_products) FROM keyed_products
     UNION ALL SELECT 'sellers', count(*), (SELECT count(*) FROM raw_sellers) FROM keyed_sellers
-    UNION ALL SELECT 'customers', count(*), (SELECT count(DISTINCT customer_unique_id) FROM raw_customers) FROM person_keys
+    UNION ALL SELECT 'customers', count(*), (SELECT count(DISTINCT customer_unique_id) FROM raw_customers)
+        FROM person_keys
     UNION ALL SELECT 'item_value', sum(price), (SELECT sum(price) FROM raw_items) FROM unit_facts
     UNION ALL SELECT 'freight', sum(freight_value), (SELECT sum(freight_value) FROM raw_items) FROM unit_facts
     UNION ALL SELECT 'payments', sum(total_payment), (SELECT sum(payment_value) FROM raw_payments) FROM customer_orders

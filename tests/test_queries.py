@@ -3,8 +3,10 @@
 Where SQL can state a query's result, the two must agree.
 """
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -92,3 +94,8 @@ def test_query_agrees_with_its_sql(export, query):
 
 def test_every_statement_belongs_to_a_query():
     assert set(SQL) <= set(QUERIES)
+
+
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(QUERIES)
