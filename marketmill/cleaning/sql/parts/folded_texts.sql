@@ -2,7 +2,8 @@
 SELECT
     spelling,
     regexp_replace(
-        strip_accents(translate(lower(regexp_replace(spelling, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), chr(160) || '´ªº', '  ao')),
+        strip_accents(translate(lower(regexp_replace(spelling, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')),
+            chr(160) || '´ªº', '  ao')),
         '[^\x00-\x7f]', '', 'g'
     ) AS folded
 FROM (

@@ -1,5 +1,6 @@
 -- One row per value, as text. NaN is null.
-SELECT table_name, column_name, cell.kind, CASE WHEN cell.kind != 'DOUBLE' OR cell.text NOT LIKE '%nan' THEN cell.text END AS text
+SELECT table_name, column_name, cell.kind,
+    CASE WHEN cell.kind != 'DOUBLE' OR cell.text NOT LIKE '%nan' THEN cell.text END AS text
 FROM (
     SELECT 'raw_orders' AS table_name, *
     FROM (SELECT {kind: typeof(COLUMNS(*)), text: COLUMNS(*)::VARCHAR} AS "\0" FROM raw_orders)

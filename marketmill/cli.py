@@ -124,15 +124,17 @@ def star(spark: SparkSession, args: Namespace) -> None:
 
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Write the ten business reports on the current snapshot as CSV."""
-    data = ReportData.published_in(Store(spark, args.snapshots))
-    _show(report_sizes(export_reports(data, _selection(args), Store(spark, args.output))))
+    data, store = ReportData.published_in(Store(spark, args.snapshots)), Store(spark, args.output)
+    _show(report_sizes(export_reports(data, _selection(args), store)))
+    print(*store.locations(), sep="\n")
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the tables behind one dashboard page as CSV."""
-    data = ReportData.published_in(Store(spark, args.snapshots))
-    with Store(spark, args.output).replacing() as draft:
+    data, store = ReportData.published_in(Store(spark, args.snapshots)), Store(spark, args.output)
+    with store.replacing() as draft:
         draft.write(dashboard_page(data, args.page, _selection(args)), "csv")
+    print(*store.locations(), sep="\n")
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

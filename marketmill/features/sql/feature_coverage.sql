@@ -10,5 +10,6 @@ FROM (
     UNION ALL
     SELECT 'products_without_sales', count(*) FILTER (units_sold = 0), count(*) FROM product_details
     UNION ALL
-    SELECT 'products_without_translation', count(*) FILTER (flag_missing_category_translation), count(*) FROM product_details
+    SELECT 'products_without_translation', count(*) FILTER (flag_missing_category_translation), count(*)
+        FROM product_details
 ) AS coverage(measure, missing_count, total_count)

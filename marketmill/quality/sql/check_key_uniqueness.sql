@@ -8,21 +8,25 @@ FROM (
         unnest([count(*) FILTER (list_count(parts) < len(parts)), count(*) - count(DISTINCT parts)]) AS finding_count,
         count(*) AS row_count, 'error' AS severity
     FROM (
-        SELECT 'raw_customers' AS table_name, 'customer_id' AS column_name, [customer_id::VARCHAR] AS parts FROM raw_customers
+        SELECT 'raw_customers' AS table_name, 'customer_id' AS column_name,
+            [customer_id::VARCHAR] AS parts FROM raw_customers
         UNION ALL
         SELECT 'raw_orders' AS table_name, 'order_id' AS column_name, [order_id::VARCHAR] AS parts FROM raw_orders
         UNION ALL
-        SELECT 'raw_products' AS table_name, 'product_id' AS column_name, [product_id::VARCHAR] AS parts FROM raw_products
+        SELECT 'raw_products' AS table_name, 'product_id' AS column_name,
+            [product_id::VARCHAR] AS parts FROM raw_products
         UNION ALL
         SELECT 'raw_sellers' AS table_name, 'seller_id' AS column_name, [seller_id::VARCHAR] AS parts FROM raw_sellers
         UNION ALL
-        SELECT 'raw_items' AS table_name, 'order_id,order_item_id' AS column_name, [order_id::VARCHAR, order_item_id::VARCHAR] AS parts FROM raw_items
+        SELECT 'raw_items' AS table_name, 'order_id,order_item_id' AS column_name,
+            [order_id::VARCHAR, order_item_id::VARCHAR] AS parts FROM raw_items
         UNION ALL
         SELECT 'raw_reviews' AS table_name, 'order_id' AS column_name, [order_id::VARCHAR] AS parts FROM raw_reviews
         UNION ALL
         SELECT 'raw_reviews' AS table_name, 'review_id' AS column_name, [review_id::VARCHAR] AS parts FROM raw_reviews
         UNION ALL
-        SELECT 'raw_translation' AS table_name, 'product_category_name' AS column_name, [product_category_name::VARCHAR] AS parts FROM raw_translation
+        SELECT 'raw_translation' AS table_name, 'product_category_name' AS column_name,
+            [product_category_name::VARCHAR] AS parts FROM raw_translation
         UNION ALL
         SELECT 'resent_orders' AS table_name, 'order_id' AS column_name, [order_id::VARCHAR] AS parts FROM resent_orders
     )

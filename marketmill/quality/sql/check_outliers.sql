@@ -5,7 +5,8 @@ WITH measures AS (
     WHERE column_name IN ('price', 'freight_value', 'payment_value', 'product_weight_g')
 ),
 fences AS (
-    SELECT column_name, quantile_cont(value, 0.25) AS low, quantile_cont(value, 0.75) AS high, 1.5 * (high - low) AS reach
+    SELECT column_name, quantile_cont(value, 0.25) AS low, quantile_cont(value, 0.75) AS high,
+        1.5 * (high - low) AS reach
     FROM measures
     GROUP BY column_name
 )

@@ -4,7 +4,8 @@ WITH later AS (
 changes AS (
     SELECT order_id, list(DISTINCT name ORDER BY name) AS names
     FROM raw_orders UNPIVOT INCLUDE NULLS (before FOR name IN (COLUMNS(* EXCLUDE (order_id))))
-    JOIN (FROM resent_orders UNPIVOT INCLUDE NULLS (after FOR name IN (COLUMNS(* EXCLUDE (order_id))))) USING (order_id, name)
+    JOIN (FROM resent_orders UNPIVOT INCLUDE NULLS (after FOR name IN (COLUMNS(* EXCLUDE (order_id)))))
+        USING (order_id, name)
     WHERE before IS DISTINCT FROM after
     GROUP BY order_id
 )

@@ -1,6 +1,7 @@
 SELECT
     anomaly,
-    CASE WHEN gap <= 1 THEN 'under 1 day' WHEN gap <= 7 THEN '1-7 days' WHEN gap <= 30 THEN '7-30 days' ELSE 'over 30 days' END
+    CASE WHEN gap <= 1 THEN 'under 1 day' WHEN gap <= 7 THEN '1-7 days' WHEN gap <= 30 THEN '7-30 days'
+        ELSE 'over 30 days' END
         AS bucket,
     order_status,
     count(*) AS order_count,

@@ -6,21 +6,26 @@ SELECT
 FROM (
     SELECT 'raw_orders' AS table_name, 'order_id' AS column_name, [order_id::VARCHAR] AS parts FROM typed_orders
     UNION ALL
-    SELECT 'raw_customers' AS table_name, 'customer_id' AS column_name, [customer_id::VARCHAR] AS parts FROM typed_customers
+    SELECT 'raw_customers' AS table_name, 'customer_id' AS column_name,
+        [customer_id::VARCHAR] AS parts FROM typed_customers
     UNION ALL
-    SELECT 'raw_items' AS table_name, 'order_id,order_item_id' AS column_name, [order_id::VARCHAR, order_item_id::VARCHAR] AS parts FROM typed_items
+    SELECT 'raw_items' AS table_name, 'order_id,order_item_id' AS column_name,
+        [order_id::VARCHAR, order_item_id::VARCHAR] AS parts FROM typed_items
     UNION ALL
-    SELECT 'raw_payments' AS table_name, 'order_id,payment_sequential' AS column_name, [order_id::VARCHAR, payment_sequential::VARCHAR] AS parts FROM typed_payments
+    SELECT 'raw_payments' AS table_name, 'order_id,payment_sequential' AS column_name,
+        [order_id::VARCHAR, payment_sequential::VARCHAR] AS parts FROM typed_payments
     UNION ALL
     SELECT 'raw_products' AS table_name, 'product_id' AS column_name, [product_id::VARCHAR] AS parts FROM typed_products
     UNION ALL
     SELECT 'raw_sellers' AS table_name, 'seller_id' AS column_name, [seller_id::VARCHAR] AS parts FROM typed_sellers
     UNION ALL
-    SELECT 'raw_translation' AS table_name, 'product_category_name' AS column_name, [product_category_name::VARCHAR] AS parts FROM typed_translation
+    SELECT 'raw_translation' AS table_name, 'product_category_name' AS column_name,
+        [product_category_name::VARCHAR] AS parts FROM typed_translation
     UNION ALL
     SELECT 'raw_reviews' AS table_name, 'order_id' AS column_name, [order_id::VARCHAR] AS parts FROM typed_reviews
     UNION ALL
-    SELECT 'raw_geolocation' AS table_name, 'geolocation_zip_code_prefix' AS column_name, [geolocation_zip_code_prefix::VARCHAR] AS parts FROM typed_geolocation
+    SELECT 'raw_geolocation' AS table_name, 'geolocation_zip_code_prefix' AS column_name,
+        [geolocation_zip_code_prefix::VARCHAR] AS parts FROM typed_geolocation
 )
 GROUP BY table_name, column_name
 UNION ALL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marketmill.functions.sql import named
-from marketmill.reports import assortment, delivery, retention
+from marketmill.reports import assortment, delivery
 from marketmill.reports.export import ReportData, business_reports
 from marketmill.reports.population import DELIVERED, Selection
 from marketmill.sources.tables import LazyTables, Tables
@@ -11,7 +11,7 @@ from marketmill.sources.tables import LazyTables, Tables
 PAGES = {
     "overview": ("overview", "monthly_sales"),
     "sales": ("monthly_sales", "top_panels", "category_sales"),
-    "customers": ("customer_activity", "retention_matrix", "orders_per_person", "geography", "customer_rfm"),
+    "customers": ("customer_activity", "customer_cohorts", "orders_per_person", "geography", "customer_rfm"),
     "logistics": ("delivery_durations", "geography", "seller_performance"),
     "reviews": ("review_scores", "review_delivery"),
 }
@@ -23,7 +23,6 @@ def dashboard_page(data: ReportData, page: str, selection: Selection = DELIVERED
     reports = business_reports(data)
     charts = LazyTables.of(
         top_panels=lambda: assortment.top_panels(data.orders, data.items, data.catalogue),
-        retention_matrix=lambda: retention.retention_matrix(data.orders),
         orders_per_person=lambda: _frequencies(reports["customer_rfm"], "frequency", "customers"),
         delivery_durations=lambda: delivery.duration_histogram(data.orders),
         review_scores=lambda: _frequencies(data.orders, "review_score", "order_count"),

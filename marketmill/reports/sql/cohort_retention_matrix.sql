@@ -22,6 +22,7 @@ cells AS (
         ) AS customers
     FROM grid
 )
-SELECT cohort_month, cohort_size, list(CASE WHEN observed THEN customers / cohort_size END ORDER BY month_offset) AS retention
+SELECT cohort_month, cohort_size,
+    list(CASE WHEN observed THEN customers / cohort_size END ORDER BY month_offset) AS retention
 FROM cells
 GROUP BY ALL

@@ -122,6 +122,10 @@ class Store:
                 raise StoreError(f"Version {version.number} of {self.folder.path} is incomplete: {part.folder}")
         return self.read(version.tables)
 
+    def locations(self) -> list[str]:
+        """The folders of the current tables, for tools that read the files themselves."""
+        return sorted(self.folder / part.folder for parts in self.current().tables.values() for part in parts)
+
     def read(self, tables: Parts) -> Tables:
         """Drafted or published tables as frames."""
         return LazyTables(tables, lambda name: self.read_parts(tables[name]))

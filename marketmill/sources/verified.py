@@ -39,7 +39,8 @@ def write_verified(frame: DataFrame, path: str, file_format: str = "parquet") ->
 def write_files(frame: DataFrame, path: str, file_format: str = "parquet") -> Fingerprint:
     """Write `frame` to a new folder, and return the fingerprint of what the committed tasks wrote."""
     tap = FingerprintTap(frame)
-    tap.frame.write.save(path, file_format, "errorifexists", **_WRITE_OPTIONS[file_format])
+    writer = tap.frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(path, file_format, "errorifexists", **_WRITE_OPTIONS[file_format])
     return tap.result()
 
 

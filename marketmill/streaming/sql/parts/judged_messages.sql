@@ -10,7 +10,8 @@ fields AS (
         CASE json_type(body, 'order_id') WHEN 'VARCHAR' THEN body ->> 'order_id' END AS order_id,
         CASE json_type(body, 'customer_id') WHEN 'VARCHAR' THEN body ->> 'customer_id' END AS customer_id,
         CASE json_type(body, 'timestamp') WHEN 'VARCHAR' THEN body ->> 'timestamp' END AS stamp,
-        try_cast(regexp_extract(stamp, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$') AS TIMESTAMP) AS occurred_at
+        try_cast(regexp_extract(stamp, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$') AS TIMESTAMP)
+            AS occurred_at
     FROM decoded
 ),
 escaped AS (
@@ -37,7 +38,8 @@ escaped AS (
 SELECT
     *,
     sha1(unhex('6ba7b8119dad11d180b400c04fd430c8') || encode(printf(
-        '{"customer_id":%s,"event_type":"%s","order_id":%s,"schema_version":1,"timestamp":"%s","timestamp_basis":"source_local"}',
+        '{"customer_id":%s,"event_type":"%s","order_id":%s,"schema_version":1,'
+            || '"timestamp":"%s","timestamp_basis":"source_local"}',
         customer_json, event_type, order_json, stamp
     ))) AS digest,
     CASE

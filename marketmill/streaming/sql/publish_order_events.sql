@@ -2,7 +2,8 @@ WITH steps AS (
     SELECT
         order_id,
         customer_id,
-        unnest(['order_created', 'order_approved', 'order_shipped', 'order_delivered', 'review_submitted']) AS event_type,
+        unnest(['order_created', 'order_approved', 'order_shipped', 'order_delivered', 'review_submitted'])
+            AS event_type,
         strftime(unnest([
             order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
             review_answer_timestamp
@@ -31,7 +32,8 @@ hashed AS (
     SELECT
         *,
         sha1(unhex('6ba7b8119dad11d180b400c04fd430c8') || encode(printf(
-            '{"customer_id":%s,"event_type":"%s","order_id":%s,"schema_version":1,"timestamp":"%s","timestamp_basis":"source_local"}',
+            '{"customer_id":%s,"event_type":"%s","order_id":%s,"schema_version":1,'
+                || '"timestamp":"%s","timestamp_basis":"source_local"}',
             customer_json, event_type, order_json, event_time
         ))) AS digest
     FROM steps

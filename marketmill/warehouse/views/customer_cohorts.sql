@@ -1,6 +1,8 @@
 -- Retention per first-purchase month. Observed months without orders are 0; future months have no row.
 WITH visits AS (
-    SELECT DISTINCT customer_unique_id, year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp) - 1 AS period
+    SELECT DISTINCT
+        customer_unique_id,
+        year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp) - 1 AS period
     FROM {order_metrics}
     WHERE order_purchase_timestamp IS NOT NULL
 ),
