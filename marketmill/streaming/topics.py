@@ -14,6 +14,7 @@ from marketmill.sources.tables import table_path
 
 POSITION = ("topic", "partition_id", "offset_id")
 REPLAY_BATCHES = 3
+FILES_PER_CORE = 6
 MIN_MESSAGES_PER_FILE = 4000
 ARCHIVE_BYTES_PER_PARTITION = 32 * 2**20
 
@@ -109,11 +110,11 @@ def archived_topic(data_dir: str, store: Store, batches: int = REPLAY_BATCHES) -
 
 
 def _cut_into_files(archive: FolderTopic, inbox: Store, batches: int) -> FolderTopic:
-    """A copy with about two files per core and batch, unless they would be tiny."""
+    """A copy with enough files per batch to load all cores evenly, unless they would be tiny."""
     if not inbox.current().number:
         messages = archive.read(inbox.spark)
         per_batch, cores = ceil(messages.count() / batches), inbox.spark.sparkContext.defaultParallelism
-        per_file = min(per_batch, max(ceil(per_batch / (2 * cores)), MIN_MESSAGES_PER_FILE))
+        per_file = min(per_batch, max(ceil(per_batch / (FILES_PER_CORE * cores)), MIN_MESSAGES_PER_FILE))
         with inbox.folder.attempt("data") as name:
             messages.write.mode("append").option("maxRecordsPerFile", per_file).parquet(inbox.folder / name)
         inbox.publish({}, inbox.current(), {"folder": name})
