@@ -1,5 +1,6 @@
 """Models fitted on a folder of raw tables."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from marketmill.models.segments import assign_segments, segment_profiles
 from marketmill.reports.retention import customer_rfm
 from marketmill.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 FIRST_TEST_DAY = date(2024, 1, 1)
 
 
@@ -43,8 +46,10 @@ def predict_unhappy_review(
 
 
 def _store_with_quality(prediction: Prediction, store: Store) -> DataFrame:
-    """Publish the `predictions` together with their `quality` against a constant baseline."""
+    """Publish the `predictions` together with two rows on their `quality`: the model's, and a constant baseline's."""
     with store.replacing() as draft:
         predictions = draft.write_one("predictions", prediction.rows)
-        draft.write_one("quality", held_out_quality(predictions, prediction.base_rate))
+        quality = draft.write_one("quality", held_out_quality(predictions, prediction.base_rate))
+    for row in quality.collect():
+        log.info("Held-out quality: %s", row.asDict())
     return predictions

@@ -1,5 +1,7 @@
 """Jobs on the CSV files that shops deliver."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.model import DELIVERED_FILES, INT, TEXT, TIME, schema
@@ -7,6 +9,8 @@ from marketmill.sources.deliveries import check_deliveries, read_records, split_
 from marketmill.sources.store import Store
 from marketmill.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DELIVERED_REVIEWS = schema(
     review_id=TEXT,
     order_id=TEXT,
@@ -28,5 +32,8 @@ def csv_reviews_read(spark: SparkSession, data_dir: str, output_dir: str | None
     """The records of all delivered review files as typed rows. Unreadable files are stored with their fault."""
     files = split_files(read_table(spark, data_dir, DELIVERED_FILES).where("file_name = 'reviews.csv'"))
     unreadable = files.where("fault IS NOT NULL").select("delivery_id", "file_name", "fault")
-    Store.at(spark, output_dir, "delivered-reviews").replace({"unreadable_files": unreadable})
+    store = Store.at(spark, output_dir, "delivered-reviews")
+    store.replace({"unreadable_files": unreadable})
+    if count := store.current().row_count("unreadable_files"):
+        log.warning("%d review files are unreadable; their faults are listed in %s", count, store.folder.path)
     return read_records(files, DELIVERED_REVIEWS)

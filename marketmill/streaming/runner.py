@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.errors import RunConflict
 from marketmill.functions.sql import named, with_named
-from marketmill.session import session_settings
+from marketmill.session import session_settings, still_unset
 from marketmill.sources.files import Folder
 from marketmill.sources.store import Store
 from marketmill.streaming.tables import Changes, changing
@@ -114,7 +114,7 @@ class StreamRun:
         spark = self.store.spark
         if self.job.stateful and set(self.store.current().notes) - {self._stream_id()}:
             raise RunConflict(f"{self.store.folder.path} was filled under other progress, and would count events twice")
-        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        settings = still_unset(spark, STATE_SETTINGS)
         if self.topic.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.topic.partitions)
         writer = self.job.prepare(self.topic.stream(spark)).writeStream.outputMode("update")

@@ -86,7 +86,7 @@ def sound() -> dict[str, list[tuple]]:
             review("slow", "r2", 1, "2023-03-26 10:00:00"),
         ],
         "products": [product("kite", "pipas", 300.0, 3.0), product("lamp", "luzes", 0.0), product("idle", None, NAN)],
-        "sellers": [("north", 1234, " SÃO Tomé\t", "AA"), ("south", 99999, None, "CC")],
+        "sellers": [("north", 1234, "\u00a0SÃO Tomé\t", "AA"), ("south", 99999, None, "CC")],
         "geolocation": [
             (1234, -23.0, -46.0, "São Tomé", "AA"),
             (1234, -23.0, -46.0, "São Tomé", "AA"),
@@ -136,7 +136,7 @@ def awkward() -> dict[str, list[tuple]]:
         review("twin", "ra", 3, "2023-01-01 00:00:00"),
     ]
     tables["products"] += [product("twine", "fios", 5.0, NAN), product("mute", "mudo", 1e5, None)]
-    tables["sellers"] += [("east", None, " ", None), ("Zed", 55, "São  Tome", "AA")]
+    tables["sellers"] += [("east", None, " ", None), ("Zed", 55, "Sa\u0303o  Tome", "AA")]
     tables["geolocation"] += [
         (55, None, -40.0, "Vila Alta", "CC"),
         (100000, -33.8, -73.9, None, None),
@@ -194,7 +194,7 @@ def _awkward_files() -> list[tuple]:
     files |= {(2, name): content for (_, name), content in files.items()}
     files |= {
         (1, "notes.CSV"): b"\xff",
-        (1, "reviews.csv"): '﻿review_score,order_id\r\n\r\n5,"é\r\n,"""\r\nfive'.encode(),
+        (1, "reviews.csv"): '\ufeffreview_score,order_id\r\n\r\n5,"é\r\n,"""\r\nfive'.encode(),
         (2, "extra.csv"): b"",
         (3, "orders.csv"): b'a,b\n1,"cut',
         (3, "items.csv"): b"a,b\n1,2,\n",
