@@ -1,7 +1,7 @@
 """A yes-or-no prediction per order, learnt from earlier orders and judged on later ones.
 
-The model is a ridge logistic regression. Categories are hashed into a fixed number of columns, so its
-size does not grow with the number of sellers or routes, and no list of them is ever collected.
+The model is a ridge logistic regression. Categories are hashed into a bounded number of columns, so no
+list of sellers or routes is ever collected, however many there are.
 """
 
 from collections.abc import Mapping
@@ -19,7 +19,9 @@ from marketmill.model import PURCHASE
 from marketmill.models.scaling import fit_standardisation
 from marketmill.sources.scratch import materialize, scratch_folder
 
-HASHED_COLUMNS = 2**16
+# Every hashed column costs time in each iteration, so their number follows the training orders, within bounds.
+ORDERS_PER_COLUMN = 16
+MIN_COLUMNS, MAX_COLUMNS = 2**13, 2**17
 
 # The penalty on each weight, in units of one training order's loss. It keeps rare categories near zero.
 RIDGE = 10.0
@@ -60,7 +62,7 @@ def predict_later_orders(orders: DataFrame, label: Sql, features: Features, firs
     count, positives = training.selectExpr("count(*)", "count_if(label)").first()
     base_rate = (positives + 1) / (count + 2)
     if 0 < positives < count:
-        scored = _fit_and_score(training, held_out, features, RIDGE / count)
+        scored = _fit_and_score(training, held_out, features, count)
     else:
         scored = held_out.withColumn("probability", F.lit(base_rate))
     return Prediction(scored.select("order_id", "label", "probability"), base_rate)
@@ -92,19 +94,19 @@ def held_out_quality(predictions: DataFrame, base_rate: float) -> DataFrame:
     )
 
 
-def _fit_and_score(training: DataFrame, held_out: DataFrame, features: Features, penalty: float) -> DataFrame:
+def _fit_and_score(training: DataFrame, held_out: DataFrame, features: Features, count: int) -> DataFrame:
+    width = min(max(2 ** (count // ORDERS_PER_COLUMN).bit_length() // 2, MIN_COLUMNS), MAX_COLUMNS)
     standardised = fit_standardisation(training, {name: name for name in features.numeric})
     # That a value is missing can say more than any value would, so each gap gets a weight of its own.
     gaps = {f"no_{name}": f"IF({name} IS NULL, 1D, NULL)" for name in features.numeric}
-    hasher = FeatureHasher(
-        inputCols=[*standardised, *gaps, *features.categorical], outputCol="features", numFeatures=HASHED_COLUMNS
-    )
+    inputs = [*standardised, *gaps, *features.categorical]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=width)
 
     def encoded(orders: DataFrame) -> DataFrame:
         return hasher.transform(with_named(orders, target="double(label)", **standardised, **gaps))
 
     learner = LogisticRegression(
-        labelCol="target", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        labelCol="target", regParam=RIDGE / count, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
     # A model that was just fitted drags its training summary, and with it the session, into every task.
     saved_at = f"{scratch_folder(training.sparkSession, 'model')}/weights"

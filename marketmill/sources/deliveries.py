@@ -52,6 +52,19 @@ def check_deliveries(files: DataFrame) -> DataFrame:
     return present.unionByName(missing, allowMissingColumns=True)
 
 
+def faulty_deliveries(checked: DataFrame) -> DataFrame:
+    """One row per delivery that is not ok, so that its shop can be told everything at once.
+
+    `faults` spells out those of the nine expected files. Others can be countless, and are counted here.
+    """
+    is_expected = f"array_contains({_EXPECTED_DATASETS}, dataset)"
+    summary = named(
+        faults=f"sort_array(collect_list(IF({is_expected}, concat(dataset, '.csv ', fault), NULL)))",
+        other_unreadable_files=f"count_if(NOT {is_expected})",
+    )
+    return checked.where("fault IS NOT NULL").groupBy("delivery_id").agg(*summary)
+
+
 def read_records(split: DataFrame, declared: T.StructType) -> DataFrame:
     """One typed row per record of the readable `split_files`, with its `record_number` from 1 in its file.
 

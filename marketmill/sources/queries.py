@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.model import DELIVERED_FILES, INT, TEXT, TIME, schema
-from marketmill.sources.deliveries import check_deliveries, read_records, split_files
+from marketmill.sources.deliveries import check_deliveries, faulty_deliveries, read_records, split_files
 from marketmill.sources.store import Store
 from marketmill.sources.tables import read_table
 
@@ -23,9 +23,14 @@ DELIVERED_REVIEWS = schema(
 
 
 def csv_delivery_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The missing and unreadable datasets of every delivery. Hashes and faults are stored as a manifest."""
-    manifest = check_deliveries(read_table(spark, data_dir, DELIVERED_FILES))
-    return Store.at(spark, output_dir, "deliveries").replace({"manifest": manifest})["manifest"].drop("fault")
+    """The missing and unreadable datasets of every delivery, and the hash of every file.
+
+    The result is stored as a `manifest`, with each file's fault, beside a summary of the `faulty_deliveries`.
+    """
+    with Store.at(spark, output_dir, "deliveries").replacing() as draft:
+        manifest = draft.write_one("manifest", check_deliveries(read_table(spark, data_dir, DELIVERED_FILES)))
+        draft.write_one("faulty_deliveries", faulty_deliveries(manifest))
+    return manifest.drop("fault")
 
 
 def csv_reviews_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

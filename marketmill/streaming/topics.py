@@ -102,11 +102,14 @@ def archived_topic(data_dir: str, store: Store, batches: int = REPLAY_BATCHES) -
     if len(archive.read(spark).inputFiles()) < batches:
         archive = _cut_into_files(archive, store.child(f"inbox/{folder.size()}-{folder.modified_at()}"), batches)
 
+    # A batch is cached while it is applied, so a huge archive takes more batches than asked for.
+    cores, files = spark.sparkContext.defaultParallelism, len(archive.read(spark).inputFiles())
+    files_per_batch = min(ceil(files / batches), max(FILES_PER_CORE * cores, archive.files_per_batch))
+
     # Every partition of a stream's state costs a commit per batch, so a small archive gets few.
-    wanted = max(ceil(folder.size() / ARCHIVE_BYTES_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    wanted = max(ceil(folder.size() / ARCHIVE_BYTES_PER_PARTITION), cores)
     partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    files = len(archive.read(spark).inputFiles())
-    return replace(archive, files_per_batch=ceil(files / batches), partitions=partitions)
+    return replace(archive, files_per_batch=files_per_batch, partitions=partitions)
 
 
 def _cut_into_files(archive: FolderTopic, inbox: Store, batches: int) -> FolderTopic:

@@ -17,10 +17,10 @@ from marketmill.sources import exports
 from marketmill.sources.csv_tables import read_csv
 from marketmill.sources.deliveries import read_records, split_files
 from marketmill.sources.exports import ingest
-from marketmill.sources.queries import DELIVERED_REVIEWS, csv_reviews_read
+from marketmill.sources.queries import DELIVERED_REVIEWS, csv_delivery_check, csv_reviews_read
 from marketmill.sources.tables import table_path
 from tests import market
-from tests.support import files_below, in_order, rows
+from tests.support import by_key, files_below, in_order, rows
 
 THREE_TEXTS = schema(a=TEXT, b=TEXT, c=TEXT)
 
@@ -133,6 +133,17 @@ def test_sources_that_change_during_ingestion_are_refused(tmp_path, store, monke
     assert not files_below(store.folder.path)
 
 
+def test_all_faults_of_a_delivery_are_stored_together(spark, tmp_path, store):
+    csv_delivery_check(spark, market.write(market.awkward(), tmp_path), store.folder.path)
+    faulty = by_key(store.published()["faulty_deliveries"], "delivery_id")
+    assert {number: (len(row.faults), row.other_unreadable_files) for number, row in faulty.items()} == {
+        2: (0, 1),
+        3: (8, 0),
+        4: (9, 0),
+    }
+    assert {"orders.csv ends inside a quoted field", "payments.csv is missing"} < set(faulty[3].faults)
+
+
 def test_delivered_reviews_agree_with_the_standard_library(spark, sample_data, store):
     def typed(name: str, text: str | None):
         if text is None or name in DELIVERED_REVIEWS.names[:2] or "comment" in name:

@@ -1,13 +1,15 @@
 """Writing and validating messages. The damaged payloads are made up for the tests."""
 
 import json
+import random
+import re
 from datetime import UTC, datetime
 
 import pytest
 
 from marketmill.model import MESSAGES, SOURCE_SCHEMAS
 from marketmill.operators.frames import literal_rows
-from marketmill.streaming.events import as_messages, validate
+from marketmill.streaming.events import EVENT_TYPES, as_messages, validate
 from marketmill.streaming.producer import lifecycle_events, publish
 from marketmill.streaming.topics import FolderTopic, from_kafka_records
 from tests import market
@@ -72,6 +74,52 @@ def test_the_reason_is_the_first_broken_rule(spark, reason):
     assert rows(judged.select("offset_id", "reason")) == [(offset, reason) for offset in range(len(messages))]
 
 
+def brute_force_reason(payload: bytes, key: bytes) -> str | None:
+    try:
+        members = json.loads(payload.decode(), object_pairs_hook=tuple, parse_constant=int)
+    except ValueError:
+        return "json"
+    if not isinstance(members, tuple) or sorted(name for name, _ in members) != sorted(event()):
+        return "fields"
+    got = dict(members)
+    order, customer, kind, at = (got[name] for name in ("order_id", "customer_id", "event_type", "timestamp"))
+    rules = {
+        "version": lambda: repr(got["schema_version"]) == "1",
+        "type": lambda: kind in list(EVENT_TYPES) and got["timestamp_basis"] == "source_local",
+        "value": lambda: all(type(x) is str and 0 < len(x) < 129 for x in (order, customer, at, got["event_id"])),
+        "timestamp": lambda: is_real_time(at),
+        "id": lambda: got == event(order, kind, at, customer),
+        "key": lambda: key == order.encode(),
+    }
+    return next((reason for reason, holds in rules.items() if not holds()), None)
+
+
+def is_real_time(text: str) -> bool:
+    parts = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d):(\d\d)(?:\.\d{1,6})?", text, re.ASCII)
+    try:
+        return bool(parts and datetime(*map(int, parts.groups())))
+    except ValueError:
+        return False
+
+
+def test_randomly_damaged_payloads_get_the_same_reasons_as_by_brute_force(spark):
+    draw = random.Random(4)
+    splinters = [*(bytes([byte]) for byte in b'"\\,:{}[] \t\n\r\x0c\x00\xc3019.-eTu/'), b"", b"null", "é".encode()]
+    originals = [GOOD, json.dumps(event(customer="é\t/", at="2024-02-29T23:59:59.5"), indent=1).encode()]
+    payloads = []
+    for _ in range(30_000):
+        payload = draw.choice(originals)
+        for _ in range(draw.choice([1, 1, 2])):
+            start = draw.randrange(len(payload) + 1)
+            payload = payload[:start] + draw.choice(splinters) + payload[start + draw.choice([0, 1, 1, 7, 40]) :]
+        payloads.append(payload)
+    messages = [market.message(offset, payload, b"basket") for offset, payload in enumerate(payloads)]
+    judged = validate(market.frames(spark, {MESSAGES: messages})[MESSAGES].repartition(4))
+    found = {payloads[offset]: reason for offset, reason in judged.select("offset_id", "reason").collect()}
+    assert [item for item in found.items() if item[1] != brute_force_reason(item[0], b"basket")] == []
+    assert set(found.values()) == set(PAYLOADS_BY_REASON) - {"key"}
+
+
 def test_a_message_is_what_the_standard_library_would_write(spark):
     at = datetime(2023, 1, 2, 3, 4, 5, 600)
     columns = "order_id string, customer_id string, event_type string, occurred_at timestamp_ntz"
