@@ -22,6 +22,7 @@ from marketmill.sources.store import Store
 from marketmill.streaming.tables import Changes, changing
 from marketmill.streaming.topics import Topic
 
+TRIGGER_INTERVAL = "1 second"
 POLL_SECONDS = 0.2
 
 # State that never expires must live on disk, and be checkpointed by its changes. A session's own settings win.
@@ -119,8 +120,9 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(self.topic.partitions)
         writer = self.job.prepare(self.topic.stream(spark)).writeStream.outputMode("update")
         writer = writer.foreachBatch(self._apply_within_limit).option("checkpointLocation", self._checkpoint.path)
+        trigger = {"availableNow": True} if self.until.drained else {"processingTime": TRIGGER_INTERVAL}
         with session_settings(spark, settings):
-            return (writer.trigger(availableNow=True) if self.until.drained else writer).start()
+            return writer.trigger(**trigger).start()
 
     def _apply_within_limit(self, batch: DataFrame, batch_id: int) -> None:
         """Failing is the only way to end a stream before a batch without recording that batch as done."""
@@ -136,10 +138,10 @@ class StreamRun:
         return sum(self._messages_by_batch.values()) >= self.until.max_messages
 
     def _wait(self, query: StreamingQuery) -> None:
-        busy_at = time.monotonic()
+        patience, busy_at = self.until.idle_seconds, time.monotonic()
         while not query.awaitTermination(POLL_SECONDS) and not self._is_over_limit():
             status = query.status
             if status["isDataAvailable"] or status["message"].startswith("Initializing"):
                 busy_at = time.monotonic()
-            elif self.until.idle_seconds is not None and time.monotonic() - busy_at >= self.until.idle_seconds:
+            elif patience is not None and not status["isTriggerActive"] and time.monotonic() - busy_at >= patience:
                 return
