@@ -78,6 +78,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     log.info("Starting run %s", run_id)
     snapshot = SnapshotRun(Store(spark, args.snapshots), args.source, run_id, not args.no_warehouse, args.format)
     snapshot.run(args.stop_after)
+    print(f"Run {run_id} has finished the stages {', '.join(snapshot.finished_stages())}")
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:

@@ -22,6 +22,11 @@ def test_queries_are_listed_run_and_saved(spark, command, sound_dir, tmp_path):
     assert Store(spark, tmp_path).published()["result"].count() == 83
 
 
+def test_a_run_can_pause_after_a_stage(command, sound_dir, tmp_path):
+    printed = command("run", sound_dir, tmp_path, "--run-id", "nightly", "--stop-after", "raw")
+    assert printed == "Run nightly has finished the stages raw\n"
+
+
 def test_a_failed_gate_is_a_failed_command(command, tmp_path):
     faulty = market.write(market.awkward(), tmp_path / "raw")
     assert "referential_integrity" in command("gate", faulty, tmp_path / "gate", status=1)
