@@ -8,7 +8,7 @@ the element that holds them: an article's short first and last lines belong to i
 
 import re
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,10 @@ from marketmill.llm.page_lines import HEADINGS, Block, Line, is_hidden, read_lin
 
 SMOOTHING_LINES = 1.0
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
-MAX_LINK_SHARE = 0.6
+MIN_OWN_SHARE = 0.4
+BYLINE_CHARS_PER_TAG = 25
+PROSE_LINES_PER_BREAK = 3
+HEADLINE_REACH = 3
 # How much more dense text counts for each sign that it is the article: the headline, or markup that says so.
 ARTICLE_BONUS = 8
 
@@ -52,7 +55,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = _Page(html)
-    ratios = np.array([(len(line.text) - line.link_chars) / max(line.tags, 1) for line in page.lines])
+    ratios = np.array([line.own_chars / max(line.tags, 1) for line in page.lines])
     ratios[[line.block in page.frame for line in page.lines]] = 0
     if not ratios.any():
         return ""
@@ -75,44 +78,61 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 class _Page:
+    """A page's lines, and for each block whether it is `frame`, its article and its box.
+
+    A box is the nearest element that holds several lines and is not itself running text, such as a list.
+    """
+
     def __init__(self, html: str):
-        self.lines, blocks = read_lines(html)
-        self._chars_before = [0, *accumulate(len(line.text) - line.link_chars for line in self.lines)]
-        self._landmarks = [block for block in blocks if block.tag in ("h1", "main") and block.stop > block.start]
-        self._above_landmark = set(self._landmarks)
-        for block in reversed(blocks):
-            if block in self._above_landmark:
-                self._above_landmark.add(block.parent)
+        self.lines, self._blocks = read_lines(html)
+        self._chars_before = [0, *accumulate(line.own_chars for line in self.lines)]
+        self._holds_landmark = {block for block in self._blocks if block.tag in ("h1", "main")}
+        for block in reversed(self._blocks):
+            if block in self._holds_landmark:
+                self._holds_landmark.add(block.parent)
         self.frame: set[Block] = set()
         self._article: dict[Block | None, Block | None] = {None: None}
         self._box: dict[Block, Block] = {}
-        for block in blocks:
+        for block in self._blocks:
             self._article[block] = block if _declares_article(block) else self._article[block.parent]
             self._box[block] = self._box[block.parent] if block.parent and _is_running_text(block) else block
             if block.parent in self.frame or self._declares_frame(block):
                 self.frame.add(block)
-        self._headlines = [block.start for block in self._landmarks if block.tag == "h1" and block not in self.frame]
+        self._furniture = [line.block not in self.frame and _is_furniture(line) for line in self.lines]
+        self._prose_before = [0, *accumulate(not furniture for furniture in self._furniture)]
+        self._breaks_before = [0, *accumulate(now > before for before, now in pairwise([False, *self._furniture]))]
 
     def content_around(self, dense: list[Line]) -> list[Line]:
-        """All reading matter of the element that holds most of the dense text, with its headline."""
+        """The headline and the running text around the box that holds most of the dense text."""
+        headlines = [at for at, line in enumerate(self.lines) if line.block.tag == "h1" and line.block not in self.frame]
+        headed = {self._box[line.block] for at in headlines for line in self.lines[at : at + HEADLINE_REACH]}
         mass: Counter[Block] = Counter()
         for line in dense:
-            mass[self._article[line.block] or self._box[line.block]] += len(line.text) - line.link_chars
-        headed = self._boxes_under_headlines()
-        best = max(mass, key=lambda box: mass[box] * ARTICLE_BONUS ** (_declares_article(box) + (box in headed)))
-        region = [best] if _declares_article(best) else _with_like_sections(best, list(self._box))
-        places = [place for block in region for place in range(block.start, block.stop)]
-        if not any(places[0] <= place <= places[-1] for place in self._headlines):
-            places[:0] = [place for place in self._headlines if places[0] - 3 <= place < places[0]][-1:]
-        return [line for place in places if self._is_reading_matter(line := self.lines[place])]
-
-    def _boxes_under_headlines(self) -> set[Block]:
-        nearby = (line.block for place in self._headlines for line in self.lines[place : place + 3])
-        return {self._article[block] or self._box[block] for block in nearby}
-
-    def _is_reading_matter(self, line: Line) -> bool:
-        is_prose = line.block.tag == "p" or line.block.tag in HEADINGS
-        return line.block not in self.frame and (is_prose or line.link_chars <= MAX_LINK_SHARE * len(line.text))
+            mass[self._box[line.block]] += line.own_chars
+        core = max(mass, key=lambda box: mass[box] * ARTICLE_BONUS ** (bool(self._article[box]) + (box in headed)))
+        region = self._region(core)
+        places = [at for at, line in enumerate(self.lines) if line.block in region and not self._furniture[at]]
+        if places and not set(places) & set(headlines):
+            places[:0] = [at for at in headlines if 0 < places[0] - at <= HEADLINE_REACH][-1:]
+        return [self.lines[at] for at in places]
+
+    def _region(self, core: Block) -> set[Block]:
+        """The core's article, or else the core and its sibling sections, without boxes that are not prose."""
+        article, spine = self._article[core], [core]
+        while article and spine[-1] is not article:
+            spine.append(spine[-1].parent)
+        region = set(spine)
+        for block in self._blocks:
+            is_near = block.parent in region or not article and _look(block) == _look(core)
+            if is_near and block not in self.frame and self._article[block] is article:
+                if self._box[block] is not block or self._is_prose(block):
+                    region.add(block)
+        return region
+
+    def _is_prose(self, box: Block) -> bool:
+        """Threads and teasers are broken up by a byline or link every few lines."""
+        breaks = self._breaks_before[box.stop] - self._breaks_before[box.start]
+        return self._prose_before[box.stop] - self._prose_before[box.start] > PROSE_LINES_PER_BREAK * breaks
 
     def _declares_frame(self, block: Block) -> bool:
         """Whether markup sets the block apart. A wrapper of the article stays, whatever it is called."""
@@ -120,26 +140,31 @@ class _Page:
         if not attributes and block.tag not in FRAME_TAGS or block.tag in ("body", "main"):
             return False
         names = NAME_PART.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-        signs = {block.tag} & FRAME_TAGS | {attributes.get("role")} & FRAME_ROLES | {*map(str.lower, names)} & FRAME_WORDS
-        if signs == {"header"} and self._article[block.parent] and block in self._above_landmark:
-            return False
+        signs = {block.tag} & FRAME_TAGS | {attributes.get("role")} & FRAME_ROLES
+        signs |= FRAME_WORDS.intersection(map(str.lower, names))
         share = (self._chars_before[block.stop] - self._chars_before[block.start]) / max(self._chars_before[-1], 1)
-        return is_hidden(attributes) or bool(signs) and not (block in self._above_landmark and share > 0.5)
+        heads_article = signs == {"header"} and self._article[block.parent]
+        is_spared = block in self._holds_landmark and (share > 0.5 or heads_article)
+        return is_hidden(attributes) or bool(signs) and not is_spared
 
 
 def _declares_article(block: Block) -> bool:
-    declared = block.attributes.get("role") == "main" or block.attributes.get("itemprop") == "articleBody"
-    return declared or block.tag in ("article", "main")
+    return block.tag == "article" or block.attributes.get("role") == "article"
 
 
 def _is_running_text(block: Block) -> bool:
-    """Whether a block is a paragraph or the like, so that its text counts for the element around it."""
     return block.tag in TEXT_TAGS or block.tag in TABLE_TAGS or block.stop - block.start == 1
 
 
-def _with_like_sections(box: Block, blocks: list[Block]) -> list[Block]:
-    """The box and its siblings of the same element and class: sections of one article."""
-    look = box.parent, box.tag, box.attributes.get("class")
-    if box.tag != "section" and not box.attributes.get("class"):
-        return [box]
-    return [block for block in blocks if (block.parent, block.tag, block.attributes.get("class")) == look]
+def _is_furniture(line: Line) -> bool:
+    """Whether a line is a menu entry, byline or the like: mostly a link, or more markup than text."""
+    if line.block.tag == "p" or line.block.tag in HEADINGS:
+        return False
+    is_bare = line.block.tag not in TEXT_TAGS and line.block.tag not in ("td", "th")
+    is_marked_up = line.inline_tags > 0 and line.own_chars < BYLINE_CHARS_PER_TAG * line.inline_tags
+    return line.own_chars < MIN_OWN_SHARE * len(line.text) or is_bare and is_marked_up
+
+
+def _look(box: Block) -> tuple:
+    """Equal for sibling sections of one text. An element without a class is like no other."""
+    return box.parent, box.tag, box.attributes.get("class") or box.tag == "section" or box

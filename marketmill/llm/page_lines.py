@@ -24,6 +24,8 @@ UNREAD = frozenset(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY["tr"] = {"td", "th", "tr"}
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert numbers with thousands of digits.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -39,17 +41,21 @@ class Block:
 
 @dataclass(slots=True)
 class Line:
-    """Text between two block boundaries. `tags` counts the elements begun since the line before."""
+    """Text between two block boundaries, of which `own_chars` lie outside links.
+
+    `tags` counts the elements begun since the line before, and `inline_tags` those within this one.
+    """
 
     text: str
-    link_chars: int
+    own_chars: int
     tags: int
+    inline_tags: int
     block: Block
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The visible lines and all blocks in page order. The first block stands for the page itself."""
-    reader = _LineReader()
+    reader, html = _LineReader(), ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     for start in range(0, len(html), FEED_CHARS):
         reader.feed(html[start : start + FEED_CHARS])
     reader.close()
@@ -64,7 +70,7 @@ class _LineReader(HTMLParser):
         self.blocks = [self._block]
         self._open_blocks: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = self._tags = 0
+        self._link_chars = self._tags = self._inline_tags = 0
         self._in_link = False
         self._skipped_tag, self._skipped_depth = "", 0
 
@@ -80,8 +86,9 @@ class _LineReader(HTMLParser):
             self._open_block(tag, attributes)
         elif tag in UNREAD or is_hidden(attributes):
             self._skipped_tag, self._skipped_depth = tag, 1
-        elif tag == "a":
-            self._in_link = "href" in attributes
+        else:
+            self._in_link |= tag == "a" and "href" in attributes
+            self._inline_tags += 1
         self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,9 +132,10 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._block))
+            own_chars = max(len(text) - self._link_chars, 0)
+            self.lines.append(Line(text, own_chars, self._tags, self._inline_tags, self._block))
             self._tags = 0
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._inline_tags = [], 0, 0
 
 
 def is_hidden(attributes: dict[str, str | None]) -> bool:
