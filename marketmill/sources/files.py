@@ -1,6 +1,7 @@
 """Folders and small JSON records on any file system that Spark can reach."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -9,6 +10,10 @@ from pyspark.sql import SparkSession
 
 from marketmill.errors import StoreError
 
+# The Hadoop paths that this process has made, by their full names. Nothing else is ever removed.
+_MADE_HERE: dict[str, object] = {}
+_UNDER_WAY: set[str] = set()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Nothing in it is ever replaced."""
@@ -24,9 +29,15 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def _full_name(self, name: str) -> str:
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str = "") -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._at(name)).isFile()
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder in ascending order, without hidden ones; none if it is absent."""
         if not self.exists(name):
@@ -61,9 +72,29 @@ class Folder:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
+        self.put_in_place(draft, name)
+        self.note_as_own(name)
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Give a finished file its final name. Refuses a name that is taken."""
         if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise StoreError(f"Cannot create {self / name}: another writer got there first")
 
+    def note_as_own(self, name: str) -> None:
+        """Remember an entry that the caller has just made, so that this process may remove it again."""
+        _MADE_HERE[self._full_name(name)] = self._at(name)
+
+    def remove_own(self, name: str) -> bool:
+        """Remove an entry if this process has made it, and say whether it had."""
+        made = _MADE_HERE.pop(self._full_name(name), None)
+        if made is not None:
+            self._fs.delete(made, True)
+        return made is not None
+
+    def is_under_way(self, name: str) -> bool:
+        """Whether an `attempt` of this process is still writing that folder."""
+        return self._full_name(name) in _UNDER_WAY
+
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder of a new name that is removed again when the application ends."""
         name = self._create_unique(f"{prefix}-")
@@ -74,13 +105,22 @@ class Folder:
     def attempt(self, parent: str) -> Iterator[str]:
         """Make a folder of a new name under `parent`, and remove it again if the block fails."""
         name = self._create_unique(f"{parent}/")
+        _UNDER_WAY.add(full_name := self._full_name(name))
         try:
             yield name
         except Exception:
-            self._fs.delete(self._at(name), True)
+            self.remove_own(name)
             raise
+        finally:
+            _UNDER_WAY.discard(full_name)
 
     def _create_unique(self, prefix: str) -> str:
         name = prefix + uuid4().hex
         self._fs.mkdirs(self._at(name))
+        self.note_as_own(name)
         return name
+
+
+def is_unique_name(name: str) -> bool:
+    """Whether a path ends like those of the folders that this module makes."""
+    return bool(re.search(r"[0-9a-f]{32}\Z", name))

@@ -1,6 +1,8 @@
 """Working space that all executors share and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from marketmill.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that have been materialized within the innermost `without_leftovers`, with their folders.
+_STEPS: ContextVar[list[tuple[DataFrame, str]]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -27,12 +32,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).create_temporary(purpose)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *by: str) -> DataFrame:
     """Compute `frame` once into the shared space, for several readers that must see the same rows.
 
     Unlike a checkpoint, a Parquet table lets each reader skip columns and tells the planner its true size.
+    Columns to store it `by` let readers skip rows too.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    frame.write.partitionBy(*by).parquet(f"{folder}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _STEPS.get([]).append((stored, folder))
+    return stored
+
+
+def without_leftovers(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free every other table that it has materialized on the way."""
+    steps, outer = [], _STEPS.get([])
+    token = _STEPS.set(steps)
+    try:
+        result = build()
+        if not any(table is result for table, _ in steps):
+            result = materialize(result)
+    finally:
+        _STEPS.reset(token)
+    for table, folder in steps:
+        if table is result:
+            outer.append((table, folder))
+        else:
+            Folder(table.sparkSession, folder).remove_own("")
+    return result

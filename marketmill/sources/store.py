@@ -2,12 +2,11 @@
 
 Tables are written to a new folder, which nobody reads yet. One small pointer record that lists them
 then makes them current. Readers follow the pointer with the highest number, so they see either all
-of the old tables or all of the new ones. Nothing published is overwritten or deleted, so a reader
-who resolved the old pointer can finish.
+of the old tables or all of the new ones. Nothing published is overwritten, so a reader who resolved
+the old pointer can finish; `expiry` frees old versions after a grace period.
 """
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -17,22 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketmill.errors import StoreError
+from marketmill.functions.sql import Sql, named
 from marketmill.session import concurrently
 from marketmill.sources.files import Folder
 from marketmill.sources.scratch import scratch_folder
 from marketmill.sources.tables import LazyTables, Tables
-from marketmill.sources.verified import read_files, write_files, write_verified
+from marketmill.sources.verified import SHELF, read_files, write_files, write_verified
+
+POINTERS, DRAFTS = "pointers", "data"
 
 
 @dataclass(frozen=True)
 class Part:
-    """One finished folder of files, named relative to its store."""
+    """One finished folder of files, named relative to its store.
+
+    `shelves` names its subfolders, if it has any. With a `fold`, the table's parts hold partial rows: these
+    aggregates combine them, and the remaining columns are the key.
+    """
 
     folder: str
     file_format: str
     schema: dict
     rows: int
     digest: str
+    shelves: Sequence[str] = ()
+    fold: Mapping[str, Sql] = field(default_factory=dict)
 
 
 Parts = Mapping[str, Sequence[Part]]
@@ -60,6 +68,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._last_seen = 0
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None, purpose: str) -> "Store":
@@ -73,13 +82,13 @@ class Store:
     @contextmanager
     def draft(self) -> Iterator["Draft"]:
         """A new folder to write and check tables in. If the block fails, nothing is left of it."""
-        with self.folder.attempt("data") as name:
+        with self.folder.attempt(DRAFTS) as name:
             yield Draft(self, name)
 
     def publish(self, tables: Parts, after: Version, notes: Mapping | None = None) -> Version:
         """Make `tables` current. Fails if someone else has published since `after` was read."""
         version = Version(after.number + 1, dict(tables), dict(notes or {}))
-        self.folder.create_record(_pointer(version.number), asdict(version))
+        self.folder.create_record(pointer_name(version.number), asdict(version))
         return version
 
     @contextmanager
@@ -97,20 +106,25 @@ class Store:
             return draft.write(tables)
 
     def current(self) -> Version:
-        """The latest version. Pointers are numbered without gaps, so a search finds it without a listing."""
-
-        def is_free(number: int) -> bool:
-            return not self.folder.exists(_pointer(number))
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
-        if not latest:
-            return Version()
-        record = self.folder.read_record(_pointer(latest))
+        """The latest version. Pointers are listed once; later calls look only for newer ones."""
+        if not self.folder.exists(pointer_name(self._last_seen)):
+            self._last_seen = max(self.version_numbers(), default=0)
+        latest = self._last_seen
+        while self.folder.exists(pointer_name(latest + 1)):
+            latest += 1
+        self._last_seen = latest
+        return self.version(latest) if latest else Version()
+
+    def version_numbers(self) -> list[int]:
+        """The versions whose pointers are still there, in ascending order."""
+        return [int(name.removesuffix(".json")) for name in self.folder.names(POINTERS)]
+
+    def version(self, number: int) -> Version:
+        record = self.folder.read_record(pointer_name(number))
+        if record is None:
+            raise StoreError(f"{self.folder.path} has no version {number}")
         tables = {name: [Part(**part) for part in parts] for name, parts in record["tables"].items()}
-        return Version(latest, tables, record["notes"])
+        return Version(number, tables, record["notes"])
 
     def published(self) -> Tables:
         """The current tables, all of one version. Refuses a pointer to anything unfinished."""
@@ -127,12 +141,26 @@ class Store:
         return sorted(self.folder / part.folder for parts in self.current().tables.values() for part in parts)
 
     def read(self, tables: Parts) -> Tables:
-        """Drafted or published tables as frames."""
-        return LazyTables(tables, lambda name: self.read_parts(tables[name]))
+        """Drafted or published tables as frames, without the columns that only serve a fold."""
+
+        def visible(name: str) -> DataFrame:
+            parts = tables[name]
+            return self.read_parts(parts).drop(*(column for column in parts[0].fold if column.startswith("_")))
+
+        return LazyTables(tables, visible)
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        paths = [self.folder / part.folder for part in parts]
-        return read_files(self.spark, paths, T.StructType.fromJson(parts[0].schema), parts[0].file_format)
+    def read_parts(self, parts: Sequence[Part], shelves: Collection[str] | None = None) -> DataFrame:
+        """The current rows of a table's parts: all, or those on the named shelves."""
+        paths = [self.folder / part.folder for part in parts if not part.shelves]
+        for part in parts:
+            wanted = (shelf for shelf in part.shelves if shelves is None or shelf in shelves)
+            paths += [self.folder / f"{part.folder}/{SHELF}={shelf}" for shelf in wanted]
+        first = parts[0]
+        rows = read_files(self.spark, paths, T.StructType.fromJson(first.schema), first.file_format)
+        if not first.fold or len(parts) == 1:
+            return rows
+        key = [name for name in rows.columns if name not in first.fold]
+        return rows.groupBy(*key).agg(*named(**first.fold)).select(*rows.columns)
 
 
 class Draft:
@@ -156,14 +184,18 @@ class Draft:
         return self._all_at_once(stored)
 
     def write_one(self, name: str, frame: DataFrame, file_format: str = "parquet", verify: bool = True) -> DataFrame:
-        folder = f"{self._folder}/{name}"
-        written = (write_verified if verify else write_files)(frame, self._store.folder / folder, file_format)
-        self.parts[name] = [Part(folder, file_format, frame.schema.jsonValue(), written.rows, written.digest)]
+        """Write one table. A column SHELF is not stored: it names the subfolder for its row."""
+        home, folder = self._store.folder, f"{self._folder}/{name}"
+        written = (write_verified if verify else write_files)(frame, home / folder, file_format)
+        home.note_as_own(folder)
+        shelves = [entry.removeprefix(f"{SHELF}=") for entry in home.names(folder)] if SHELF in frame.columns else []
+        schema = frame.drop(SHELF).schema.jsonValue()
+        self.parts[name] = [Part(folder, file_format, schema, written.rows, written.digest, shelves)]
         return self._store.read_parts(self.parts[name])
 
     def _all_at_once(self, tables: LazyTables) -> Tables:
         return concurrently(self._store.spark, {name: partial(getitem, tables, name) for name in tables})
 
 
-def _pointer(number: int) -> str:
-    return f"pointers/{number:012d}.json"
+def pointer_name(number: int) -> str:
+    return f"{POINTERS}/{number:012d}.json"

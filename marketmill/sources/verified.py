@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 from marketmill.errors import StoreError
 from marketmill.operators.fingerprint import Fingerprint, FingerprintTap, fingerprint
 
+# A column of this name sorts rows into subfolders, so that readers can leave most files unopened.
+SHELF = "stored_on_shelf"
+
 # CSV as in RFC 4180. Spark's defaults would escape with backslashes, trim values and drop quoted NUL characters.
 CSV_DIALECT = {
     "header": "true",
@@ -40,6 +43,8 @@ def write_files(frame: DataFrame, path: str, file_format: str = "parquet") -> Fi
     """Write `frame` to a new folder, and return the fingerprint of what the committed tasks wrote."""
     tap = FingerprintTap(frame)
     writer = tap.frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if SHELF in frame.columns:
+        writer = writer.partitionBy(SHELF)
     writer.save(path, file_format, "errorifexists", **_WRITE_OPTIONS[file_format])
     return tap.result()
 

@@ -14,6 +14,8 @@ from tests import market
 def spark():
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York"}
+    # Some tests look at the plans that have run, and at the whole paths that these have read.
+    settings |= {"spark.sql.ui.retainedExecutions": "100000", "spark.sql.maxMetadataStringLength": "400"}
     # Each task gets a second attempt, as it would on a cluster.
     session = build_session("local[*,2]", {**settings, "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
@@ -23,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,9 +1,13 @@
 """Helpers for comparing results."""
 
+import csv
+import io
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows(frame: DataFrame) -> list[tuple]:
@@ -41,6 +45,40 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executions(spark: SparkSession) -> Iterator[list]:
+    """After the block, the list holds Spark's record of every SQL execution within it."""
+    history, found = spark._jsparkSession.sharedState().statusStore(), []
+
+    def count() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsCount()
+
+    before = count()
+    yield found
+    listed = history.executionsList(before, count() - before)
+    found += [listed.apply(number) for number in range(listed.size())]
+
+
+def rows_scanned(spark: SparkSession, records: list, folder: str) -> int:
+    """How many rows those `executions` have read from files below a folder."""
+    history, total = spark._jsparkSession.sharedState().statusStore(), 0
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for record in records:
+        values = str(history.executionMetrics(record.executionId()).mkString(";", ";", ";"))
+        for node in as_list(history.planGraph(record.executionId()).allNodes()):
+            if node.name().startswith("Scan") and folder in node.desc():
+                (metric,) = (metric for metric in as_list(node.metrics()) if metric.name() == "number of output rows")
+                total += int(values.partition(f";{metric.accumulatorId()} -> ")[2].partition(";")[0].replace(",", "") or 0)
+    return total
+
+
+def as_csv(records, line_end="\n", **dialect) -> bytes:
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end, **dialect).writerows(records)
+    return text.getvalue().encode()
+
+
 def files_below(folder) -> dict[Path, int]:
     """Every file with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
