@@ -13,6 +13,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # two array elements. The second is a token that no sender can know, which is only reached, and only
 # in second place, if the text is exactly one value.
 _END = f"end-{uuid4().hex}"
+_LONE = f"\ufffd{uuid4().hex}"
 
 _UNESCAPED = r'[ -~&&[^"\\]]'
 _SHORT_ESCAPES = {character: json.dumps(character)[1:-1] for character in '"\\\b\f\n\r\t'}
@@ -24,13 +25,32 @@ def is_json(text: Sql) -> Sql:
     return f"(get({parsed}, 1) <=> '{_END}')"
 
 
-def json_members(text: Sql) -> Sql:
-    """The members of a JSON object as a map to variants, repeated names included; null for other text."""
-    parsed = f"from_json(concat('[', {text}, ',{{\"{_END}\":0}}]'), 'array<map<string,variant>>', {_STRICT})"
+def json_members(text: Sql, kind: str = "variant") -> Sql:
+    """The members of a JSON object as a map, repeated names included; null for other text.
+
+    A variant cannot hold an object that repeats a name, so such a member makes a map to variants null too.
+    """
+    parsed = f"from_json(concat('[', {text}, ',{{\"{_END}\":0}}]'), 'array<map<string,{kind}>>', {_STRICT})"
     complete = f"map_contains_key(get(pair, 1), '{_END}')"
     return f"transform(array({parsed}), pair -> IF({complete}, pair[0], NULL))[0]"
 
 
+def mark_lone_surrogates(text: Sql) -> Sql:
+    """JSON text in which each escape of half a surrogate pair is a mark, from which `json_string` restores it.
+
+    Such a half is no character of UTF-8, and the parser would silently put a question mark in its place.
+    """
+    hex_pair = r"\p{XDigit}{2}"
+    pair, half = rf"u[dD][89abAB]{hex_pair}\\u[dD][c-fC-F]{hex_pair}", f"u[dD][89a-fA-F]{hex_pair}"
+    up_to_half = rf"(?s)\G((?:[^\\]++|\\{pair}|\\(?!{half}).)*+)\\u"
+    return f"regexp_replace({text}, {literal(up_to_half)}, '$1{_LONE}')"
+
+
+def without_marks(text: Sql) -> Sql:
+    """A string parsed from marked text, with U+FFFD for each lone surrogate."""
+    return f"IF(contains({text}, '{_LONE}'), regexp_replace({text}, '{_LONE}....', '\ufffd'), {text})"
+
+
 def variant_text(variant: Sql) -> Sql:
     """The text of a JSON string. Numbers and all other values give null, where a cast would convert them."""
     return f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)"
@@ -46,8 +66,9 @@ def json_string(text: Sql) -> Sql:
     short = ", ".join(f"{literal(character)}, {literal(escape)}" for character, escape in _SHORT_ESCAPES.items())
     code_units = "translate(hex(encode(piece, 'UTF-16BE')), 'ABCDEF', 'abcdef')"
     escaped = rf"""CASE WHEN {matches("piece", _UNESCAPED)} THEN piece
+                        WHEN startswith(piece, '{_LONE}') THEN concat(r'\u', lower(right(piece, 4)))
                         ELSE coalesce(map({short})[piece], regexp_replace({code_units}, '....', r'\\u$0')) END"""
-    spelt_out = f"array_join(transform(regexp_extract_all({text}, '(?s).', 0), piece -> {escaped}), '')"
+    spelt_out = f"array_join(transform(regexp_extract_all({text}, '(?s){_LONE}....|.', 0), piece -> {escaped}), '')"
     return f"""concat('"', IF({matches(text, f"{_UNESCAPED}*+")}, {text}, {spelt_out}), '"')"""
 
 

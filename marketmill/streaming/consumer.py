@@ -4,21 +4,27 @@ Both tables recognise what they hold already. So neither a retried batch nor a r
 under new progress adds a row, and no watermark is needed that would drop late events.
 """
 
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from marketmill.functions.sql import named, with_named
+from marketmill.functions.sql import Sql, any_of, literal, named, with_named
 from marketmill.functions.times import day_of
 from marketmill.model import BYTES, DATE, INSTANT, INT, LONG, TEXT, TIME, schema
 from marketmill.session import cached, concurrently
 from marketmill.streaming.events import validate
-from marketmill.streaming.runner import StreamJob
+from marketmill.streaming.positions import POSITION
+from marketmill.streaming.runner import MAX_LISTED_KEYS, StreamJob
 from marketmill.streaming.tables import Changes, StreamTable, Written
-from marketmill.streaming.topics import POSITION
 
 OUTCOMES = ("inserted", "duplicate", "rejected")
 
+# How tables of events are laid out: a folder per month, and files in order of day and id.
+BY_DAY = {"shelf": "left(string(event_day), 7)", "sorted_by": ("event_day", "event_id")}
+
 EVENTS = StreamTable(
     "order_events",
     schema(
@@ -33,12 +39,13 @@ EVENTS = StreamTable(
         received_at=INSTANT,
     ),
     key=("event_id",),
-    sorted_by="event_day",
+    **BY_DAY,
 )
 QUARANTINE = StreamTable(
     "rejected_messages",
     schema(topic=TEXT, partition_id=INT, offset_id=LONG, payload=BYTES, reason=TEXT, received_at=INSTANT),
     key=POSITION,
+    sorted_by=POSITION,
 )
 
 
@@ -48,29 +55,45 @@ def event_counts(events: DataFrame) -> DataFrame:
 
 
 def insert_new_events(changes: Changes, table: StreamTable, events: DataFrame) -> Written:
-    """Insert the events that `table` lacks. They are read three times, so they should be cached.
+    """Insert the events that a table laid out `BY_DAY` lacks. They are read several times, so cache them.
 
-    An event's id fixes its day, so only the stored events of the batch's own days are searched.
+    An event's id fixes its day, so only the batch's own days are searched. A day of which it has only a few
+    late events is searched for those ids alone, which reads a page each instead of the whole day.
     """
-    days = sorted(f"DATE '{day}'" for (day,) in events.select("event_day").distinct().collect())
-    return changes.insert_absent(table, events, among=f"event_day IN ({', '.join(days) or 'NULL'})")
+    days = sorted((count, day.isoformat()) for day, count in events.groupBy("event_day").count().collect())
+    sparse = bisect_right(list(accumulate(count for count, _ in days)), MAX_LISTED_KEYS)
+    thin, full = (_is_in("event_day", (f"DATE '{day}'" for _, day in some)) for some in (days[:sparse], days[sparse:]))
+    ids = events.where(thin).select("event_id").collect() if table.name in changes.tables else []
+    among = f"{full} OR {thin} AND {_is_in('event_id', (literal(row.event_id) for row in ids))}"
+    return changes.insert_absent(table, events, among, shelves={day[: len("YYYY-MM")] for _, day in days})
 
 
-def _judged(messages: DataFrame) -> DataFrame:
+def judged_messages(messages: DataFrame) -> DataFrame:
+    """Each message with the columns of both tables, and its `broker_time`."""
     judged = with_named(validate(messages), event_day=day_of("occurred_at"), received_at="current_timestamp()")
-    return judged.select(*dict.fromkeys([*EVENTS.schema.names, *QUARANTINE.schema.names]))
+    return judged.select(*dict.fromkeys([*EVENTS.schema.names, *QUARANTINE.schema.names]), "broker_time")
+
+
+def store_messages(judged: DataFrame, changes: Changes) -> tuple[DataFrame, Counter]:
+    """Store a cached batch in both tables. Returns the new events, and how many messages had each outcome."""
+    events = with_named(judged.where("reason IS NULL"), payload="string(payload)")
+    valid = events.count()
+    writes = {
+        "events": lambda: insert_new_events(changes, EVENTS, events),
+        "rejected": lambda: _quarantine(changes, judged.where("reason IS NOT NULL")),
+    }
+    new, rejected = concurrently(judged.sparkSession, writes).values()
+    return new.rows, Counter(inserted=new.count, duplicate=valid - new.count, rejected=rejected)
+
+
+def _is_in(column: str, values: Iterable[Sql]) -> Sql:
+    listed = ", ".join(values)
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def _store_both(batch: DataFrame, changes: Changes) -> Counter:
     with cached(batch):
-        events = with_named(batch.where("reason IS NULL"), payload="string(payload)")
-        valid = events.count()
-        writes = {
-            "inserted": lambda: insert_new_events(changes, EVENTS, events).count,
-            "rejected": lambda: _quarantine(changes, batch.where("reason IS NOT NULL")),
-        }
-        outcomes = concurrently(batch.sparkSession, writes)
-    return Counter(outcomes, duplicate=valid - outcomes["inserted"])
+        return store_messages(batch, changes)[1]
 
 
 def _store_rejects(batch: DataFrame, changes: Changes) -> Counter:
@@ -80,13 +103,18 @@ def _store_rejects(batch: DataFrame, changes: Changes) -> Counter:
 
 def _quarantine(changes: Changes, rejects: DataFrame) -> int:
     """Keep each position once, and return the number of rejected deliveries."""
-    count, first_offset = rejects.selectExpr("count(*)", "min(offset_id)").first()
-    if count:
-        changes.insert_absent(QUARANTINE, rejects, among=f"offset_id >= {first_offset}")
-    return count
+    spans = rejects.groupBy("topic", "partition_id").agg(*named(n="count(*)", low="min(offset_id)", high="max(offset_id)"))
+    found = spans.collect()
+    among = any_of(
+        f"topic = {literal(topic)} AND partition_id = {partition} AND offset_id BETWEEN {low} AND {high}"
+        for topic, partition, _, low, high in found
+    )
+    if found:
+        changes.insert_absent(QUARANTINE, rejects, among)
+    return sum(span.n for span in found)
 
 
-CONSUME = StreamJob(_judged, _store_both)
+CONSUME = StreamJob(judged_messages, _store_both)
 
 # Only the quarantine, for watching a topic's health without keeping its events.
-QUARANTINE_ONLY = StreamJob(lambda messages: _judged(messages).where("reason IS NOT NULL"), _store_rejects)
+QUARANTINE_ONLY = StreamJob(lambda messages: judged_messages(messages).where("reason IS NOT NULL"), _store_rejects)

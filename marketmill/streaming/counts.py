@@ -15,24 +15,30 @@ from marketmill.functions.times import day_of
 from marketmill.model import DATE, FLAG, LONG, TEXT, schema
 from marketmill.operators.frames import literal_rows
 from marketmill.session import cached
-from marketmill.streaming.consumer import insert_new_events
+from marketmill.streaming.consumer import BY_DAY, insert_new_events
 from marketmill.streaming.events import accepted
 from marketmill.streaming.runner import StreamJob, first_sightings
 from marketmill.streaming.tables import Changes, StreamTable
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
-TYPE_COUNTS = StreamTable("event_counts", schema(event_type=TEXT, event_count=LONG, orders=LONG), key=("event_type",))
+TYPE_COUNTS = StreamTable(
+    "event_counts",
+    schema(event_type=TEXT, event_count=LONG, orders=LONG),
+    key=("event_type",),
+    fold={"event_count": "sum(event_count)", "orders": "sum(orders)"},
+)
 DAILY_COUNTS = StreamTable(
     "daily_event_counts",
     schema(event_day=DATE, event_type=TEXT, event_count=LONG, late_arrivals=LONG),
     key=("event_day", "event_type"),
+    fold={"event_count": "sum(event_count)", "late_arrivals": "sum(late_arrivals)"},
 )
 COUNTED_ARRIVALS = StreamTable(
     "counted_arrivals",
     schema(event_id=TEXT, is_punctual=FLAG, event_day=DATE, event_type=TEXT),
     key=("event_id", "is_punctual", "event_day", "event_type"),
-    sorted_by="event_day",
+    **BY_DAY,
 )
 
 
@@ -44,32 +50,34 @@ def _new_events_and_orders(messages: DataFrame) -> DataFrame:
 def _add_to_type_counts(facts: DataFrame, changes: Changes) -> dict[str, int]:
     added = facts.groupBy("event_type").agg(*named(event_count="count_if(is_event)", orders="count_if(NOT is_event)"))
     # Reading the batch updates the state, so it is read once. That leaves one row per event type.
-    return _add(changes, TYPE_COUNTS, literal_rows(facts.sparkSession, added.collect(), TYPE_COUNTS.schema))
+    increments = added.collect()
+    changes.fold_in(TYPE_COUNTS, literal_rows(facts.sparkSession, increments, TYPE_COUNTS.schema))
+    return {"counted": sum(row.event_count for row in increments)}
 
 
-def _arrivals(messages: DataFrame) -> DataFrame:
+def arrivals(events: DataFrame) -> DataFrame:
     """Two facts per event: that it has arrived, and that a copy of it has arrived in time.
 
     Late events are those with only the first. If a punctual copy is read after a late one, the second
     fact turns up in that batch and takes the event off the late count again.
     """
     facts = f"explode(IF(broker_time <= occurred_at + {LATE_AFTER}, array(false, true), array(false)))"
-    arrivals = with_named(accepted(messages), event_day=day_of("occurred_at"), is_punctual=facts)
-    return arrivals.select(*COUNTED_ARRIVALS.schema.names)
+    return with_named(events, event_day=day_of("occurred_at"), is_punctual=facts).select(*COUNTED_ARRIVALS.schema.names)
 
 
-def _add_to_daily_counts(arrivals: DataFrame, changes: Changes) -> dict[str, int]:
-    with cached(arrivals):
-        facts = insert_new_events(changes, COUNTED_ARRIVALS, arrivals).rows
+def count_arrivals(batch: DataFrame, changes: Changes) -> int:
+    """Add those of a cached batch of `arrivals` that are new to the daily counts, and return their number."""
+    new = insert_new_events(changes, COUNTED_ARRIVALS, batch)
     arrived, punctual = "count_if(NOT is_punctual)", "count_if(is_punctual)"
-    added = facts.groupBy(*DAILY_COUNTS.key).agg(*named(event_count=arrived, late_arrivals=f"{arrived} - {punctual}"))
-    return _add(changes, DAILY_COUNTS, added)
+    increments = named(event_count=arrived, late_arrivals=f"{arrived} - {punctual}")
+    changes.fold_in(DAILY_COUNTS, new.rows.groupBy(*DAILY_COUNTS.key).agg(*increments))
+    return new.count
 
 
-def _add(changes: Changes, table: StreamTable, increments: DataFrame) -> dict[str, int]:
-    sums = {name: f"old.{name} + new.{name}" for name in table.schema.names if name not in table.key}
-    return {"upserted": changes.upsert(table, increments, sums).count}
+def _add_to_daily_counts(batch: DataFrame, changes: Changes) -> dict[str, int]:
+    with cached(batch):
+        return {"arrivals": count_arrivals(batch, changes)}
 
 
 COUNT_BY_TYPE = StreamJob(_new_events_and_orders, _add_to_type_counts, stateful=True)
-COUNT_BY_DAY = StreamJob(_arrivals, _add_to_daily_counts)
+COUNT_BY_DAY = StreamJob(lambda messages: arrivals(accepted(messages)), _add_to_daily_counts)

@@ -1,14 +1,21 @@
-"""A recovery drill: proof, on the real storage, that the consumer neither loses nor doubles events."""
+"""Drills that prove, on the real storage, that events are neither lost nor doubled."""
 
+from collections import Counter
 from dataclasses import replace
+from math import ceil
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from marketmill.operators.frames import literal_rows
+from marketmill.functions.sql import named, with_named
+from marketmill.operators.frames import fill_counts, literal_rows, union_all
+from marketmill.session import cached
+from marketmill.sources.scratch import materialize
 from marketmill.sources.store import Store
-from marketmill.streaming.consumer import CONSUME, EVENTS, OUTCOMES, QUARANTINE
-from marketmill.streaming.runner import StreamRun
+from marketmill.streaming.consumer import CONSUME, EVENTS, OUTCOMES, QUARANTINE, store_messages
+from marketmill.streaming.events import EVENT_TYPES, accepted, as_messages
+from marketmill.streaming.runner import StreamRun, Until
+from marketmill.streaming.tables import Changes
 from marketmill.streaming.topics import FolderTopic
 
 REPORT_SCHEMA = (
@@ -53,3 +60,57 @@ def recovery_drill(topic: FolderTopic, store: Store) -> DataFrame:
         report("replay", StreamRun(CONSUME, other_batches, store, progress="replay").run()),
     ]
     return literal_rows(store.spark, rows, REPORT_SCHEMA)
+
+
+def round_trip(events: DataFrame, topic: FolderTopic, store: Store, runs: int) -> DataFrame:
+    """Send the events to a new topic twice, consume it in `runs` equal shares, and report per event type.
+
+    Half of the `published` messages should be `inserted` and half `duplicate`. `differing_events` counts ids
+    that the store lacks, adds, repeats or holds with other fields; `split_orders` counts orders whose messages
+    lie in several partitions. `run_sizes` lists the messages of each run, down to the one that found none.
+    """
+    spark, fields = store.spark, ["event_id", "event_type", "order_id", "customer_id", "occurred_at"]
+    source = materialize(accepted(as_messages(events)))
+    share = Until(max_messages=max(ceil((topic.send(source) + topic.send(source)) / runs), 1))
+    consumer, run_sizes = StreamRun(replace(CONSUME, apply=_store_and_count_types), topic, store, until=share), []
+    while not run_sizes or run_sizes[-1]:
+        handled = consumer.run()
+        run_sizes.append(sum(handled[outcome] for outcome in OUTCOMES))
+    totals, stored = consumer.totals(), EVENTS.read(store)
+    counted = [(kind, totals[f"new {kind}"], totals[f"valid {kind}"] - totals[f"new {kind}"]) for kind in EVENT_TYPES]
+    report = _topic_census(topic.read(spark))
+    for figures in (
+        literal_rows(spark, counted, "event_type string, inserted bigint, duplicate bigint"),
+        stored.groupBy("event_type").agg(*named(first_occurred="min(occurred_at)", last_occurred="max(occurred_at)")),
+        _differences(source.select(*fields), stored.select(*fields)),
+    ):
+        report = report.join(figures, "event_type", "left")
+    return fill_counts(report, ["differing_events"]).selectExpr(
+        *(name for name in report.columns if name != "split_orders"),
+        "split_orders",
+        f"array({', '.join(f'{size}L' for size in run_sizes)}) AS run_sizes",
+    )
+
+
+def _store_and_count_types(batch: DataFrame, changes: Changes) -> Counter:
+    with cached(batch):
+        new_events, counts = store_messages(batch, changes)
+        for label, events in (("new", new_events), ("valid", batch.where("reason IS NULL"))):
+            counts.update({f"{label} {kind}": count for kind, count in events.groupBy("event_type").count().collect()})
+    return counts
+
+
+def _topic_census(messages: DataFrame) -> DataFrame:
+    typed = with_named(messages, event_type="get_json_object(string(payload), '$.event_type')")
+    tallies = ", ".join(f"'{kind}', count_if(event_type = '{kind}')" for kind in EVENT_TYPES)
+    orders = typed.groupBy("message_key").agg(
+        *named(is_split="min(partition_id) != max(partition_id)", tallies=f"map({tallies})")
+    )
+    by_type = orders.selectExpr("is_split", "explode(tallies) AS (event_type, messages)").where("messages > 0")
+    return by_type.groupBy("event_type").agg(*named(published="sum(messages)", split_orders="count_if(is_split)"))
+
+
+def _differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    signed = union_all([with_named(expected, sign="1"), with_named(stored, sign="-1")])
+    unmatched = signed.groupBy(*expected.columns).agg(*named(balance="sum(sign)")).where("balance != 0")
+    return unmatched.groupBy("event_type").agg(*named(differing_events="count(DISTINCT event_id)"))

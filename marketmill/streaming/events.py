@@ -15,10 +15,12 @@ from marketmill.functions.json_text import (
     json_members,
     json_object,
     json_string,
+    mark_lone_surrogates,
     uuid5,
     uuid5_digest,
     variant_integer,
     variant_text,
+    without_marks,
 )
 from marketmill.functions.sql import Sql, is_one_of, literal, named, sealed, with_named
 from marketmill.functions.text import matches
@@ -63,17 +65,17 @@ def validate(messages: DataFrame) -> DataFrame:
     names = f"array({', '.join(map(literal, sorted(FIELDS)))})"
     rules = {
         "json": f"pieces IS NOT NULL OR members IS NOT NULL OR {is_json(_PAYLOAD_TEXT)}",
-        "fields": f"pieces IS NOT NULL OR sort_array(map_keys(members)) = {names}",
+        "fields": f"pieces IS NOT NULL OR sort_array(coalesce(map_keys(members), map_keys(loose))) = {names}",
         "version": f"schema_version = {SCHEMA_VERSION}",
         "type": f"{is_one_of('event_type', EVENT_TYPES)} AND timestamp_basis = '{TIMESTAMP_BASIS}'",
-        "value": " AND ".join(f"length({name}) BETWEEN 1 AND {MAX_TEXT_LENGTH}" for name in _FREE_TEXTS),
+        "value": " AND ".join(map(_has_allowed_length, _FREE_TEXTS)),
         "timestamp": "occurred_at IS NOT NULL",
         "id": f"event_id = {uuid5('digest')}",
         "key": "message_key = binary(order_id)",
     }
     first_broken = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in rules.items())
-    judged = with_named(decoded, reason=f"CASE {first_broken} END").drop("pieces", "members", "digest")
-    return sealed(judged, [*FIELDS, "occurred_at", "reason"])
+    judged = with_named(decoded, reason=f"CASE {first_broken} END", customer_id=without_marks("customer_id"))
+    return sealed(judged.drop("pieces", "members", "loose", "digest"), [*FIELDS, "occurred_at", "reason"])
 
 
 def accepted(messages: DataFrame) -> DataFrame:
@@ -85,17 +87,26 @@ def _with_fields(messages: DataFrame) -> DataFrame:
     """Add the `FIELDS`, each null unless it is there with the right type.
 
     A payload in the usual layout, with nothing escaped, is cut into `pieces` at its quotes. That is several
-    times cheaper than the JSON parser, which reads all other payloads into `members`.
+    times cheaper than the JSON parser, which reads all other payloads into `members`. An object with a
+    member that no variant can hold is read as `loose` texts, which serve only to find the first broken rule.
     """
     is_usual = matches("string(payload)", re.escape(_USUAL_LAYOUT).replace("@", r"[\w.:-]*+"))
     cut = with_named(messages, pieces=f"""IF({is_usual}, split(string(payload), '"'), NULL)""")
-    parsed = with_named(cut, members=f"IF(pieces IS NULL, {json_members(_PAYLOAD_TEXT)}, NULL)")
+    parsed = with_named(cut, members=f"IF(pieces IS NULL, {json_members(mark_lone_surrogates(_PAYLOAD_TEXT))}, NULL)")
+    loose = f"IF(pieces IS NULL AND members IS NULL, {json_members(_PAYLOAD_TEXT, 'string')}, NULL)"
+    lone_version = f"from_json({_PAYLOAD_TEXT}, 'schema_version variant').schema_version"
+    parsed = with_named(with_named(parsed, loose=loose), version=f"nvl2(loose, {lone_version}, members.schema_version)")
     places = {name: _USUAL_LAYOUT.split('"').index(name) + 2 for name in _TEXTS}
+    texts = {name: f"pieces[{place}], {variant_text(f'members.{name}')}" for name, place in places.items()}
     return with_named(
         parsed,
-        schema_version=f"nvl2(pieces, {SCHEMA_VERSION}, {variant_integer('members.schema_version')})",
-        **{name: f"coalesce(pieces[{place}], {variant_text(f'members.{name}')})" for name, place in places.items()},
-    )
+        schema_version=f"nvl2(pieces, {SCHEMA_VERSION}, {variant_integer('version')})",
+        **{name: f"coalesce({text}{'' if name in _FREE_TEXTS else f', loose.{name}'})" for name, text in texts.items()},
+    ).drop("version")
+
+
+def _has_allowed_length(text: Sql) -> Sql:
+    return f"length({without_marks(text)}) BETWEEN 1 AND {MAX_TEXT_LENGTH}"
 
 
 def _id_digest() -> Sql:

@@ -20,8 +20,10 @@ def lifecycle_events(orders: DataFrame, reviews: DataFrame, limit: int | None =
         orders = orders.orderBy(F.asc_nulls_last(PURCHASE), "order_id").limit(limit)
     timelines = orders.join(reviews.select("order_id", REVIEW_ANSWERED), "order_id", "left")
     steps = ", ".join(f"struct({time} AS occurred_at, '{kind}' AS event_type)" for kind, time in EVENT_TYPES.items())
+    # Without a fixed number, Spark would size the stage before each order has become five hashed events.
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        timelines.repartition("order_id")
+        timelines.repartition(tasks, "order_id")
         .sortWithinPartitions("order_id")
         .selectExpr("order_id", "customer_id", f"inline(sort_array(array({steps})))")
         .where("occurred_at IS NOT NULL")

@@ -12,7 +12,7 @@ from marketmill.cleaning.tables import open_cleaned
 from marketmill.sources.scratch import scratch_folder
 from marketmill.sources.store import Store
 from marketmill.streaming import consumer, counts, timeline
-from marketmill.streaming.drill import recovery_drill
+from marketmill.streaming.drill import recovery_drill, round_trip
 from marketmill.streaming.producer import lifecycle_events, publish
 from marketmill.streaming.runner import StreamJob, StreamRun
 from marketmill.streaming.topics import FolderTopic, archived_topic
@@ -25,12 +25,10 @@ def publish_order_events(
 ) -> DataFrame:
     """Replay the batch orders as lifecycle events to a folder topic, and return the messages that arrived."""
     clean, topic = open_cleaned(spark, data_dir), FolderTopic(output_dir or f"{scratch_folder(spark, 'topic')}/orders")
-    first_offset = topic.next_offset(spark)
     confirmed = publish(lifecycle_events(clean["orders"], clean["reviews"], limit), topic)
     log.info("%d messages were written to %s", confirmed, topic.path)
     fields = "json_tuple(string(payload), 'order_id', 'event_type', 'event_id', 'customer_id', 'timestamp')"
-    sent = topic.read(spark).where(f"offset_id >= {first_offset}")
-    return sent.selectExpr(
+    return topic.last_sent(spark).selectExpr(
         f"{fields} AS (order_id, event_type, event_id, customer_id, event_time)",
         "message_key",
         "string(payload) AS payload",
@@ -69,7 +67,14 @@ def stream_order_timeline_upsert(spark: SparkSession, data_dir: str, output_dir:
     """One current lifecycle row per order: the batch orders, updated and extended by accepted events."""
     store = Store.at(spark, output_dir, "timelines")
     timeline.start_from_snapshot(open_cleaned(spark, data_dir)["orders"], store)
-    return timeline.current_timelines(_drain(timeline.MERGE_TIMELINES, data_dir, store))
+    return timeline.TIMELINES.read(_drain(timeline.MERGE_TIMELINES, data_dir, store))
+
+
+def replay_events_round_trip(spark: SparkSession, data_dir: str, partitions: int = 3, runs: int = 3) -> DataFrame:
+    """Publish all orders twice to a new topic, drain it in limited runs, and reconcile the stored events."""
+    clean, store = open_cleaned(spark, data_dir), Store.at(spark, None, "round-trip")
+    topic = FolderTopic(store.folder / "topic", partitions=partitions)
+    return round_trip(lifecycle_events(clean["orders"], clean["reviews"]), topic, store, runs)
 
 
 def _drain(job: StreamJob, data_dir: str, store: Store) -> Store:

@@ -2,31 +2,43 @@
 
 Spark records a batch as done only after it has been applied, so a crash in between repeats the batch.
 The store's pointer therefore notes the last batch of each stream, in the same atomic step that
-publishes that batch's rows, and a repeated batch is recognised and skipped.
+publishes that batch's rows, and a repeated batch is recognised and skipped. A run that reaches its limit
+within a batch notes the position too, and leaves the batch undone, so the next run takes up the rest.
 """
 
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmill.errors import RunConflict
+from marketmill.errors import MarketmillError, RunConflict
 from marketmill.functions.sql import named, with_named
 from marketmill.session import session_settings, still_unset
+from marketmill.sources.expiry import expire
 from marketmill.sources.files import Folder
 from marketmill.sources.store import Store
+from marketmill.streaming.positions import nth_position, up_to
 from marketmill.streaming.tables import Changes, changing
 from marketmill.streaming.topics import Topic
 
 TRIGGER_INTERVAL = "1 second"
 POLL_SECONDS = 0.2
+MAX_LISTED_KEYS = 200
 
-# State that never expires must live on disk, and be checkpointed by its changes. A session's own settings win.
-STATE_SETTINGS = {
+# How long readers may go on with tables that a batch has replaced. A run frees its own that often.
+READER_GRACE = timedelta(hours=1)
+
+# State that never expires must live on disk, and be checkpointed by its changes. Small Parquet pages,
+# and lists of keys that reach their index one by one, keep searches short. A session's own settings win.
+STREAM_SETTINGS = {
+    "parquet.page.row.count.limit": "2000",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,13 +51,18 @@ STATE_SETTINGS = {
 class Until:
     """When a run ends: once the messages present at its start are `drained`, or at one of two limits, or never.
 
-    `max_messages` takes effect at the end of the batch that reaches it.
+    `max_messages` is exact, except that deliveries of one position are never parted. Jobs with keyed state
+    take no such limit, because Spark commits their state by whole batches.
     """
 
     drained: bool = True
     idle_seconds: float | None = None
     max_messages: int | None = None
 
+    def __post_init__(self):
+        if self.max_messages is not None and self.max_messages < 1:
+            raise ValueError("The limit must be at least 1")
+
 
 DRAINED = Until()
 
@@ -73,39 +90,57 @@ class StreamRun:
     """One run of a job that reads a topic into a store. Runs with the same `progress` name continue each other."""
 
     def __init__(self, job: StreamJob, topic: Topic, store: Store, progress: str = "main", until: Until = DRAINED):
+        if job.stateful and until.max_messages:
+            raise MarketmillError("A job with keyed state cannot stop within a batch, so it takes no message limit")
         self.job, self.topic, self.store, self.until = job, topic, store, until
         self._checkpoint = Folder(store.spark, store.folder / f"progress/{progress}")
-        self._query: StreamingQuery | None = None
-        self._messages_by_batch: dict[int, int] = {}
+        self._allowance = until.max_messages
+        self._expired_at = time.monotonic()
 
     def run(self) -> Counter:
         """Run the stream, and return what this run has added to the job's `totals`."""
-        before = self.totals()
-        self._query = self._start()
+        before, self._allowance = self.totals(), self.until.max_messages
+        query = self._start()
         try:
-            self._wait(self._query)
+            self._wait(query)
         except StreamingQueryException:
-            if not self._is_over_limit():
+            if not self._is_at_limit():
                 raise
         finally:
-            self._query.stop()
+            query.stop()
         return self.totals() - before
 
     def totals(self) -> Counter:
         """The counts of all batches that were ever applied under this progress."""
-        return Counter(self.store.current().notes.get(self._stream_id(), {}).get("totals", {}))
+        return Counter(self._progress()["totals"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch, unless the store has it already. Returning lets Spark record the progress."""
-        stream_id = self._stream_id()
-        if batch_id <= self.store.current().notes.get(stream_id, {}).get("last_batch", -1):
+        """Apply what the store lacks of a batch. Returning lets Spark record the batch as done."""
+        progress = self._progress()
+        if batch_id <= progress["last_batch"] and not progress["stopped_at"]:
             if self.job.stateful:
                 # Spark commits the state of a batch only as its rows are read.
                 batch.write.format("noop").mode("append").save()
             return
+        self._interrupt_if(self._is_at_limit())
+        if progress["stopped_at"]:
+            batch = batch.where(f"NOT {up_to(progress['stopped_at'])}")
+        waiting = batch.count() if self._allowance else 0
+        stop_at = nth_position(batch, self._allowance) if self._allowance and waiting > self._allowance else None
+        if not self.job.stateful:
+            batch = self.job.prepare(batch.where(up_to(stop_at)) if stop_at else batch)
         with changing(self.store) as changes:
-            totals = self.totals() + Counter(self.job.apply(batch, changes))
-            changes.notes[stream_id] = {"last_batch": batch_id, "totals": dict(totals)}
+            totals = Counter(progress["totals"]) + Counter(self.job.apply(batch, changes))
+            changes.notes[self._stream_id()] = {"last_batch": batch_id, "stopped_at": stop_at, "totals": dict(totals)}
+        if self._allowance:
+            self._allowance = max(self._allowance - waiting, 0)
+        if time.monotonic() - self._expired_at >= READER_GRACE.total_seconds():
+            expire(self.store, READER_GRACE)
+            self._expired_at = time.monotonic()
+        self._interrupt_if(stop_at is not None)
+
+    def _progress(self) -> dict:
+        return {"last_batch": -1, "stopped_at": None, "totals": {}} | self.store.current().notes.get(self._stream_id(), {})
 
     def _stream_id(self) -> str | None:
         """Batch numbers start again with each checkpoint, so they only count together with its id."""
@@ -115,31 +150,25 @@ class StreamRun:
         spark = self.store.spark
         if self.job.stateful and set(self.store.current().notes) - {self._stream_id()}:
             raise RunConflict(f"{self.store.folder.path} was filled under other progress, and would count events twice")
-        settings = still_unset(spark, STATE_SETTINGS)
-        if self.topic.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.topic.partitions)
-        writer = self.job.prepare(self.topic.stream(spark)).writeStream.outputMode("update")
-        writer = writer.foreachBatch(self._apply_within_limit).option("checkpointLocation", self._checkpoint.path)
+        messages = self.topic.stream(spark)
+        writer = (self.job.prepare(messages) if self.job.stateful else messages).writeStream.outputMode("update")
+        writer = writer.foreachBatch(self.apply_batch).option("checkpointLocation", self._checkpoint.path)
         trigger = {"availableNow": True} if self.until.drained else {"processingTime": TRIGGER_INTERVAL}
-        with session_settings(spark, settings):
+        with session_settings(spark, still_unset(spark, STREAM_SETTINGS)):
             return writer.trigger(**trigger).start()
 
-    def _apply_within_limit(self, batch: DataFrame, batch_id: int) -> None:
-        """Failing is the only way to end a stream before a batch without recording that batch as done."""
-        if self._is_over_limit():
-            raise InterruptedError("The run has reached its limit of messages")
-        self.apply_batch(batch, batch_id)
+    def _is_at_limit(self) -> bool:
+        return self._allowance == 0
 
-    def _is_over_limit(self) -> bool:
-        if self.until.max_messages is None or self._query is None:
-            return False
-        finished = {batch.batchId: batch.numInputRows for batch in self._query.recentProgress if batch.numInputRows}
-        self._messages_by_batch = self._messages_by_batch | finished
-        return sum(self._messages_by_batch.values()) >= self.until.max_messages
+    @staticmethod
+    def _interrupt_if(is_over: bool) -> None:
+        """Failing is the only way to end a stream without recording its batch as done."""
+        if is_over:
+            raise InterruptedError("The run has reached its limit of messages")
 
     def _wait(self, query: StreamingQuery) -> None:
         patience, busy_at = self.until.idle_seconds, time.monotonic()
-        while not query.awaitTermination(POLL_SECONDS) and not self._is_over_limit():
+        while not query.awaitTermination(POLL_SECONDS) and not self._is_at_limit():
             status = query.status
             if status["isDataAvailable"] or status["message"].startswith("Initializing"):
                 busy_at = time.monotonic()

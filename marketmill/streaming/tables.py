@@ -1,45 +1,46 @@
 """Stored tables that a stream changes batch by batch.
 
-A batch never rewrites a table. It adds one part with its new or changed rows; for a changed key, the
-newest part wins. Now and then the newest parts are merged, so that readers never face many.
+A batch never rewrites a large table. It adds one part: either the rows that were absent, or partial rows that
+readers fold together with the earlier ones. Now and then the newest parts are merged, so that readers never
+face many.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from marketmill.functions.sql import Sql, named
+from marketmill.functions.sql import Sql, named, with_named
 from marketmill.operators.frames import no_rows
-from marketmill.operators.grouping import first_per_key
 from marketmill.sources.store import Draft, Part, Store, Version
+from marketmill.sources.verified import SHELF
 
 MAX_PARTS = 24
-_WRITTEN_IN = "written_in_version"
 
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table with one row per key. Files are sorted by `sorted_by`, so that filters on it skip most pages."""
+    """A table with one row per key.
+
+    Files hold separate ranges of `sorted_by`, in the subfolder that `shelf` gives, so that a search opens few
+    files and reads few pages of them. `fold` has an associative aggregate for each column outside the key.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
-    sorted_by: str | None = None
-
-    def read(self, store: Store) -> DataFrame:
-        """The rows as of the last finished batch. Safe to call while the stream runs."""
-        parts = store.current().tables.get(self.name)
-        if not parts:
-            return no_rows(store.spark, self.schema)
-        return self.newest(store.read_parts(parts), len(parts)).select(*self.schema.names)
+    sorted_by: tuple[str, ...] = ()
+    shelf: Sql | None = None
+    fold: Mapping[str, Sql] = field(default_factory=dict)
 
-    def newest(self, rows: DataFrame, parts: int) -> DataFrame:
-        """Drop rows that a later part has replaced. Only upserts replace any."""
-        may_repeat = parts > 1 and _WRITTEN_IN in rows.columns
-        return first_per_key(rows, self.key, f"{_WRITTEN_IN} DESC") if may_repeat else rows
+    def read(self, store: Store, version: Version | None = None) -> DataFrame:
+        """The rows as of `version`, by default of the last finished batch. Safe to call while the stream runs."""
+        tables = (version or store.current()).tables
+        if self.name in tables:
+            return store.read(tables)[self.name]
+        return no_rows(store.spark, T.StructType([column for column in self.schema if column.name[0] != "_"]))
 
 
 @dataclass(frozen=True)
@@ -54,49 +55,49 @@ class Changes:
     """What one batch does to the tables of a store. Readers see all of it at once, or none of it."""
 
     def __init__(self, store: Store, before: Version, draft: Draft):
-        self._store, self._draft, self._version = store, draft, before.number + 1
+        self._store, self._draft = store, draft
         self.tables = {name: list(parts) for name, parts in before.tables.items()}
         self.notes = dict(before.notes)
 
-    def insert_absent(self, table: StreamTable, rows: DataFrame, among: Sql = "true") -> Written:
+    def insert_absent(
+        self, table: StreamTable, rows: DataFrame, among: Sql = "true", shelves: Collection[str] | None = None
+    ) -> Written:
         """Insert one of `rows` for each key that the table lacks. `rows` is read twice.
 
-        `among` is a condition that every stored row with one of these keys meets; it spares reading the rest.
+        Every stored row with one of these keys must meet `among` and lie on `shelves`; the rest is not read.
         """
         key = list(table.key)
         fresh = rows.select(*table.schema.names).dropDuplicates(key)
         if parts := self.tables.get(table.name):
             # Only this direction lets Spark broadcast a small batch instead of shuffling the whole table.
-            stored = self._store.read_parts(parts).where(among).select(*key)
+            stored = self._store.read_parts(parts, shelves).where(among).select(*key)
             fresh = fresh.join(stored.join(rows.select(*key).distinct(), key, "left_semi"), key, "left_anti")
-        return self._add_part(table, fresh.select(*table.schema.names))
-
-    def upsert(self, table: StreamTable, rows: DataFrame, merge: Mapping[str, Sql]) -> Written:
-        """Insert `rows`, one per key, or update the stored row where there is one. `rows` is read twice.
+        return self.append(table, fresh)
 
-        `merge` gives each updated column from the values `old.x` and `new.x`.
-        """
-        key = list(table.key)
-        if parts := self.tables.get(table.name):
-            touched = table.newest(self._store.read_parts(parts).join(rows, key, "left_semi"), len(parts))
-            values = {name: f"IF(old.{_WRITTEN_IN} IS NULL, new.{name}, {merged})" for name, merged in merge.items()}
-            rows = rows.alias("new").join(touched.alias("old"), key, "left").select(*key, *named(**values))
-        return self._add_part(table, rows.select(*table.schema.names, *named(**{_WRITTEN_IN: f"{self._version}L"})))
-
-    def _add_part(self, table: StreamTable, rows: DataFrame) -> Written:
+    def append(self, table: StreamTable, rows: DataFrame) -> Written:
+        """Add `rows`, at most one per key, without looking at the stored ones."""
         added = self._write(table, table.name, rows)
-        parts = [part for part in (*self.tables.get(table.name, ()), added) if part.rows]
+        parts = [part for part in (*self.tables.get(table.name, ()), added) if part.rows] or [added]
         if len(parts) > MAX_PARTS:
             first = _first_to_merge(parts)
-            merged = table.newest(self._store.read_parts(parts[first:]), len(parts) - first)
-            parts[first:] = [self._write(table, f"{table.name}-merged", merged)]
+            parts[first:] = [self._write(table, f"{table.name}-merged", self._store.read_parts(parts[first:]))]
         self.tables[table.name] = parts
         return Written(self._store.read_parts([added]), added.rows)
 
+    def fold_in(self, table: StreamTable, rows: DataFrame) -> None:
+        """Rewrite a small table whole with `rows` folded in, so that its files hold nothing but final rows."""
+        if parts := self.tables.get(table.name):
+            rows = rows.unionByName(self._store.read_parts(parts)).groupBy(*table.key).agg(*named(**table.fold))
+        self.tables[table.name] = [self._write(table, table.name, rows)]
+
     def _write(self, table: StreamTable, name: str, rows: DataFrame) -> Part:
-        ordered = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
-        self._draft.write_one(name, ordered, verify=False)
-        return self._draft.parts[name][0]
+        rows, order = rows.select(*table.schema.names), list(table.sorted_by)
+        if table.shelf:
+            rows, order = with_named(rows, **{SHELF: table.shelf}), [SHELF, *order]
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._draft.write_one(name, rows, verify=False)
+        return replace(self._draft.parts[name][0], fold=table.fold)
 
 
 @contextmanager
@@ -106,7 +107,7 @@ def changing(store: Store) -> Iterator[Changes]:
     with store.draft() as draft:
         changes = Changes(store, before, draft)
         yield changes
-    store.publish({name: parts for name, parts in changes.tables.items() if parts}, before, changes.notes)
+    store.publish(changes.tables, before, changes.notes)
 
 
 def _first_to_merge(parts: Sequence[Part]) -> int:

@@ -1,4 +1,8 @@
-"""One current lifecycle row per order: the batch orders, with accepted events merged in."""
+"""One current lifecycle row per order: the batch orders, with accepted events merged in.
+
+A batch stores one partial row per order that it has news of, and never reads the timelines. Merging is
+associative, so the partial rows are folded when the table is read or compacted.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +11,7 @@ from marketmill.functions.times import day_of
 from marketmill.model import DATE, FLAG, LONG, TEXT, TIME, schema
 from marketmill.session import cached
 from marketmill.sources.store import Store
-from marketmill.streaming.consumer import insert_new_events
+from marketmill.streaming.consumer import BY_DAY, insert_new_events
 from marketmill.streaming.events import EVENT_TYPES, accepted
 from marketmill.streaming.runner import StreamJob
 from marketmill.streaming.tables import Changes, StreamTable, changing
@@ -17,7 +21,7 @@ STEPS = dict(zip(("created_at", "approved_at", "shipped_at", "delivered_at", "re
 
 # Any event overrules the snapshot, even with an earlier time, but among events the latest wins. So a
 # row remembers which of its times came from an event.
-_FROM_EVENT = {step: f"{step}_from_event" for step in STEPS}
+_FROM_EVENT = {step: f"_{step}_from_event" for step in STEPS}
 
 TIMELINES = StreamTable(
     "order_timelines",
@@ -29,12 +33,18 @@ TIMELINES = StreamTable(
         **dict.fromkeys(_FROM_EVENT.values(), FLAG),
     ),
     key=("order_id",),
+    fold={
+        "in_snapshot": "bool_or(in_snapshot)",
+        **{step: f"max(struct({flag}, {step})).{step}" for step, flag in _FROM_EVENT.items()},
+        "event_count": "sum(event_count)",
+        **{flag: f"bool_or({flag})" for flag in _FROM_EVENT.values()},
+    },
 )
 MERGED_EVENTS = StreamTable(
     "merged_events",
     schema(event_id=TEXT, event_day=DATE, order_id=TEXT, event_type=TEXT, occurred_at=TIME),
     key=("event_id",),
-    sorted_by="event_day",
+    **BY_DAY,
 )
 
 
@@ -51,11 +61,15 @@ def start_from_snapshot(orders: DataFrame, store: Store) -> None:
         **dict.fromkeys(_FROM_EVENT.values(), "false"),
     )
     with changing(store) as changes:
-        changes.upsert(TIMELINES, rows, merge={})
+        changes.append(TIMELINES, rows)
 
 
-def current_timelines(store: Store) -> DataFrame:
-    return TIMELINES.read(store).drop(*_FROM_EVENT.values())
+def merge_new_events(events: DataFrame, changes: Changes) -> int:
+    """Merge events that were never merged before, and return the number of orders that they concern."""
+    latest = {step: f"max(IF(event_type = '{kind}', occurred_at, NULL))" for step, kind in STEPS.items()}
+    flags = {flag: f"{latest[step]} IS NOT NULL" for step, flag in _FROM_EVENT.items()}
+    news = events.groupBy("order_id").agg(*named(in_snapshot="false", **latest, event_count="count(*)", **flags))
+    return changes.append(TIMELINES, news).count
 
 
 def _accepted_events(messages: DataFrame) -> DataFrame:
@@ -64,21 +78,7 @@ def _accepted_events(messages: DataFrame) -> DataFrame:
 
 def _merge_events(batch: DataFrame, changes: Changes) -> dict[str, int]:
     with cached(batch):
-        events = insert_new_events(changes, MERGED_EVENTS, batch).rows
-    latest = {step: f"max(IF(event_type = '{kind}', occurred_at, NULL))" for step, kind in STEPS.items()}
-    news = events.groupBy("order_id").agg(
-        *named(
-            in_snapshot="false",
-            **latest,
-            event_count="count(*)",
-            **{flag: f"{latest[step]} IS NOT NULL" for step, flag in _FROM_EVENT.items()},
-        )
-    )
-    merge = {"in_snapshot": "old.in_snapshot", "event_count": "old.event_count + new.event_count"}
-    for step, flag in _FROM_EVENT.items():
-        merge[step] = f"IF(old.{flag}, greatest(old.{step}, new.{step}), coalesce(new.{step}, old.{step}))"
-        merge[flag] = f"old.{flag} OR new.{flag}"
-    return {"upserted": changes.upsert(TIMELINES, news, merge).count}
+        return {"upserted": merge_new_events(insert_new_events(changes, MERGED_EVENTS, batch).rows, changes)}
 
 
 MERGE_TIMELINES = StreamJob(_accepted_events, _merge_events)

@@ -5,28 +5,28 @@ from math import ceil
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from marketmill.functions.sql import literal, named
+from marketmill.functions.sql import literal, named, with_named
 from marketmill.model import MESSAGES, SOURCE_SCHEMAS
 from marketmill.operators.ordering import POSITION_BITS
 from marketmill.sources.files import Folder
-from marketmill.sources.store import Store
+from marketmill.sources.store import DRAFTS, Store
 from marketmill.sources.tables import table_path
 
-POSITION = ("topic", "partition_id", "offset_id")
 REPLAY_BATCHES = 3
 FILES_PER_CORE = 6
 MIN_MESSAGES_PER_FILE = 4000
-ARCHIVE_BYTES_PER_PARTITION = 32 * 2**20
+
+# Where a folder topic keeps its end offsets. Spark's readers skip names that start with an underscore.
+_LEDGER = "_ledger"
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector on the class path. `partitions` sizes Spark's work, not the topic."""
+    """Needs Spark's Kafka connector on the class path."""
 
     servers: str
     name: str
     messages_per_batch: int = 10_000_000
-    partitions: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {
@@ -48,7 +48,11 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder to which files of messages are only ever added. `partitions` sizes the work of its readers."""
+    """A folder to which files of messages are only ever added.
+
+    The first message sent fixes the number of `partitions` for good; by default it is the session's number of
+    shuffle partitions. One task writes each of them.
+    """
 
     path: str
     name: str = "orders"
@@ -60,26 +64,52 @@ class FolderTopic:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SOURCE_SCHEMAS[MESSAGES]).parquet(self.path)
+        return _read_messages(spark, [self.path])
 
-    def next_offset(self, spark: SparkSession) -> int:
-        """An offset beyond those of all partitions."""
-        if not Folder(spark, self.path).exists():
-            return 0
-        return self.read(spark).selectExpr("coalesce(max(offset_id) + 1, 0)").first()[0]
+    def last_sent(self, spark: SparkSession) -> DataFrame:
+        """The messages of the latest `send`."""
+        files = Store(spark, f"{self.path}/{_LEDGER}").current().notes.get("files", [])
+        return _read_messages(spark, [f"{self.path}/{name}" for name in files])
 
     def send(self, messages: DataFrame) -> int:
-        """Append the messages, keeping their partitions and order, and count those that can be read back."""
+        """Append each message to the partition of its key, keeping their order. Counts those that can be read back.
+
+        The files are written out of sight, and moved in only after their offsets are recorded as taken.
+        """
         spark = messages.sparkSession
-        first_offset = self.next_offset(spark)
+        folder, ledger = Folder(spark, self.path), Store(spark, f"{self.path}/{_LEDGER}")
+        before = ledger.current()
+        ends = before.notes.get("ends") or self._first_offsets(spark)
+        with ledger.folder.attempt(DRAFTS) as draft:
+            self._placed(messages, ends).write.mode("append").parquet(ledger.folder / draft)
+            files = ledger.folder.names(draft)
+            written = _read_messages(spark, [ledger.folder / f"{draft}/{name}" for name in files])
+            counts = dict(written.groupBy("partition_id").count().collect())
+            ends = [end + counts.get(partition, 0) for partition, end in enumerate(ends)]
+            ledger.publish({}, before, {"ends": ends, "files": files})
+            for name in files:
+                folder.put_in_place(f"{_LEDGER}/{draft}/{name}", name)
+        ledger.folder.remove_own(draft)
+        return sum(counts.values())
+
+    def _first_offsets(self, spark: SparkSession) -> list[int]:
+        """Where each partition starts: beyond any messages that others have put in the folder."""
+        has_files = Folder(spark, self.path).names()
+        first = self.read(spark).selectExpr("coalesce(max(offset_id) + 1, 0)").first()[0] if has_files else 0
+        return [first] * (self.partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _placed(self, messages: DataFrame, ends: list[int]) -> DataFrame:
+        """Spark deals rows to a fixed number of tasks by `pmod(hash(key))`, so each task is one partition."""
+        queued = with_named(messages, turn="monotonically_increasing_id()").repartition(len(ends), "message_key")
+        partition = f"pmod(hash(message_key), {len(ends)})"
+        first_offset = f"array({', '.join(f'{end}L' for end in ends)})[{partition}]"
         position = named(
             topic=literal(self.name),
-            partition_id="spark_partition_id()",
+            partition_id=partition,
             offset_id=f"{first_offset} + (monotonically_increasing_id() & {2**POSITION_BITS - 1})",
         )
-        placed = messages.select(*position, "message_key", "payload", *named(broker_time="localtimestamp()"))
-        placed.write.mode("append").parquet(self.path)
-        return self.read(spark).where(f"offset_id >= {first_offset}").count()
+        arrival = named(broker_time="localtimestamp()")
+        return queued.sortWithinPartitions("message_key", "turn").select(*position, "message_key", "payload", *arrival)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -94,31 +124,35 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def archived_topic(data_dir: str, store: Store, batches: int = REPLAY_BATCHES) -> FolderTopic:
     """The message archive of a data folder, as a topic that takes about `batches` batches to drain.
 
-    A stream advances file by file. An archive with enough files is read where it is. One with fewer is
-    first cut into more, once, inside the `store` of the job that reads it.
+    A stream advances file by file, and must keep one source path for life. An archive that is a folder is
+    read where it is, however few or many files it has. A bare file is cut into several, inside the `store`
+    of the job that reads it; that store then goes on taking copies of whatever files the archive gains.
     """
-    spark, archive = store.spark, FolderTopic(table_path(data_dir, MESSAGES))
-    folder = Folder(spark, archive.path)
-    if len(archive.read(spark).inputFiles()) < batches:
-        archive = _cut_into_files(archive, store.child(f"inbox/{folder.size()}-{folder.modified_at()}"), batches)
+    spark, inbox = store.spark, store.child("inbox")
+    topic = FolderTopic(table_path(data_dir, MESSAGES))
+    if inbox.current().number or Folder(spark, topic.path).is_file():
+        _copy_unseen_files(topic, inbox, batches)
+        topic = FolderTopic(inbox.folder / f"{DRAFTS}/*")
 
     # A batch is cached while it is applied, so a huge archive takes more batches than asked for.
-    cores, files = spark.sparkContext.defaultParallelism, len(archive.read(spark).inputFiles())
-    files_per_batch = min(ceil(files / batches), max(FILES_PER_CORE * cores, archive.files_per_batch))
-
-    # Every partition of a stream's state costs a commit per batch, so a small archive gets few.
-    wanted = max(ceil(folder.size() / ARCHIVE_BYTES_PER_PARTITION), cores)
-    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return replace(archive, files_per_batch=files_per_batch, partitions=partitions)
-
-
-def _cut_into_files(archive: FolderTopic, inbox: Store, batches: int) -> FolderTopic:
-    """A copy with enough files per batch to load all cores evenly, unless they would be tiny."""
-    if not inbox.current().number:
-        messages = archive.read(inbox.spark)
-        per_batch, cores = ceil(messages.count() / batches), inbox.spark.sparkContext.defaultParallelism
+    cores, files = spark.sparkContext.defaultParallelism, len(topic.read(spark).inputFiles())
+    most = max(FILES_PER_CORE * cores, topic.files_per_batch)
+    return replace(topic, files_per_batch=min(max(ceil(files / batches), 1), most))
+
+
+def _copy_unseen_files(archive: FolderTopic, inbox: Store, batches: int) -> None:
+    """Copies have enough files per batch to load all cores evenly, unless they would be tiny."""
+    spark, before = inbox.spark, inbox.current()
+    files = {path: Folder(spark, path) for path in archive.read(spark).inputFiles()}
+    stamps = {path: [file.size(), file.modified_at()] for path, file in files.items()}
+    if unseen := [path for path, stamp in stamps.items() if before.notes.get(path) != stamp]:
+        messages = _read_messages(spark, unseen)
+        per_batch, cores = ceil(messages.count() / batches), spark.sparkContext.defaultParallelism
         per_file = min(per_batch, max(ceil(per_batch / (FILES_PER_CORE * cores)), MIN_MESSAGES_PER_FILE))
-        with inbox.folder.attempt("data") as name:
+        with inbox.folder.attempt(DRAFTS) as name:
             messages.write.mode("append").option("maxRecordsPerFile", per_file).parquet(inbox.folder / name)
-        inbox.publish({}, inbox.current(), {"folder": name})
-    return replace(archive, path=inbox.folder / inbox.current().notes["folder"])
+        inbox.publish({}, before, stamps)
+
+
+def _read_messages(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(SOURCE_SCHEMAS[MESSAGES]).parquet(*paths)

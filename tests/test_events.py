@@ -14,7 +14,7 @@ from marketmill.streaming.producer import lifecycle_events, publish
 from marketmill.streaming.topics import FolderTopic, from_kafka_records
 from tests import market
 from tests.market import event
-from tests.support import by_key, rows
+from tests.support import by_key, executions, rows, rows_scanned
 
 GOOD = json.dumps(event(), sort_keys=True).encode()
 
@@ -32,6 +32,8 @@ PAYLOADS_BY_REASON = {
         json.dumps(event(customer='é/"\\\n\x7f😀'), ensure_ascii=False).encode(),
         event(customer="😀" * 128),
         event(customer="17"),
+        event(customer="a\ud800😀\\ud800\udfff" + "x" * 118),
+        json.dumps(event(customer="\udabc")).replace("dabc", "DABC").encode(),
         event(at="2024-02-29T23:59:59.000001"),
     ],
     "json": [
@@ -52,9 +54,14 @@ PAYLOADS_BY_REASON = {
     "version": [
         *(event(schema_version=version) for version in (2, "1", True, 1.0, None, [1], 2**32 + 1, 10**50)),
         edited(b": 1,", b": 1e0,"),
+        edited(b": 1,", b': "1",').replace(b'"ana-1"', b'{"a":1,"a":2}'),
     ],
     "type": [*(event(kind=kind) for kind in ("ORDER_CREATED", None, ["order_created"])), event(timestamp_basis="utc")],
-    "value": [*(event(customer=value) for value in ("", "x" * 129, 17, None, True, {"a": "b"})), event(at=20230110)],
+    "value": [
+        *(event(customer=value) for value in ("", "x" * 129, 17, None, True, {"a": "b"})),
+        event(at=20230110),
+        edited(b'"ana-1"', b'{"a":1,"a":2}'),
+    ],
     "timestamp": [
         event(at=at)
         for at in (
@@ -62,7 +69,11 @@ PAYLOADS_BY_REASON = {
             *(f"2023-01-10T09:00:00{ending}" for ending in ("Z", "-03:00", ".", ".1234567", "\n")),
         )
     ],
-    "id": [edited(b"ana-1", b"ana-2"), {**event(), "event_id": event()["event_id"].upper()}],
+    "id": [
+        edited(b"ana-1", b"ana-2"),
+        {**event(), "event_id": event()["event_id"].upper()},
+        {**event(customer="a?"), "customer_id": "a\ud800"},
+    ],
     "key": [event(order="Basket")],
 }
 
@@ -139,6 +150,22 @@ def test_an_orders_events_are_published_together_in_time_order_and_alike_each_ti
     assert len({bytes(row.payload) for row in sent.values()}) == 5
 
 
+def test_a_key_keeps_its_partition_and_offsets_go_on_without_reading_old_messages(spark, tmp_path):
+    def messages(count: int, tasks: int):
+        return spark.range(0, count, 1, tasks).selectExpr("binary(string(id)) AS message_key", "X'00' AS payload")
+
+    path = str(tmp_path / "topic")
+    assert FolderTopic(path, partitions=3).send(messages(900, 7)) == 900
+    with executions(spark) as ran:
+        assert FolderTopic(path, partitions=5).send(messages(40, 1)) == 40
+    assert rows_scanned(spark, ran, path) == 40
+    sent = FolderTopic(path).read(spark)
+    assert sent.select("message_key", "partition_id").distinct().count() == 900
+    sizes = rows(sent.groupBy("partition_id").count())
+    assert rows(sent.select("partition_id", "offset_id")) == [(part, n) for part, size in sizes for n in range(size)]
+    assert [part for part, _ in sizes] == [0, 1, 2]
+
+
 def test_a_limit_keeps_the_earliest_orders(clean):
     events = lifecycle_events(clean["orders"], clean["reviews"], 2)
     assert {row.order_id for row in events.collect()} == {"basket", "slow"}

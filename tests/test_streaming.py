@@ -1,22 +1,26 @@
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketmill.cleaning.tables import open_cleaned
 from marketmill.errors import RunConflict
 from marketmill.model import LONG, MESSAGES, schema
 from marketmill.operators.frames import literal_rows
-from marketmill.streaming import consumer, counts, tables, timeline
+from marketmill.plans.store_sql import query_store
+from marketmill.sources.store import Store
+from marketmill.streaming import consumer, counts, event_store, queries, runner, tables, timeline
 from marketmill.streaming.drill import CrashingRun
+from marketmill.streaming.events import as_messages
 from marketmill.streaming.runner import StreamJob, StreamRun, Until
 from marketmill.streaming.tables import StreamTable, changing
 from marketmill.streaming.topics import FolderTopic, archived_topic
 from tests import market
 from tests.market import event, message
-from tests.support import by_key, rows
+from tests.support import by_key, executions, files_below, rows, rows_scanned
 
 
 @pytest.fixture
@@ -93,7 +97,7 @@ def test_events_overrule_the_snapshot_and_the_latest_event_wins(topic, store, cl
     deliver(topic, message(1, event(at="2022-01-01T00:00:00")), message(2, event("novel", "order_shipped")))
     timeline.start_from_snapshot(clean["orders"], store)
     StreamRun(timeline.MERGE_TIMELINES, topic, store).run()
-    found = by_key(timeline.current_timelines(store), "order_id")
+    found = by_key(timeline.TIMELINES.read(store), "order_id")
     assert (found["basket"].created_at, found["basket"].approved_at) == (datetime(2022, 6, 1), datetime(2023, 1, 12))
     assert {name: (row.in_snapshot, row.event_count) for name, row in found.items()} == {
         "basket": (True, 2),
@@ -105,22 +109,95 @@ def test_events_overrule_the_snapshot_and_the_latest_event_wins(topic, store, cl
 
 def test_merging_parts_keeps_them_few_and_loses_nothing(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
-    inserted, summed = (StreamTable(name, schema(id=LONG, n=LONG), ("id",)) for name in ("inserted", "summed"))
+    inserted = StreamTable("inserted", schema(id=LONG, n=LONG), ("id",), sorted_by=("id",), shelf="id % 2")
+    summed = StreamTable("summed", inserted.schema, ("id",), fold={"n": "sum(n)"})
     for batch in range(5):
         new_rows = literal_rows(spark, [(-1, batch), (batch, 1)], summed.schema)
         with changing(store) as changes:
             changes.insert_absent(inserted, new_rows)
-            changes.upsert(summed, new_rows, {"n": "old.n + new.n"})
+            changes.append(summed, new_rows)
     assert all(len(parts) <= 2 for parts in store.current().tables.values())
     others = [(batch, 1) for batch in range(5)]
     assert (rows(inserted.read(store)), rows(summed.read(store))) == ([(-1, 0), *others], [(-1, 10), *others])
 
 
-def test_an_archive_is_streamed_in_place_unless_it_has_too_few_files(spark, topic, tmp_path, store):
-    deliver(topic, *(message(offset, event()) for offset in range(7)))
-    copy = archived_topic(str(tmp_path), store)
-    assert copy == archived_topic(str(tmp_path), store)
-    assert (len(copy.read(spark).inputFiles()), rows(copy.read(spark))) == (3, rows(topic.read(spark)))
-    for offset in (7, 8):
-        deliver(topic, message(offset, event()))
+def test_a_folder_is_streamed_in_place_and_a_bare_file_in_several_batches(spark, topic, tmp_path, store):
+    deliver(topic, message(0, event()))
     assert archived_topic(str(tmp_path), store).path == topic.path
+
+    messages = [message(offset, event(f"order {offset}")) for offset in range(9)]
+    bare = market.write({MESSAGES: messages[:7]}, tmp_path / "bare")
+    copy = archived_topic(bare, store)
+    assert copy == archived_topic(bare, store) and len(copy.read(spark).inputFiles()) == 3
+    assert StreamRun(consumer.CONSUME, copy, store).run() == {"inserted": 7} and store.current().number == 3
+    deliver(topic, *messages[7:])
+    assert StreamRun(consumer.CONSUME, archived_topic(str(tmp_path), store), store).run() == {"inserted": 3}
+
+
+@pytest.fixture(scope="module")
+def drained_at_once(spark, tmp_path_factory) -> Store:
+    """All tables of the event store, after one batch of all awkward messages."""
+    folder, store = market.write(market.awkward(), tmp_path_factory.mktemp("raw")), Store.at(spark, None, "events")
+    timeline.start_from_snapshot(open_cleaned(spark, folder)["orders"], store)
+    StreamRun(event_store.KEEP_ALL, archived_topic(folder, store, batches=1), store).run()
+    return store
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (queries.consume_order_events, "order_events"),
+        (queries.quarantine_rejected_messages, "rejected_messages"),
+        (queries.stream_event_counts, "event_counts"),
+        (queries.stream_daily_event_counts, "daily_event_counts"),
+        (queries.stream_order_timeline_upsert, "order_timelines"),
+    ],
+)
+def test_a_query_follows_a_growing_archive_and_every_reader_agrees(spark, topic, store, drained_at_once, query, table):
+    awkward = market.awkward()
+    folder, messages = market.write({"orders": awkward["orders"]}, Path(topic.path).parent), awkward[MESSAGES]
+    for files in ([messages[:3]], [messages[3:6]], [messages[6:9], messages[9:]]):
+        for content in files:
+            deliver(topic, *content)
+        result = query(spark, folder, store.folder.path)
+    before, statement = files_below(store.folder.path), f"SELECT {', '.join(result.columns)} FROM {table}"
+    assert rows(result) == rows(query_store(drained_at_once, statement)) != []
+    assert rows(result) == rows(query_store(store, statement)) == rows(store.published()[table].select(*result.columns))
+    assert files_below(store.folder.path) == before
+
+
+def test_a_limit_is_exact_within_a_batch_and_goes_by_position(topic, store):
+    positions = [("a", 0, 5), ("a", 1, 0), ("a", 1, 7), ("a", 1, 8), ("a", 1, 10**12), ("b", 0, 1), ("b", 0, 2)]
+    deliver(topic, *((*position, *message(0, None)[3:]) for position in reversed(positions)))
+    for handled in (3, 6, 7, 7):
+        StreamRun(consumer.QUARANTINE_ONLY, topic, store, until=Until(max_messages=3)).run()
+        assert rows(consumer.QUARANTINE.read(store).select("topic", "partition_id", "offset_id")) == positions[:handled]
+    assert StreamRun(consumer.QUARANTINE_ONLY, topic, store).totals() == {"rejected": 7}
+
+
+def test_a_small_batch_reads_no_more_of_a_store_that_is_twenty_times_larger(spark, tmp_path):
+    def events(first: int, last: int):
+        columns = "string(id) AS order_id", "'c' AS customer_id", "'order_created' AS event_type"
+        return as_messages(spark.range(first, last).selectExpr(*columns, "TIMESTAMP_NTZ '2023-01-10' AS occurred_at"))
+
+    def rows_read(size: int) -> int:
+        topic, store = FolderTopic(str(tmp_path / f"topic-{size}")), Store(spark, tmp_path / f"store-{size}")
+        topic.send(events(0, size))
+        StreamRun(event_store.KEEP_ALL, topic, store).run()
+        topic.send(events(-1, 1))
+        with executions(spark) as ran:
+            assert StreamRun(event_store.KEEP_ALL, topic, store).run() == {"inserted": 1, "duplicate": 1}
+        return rows_scanned(spark, ran, store.folder.path)
+
+    # Two ids, each on at most one page of 2,000 rows in each of the two tables that are searched.
+    assert 0 < rows_read(5_000) < 8_100 and 0 < rows_read(100_000) < 8_100
+
+
+def test_a_long_run_frees_what_its_batches_have_replaced(topic, store, monkeypatch):
+    monkeypatch.setattr(runner, "READER_GRACE", timedelta(0))
+    monkeypatch.setattr(tables, "MAX_PARTS", 1)
+    for offset in range(3):
+        deliver(topic, message(offset, None))
+    StreamRun(consumer.QUARANTINE_ONLY, topic, store).run()
+    files = Path(store.folder.path).glob("data/**/*.parquet")
+    assert (store.version_numbers(), sum(pq.read_metadata(file).num_rows for file in files)) == ([3], 3)
