@@ -1,27 +1,29 @@
 """A yes-or-no prediction per order, learnt from earlier orders and judged on later ones.
 
-The model is a ridge logistic regression. Categories are hashed into a bounded number of columns, so no
-list of sellers or routes is ever collected, however many there are.
+The model is a ridge logistic regression. Categories are hashed into a fixed number of columns, so no
+list of sellers or routes is ever collected. Numeric features have columns of their own.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.sql import Sql, as_rows, literal, named, with_named
-from marketmill.model import PURCHASE
+from marketmill.model import PURCHASE, schema
 from marketmill.models.scaling import fit_standardisation
 from marketmill.sources.scratch import materialize, scratch_folder
 
-# Every hashed column costs time in each iteration, so their number follows the training orders, within bounds.
-ORDERS_PER_COLUMN = 16
-MIN_COLUMNS, MAX_COLUMNS = 2**13, 2**17
+log = logging.getLogger(__name__)
+
+# The same for any number of orders. Pass a larger width if there are more than about 100,000 sellers.
+HASH_WIDTH = 2**18
 
 # The penalty on each weight, in units of one training order's loss. It keeps rare categories near zero.
 RIDGE = 10.0
@@ -46,9 +48,12 @@ class Prediction:
 
     rows: DataFrame
     base_rate: float
+    iterations: int
 
 
-def predict_later_orders(orders: DataFrame, label: Sql, features: Features, first_test_day: date) -> Prediction:
+def predict_later_orders(
+    orders: DataFrame, label: Sql, features: Features, first_test_day: date, hash_width: int = HASH_WIDTH
+) -> Prediction:
     """Fit on the labelled orders purchased before a day, and predict all that were purchased from then on."""
     described = named(
         label=label,
@@ -62,10 +67,10 @@ def predict_later_orders(orders: DataFrame, label: Sql, features: Features, firs
     count, positives = training.selectExpr("count(*)", "count_if(label)").first()
     base_rate = (positives + 1) / (count + 2)
     if 0 < positives < count:
-        scored = _fit_and_score(training, held_out, features, count)
+        scored, iterations = _fit_and_score(training, held_out, features, count, hash_width)
     else:
-        scored = held_out.withColumn("probability", F.lit(base_rate))
-    return Prediction(scored.select("order_id", "label", "probability"), base_rate)
+        scored, iterations = held_out.withColumn("probability", F.lit(base_rate)), 0
+    return Prediction(scored.select("order_id", "label", "probability"), base_rate, iterations)
 
 
 def held_out_quality(predictions: DataFrame, base_rate: float) -> DataFrame:
@@ -94,24 +99,44 @@ def held_out_quality(predictions: DataFrame, base_rate: float) -> DataFrame:
     )
 
 
-def _fit_and_score(training: DataFrame, held_out: DataFrame, features: Features, count: int) -> DataFrame:
-    width = min(max(2 ** (count // ORDERS_PER_COLUMN).bit_length() // 2, MIN_COLUMNS), MAX_COLUMNS)
+def _fit_and_score(
+    training: DataFrame, held_out: DataFrame, features: Features, count: int, hash_width: int
+) -> tuple[DataFrame, int]:
     standardised = fit_standardisation(training, {name: name for name in features.numeric})
     # That a value is missing can say more than any value would, so each gap gets a weight of its own.
-    gaps = {f"no_{name}": f"IF({name} IS NULL, 1D, NULL)" for name in features.numeric}
-    inputs = [*standardised, *gaps, *features.categorical]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=width)
+    gaps = [f"double({name} IS NULL)" for name in features.numeric]
+    vector = _sparse_vector([*standardised.values(), *gaps], list(features.categorical), hash_width)
 
     def encoded(orders: DataFrame) -> DataFrame:
-        return hasher.transform(with_named(orders, target="double(label)", **standardised, **gaps))
+        return with_named(orders, target="double(label)").withColumn("features", vector)
 
     learner = LogisticRegression(
         labelCol="target", regParam=RIDGE / count, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
     # A model that was just fitted drags its training summary, and with it the session, into every task.
     saved_at = f"{scratch_folder(training.sparkSession, 'model')}/weights"
-    learner.fit(encoded(training)).save(saved_at)
+    fitted = learner.fit(encoded(training))
+    fitted.save(saved_at)
+    if (iterations := fitted.summary.totalIterations) >= MAX_ITERATIONS:
+        log.warning("The model had not converged after %d iterations", MAX_ITERATIONS)
     scored = LogisticRegressionModel.load(saved_at).transform(encoded(held_out))
     step = f"greatest(least(rint(raw * {PROBABILITY_STEPS}), {PROBABILITY_STEPS - 1}), 1)"
     raw = scored.withColumn("raw", vector_to_array("probability")[1])
-    return with_named(raw, probability=f"{step} / {PROBABILITY_STEPS}")
+    return with_named(raw, probability=f"{step} / {PROBABILITY_STEPS}"), iterations
+
+
+def _sparse_vector(numbers: Sequence[Sql], categories: Sequence[str], hash_width: int) -> Column:
+    """The numbers, followed by a 1 at the hash of each category.
+
+    VectorAssembler would describe every hashed column by name, which takes longer than the fit. So the fields
+    of a sparse vector are put together here, and the JSON reader gives them the vector type.
+    """
+    hashes = ", ".join(f"int({len(numbers)} + pmod(xxhash64({literal(name)}, {name}), {hash_width}))" for name in categories)
+    places = f"array_sort(array_distinct(array({hashes})))"
+    fields = named(
+        type="0",
+        size=str(len(numbers) + hash_width),
+        indices=f"concat(sequence(0, {len(numbers) - 1}), {places})",
+        values=f"concat(array({', '.join(numbers)}), array_repeat(1D, size({places})))",
+    )
+    return F.from_json(F.to_json(F.struct(F.struct(*fields).alias("vector"))), schema(vector=VectorUDT()))["vector"]

@@ -23,8 +23,9 @@ def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     """Each person's recency, frequency, spend and segment. The segments' centres and sizes are stored."""
     rfm = customer_rfm(orders_with(open_cleaned(spark, data_dir), "customers", "payments"))
     segmented = assign_segments(rfm.select(PERSON, "recency_days", "frequency", "monetary"))
-    Store.at(spark, output_dir, "segments").replace({"segments": segment_profiles(segmented)})
-    return segmented
+    profiles = {"segments": segment_profiles(segmented.rows)}
+    Store.at(spark, output_dir, "segments").replace(profiles, iterations=segmented.iterations)
+    return segmented.rows
 
 
 def predict_late_delivery(
@@ -48,6 +49,7 @@ def predict_unhappy_review(
 def _store_with_quality(prediction: Prediction, store: Store) -> DataFrame:
     """Publish the `predictions` together with two rows on their `quality`: the model's, and a constant baseline's."""
     with store.replacing() as draft:
+        draft.notes["iterations"] = prediction.iterations
         predictions = draft.write_one("predictions", prediction.rows)
         quality = draft.write_one("quality", held_out_quality(predictions, prediction.base_rate))
     for row in quality.collect():

@@ -1,5 +1,7 @@
 """Behavioural segments of persons, by k-means on recency, frequency and spend."""
 
+import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -12,6 +14,8 @@ from marketmill.models.scaling import fit_standardisation
 from marketmill.session import concurrently
 from marketmill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 5
 FEATURES = {"recency": "recency_days", "frequency": "ln(frequency)", "spend": "ln(1 + monetary)"}
 
@@ -22,27 +26,32 @@ STARTS = 3
 TOLERANCE = 2e-3
 MAX_ITERATIONS = 300
 
-# Centres are fitted on a grid of this many cells per standard deviation, if at least so many cells are in use.
-CELLS_PER_DEVIATION = 20
-MIN_CELLS = 500
-
 _ELIGIBLE = "monetary >= 0"
 
 
-def assign_segments(rfm: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+@dataclass(frozen=True)
+class Segmentation:
+    """The persons with their `segment`, and how many iterations the winning start took."""
+
+    rows: DataFrame
+    iterations: int
+
+
+def assign_segments(rfm: DataFrame, segments: int = SEGMENTS) -> Segmentation:
     """Add `segment`, numbered from 1 by ascending mean spend. It is null if the spend is unknown or negative.
 
     `rfm` is read several times, so it should be a stored table.
     """
     eligible = rfm.where(_ELIGIBLE)
     point = list(fit_standardisation(eligible, FEATURES).values())
-    centres = _fit_centres(eligible, point, segments)
+    centres, iterations = _fit_centres(eligible, point, segments)
     if not centres:
-        return with_named(rfm, segment="CAST(NULL AS int)")
+        return Segmentation(with_named(rfm, segment="CAST(NULL AS int)"), iterations)
     nearest = _nearest_centre(point, centres)
     spend = eligible.groupBy(*named(centre=nearest)).agg(*named(mean=money_mean("monetary"))).collect()
     by_spend = ", ".join(str(row.centre) for row in sorted(spend, key=lambda row: (row.mean, centres[row.centre])))
-    return with_named(rfm, segment=f"IF({_ELIGIBLE}, int(array_position(array({by_spend}), {nearest})), NULL)")
+    segment = f"IF({_ELIGIBLE}, int(array_position(array({by_spend}), {nearest})), NULL)"
+    return Segmentation(with_named(rfm, segment=segment), iterations)
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
@@ -56,37 +65,26 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     return segmented.where("segment IS NOT NULL").groupBy("segment").agg(*profile)
 
 
-def _fit_centres(persons: DataFrame, point: list[Sql], segments: int) -> list[list[float]]:
-    """Merge the persons of each grid cell into one weighted point, so iterations do not grow with the data.
-
-    A cell is much smaller than a segment, so this hardly moves the centres. Data that fills only a few
-    cells may have its structure inside them, and is merged only where the features are equal.
-    """
-    cell = [f"floor({value} * {CELLS_PER_DEVIATION})" for value in point]
-    points = _weighted_points(persons, point, merged_by=cell)
-    if points.count() < max(MIN_CELLS, segments):
-        points = _weighted_points(persons, point, merged_by=point)
-        if points.count() <= segments:
-            return [row.features.toArray().tolist() for row in points.collect()]
-    return _best_k_means(points, segments)
-
-
-def _weighted_points(persons: DataFrame, point: list[Sql], merged_by: list[Sql]) -> DataFrame:
-    """Sorted, so that the random starts do not depend on the order in which the rows arrive."""
-    groups = persons.groupBy(*named(**{f"key_{number}": key for number, key in enumerate(merged_by)}))
-    means = groups.agg(*named(mean=f"array({', '.join(f'avg({value})' for value in point)})", weight="count(*)"))
-    ordered = materialize(means.sortWithinPartitions(*means.columns[: len(merged_by)]))
-    return ordered.select(array_to_vector("mean").alias("features"), "weight")
+def _fit_centres(persons: DataFrame, point: list[Sql], segments: int) -> tuple[list[list[float]], int]:
+    """Fit on all distinct points, weighted by their persons. Up to one point per segment needs no fitting."""
+    distinct = persons.groupBy(*named(point=f"array({', '.join(point)})")).agg(*named(weight="count(*)"))
+    # Sorted, so that the random starts do not depend on the order in which the rows arrive.
+    points = materialize(distinct.sortWithinPartitions("point"))
+    if len(first := points.take(segments + 1)) <= segments:
+        return [row.point for row in first], 0
+    return _best_k_means(points.select(array_to_vector("point").alias("features"), "weight"), segments)
 
 
-def _best_k_means(points: DataFrame, segments: int) -> list[list[float]]:
+def _best_k_means(points: DataFrame, segments: int) -> tuple[list[list[float]], int]:
     def fit(seed: int) -> KMeansModel:
         learner = KMeans(k=segments, seed=seed, initSteps=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
         return learner.setWeightCol("weight").fit(points)
 
     models = concurrently(points.sparkSession, {str(seed): partial(fit, seed) for seed in range(STARTS)})
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The segments had not converged after %d iterations", MAX_ITERATIONS)
+    return [centre.tolist() for centre in best.clusterCenters()], best.summary.numIter
 
 
 def _nearest_centre(point: list[Sql], centres: list[list[float]]) -> Sql:

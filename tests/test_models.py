@@ -6,16 +6,18 @@ import pytest
 from marketmill.cleaning.tables import open_cleaned
 from marketmill.functions.sql import with_named
 from marketmill.model import APPROVAL, CARRIER, DELIVERY, PURCHASE
-from marketmill.models import queries, risks
-from marketmill.models.segments import assign_segments
+from marketmill.models import classifier, queries, risks
+from marketmill.models.segments import MAX_ITERATIONS, assign_segments
 from marketmill.operators.frames import literal_rows
 from tests.support import by_key, rows
 
 HELD_OUT = f"{PURCHASE} >= TIMESTAMP_NTZ '{queries.FIRST_TEST_DAY}'"
 
 
-def test_segments_are_a_tight_converged_solution_in_order_of_spend(spark, sample_data, store):
-    persons = queries.segment_customers(spark, str(sample_data / "sf0.1"), store.folder.path).toPandas()
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_segments_are_a_tight_converged_solution_in_order_of_spend(spark, sample_data, store, sample):
+    persons = queries.segment_customers(spark, str(sample_data / sample), store.folder.path).toPandas()
+    assert 0 < store.current().notes["iterations"] < MAX_ITERATIONS
     assert (persons.segment.isna() == persons.monetary.isna()).all()
     persons = persons.dropna().astype({"monetary": float, "segment": int})
     points = np.column_stack([persons.recency_days, np.log(persons.frequency), np.log1p(persons.monetary)])
@@ -35,7 +37,7 @@ def test_few_distinct_persons_fill_as_many_segments_as_they_can(spark, distinct)
     records = [(3, 1, float(2**power)) for power in range(distinct) for _ in range(1 + 20 * (power == 0))]
     records += [(1, 1, None), (1, 1, -1.0)]
     rfm = literal_rows(spark, records, "recency_days int, frequency long, monetary double")
-    segments = dict(rows(assign_segments(rfm).select("monetary", "segment").distinct()))
+    segments = dict(rows(assign_segments(rfm).rows.select("monetary", "segment").distinct()))
     assert (segments.pop(None), segments.pop(-1.0)) == (None, None)
     assert set(segments.values()) == set(range(1, min(distinct, 5) + 1))
 
@@ -55,6 +57,7 @@ def test_predictions_rank_and_match_the_held_out_orders(spark, sample_data, stor
     quality = by_key(store.published()["quality"], "predictor")
     assert (quality["model"].area_under_roc, quality["constant"].area_under_roc) == pytest.approx((area, 0.5), abs=1e-3)
     assert quality["model"].log_loss < quality["constant"].log_loss
+    assert 0 < store.current().notes["iterations"] < classifier.MAX_ITERATIONS
 
 
 def test_what_happens_after_a_purchase_does_not_change_its_risk_of_lateness(spark, sample_data):
