@@ -5,6 +5,8 @@ large share of all points. So no step gathers the points of a prefix in one task
 counted them first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from marketmill.functions.sql import as_rows, named, with_named
@@ -27,10 +29,10 @@ IN_COUNTRY = " AND ".join(
 SKETCH_ACCURACY = 500
 
 
-def clean_geolocation(raw: DataFrame) -> DataFrame:
+def clean_geolocation(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ZIP prefix with a point in the country: median coordinates, most frequent city and state."""
-    points = materialize(kept_points(raw))
-    places = exact_medians(points, [ZIP], [LAT, LNG]).join(_usual_names(points), ZIP, "left")
+    points, key = materialize(kept_points(raw)), [*within, ZIP]
+    places = exact_medians(points, key, [LAT, LNG]).join(_usual_names(points, key), key, "left")
     return with_named(places, **{ZIP: pad_zip(ZIP)})
 
 
@@ -67,9 +69,9 @@ def discarded_points(raw: DataFrame) -> DataFrame:
     )
 
 
-def _usual_names(points: DataFrame) -> DataFrame:
+def _usual_names(points: DataFrame, key: list[str]) -> DataFrame:
     """City and state are elected separately. Counting first means that each spelling is folded only once."""
-    spellings = points.groupBy(ZIP, CITY, STATE).count()
+    spellings = points.groupBy(*key, CITY, STATE).count()
     ballots = as_rows([{CITY: fold_text(CITY), STATE: "NULL"}, {CITY: "NULL", STATE: STATE}])
-    votes = spellings.selectExpr(ZIP, ballots, "count").groupBy(ZIP, CITY, STATE).agg(*named(votes="sum(count)"))
-    return votes.groupBy(ZIP).agg(*named(**{name: most_frequent(name, "votes") for name in (CITY, STATE)}))
+    votes = spellings.selectExpr(*key, ballots, "count").groupBy(*key, CITY, STATE).agg(*named(votes="sum(count)"))
+    return votes.groupBy(*key).agg(*named(**{name: most_frequent(name, "votes") for name in (CITY, STATE)}))

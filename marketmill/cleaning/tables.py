@@ -1,12 +1,15 @@
-"""One function per table, from its raw rows to its cleaned rows."""
+"""One function per table, from its raw rows to its cleaned rows.
 
-from collections.abc import Iterable
+Where a table holds several exports, `within` names the columns that tell them apart.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.cleaning.geolocation import clean_geolocation
 from marketmill.functions.numbers import nan_to_null
-from marketmill.functions.sql import any_of, named, with_named
+from marketmill.functions.sql import any_of, as_rows, literal, named, with_named
 from marketmill.functions.text import fold_text, pad_zip
 from marketmill.functions.times import known_before, parse_time
 from marketmill.model import (
@@ -14,6 +17,7 @@ from marketmill.model import (
     CARRIER,
     CATEGORY,
     DELIVERY,
+    ENGLISH_CATEGORY,
     ORDER_TIMES,
     RAW_SCHEMAS,
     RESPELT,
@@ -55,9 +59,9 @@ def clean_items(raw: DataFrame) -> DataFrame:
     return _with_times(raw, ["shipping_limit_date"])
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
+def clean_payments(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Flag payments without installments, and all payments of an order whose first one is missing."""
-    first_numbers = raw.groupBy("order_id").agg(*named(first_number="min(payment_sequential)"))
+    first_numbers = raw.groupBy(*within, "order_id").agg(*named(first_number="min(payment_sequential)"))
     # A window would gather a hot order in one task. With the rebalance, Spark can split this join on such
     # an order, and unlike a `lookup` it still drops the join for readers who do not use the flag.
     late_starters = first_numbers.where("first_number > 1").hint("rebalance")
@@ -65,16 +69,16 @@ def clean_payments(raw: DataFrame) -> DataFrame:
         flag_zero_installments="coalesce(payment_installments < 1, false)",
         flag_missing_first_payment="first_number IS NOT NULL",
     )
-    return raw.join(late_starters, "order_id", "left").select(*raw.columns, *flags)
+    return raw.join(late_starters, [*within, "order_id"], "left").select(*raw.columns, *flags)
 
 
-def clean_reviews(raw: DataFrame) -> DataFrame:
+def clean_reviews(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep the review of each order that was answered last. No answer time counts as later than any."""
     typed = with_named(
         _with_times(raw, [REVIEW_SENT, REVIEW_ANSWERED]),
         has_comment="review_comment_title IS NOT NULL OR review_comment_message IS NOT NULL",
     )
-    return first_per_key(typed, ["order_id"], f"{REVIEW_ANSWERED} DESC NULLS FIRST, review_id DESC")
+    return first_per_key(typed, [*within, "order_id"], f"{REVIEW_ANSWERED} DESC NULLS FIRST, review_id DESC")
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
@@ -118,6 +122,21 @@ def cleaned_tables(raw: Tables) -> Tables:
     return LazyTables(raw, lambda name: CLEANERS[name](raw[name]))
 
 
+def cleaned_separately(raw: Tables, exports: DataFrame) -> Tables:
+    """Like `cleaned_tables`, for tables that hold many exports. `exports` has one row with the key of each."""
+    within = exports.columns
+
+    def clean(name: str) -> DataFrame:
+        if name == "translation":
+            pairs = ({CATEGORY: literal(own), ENGLISH_CATEGORY: literal(en)} for own, en in MANUAL_TRANSLATIONS.items())
+            manual = exports.selectExpr("*", as_rows(pairs))
+            return raw[name].unionByName(manual.join(raw[name], [*within, CATEGORY], "left_anti"))
+        compares_rows = name in ("payments", "reviews", "geolocation")
+        return CLEANERS[name](raw[name], within) if compares_rows else CLEANERS[name](raw[name])
+
+    return LazyTables(raw, clean)
+
+
 def open_cleaned(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of a raw data folder, cleaned as they are read."""
     return cleaned_tables(raw_tables(spark, data_dir))

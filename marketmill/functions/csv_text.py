@@ -4,7 +4,10 @@ Fields are separated by commas and records by LF or CRLF. A field that starts wi
 quoted, doubles its own quotes and may span lines. Backslashes are ordinary characters.
 """
 
+from pyspark.sql import types as T
+
 from marketmill.functions.sql import Sql, literal
+from marketmill.functions.text import matches
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -15,6 +18,7 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _COMPLETE_FIELDS = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+'
 _ENDS_OPEN = rf'{_COMPLETE_FIELDS}"{_INSIDE_QUOTES}\z'
+_NUMBER = r"[+-]?+(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?+[0-9]++))?+"
 
 
 def utf8_text(content: Sql) -> Sql:
@@ -51,3 +55,22 @@ def ends_inside_quotes(text: Sql, starts_inside: bool = False) -> Sql:
     """Whether a quoted field is still open at the end of one record or line."""
     pattern = rf'\A{_INSIDE_QUOTES}(?:\z|"[^,]*+,{_ENDS_OPEN})' if starts_inside else rf"\A{_ENDS_OPEN}"
     return f"({text} RLIKE {literal(pattern)})"
+
+
+def exact_number(text: Sql, kind: T.NumericType) -> Sql:
+    """The number written in ASCII digits with optional sign, fraction and exponent; null for other text.
+
+    It is null too if an integer or decimal type cannot hold it exactly, where a cast would round.
+    """
+    is_number, name = matches(text, _NUMBER), kind.simpleString()
+    if isinstance(kind, T.DoubleType):
+        return f"IF({is_number}, try_cast({text} AS double), NULL)"
+    scale = kind.scale if isinstance(kind, T.DecimalType) else 0
+    is_plain = matches(text, "-?[0-9]++" + (rf"(?:\.[0-9]{{1,{scale}}})?" if scale else ""))
+    whole, fraction, exponent = (f"regexp_extract({text}, {literal(_NUMBER)}, {group})" for group in (1, 2, 3))
+    significant = f"length(trim(TRAILING '0' FROM concat({whole}, {fraction})))"
+    decimals = f"{significant} - length({whole}) - coalesce(try_cast({exponent} AS double), 0)"
+    return f"""CASE WHEN {is_plain} THEN try_cast({text} AS {name})
+                    WHEN NOT {is_number} THEN NULL
+                    WHEN {significant} = 0 THEN CAST(0 AS {name})
+                    WHEN {decimals} <= {scale} THEN try_cast(try_cast({text} AS decimal(38, {scale})) AS {name}) END"""

@@ -14,9 +14,10 @@ _ALREADY_FOLDED_OR_ONE_CHARACTER = r"(?s)[\p{ASCII}&&[^A-Z]]+|."
 
 
 def pad_zip(zip_code: Sql) -> Sql:
-    """A ZIP prefix as text with its leading zeros restored. Longer values are never cut."""
+    """A ZIP prefix as text with its leading zeros restored, after any sign. Longer values are never cut."""
     text = f"CAST({zip_code} AS string)"
-    return f"lpad({text}, greatest(length({text}), {ZIP_DIGITS}), '0')"
+    padded = f"lpad({text}, greatest(length({text}), {ZIP_DIGITS}), '0')"
+    return f"IF(startswith({text}, '-'), concat('-', replace({padded}, '-')), {padded})"
 
 
 def matches(text: Sql, pattern: str) -> Sql:

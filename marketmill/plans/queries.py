@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from marketmill.errors import DataError
 from marketmill.features.jobs import FEATURE_KEYS
 from marketmill.functions.sql import literal, named
-from marketmill.model import RESENT_ORDERS, TABLES
+from marketmill.model import DELIVERED_FILES, RESENT_ORDERS, TABLES
 from marketmill.operators.frames import no_rows, union_all
+from marketmill.plans.delivery_load import delivery_totals, load_deliveries
 from marketmill.plans.order_refresh import refresh_orders
 from marketmill.plans.snapshot import SnapshotRun, new_run_id
 from marketmill.quality.gates import FINDINGS
@@ -64,3 +65,9 @@ def failed_refresh_keeps_snapshot(spark: SparkSession, data_dir: str, output_dir
         F.lit(store.current().number).alias("current_snapshot"),
         store.published()["orders"].select(F.count("*")).scalar().alias("current_rows"),
     )
+
+
+def load_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Type, check, clean and store every delivered set of CSV files, and report each one's outcome and totals."""
+    store = Store.at(spark, output_dir, "delivered-tables")
+    return delivery_totals(load_deliveries(read_table(spark, data_dir, DELIVERED_FILES), store))

@@ -12,12 +12,11 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
-from marketmill.cleaning.jobs import store_cleaned
+from marketmill.cleaning.tables import cleaned_tables
 from marketmill.errors import RunConflict
 from marketmill.features.jobs import store_features
 from marketmill.quality import rulebook
-from marketmill.quality.findings import require
-from marketmill.quality.gates import run_gate
+from marketmill.quality.gates import require_deferred, run_gate
 from marketmill.reports.export import ReportData, export_reports
 from marketmill.reports.population import ALL_ORDERS
 from marketmill.session import concurrently
@@ -99,21 +98,19 @@ class SnapshotRun:
         elif self._is_finished(stage) or (stage == "warehouse" and not self.with_warehouse):
             return
         elif stage == "raw_gate":
-            run_gate(self._output("raw"), store, cleaned=False).enforce()
+            run_gate(self._output("raw"), store, cleaned=False, for_later=rulebook.parsable_times()).enforce()
         elif stage == "clean":
-            store_cleaned(self._output("raw"), store)
+            require_deferred(self.store("raw_gate"))
+            store.replace(cleaned_tables(self._output("raw")))
         elif stage == "clean_gate":
-            run_gate(self._output("clean"), store, cleaned=True).enforce()
+            run_gate(self._output("clean"), store, cleaned=True, for_later=rulebook.EXTRA_CONSTRAINTS).enforce()
         elif stage == "analytical":
             store_features(self._output("clean"), store, gated=True)
         elif stage == "warehouse":
-            clean = self._output("clean")
-            require(clean, rulebook.EXTRA_CONSTRAINTS)
-            refresh_star(clean, store)
+            require_deferred(self.store("clean_gate"))
+            refresh_star(self._output("clean"), store)
         else:
-            clean, features = self._output("clean"), self._output("analytical")
-            data = ReportData(features["orders"], clean["items"], features["products"], clean["sellers"])
-            export_reports(data, ALL_ORDERS, store)
+            export_reports(ReportData.of_steps(self._output("clean"), self._output("analytical")), ALL_ORDERS, store)
         log.info("Run %s has finished stage %s", self.run_id, stage)
 
     def _output(self, stage: str) -> Tables:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from marketmill.errors import DataError
 from marketmill.functions.numbers import count_sum, nan_to_null, percent
@@ -28,14 +29,18 @@ FINDINGS_SCHEMA = (
 )
 
 
-def count_violations(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
-    """One row per rule, kept or broken: the `FINDING_COLUMNS`, `message`, `parent_table` and `row_count`."""
-    return as_findings(union_all(build() for build in _passes(tables, rules)), "parent_table", "row_count")
+def count_violations(tables: Tables, rules: Iterable[Rule], within: Sequence[str] = ()) -> DataFrame:
+    """One row per rule, kept or broken: the `FINDING_COLUMNS`, `message`, `parent_table` and `row_count`.
+
+    With `within`, rows that differ in those columns are separate exports, each with findings of its own.
+    """
+    counts = union_all(build() for build in _passes(tables, rules, within))
+    return as_findings(counts, "parent_table", "row_count", *within)
 
 
-def find_violations(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
+def find_violations(tables: Tables, rules: Iterable[Rule], within: Sequence[str] = ()) -> DataFrame:
     """Like `count_violations`, but only the rules that at least one row breaks."""
-    return count_violations(tables, rules).where("finding_count > 0")
+    return count_violations(tables, rules, within).where("finding_count > 0")
 
 
 def list_violations(tables: Tables, rules: Sequence[Rule]) -> list[Row]:
@@ -82,7 +87,7 @@ def _side_by_side(tables: Tables, rules: Sequence[Rule]) -> list[Row]:
     return [row for found in concurrently(tables[rules[0].table].sparkSession, jobs).values() for row in found]
 
 
-def _passes(tables: Tables, rules: Iterable[Rule]) -> list[Callable[[], DataFrame]]:
+def _passes(tables: Tables, rules: Iterable[Rule], within: Sequence[str] = ()) -> list[Callable[[], DataFrame]]:
     """A builder for each scan and each census."""
     known = LazyTables(tables, lambda name: nan_to_null(tables[name]))
     shared = defaultdict(list)
@@ -91,15 +96,15 @@ def _passes(tables: Tables, rules: Iterable[Rule]) -> list[Callable[[], DataFram
             shared[_census, (rule.parent or rule.key).columns].append(rule)
         else:
             shared[_scan, rule.table].append(rule)
-    return [partial(count, known, sharing) for (count, _), sharing in shared.items()]
+    return [partial(count, known, sharing, within) for (count, _), sharing in shared.items()]
 
 
-def _scan(tables: Tables, rules: Sequence[RowRule]) -> DataFrame:
+def _scan(tables: Tables, rules: Sequence[RowRule], within: Sequence[str]) -> DataFrame:
     counts = as_rows(_counted(rule, f"count_if({rule.broken})", "count(*)") for rule in rules)
-    return tables[rules[0].table].selectExpr(counts)
+    return tables[rules[0].table].groupBy(*within).agg(F.expr(counts))
 
 
-def _census(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
+def _census(tables: Tables, rules: Sequence[KeyRule], within: Sequence[str]) -> DataFrame:
     keys = dict.fromkeys(key for rule in rules for key in (rule.key, rule.parent) if key)
     tallies = {key: f"rows_{number}" for number, key in enumerate(keys)}
     values = [f"value_{number}" for number in range(len(rules[0].key.columns))]
@@ -107,10 +112,11 @@ def _census(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
         tables[key.table].selectExpr(
             *[f"{identifier(column)} AS {value}" for column, value in zip(key.columns, values, strict=True)],
             f"{number} AS source",
+            *within,
         )
         for number, key in enumerate(keys)
     )
-    census = sightings.groupBy(*values).agg(
+    census = sightings.groupBy(*within, *values).agg(
         *named(**{tally: f"count_if(source = {number})" for number, tally in enumerate(tallies.values())})
     )
 
@@ -121,7 +127,7 @@ def _census(tables: Tables, rules: Sequence[KeyRule]) -> DataFrame:
         orphans = f"IF({tallies[rule.parent]} = 0 AND value_0 IS NOT NULL, {own}, 0)"
         return _counted(rule, count_sum(orphans), count_sum(own), source_name(rule.parent.table))
 
-    return census.selectExpr(as_rows(map(violations, rules)))
+    return census.groupBy(*within).agg(F.expr(as_rows(map(violations, rules))))
 
 
 def _counted(rule: Rule, violations: Sql, rows: Sql, parent_table: str | None = None) -> dict[str, Sql]:

@@ -1,18 +1,20 @@
 """The two quality gates of a batch run: one before cleaning and one after."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from marketmill.errors import DataError
 from marketmill.model import CLEAN_SCHEMAS, RAW_SCHEMAS
 from marketmill.operators.frames import literal_rows
 from marketmill.quality import rulebook
 from marketmill.quality.findings import FINDINGS_SCHEMA, list_violations, require_no_errors
-from marketmill.quality.rules import ERROR
+from marketmill.quality.rules import ERROR, Rule
 from marketmill.sources.store import Store
 from marketmill.sources.tables import Tables, require_columns
 
-FINDINGS = "findings"
+FINDINGS, DEFERRED = "findings", "deferred"
 
 
 @dataclass(frozen=True)
@@ -27,10 +29,21 @@ class Verdict:
             require_no_errors(self.findings.collect())
 
 
-def run_gate(tables: Tables, store: Store, cleaned: bool) -> Verdict:
-    """Check the nine raw or cleaned tables, and store the findings whatever they are."""
+def run_gate(tables: Tables, store: Store, cleaned: bool, for_later: Sequence[Rule] = ()) -> Verdict:
+    """Check the nine raw or cleaned tables, and store the findings whatever they are.
+
+    Rules `for_later` share the gate's scans but are no part of its verdict; see `require_deferred`.
+    """
     require_columns(tables, CLEAN_SCHEMAS if cleaned else RAW_SCHEMAS, typed=cleaned)
-    found = list_violations(tables, rulebook.gate_rules(cleaned))
+    rules = [*rulebook.gate_rules(cleaned), *(replace(rule, severity=DEFERRED) for rule in for_later)]
+    found = list_violations(tables, rules)
     passed = all(finding.severity != ERROR for finding in found)
-    findings = literal_rows(store.spark, found, FINDINGS_SCHEMA)
-    return Verdict(store.replace({FINDINGS: findings}, passed=passed)[FINDINGS], passed)
+    findings = literal_rows(store.spark, [row for row in found if row.severity != DEFERRED], FINDINGS_SCHEMA)
+    deferred = sorted(row.message for row in found if row.severity == DEFERRED)
+    return Verdict(store.replace({FINDINGS: findings}, passed=passed, deferred=deferred)[FINDINGS], passed)
+
+
+def require_deferred(store: Store) -> None:
+    """Raise if the gate that wrote to this store found one of its rules `for_later` broken."""
+    if messages := store.current().notes[DEFERRED]:
+        raise DataError("; ".join(messages))

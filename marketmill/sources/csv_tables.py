@@ -2,7 +2,8 @@
 
 Spark's reader repairs too much: it replaces bytes that are not UTF-8, and closes a quote that a
 cut-off file has left open. So the lines are inspected first. That pass also finds out whether any
-field spans lines. If none does, Spark may split a single large file among many tasks.
+field spans lines. If none does, Spark's reader splits a large file among many tasks. Otherwise it would
+need one task for the whole file, so the records are put together from the lines here, block by block.
 """
 
 import csv
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from marketmill.errors import SourceError
-from marketmill.functions.csv_text import csv_fields, ends_inside_quotes, has_quotes
+from marketmill.functions.csv_text import csv_fields, csv_value, ends_inside_quotes, exact_number, has_quotes
 from marketmill.functions.numbers import nan_to_null
-from marketmill.functions.sql import any_of, identifier, named, with_named
+from marketmill.functions.sql import Sql, any_of, identifier, literal, named, with_named
 from marketmill.model import TEXT, schema
+from marketmill.sources.scratch import materialize
 from marketmill.sources.verified import CSV_DIALECT
 
 # Spark puts a record here, as it was written, if it has more or fewer fields than the header.
@@ -38,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, declared: T.StructType | None) -> C
     """Open a file, or a folder of files with equal headers. Without a declared schema, all columns are text.
 
     Columns are matched by name, in any order. Empty fields, NaN and the fields that a short record
-    lacks are null; all other text is kept exactly.
+    lacks are null; all other text is kept exactly. Numbers are never rounded to fit their column.
     """
     lines = spark.read.text(path, lineSep="\n")
     first = lines.where(r"value NOT IN ('', '\r')").first()
@@ -50,8 +52,9 @@ def read_csv(spark: SparkSession, path: str, declared: T.StructType | None) -> C
     if absent := [name for name in declared.names if header.count(name) != 1]:
         raise SourceError(f"lacks or repeats the columns {', '.join(absent)}")
 
-    text = _read_fields(spark, path, header, spans_lines, crlf=first.value.endswith("\r"))
-    typed = {field.name: f"try_cast({identifier(field.name)} AS {field.dataType.simpleString()})" for field in declared}
+    crlf = first.value.endswith("\r")
+    text = _spanning_fields(lines, header) if spans_lines else _read_fields(spark, path, header, crlf)
+    typed = {field.name: _converted(identifier(field.name), field.dataType) for field in declared}
     mistyped = any_of(f"{identifier(name)} IS NOT NULL AND {value} IS NULL" for name, value in typed.items())
     judged = text.select(*named(**typed, _mistyped=mistyped, _too_long=f"size({csv_fields(_UNEVEN)}) > {len(header)}"))
     counts = {
@@ -63,9 +66,15 @@ def read_csv(spark: SparkSession, path: str, declared: T.StructType | None) -> C
     return CsvTable(nan_to_null(rows), bad_records)
 
 
-def _read_fields(spark: SparkSession, path: str, header: list[str], spans_lines: bool, crlf: bool) -> DataFrame:
-    """All fields as text. Records always end at LF, because Spark would turn a quoted CRLF into LF otherwise."""
-    options = {**CSV_DIALECT, "multiLine": spans_lines, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN}
+def _converted(text: Sql, kind: T.DataType) -> Sql:
+    if isinstance(kind, (T.IntegralType, T.DecimalType)):
+        return exact_number(f"trim({text})", kind)
+    return f"try_cast({text} AS {kind.simpleString()})"
+
+
+def _read_fields(spark: SparkSession, path: str, header: list[str], crlf: bool) -> DataFrame:
+    """All fields as text, where each line is a record. Lines end at LF only, so that a bare CR stays data."""
+    options = {**CSV_DIALECT, "multiLine": False, "enforceSchema": False, "columnNameOfCorruptRecord": _UNEVEN}
     as_written = spark.read.options(**options).csv(path).columns if crlf else header
     fields = spark.read.options(**options).csv(path, schema(**dict.fromkeys([*as_written, _UNEVEN], TEXT)))
     if not crlf:
@@ -75,13 +84,58 @@ def _read_fields(spark: SparkSession, path: str, header: list[str], spans_lines:
     return with_named(records, **{header[-1]: without_cr})
 
 
+def _spanning_fields(lines: DataFrame, header: list[str]) -> DataFrame:
+    """All fields as text, where a record may take several lines."""
+    records = with_named(_records(materialize(_marked(lines))), record=r"regexp_replace(record, r'\r\z', '')")
+    split = with_named(records, fields=csv_fields("record"))
+    names = f"transform(fields, field -> coalesce({csv_value('field')}, ''))"
+    if not split.where(f"number = 1 AND {names} != array({', '.join(map(literal, header))})").isEmpty():
+        raise SourceError("has files with different headers")
+    values = {name: csv_value(f"get(fields, {place})") for place, name in enumerate(header)}
+    return split.where("number > 1").select(*named(**values, **{_UNEVEN: f"IF(size(fields) > {len(header)}, record, NULL)"}))
+
+
+def _records(marked: DataFrame) -> DataFrame:
+    """Each `record` with its `number` from 1 in its file. Empty lines between records are dropped.
+
+    A window over a file sees one row per block, and a window over a block sees that block's lines.
+    """
+    block = ["file", "block"]
+    blocks = _with_start(_in_sequence(marked, block, "line"), ["file"], "block", first="false")
+    entered = marked.join(blocks.select(*block, *named(block_inside="inside")), block)
+    lines = _with_start(entered, block, "line", first="block_inside").where(r"inside OR value NOT IN ('', '\r')")
+    begun = "count_if(NOT inside) OVER (PARTITION BY file, block ORDER BY line)"
+    lines = materialize(lines.select(*block, "line", "value", *named(is_whole="NOT (inside OR ends_open)", begun=begun)))
+    earlier = "sum(max(begun)) OVER (PARTITION BY file ORDER BY block) - max(begun)"
+    numbered = with_named(lines.join(lines.groupBy(*block).agg(*named(earlier=earlier)), block), number="earlier + begun")
+    pieces = named(record=r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
+    joined = numbered.where("NOT is_whole").groupBy("file", "number").agg(*pieces)
+    return numbered.where("is_whole").select("file", "number", *named(record="value")).unionByName(joined)
+
+
+def _with_start(pieces: DataFrame, whole: list[str], order: str, first: Sql) -> DataFrame:
+    """Add whether each piece starts `inside` quotes, given whether the `first` of its whole does."""
+    before = f"OVER (PARTITION BY {', '.join(whole)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    counted = with_named(pieces, flips=f"count_if(ends_open) {before}")
+    return with_named(counted, inside=f"(flips - coalesce(max(IF(settles, flips, NULL)) {before}, -int({first}))) % 2 = 1")
+
+
+def _marked(lines: DataFrame) -> DataFrame:
+    """Each line with its place, and with the flags that `_in_sequence` combines."""
+    place = named(file="_metadata.file_path", block="_metadata.file_block_start", line="monotonically_increasing_id()")
+    quoted = has_quotes("value")
+    opening = with_named(
+        lines.select("value", *place),
+        damaged="NOT is_valid_utf8(value)",
+        ends_open=f"{quoted} AND {ends_inside_quotes('value')}",
+    )
+    settles = f"{quoted} AND ends_open = {ends_inside_quotes('value', starts_inside=True)}"
+    return with_named(opening, settles=settles, spans_lines="ends_open")
+
+
 def _inspect_lines(lines: DataFrame) -> bool:
     """Raise if a file is not UTF-8 or ends inside quotes. Return whether a quoted field may span lines."""
-    place = named(file="_metadata.file_path", block="_metadata.file_block_start", line="monotonically_increasing_id()")
-    notable = lines.select("value", *place).where(f"{has_quotes('value')} OR NOT is_valid_utf8(value)")
-    opening = with_named(notable, damaged="NOT is_valid_utf8(value)", ends_open=ends_inside_quotes("value"))
-    settles = f"ends_open = {ends_inside_quotes('value', starts_inside=True)}"
-    blocks = _in_sequence(with_named(opening, settles=settles, spans_lines="ends_open"), ["file", "block"], "line")
+    blocks = _in_sequence(_marked(lines).where(f"{has_quotes('value')} OR damaged"), ["file", "block"], "line")
     files = _in_sequence(blocks, ["file"], "block")
     found = files.agg(*named(**{flag: f"bool_or({flag})" for flag in ("damaged", "ends_open", "spans_lines")})).first()
     if found.damaged or found.ends_open:

@@ -1,5 +1,7 @@
 """Checking and reading the small CSV files that shops deliver, held as one row of bytes per file."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -13,6 +15,9 @@ from marketmill.sources.scratch import materialize
 
 _EXPECTED_DATASETS = f"array({', '.join(map(literal, sorted(TABLES)))})"
 
+# The column names of one of the `split_files`.
+HEADER = f"transform({csv_fields('records[0]')}, field -> {csv_value('field')})"
+
 
 def split_files(files: DataFrame) -> DataFrame:
     """Add each file's `records`, header first, and the `fault` that makes it unreadable, if any."""
@@ -65,28 +70,28 @@ def faulty_deliveries(checked: DataFrame) -> DataFrame:
     return checked.where("fault IS NOT NULL").groupBy("delivery_id").agg(*summary)
 
 
-def read_records(split: DataFrame, declared: T.StructType) -> DataFrame:
+def read_records(split: DataFrame, declared: T.StructType, convert: Callable[[Sql, T.DataType], Sql]) -> DataFrame:
     """One typed row per record of the readable `split_files`, with its `record_number` from 1 in its file.
 
-    Fields fill the like-named columns, in any order. A value that does not fit its column becomes null
-    and sets `has_bad_value`; one bad score should not cost a shop its whole file.
+    Fields fill the like-named columns, in any order. A text that `convert` turns into null sets
+    `has_bad_value`.
     """
-    header = f"transform({csv_fields('records[0]')}, field -> {csv_value('field')})"
     places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in declared.names)
-    readable = with_named(split.where("fault IS NULL"), header=header)
+    readable = with_named(split.where("fault IS NULL"), header=HEADER)
     records = with_named(readable, places=f"array({places})").selectExpr(
         "delivery_id", "places", "posexplode(records) AS (record_number, record)"
     )
     fields = with_named(records.where("record_number > 0"), fields=csv_fields("record"))
     texts = {name: csv_value(f"get(fields, places[{number}])") for number, name in enumerate(declared.names)}
-    values = {field.name: _convert(identifier(field.name), field.dataType) for field in declared}
+    values = {field.name: convert(identifier(field.name), field.dataType) for field in declared}
     lost = any_of(f"{identifier(name)} IS NOT NULL AND {value} IS NULL" for name, value in values.items())
     return with_named(fields, **texts).select(
         "delivery_id", *named(record_number="bigint(record_number)", **values, has_bad_value=lost)
     )
 
 
-def _convert(text: Sql, kind: T.DataType) -> Sql:
+def lenient_value(text: Sql, kind: T.DataType) -> Sql:
+    """The text as a value of that type, or null: one bad score should not cost a shop its whole file."""
     if kind == TEXT:
         return text
     if kind == TIME:

@@ -1,6 +1,8 @@
 """Taking a raw snapshot of a batch export, with a manifest that ties the snapshot to its sources."""
 
+from collections import Counter
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,7 @@ from marketmill.operators.fingerprint import Fingerprint, fingerprint
 from marketmill.session import concurrently
 from marketmill.sources.csv_tables import CsvTable, read_csv
 from marketmill.sources.files import Folder
+from marketmill.sources.scratch import materialize
 from marketmill.sources.store import Store
 from marketmill.sources.tables import Tables, checked_raw_tables, table_path
 
@@ -29,35 +32,43 @@ class ParquetExport:
 
 
 class CsvExport:
-    """The nine tables as `NAME.csv`. Any other CSV file in the folder must be readable too."""
+    """The nine tables as CSV files or folders. Any other CSV file in the folder must be readable too.
 
-    def __init__(self, spark: SparkSession, path: str):
-        folder = Folder(spark, path)
+    `files` gives a table's name in the folder where that is not `NAME.csv`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, files: Mapping[str, str] | None = None):
+        folder, files = Folder(spark, path), {name: f"{name}.csv" for name in TABLES} | dict(files or {})
         if not folder.exists():
             raise SourceError(f"There is no folder {path}")
-        present = [name.removesuffix(".csv") for name in folder.names() if name.endswith(".csv")]
-        self.paths = [folder / f"{name}.csv" for name in present]
-        self._faults = [f"{name}.csv is missing" for name in TABLES if name not in present]
-
-        def try_to_open(name: str) -> CsvTable | None:
+        if unknown := files.keys() - TABLES.keys():
+            raise SourceError(f"There is no table {', '.join(sorted(unknown))}; choose from {', '.join(TABLES)}")
+        schemas = {file: None for file in folder.names() if file.endswith(".csv")}
+        schemas |= {file: RAW_SCHEMAS[name] for name, file in files.items() if folder.exists(file)}
+        self.paths = [folder / file for file in schemas]
+        self._faults = [f"{file} is missing" for file in files.values() if file not in schemas]
+        self._faults += [f"{file} is given for two tables" for file, uses in Counter(files.values()).items() if uses > 1]
+
+        def try_to_open(file: str) -> CsvTable | None:
             try:
-                return read_csv(spark, folder / f"{name}.csv", RAW_SCHEMAS.get(name))
+                return read_csv(spark, folder / file, schemas[file])
             except SourceError as error:
-                self._faults.append(f"{name}.csv {error}")
+                self._faults.append(f"{file} {error}")
                 return None
 
-        opened = concurrently(spark, {name: partial(try_to_open, name) for name in present})
-        self._opened = {name: table for name, table in opened.items() if table}
-        self.tables = {name: self._opened[name].rows for name in TABLES if not self._faults}
+        opened = concurrently(spark, {file: partial(try_to_open, file) for file in schemas})
+        self._opened = {file: table for file, table in opened.items() if table}
+        self._handed_out = {} if self._faults else files
+        self.tables = {name: self._opened[file].rows for name, file in self._handed_out.items()}
         if self._faults:
             self.require_sound()
 
     def require_sound(self) -> None:
         """Raise one error that lists all missing and unreadable files. `tables` must have been read by now."""
-        for name, table in self._opened.items():
-            if name not in self.tables:
+        for file, table in self._opened.items():
+            if file not in self._handed_out.values():
                 fingerprint(table.rows)
-        bad_records = [f"{name}.csv: {fault}" for name, table in self._opened.items() for fault in table.faults()]
+        bad_records = [f"{file}: {fault}" for file, table in self._opened.items() for fault in table.faults()]
         if self._faults or bad_records:
             raise SourceError("; ".join(sorted([*self._faults, *bad_records])))
 
@@ -65,6 +76,24 @@ class CsvExport:
 EXPORT_FORMATS = {"parquet": ParquetExport, "csv": CsvExport}
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a raw export is, and in which of the EXPORT_FORMATS. `files` maps tables to the names of CSV files."""
+
+    path: str
+    file_format: str = "parquet"
+    files: Mapping[str, str] = field(default_factory=dict)
+
+    def open(self, spark: SparkSession) -> Tables:
+        """The nine tables, fit to be read many times. CSV is parsed and checked once, here."""
+        if self.file_format == "parquet":
+            return ParquetExport(spark, self.path).tables
+        export = CsvExport(spark, self.path, self.files)
+        tables = concurrently(spark, {name: partial(materialize, rows) for name, rows in export.tables.items()})
+        export.require_sound()
+        return tables
+
+
 def ingest(source_dir: str, source_format: str, store: Store) -> Tables:
     """Copy the nine source tables into `store`, verified, with a manifest of their fingerprints.
 

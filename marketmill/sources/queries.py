@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.model import DELIVERED_FILES, INT, TEXT, TIME, schema
-from marketmill.sources.deliveries import check_deliveries, faulty_deliveries, read_records, split_files
+from marketmill.sources.deliveries import check_deliveries, faulty_deliveries, lenient_value, read_records, split_files
 from marketmill.sources.store import Store
 from marketmill.sources.tables import read_table
 
@@ -41,4 +41,4 @@ def csv_reviews_read(spark: SparkSession, data_dir: str, output_dir: str | None
     store.replace({"unreadable_files": unreadable})
     if count := store.current().row_count("unreadable_files"):
         log.warning("%d review files are unreadable; their faults are listed in %s", count, store.folder.path)
-    return read_records(files, DELIVERED_REVIEWS)
+    return read_records(files, DELIVERED_REVIEWS, lenient_value)

@@ -5,32 +5,27 @@ import io
 import random
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketmill.errors import RunConflict, SourceError
-from marketmill.model import DELIVERED_FILES, INT, RAW_SCHEMAS, TEXT, schema
+from marketmill.model import DELIVERED_FILES, INT, MONEY, RAW_SCHEMAS, TEXT, schema
 from marketmill.session import session_settings
 from marketmill.sources import exports
 from marketmill.sources.csv_tables import read_csv
-from marketmill.sources.deliveries import read_records, split_files
+from marketmill.sources.deliveries import lenient_value, read_records, split_files
 from marketmill.sources.exports import ingest
 from marketmill.sources.queries import DELIVERED_REVIEWS, csv_delivery_check, csv_reviews_read
 from marketmill.sources.tables import table_path
 from tests import market
-from tests.support import by_key, files_below, in_order, rows
+from tests.support import as_csv, by_key, files_below, in_order, rows
 
 THREE_TEXTS = schema(a=TEXT, b=TEXT, c=TEXT)
 
 
-def as_csv(records, line_end="\n", **dialect) -> bytes:
-    text = io.StringIO()
-    csv.writer(text, lineterminator=line_end, **dialect).writerows(records)
-    return text.getvalue().encode()
-
-
 def odd_records(count: int) -> list[tuple]:
     draw = random.Random(3)
     pieces = ["a", " ", ",", '"', '"', "\\", "\n", "\r\n", "é😀", "#", "\t", "NaN", "\rx", "\0", "\u2028"]
@@ -62,7 +57,7 @@ def test_odd_text_survives_both_readers(spark, tmp_path, line_end, quoting):
     assert rows(table.rows) == in_order(records)
     assert table.faults() == []
     expected = [(0, number, *record, False) for number, record in enumerate(records, 1)]
-    assert rows(read_records(delivered(spark, content), THREE_TEXTS)) == expected
+    assert rows(read_records(delivered(spark, content), THREE_TEXTS, lenient_value)) == expected
 
 
 @pytest.mark.parametrize(
@@ -97,6 +92,15 @@ def test_a_value_of_the_wrong_type_is_a_fault_of_a_dataset(spark, tmp_path):
     assert table.faults() == ["1 records hold a value that does not fit its column"]
 
 
+def test_money_is_never_rounded(spark, tmp_path):
+    exact = ["1.5", "1.500", "+.5", "-7.", "125e-2", "1200E-4", "0e-999999999999", "9999999999999999.99"]
+    lossy = ["1.005", "0.004", "125e-3", "1e16", "1e999999999999", "1." + "0" * 50 + "1", ".", "1e", "١"]
+    (tmp_path / "t.csv").write_bytes(as_csv([("n", "amount"), *enumerate(exact + lossy)]))
+    table = read_csv(spark, str(tmp_path / "t.csv"), schema(n=INT, amount=MONEY))
+    assert [amount for _, amount in rows(table.rows)] == [*map(Decimal, exact), *[None] * len(lossy)]
+    assert table.faults() == [f"{len(lossy)} records hold a value that does not fit its column"]
+
+
 def test_ingestion_keeps_every_row_and_is_bound_to_its_sources(csv_dir, store):
     sources = files_below(csv_dir)
     snapshot = ingest(str(csv_dir), "csv", store)
@@ -175,17 +179,21 @@ def test_delivered_reviews_agree_with_the_standard_library(spark, sample_data, s
     assert {row.delivery_id for row in store.published()["unreadable_files"].collect()} == unreadable != set()
 
 
-def test_a_large_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path):
+def test_a_large_file_is_split_among_tasks_even_if_a_field_spans_lines(spark, tmp_path):
     def read(name: str, content: bytes):
         (tmp_path / name).write_bytes(content)
         return read_csv(spark, str(tmp_path / name), THREE_TEXTS).rows
 
     flat = as_csv(["abc", *((number, 'a,"b"', "x\ry") for number in range(2000))])
     spanning = flat + as_csv([(1, 2, 'a,""\n' * 3000)])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, small_tasks):
         summary = read("flat.csv", flat).selectExpr("c", "spark_partition_id() AS task").groupBy("c")
         ((text, count, last_task),) = summary.agg(F.count("*"), F.max("task")).collect()
         assert (text, count) == ("x\ry", 2000) and last_task > 5
-        assert read("spanning.csv", spanning).count() == 2001
+        parsed = read("spanning.csv", spanning + as_csv(odd_records(3000)))
+        expected = [*((str(n), 'a,"b"', "x\ry") for n in range(2000)), ("1", "2", 'a,""\n' * 3000), *odd_records(3000)]
+        assert rows(parsed) == in_order(expected)
+        assert parsed.selectExpr("spark_partition_id()").distinct().count() > 3
         with pytest.raises(SourceError, match="ends inside"):
             read("cut.csv", spanning[:-2])

@@ -35,6 +35,7 @@ def test_literals_keep_any_text(evaluate):
 
 def test_zips_are_padded_but_never_cut(evaluate):
     assert evaluate(pad_zip("x"), [0, 123, 123456, None], "x bigint") == ["00000", "00123", "123456", None]
+    assert evaluate(pad_zip("x"), [-5, -12345], "x bigint") == ["-0005", "-12345"]
 
 
 def test_folding_agrees_with_unicode_normalisation_on_every_character(evaluate):

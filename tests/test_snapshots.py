@@ -69,6 +69,20 @@ def test_a_failed_gate_keeps_the_last_snapshot_and_its_own_findings(snapshots, t
     assert snapshots.current().notes["run_id"] == "resumed"
 
 
+@pytest.mark.parametrize(
+    ("unit", "fault", "stage"),
+    [
+        (market.item("slow", 2, "kite", "north", None, None, deadline="soon"), "unparsable_time", "clean"),
+        (market.item("slow", 0, "kite", "north", None, None), "order_item_id", "warehouse"),
+    ],
+)
+def test_rules_that_share_a_gates_scan_stop_their_own_stage(store, tmp_path, unit, fault, stage):
+    run = SnapshotRun(store, market.write({**market.sound(), "items": [unit]}, tmp_path / "raw"), "faulty")
+    with pytest.raises(DataError, match=fault):
+        run.run()
+    assert run.finished_stages() == list(STAGES[: STAGES.index(stage)])
+
+
 @pytest.mark.parametrize("run_id", ["", "..", "../elsewhere", "a/b", "_hidden", "a*"])
 def test_a_run_id_must_be_a_plain_folder_name(store, sound_dir, run_id):
     with pytest.raises(ValueError):
