@@ -7,16 +7,20 @@ from marketmill.functions.numbers import as_money, count_sum, money_mean, money_
 from marketmill.functions.sql import named, with_named
 from marketmill.functions.times import elapsed_days
 from marketmill.model import PERSON, PURCHASE
+from marketmill.operators.cardinality import require_lookup_keys
 from marketmill.operators.ordering import running_sums
 from marketmill.sources.scratch import materialize
 from marketmill.sources.tables import Tables
 
 
-def customer_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_features(orders: DataFrame, customers: DataFrame, guarded: bool = False) -> DataFrame:
     """One row per person in `customers`, over their rows in the order metrics or order features.
 
     Someone without orders has spent 0. Someone whose payments are all unknown has an unknown spend.
+    If `guarded`, a null or repeated order or customer id raises DataError first.
     """
+    if guarded:
+        require_lookup_keys(orders=(orders, "order_id"), customers=(customers, "customer_id"))
     # Customer records enter the same aggregate as rows without measures, which saves a shuffle and a join.
     purchases = with_named(orders.where(f"{PERSON} IS NOT NULL"), is_order="true")
     rows = purchases.unionByName(customers.select(PERSON), allowMissingColumns=True)

@@ -12,6 +12,7 @@ from marketmill.functions.numbers import as_money, money_mean, money_sum, null_c
 from marketmill.functions.sql import identifier, named, with_named
 from marketmill.functions.times import calendar_days, day_of, elapsed_days
 from marketmill.model import APPROVAL, CARRIER, CATEGORY, DELIVERY, ESTIMATE, PURCHASE
+from marketmill.operators.cardinality import require_lookup_keys
 from marketmill.operators.frames import fill_counts
 from marketmill.operators.joins import lookup
 from marketmill.sources.tables import Tables
@@ -65,8 +66,14 @@ def order_metrics(clean: Tables) -> DataFrame:
     return orders_with(clean, "customers", "items", "payments", "reviews")
 
 
-def order_features(clean: Tables) -> DataFrame:
-    """Every order, with its customer, basket, payments, review, durations and place in the calendar."""
+def order_features(clean: Tables, guarded: bool = False) -> DataFrame:
+    """Every order, with its customer, basket, payments, review, durations and place in the calendar.
+
+    If `guarded`, a null or repeated key in a table that is looked up raises DataError first.
+    """
+    if guarded:
+        keys = {"customers": "customer_id", "products": "product_id", "reviews": "order_id"}
+        require_lookup_keys(**{name: (clean[name], key) for name, key in keys.items()})
     baskets, payments = _baskets(clean["items"], clean["products"]), _payment_summaries(clean["payments"])
     reviews = clean["reviews"].selectExpr("order_id", "review_score", "has_comment", "true AS reviewed")
     joined = lookup(clean["orders"], clean["customers"], "customer_id")

@@ -5,21 +5,27 @@ from pyspark.sql import DataFrame
 from marketmill.functions.numbers import as_money, count_sum, money_sum, ratio
 from marketmill.functions.sql import named, with_named
 from marketmill.model import CATEGORY, ENGLISH_CATEGORY, PERSON
+from marketmill.operators.cardinality import require_lookup_keys
 from marketmill.operators.frames import fill_counts
 from marketmill.operators.joins import lookup
 from marketmill.sources.tables import Tables
 
 
-def catalogue(clean: Tables) -> DataFrame:
+def catalogue(clean: Tables, guarded: bool = False) -> DataFrame:
     """The cleaned products with the English name of their category, null where there is none."""
+    if guarded:
+        require_lookup_keys(translation=(clean["translation"], CATEGORY))
     return lookup(clean["products"], clean["translation"], CATEGORY)
 
 
-def product_features(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+def product_features(products: DataFrame, items: DataFrame, orders: DataFrame, guarded: bool = False) -> DataFrame:
     """The `catalogue` with sales and ratings, from items whose order is in the order features.
 
     An unsold product has earned 0. A sold one whose prices are all unknown has an unknown revenue.
+    If `guarded`, a null or repeated product or order id raises DataError first.
     """
+    if guarded:
+        require_lookup_keys(products=(products, "product_id"), orders=(orders, "order_id"))
     sales = _sales(lookup(items, orders.select("order_id", PERSON, "review_score"), "order_id", "inner"))
     flagged = with_named(products, flag_missing_category_translation=f"{ENGLISH_CATEGORY} IS NULL")
     counts = ["units_sold", *(name for name in sales.columns if name.endswith("_count"))]

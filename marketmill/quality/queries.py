@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.cleaning.tables import cleaned_tables, open_cleaned
-from marketmill.model import RESENT_ORDERS, TABLES
+from marketmill.model import RESENT_ORDERS, TABLES, source_name
+from marketmill.operators.cardinality import join_cardinality
 from marketmill.operators.compare import compare_by_key
-from marketmill.operators.frames import literal_rows
+from marketmill.operators.frames import literal_rows, union_all
 from marketmill.operators.grouping import most_frequent
 from marketmill.operators.ordering import first_rows
 from marketmill.quality import anomalies, rulebook
@@ -105,6 +106,17 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_violations(raw, rulebook.COVERAGE).select(*FINDING_COLUMNS, "parent_table")
 
 
+def check_join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For eight common left joins of raw tables: their exact size, and whether the right side is a safe lookup."""
+    raw = raw_tables(spark, data_dir, WITH_RESENT_ORDERS)
+    return union_all(
+        join_cardinality(raw[left], left_key, raw[right], right_key).select(
+            F.lit(source_name(left)).alias("left_table"), F.lit(source_name(right)).alias("right_table"), "*"
+        )
+        for left, left_key, right, right_key in rulebook.COMMON_JOINS
+    )
+
+
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ZIP prefixes, times and measures are stored as what they are, and how many rows would not convert."""
     stored = tables_as_stored(spark, data_dir, dict.fromkeys(table for table, _ in rulebook.EXPECTED_TYPES))

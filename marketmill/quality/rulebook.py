@@ -161,3 +161,13 @@ MEASURED_COLUMNS = {
     "payments": ("payment_value",),
     "products": ("product_weight_g",),
 }
+
+# Left joins that people make on the raw tables: left table and key, then right table and key.
+COMMON_JOINS = (
+    ("orders", "customer_id", "customers", "customer_id"),
+    ("orders", "order_id", "reviews", "order_id"),
+    ("items", "product_id", "products", "product_id"),
+    *(("items", "order_id", right, "order_id") for right in (*ORDER_EXPORTS, "payments")),
+    ("products", CATEGORY, "translation", CATEGORY),
+    ("customers", _ZIP_COLUMNS["customers"], "geolocation", _ZIP_COLUMNS["geolocation"]),
+)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketmill.errors import DataError, SourceError
 from marketmill.features import jobs, queries
+from marketmill.features.customers import customer_features
 from marketmill.features.orders import order_features
 from marketmill.features.products import catalogue, product_features
 from marketmill.functions.sql import with_named
@@ -104,3 +105,16 @@ def test_the_order_sequence_is_not_stored_if_a_link_is_broken(spark, tmp_path, s
 def test_sql_can_query_the_order_metrics_by_name(spark, sound_dir):
     queries.order_metrics(spark, sound_dir)
     assert spark.sql("SELECT order_id FROM order_metrics WHERE is_late").first()[0] == "slow"
+
+
+def test_guarded_builders_refuse_null_and_repeated_lookup_keys(clean):
+    orders, doubled = order_features(clean, guarded=True), {name: rows.union(rows) for name, rows in clean.items()}
+    unkeyed = with_named(clean["products"], product_id="nullif(product_id, 'idle')")
+    with pytest.raises(DataError, match="in customers.customer_id, products.product_id$"):
+        order_features({**clean, "customers": doubled["customers"], "products": unkeyed}, guarded=True)
+    with pytest.raises(DataError, match="in customers.customer_id$"):
+        customer_features(orders, doubled["customers"], guarded=True)
+    with pytest.raises(DataError, match="in translation.product_category_name$"):
+        catalogue(doubled, guarded=True)
+    with pytest.raises(DataError, match="in orders.order_id$"):
+        product_features(catalogue(clean), clean["items"], orders.union(orders), guarded=True)
