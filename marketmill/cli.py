@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,22 +13,24 @@ from marketmill.cleaning.jobs import compare_tables, store_cleaned
 from marketmill.errors import DataError, MarketmillError
 from marketmill.features.jobs import RECONCILIATION, store_features, store_order_sequence
 from marketmill.plans.snapshot import STAGES, SnapshotRun, new_run_id
+from marketmill.plans.store_sql import query_store
 from marketmill.quality.gates import run_gate
+from marketmill.quality.rules import ERROR
 from marketmill.registry import all_queries
 from marketmill.reports.dashboard import PAGES, dashboard_page
 from marketmill.reports.export import ReportData, export_reports, report_sizes
 from marketmill.reports.population import Selection
 from marketmill.session import build_session
-from marketmill.sources.exports import EXPORT_FORMATS
+from marketmill.sources.expiry import expire
+from marketmill.sources.exports import EXPORT_FORMATS, Source
 from marketmill.sources.store import Store
-from marketmill.sources.tables import Tables, checked_raw_tables, layer
-from marketmill.streaming import consumer, counts, timeline
+from marketmill.sources.tables import Tables, layer
+from marketmill.streaming import consumer, counts, event_store, timeline
 from marketmill.streaming.producer import lifecycle_events, publish
 from marketmill.streaming.runner import StreamRun, Until
 from marketmill.streaming.topics import FolderTopic, KafkaTopic, Topic
 from marketmill.warehouse.parity import check_parity
-from marketmill.warehouse.relational import load_relational, register_views, with_views
-from marketmill.warehouse.schemas import RELATIONAL_SOURCES
+from marketmill.warehouse.relational import load_relational
 from marketmill.warehouse.star import refresh_star
 
 log = logging.getLogger(__name__)
@@ -40,20 +42,27 @@ STREAM_JOBS = {
     "counts": counts.COUNT_BY_TYPE,
     "daily-counts": counts.COUNT_BY_DAY,
     "timelines": timeline.MERGE_TIMELINES,
+    "all": event_store.KEEP_ALL,
 }
+GATE_QUERIES = ("raw_quality_gate", "clean_quality_gate")
 
 ARGUMENTS = {
     "source": {"help": "a folder of raw tables"},
     "clean": {"help": "the output of `clean`, or a folder of snapshots"},
     "snapshots": {"help": "a folder of snapshots"},
     "relational": {"help": "the output of `load`"},
-    "store": {"help": "the output of any batch job"},
+    "store": {"help": "the output of any job or stream"},
     "output": {"help": "the folder to publish into"},
     "topic": {"help": "a folder of messages or, with --kafka, the name of a topic"},
     "page": {"choices": PAGES},
     "statement": {"help": "Spark SQL"},
     "name": {"help": "see `queries`", "choices": all_queries(), "metavar": "name"},
     "--format": {"choices": EXPORT_FORMATS, "default": "parquet", "help": "of the raw tables"},
+    "--file": {"nargs": 2, "action": "append", "metavar": ("TABLE", "NAME"), "help": "a table's own CSV file name"},
+    "--features": {"metavar": "FOLDER", "help": "the output of `features`, where there is no snapshot"},
+    "--with-orders": {"action": "store_true", "help": "also write the selected orders"},
+    "--grace-hours": {"type": float, "default": 24, "help": "how long readers may go on with replaced tables"},
+    "--partitions": {"type": int, "help": "of a new folder topic; by default the number of shuffle partitions"},
     "--run-id": {"help": "give the id of an earlier run to resume it"},
     "--no-warehouse": {"action": "store_true", "help": "skip the relational tables and the star schema"},
     "--stop-after": {"choices": STAGES, "help": "pause after this stage"},
@@ -67,7 +76,7 @@ ARGUMENTS = {
     "--orders": {"metavar": "CLEAN", "help": "cleaned tables whose orders a new store of timelines starts from"},
     "--follow": {"action": "store_true", "help": "keep running once the topic is drained"},
     "--idle-seconds": {"type": float, "help": "with --follow, stop after this long without messages"},
-    "--max-messages": {"type": int, "help": "stop after the batch that reaches this many messages"},
+    "--max-messages": {"type": int, "help": "stop after exactly this many messages"},
     "--save": {"metavar": "FOLDER", "help": "also publish the whole result there"},
 }
 
@@ -83,17 +92,20 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Check the raw tables, store the findings, and fail on any error."""
-    verdict = run_gate(checked_raw_tables(spark, args.source), Store(spark, args.output), cleaned=False)
-    _show(verdict.findings.select("severity", "message"))
-    verdict.enforce()
+    _pass_gate(_raw(spark, args), Store(spark, args.output), cleaned=False)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the nine raw tables."""
-    raw = checked_raw_tables(spark, args.source)
+    raw = _raw(spark, args)
     _show(compare_tables(raw, store_cleaned(raw, Store(spark, args.output))))
 
 
+def clean_gate(spark: SparkSession, args: Namespace) -> None:
+    """Check the cleaned tables, store the findings, and fail on any error."""
+    _pass_gate(_published(spark, args.clean, "clean"), Store(spark, args.output), cleaned=True)
+
+
 def features(spark: SparkSession, args: Namespace) -> None:
     """Build and reconcile the order, person and product features."""
     _show(store_features(_published(spark, args.clean, "clean"), Store(spark, args.output))[RECONCILIATION])
@@ -124,63 +136,70 @@ def star(spark: SparkSession, args: Namespace) -> None:
 
 
 def reports(spark: SparkSession, args: Namespace) -> None:
-    """Write the ten business reports on the current snapshot as CSV."""
-    data, store = ReportData.published_in(Store(spark, args.snapshots)), Store(spark, args.output)
+    """Write the ten business reports as CSV."""
+    data, store = _report_data(spark, args), Store(spark, args.output)
     _show(report_sizes(export_reports(data, _selection(args), store)))
     print(*store.locations(), sep="\n")
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the tables behind one dashboard page as CSV."""
-    data, store = ReportData.published_in(Store(spark, args.snapshots)), Store(spark, args.output)
+    data, store = _report_data(spark, args), Store(spark, args.output)
     with store.replacing() as draft:
-        draft.write(dashboard_page(data, args.page, _selection(args)), "csv")
+        draft.write(dashboard_page(data, args.page, _selection(args), args.with_orders), "csv")
     print(*store.locations(), sep="\n")
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Query published tables with SQL. Relational tables come with their views."""
-    tables = Store(spark, args.store).published()
-    register_views(tables)
-    relational = layer(tables, "relational") or tables
-    if set(relational) == set(RELATIONAL_SOURCES):
-        register_views(with_views(spark, relational))
-    _deliver(spark.sql(args.statement), args.save)
+    """Query published tables with SQL. Relational tables and tables of events come with their views."""
+    _deliver(query_store(Store(spark, args.store), args.statement), args.save)
+
+
+def expired(spark: SparkSession, args: Namespace) -> None:
+    """List what no reader of a store needs any more, in an order in which it is safe to delete."""
+    for path in expire(Store(spark, args.store), timedelta(hours=args.grace_hours)).left:
+        print(path)
 
 
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Replay the cleaned orders as lifecycle events."""
     tables = _published(spark, args.clean, "clean")
-    print(publish(lifecycle_events(tables["orders"], tables["reviews"], args.limit), _topic(args)), "messages written")
+    events = lifecycle_events(tables["orders"], tables["reviews"], args.limit)
+    print(publish(events, _topic(args, args.partitions)), "messages written")
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Read order events into tables, going on from where the last run on this output has stopped."""
     store, until = Store(spark, args.output), Until(not args.follow, args.idle_seconds, args.max_messages)
-    if args.job == "timelines" and args.orders:
+    if args.job in ("timelines", "all") and args.orders:
         timeline.start_from_snapshot(_published(spark, args.orders, "clean")["orders"], store)
     print(dict(StreamRun(STREAM_JOBS[args.job], _topic(args), store, args.job, until).run()))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries on a folder of raw tables."""
-    _deliver(all_queries()[args.name](spark, args.source), args.save)
+    result = all_queries()[args.name](spark, args.source)
+    _deliver(result, args.save)
+    if args.name in GATE_QUERIES and not result.where(result["severity"] == ERROR).isEmpty():
+        raise DataError(f"{args.name} has found errors")
 
 
 _SELECTION = ("--status", "--first-day", "--last-day")
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     run: ("source", "snapshots", "--format", "--run-id", "--no-warehouse", "--stop-after"),
-    gate: ("source", "output"),
-    clean: ("source", "output"),
+    gate: ("source", "output", "--format", "--file"),
+    clean: ("source", "output", "--format", "--file"),
+    clean_gate: ("clean", "output"),
     features: ("clean", "output"),
     sequence: ("clean", "output"),
     load: ("clean", "output", "--replace"),
     parity: ("clean", "relational"),
     star: ("clean", "output"),
-    reports: ("snapshots", "output", *_SELECTION),
-    dashboard: ("snapshots", "page", "output", *_SELECTION),
+    reports: ("clean", "output", "--features", *_SELECTION),
+    dashboard: ("clean", "page", "output", "--features", "--with-orders", *_SELECTION),
     sql: ("store", "statement", "--save"),
-    produce: ("clean", "topic", "--kafka", "--limit"),
+    expired: ("store", "--grace-hours"),
+    produce: ("clean", "topic", "--kafka", "--limit", "--partitions"),
     consume: ("topic", "output", "--kafka", "--job", "--orders", "--follow", "--idle-seconds", "--max-messages"),
     query: ("name", "source", "--save"),
 }
@@ -207,7 +226,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in COMMANDS.items():
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for argument in arguments:
             options.add_argument(argument, **ARGUMENTS[argument])
@@ -221,12 +241,28 @@ def _published(spark: SparkSession, path: str, layer_name: str) -> Tables:
     return layer(tables, layer_name) or tables
 
 
+def _raw(spark: SparkSession, args: Namespace) -> Tables:
+    return Source(args.source, args.format, dict(args.file or ())).open(spark)
+
+
+def _pass_gate(tables: Tables, store: Store, cleaned: bool) -> None:
+    verdict = run_gate(tables, store, cleaned)
+    _show(verdict.findings.select("severity", "message"))
+    verdict.enforce()
+
+
+def _report_data(spark: SparkSession, args: Namespace) -> ReportData:
+    if not args.features:
+        return ReportData.published_in(Store(spark, args.clean))
+    return ReportData.of_steps(_published(spark, args.clean, "clean"), _published(spark, args.features, "analytical"))
+
+
 def _selection(args: Namespace) -> Selection:
     return Selection(args.status, args.first_day, args.last_day)
 
 
-def _topic(args: Namespace) -> Topic:
-    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+def _topic(args: Namespace, partitions: int | None = None) -> Topic:
+    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic, partitions=partitions)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

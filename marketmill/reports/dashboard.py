@@ -17,8 +17,8 @@ PAGES = {
 }
 
 
-def dashboard_page(data: ReportData, page: str, selection: Selection = DELIVERED) -> Tables:
-    """The tables of one of the `PAGES`, and the `selected_orders` behind them. One selection applies to all."""
+def dashboard_page(data: ReportData, page: str, selection: Selection = DELIVERED, with_orders: bool = False) -> Tables:
+    """The tables of one of the `PAGES` under one selection and, on request, the `selected_orders` behind them."""
     data = data.select(selection)
     reports = business_reports(data)
     charts = LazyTables.of(
@@ -28,7 +28,8 @@ def dashboard_page(data: ReportData, page: str, selection: Selection = DELIVERED
         review_scores=lambda: _frequencies(data.orders, "review_score", "order_count"),
         selected_orders=lambda: data.orders,
     )
-    return LazyTables([*PAGES[page], "selected_orders"], lambda name: (charts if name in charts else reports)[name])
+    names = [*PAGES[page], "selected_orders"] if with_orders else PAGES[page]
+    return LazyTables(names, lambda name: (charts if name in charts else reports)[name])
 
 
 def _frequencies(rows: DataFrame, value: str, count: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.errors import SourceError
 from marketmill.functions.numbers import as_money, money_sum
 from marketmill.functions.sql import literal, named
 from marketmill.model import PERSON
@@ -40,6 +41,9 @@ REPORT_KEYS = {
 # These are rankings instead, and start with the greatest value of a measure.
 RANKED_BY = {"category_sales": "item_revenue", "product_sales": "units", "seller_performance": "item_revenue"}
 
+# Only these grow with the data. The others have a row per month, category or the like, and one task sorts them.
+GROWING_REPORTS = ("product_sales", "seller_performance", "customer_rfm")
+
 
 @dataclass(frozen=True)
 class ReportData:
@@ -53,7 +57,18 @@ class ReportData:
     @classmethod
     def published_in(cls, snapshots: Store) -> "ReportData":
         """The tables of the last completely published snapshot."""
-        tables = snapshots.published()
+        return cls._among(snapshots.published())
+
+    @classmethod
+    def of_steps(cls, clean: Tables, features: Tables) -> "ReportData":
+        """The stored outputs of cleaning and of building the features."""
+        layers = {"clean": clean, "analytical": features}
+        return cls._among({f"{layer}/{name}": tables[name] for layer, tables in layers.items() for name in tables})
+
+    @classmethod
+    def _among(cls, tables: Tables) -> "ReportData":
+        if absent := [name for name in SNAPSHOT_NAMES.values() if name not in tables]:
+            raise SourceError(f"Reports need the tables {', '.join(absent)}")
         return cls(**{field: tables[name] for field, name in SNAPSHOT_NAMES.items()})
 
     def as_snapshot(self) -> Tables:
@@ -88,7 +103,9 @@ def export_reports(data: ReportData, selection: Selection, store: Store) -> Tabl
         if name == "overview":
             return reports[name].select(*named(population=literal(selection.label)), "*")
         ranking = [F.desc_nulls_last(RANKED_BY[name])] if name in RANKED_BY else []
-        return reports[name].orderBy(*ranking, *REPORT_KEYS[name])
+        if name in GROWING_REPORTS:
+            return reports[name].orderBy(*ranking, *REPORT_KEYS[name])
+        return reports[name].coalesce(1).sortWithinPartitions(*ranking, *REPORT_KEYS[name])
 
     with store.replacing() as draft:
         written = draft.write(LazyTables(reports, for_reading), "csv")

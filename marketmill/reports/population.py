@@ -41,6 +41,14 @@ class Selection:
             orders = orders.where(f"{PURCHASE} <= TIMESTAMP_NTZ '{date.isoformat(self.last_day)} 23:59:59.999999'")
         return orders
 
+    def of_raw(self, orders: DataFrame) -> DataFrame:
+        """Raw orders without those that cannot be selected. Valid times sort as text, so this reaches the scan."""
+        if self.first_day:
+            orders = orders.where(f"{PURCHASE} >= '{date.isoformat(self.first_day)}'")
+        if self.last_day:
+            orders = orders.where(f"{PURCHASE} <= '{date.isoformat(self.last_day)} 23:59:59'")
+        return orders
+
 
 ALL_ORDERS = Selection()
 DELIVERED = Selection(["delivered"])

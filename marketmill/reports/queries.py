@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.cleaning.tables import open_cleaned
+from marketmill.cleaning.tables import cleaned_tables, open_cleaned
 from marketmill.features.orders import order_metrics, orders_with
 from marketmill.features.products import catalogue
 from marketmill.operators.joins import lookup
@@ -13,7 +13,7 @@ from marketmill.reports import assortment, delivery, payments, population, reten
 from marketmill.reports.export import ReportData, export_reports, report_sizes
 from marketmill.reports.population import ALL_ORDERS, DELIVERED, Selection
 from marketmill.sources.store import Store
-from marketmill.sources.tables import Tables
+from marketmill.sources.tables import LazyTables, Tables, raw_tables
 
 REPORTING_YEAR = (date(2023, 1, 1), date(2023, 12, 31))
 DELIVERED_IN_YEAR = Selection(["delivered"], *REPORTING_YEAR)
@@ -31,7 +31,7 @@ def sales_overview(
 
 def monthly_sales(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Sales by purchase month, with order growth and running revenue."""
-    return sales.monthly_sales(selection.of(order_metrics(open_cleaned(spark, data_dir))))
+    return sales.monthly_sales(selection.of(order_metrics(_open(spark, data_dir, selection))))
 
 
 def delivered_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def delivered_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: st
 
 def status_scorecard(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Lateness, payments and freight share per order status."""
-    return sales.status_scorecard(selection.of(orders_with(open_cleaned(spark, data_dir), "items", "payments")))
+    return sales.status_scorecard(selection.of(orders_with(_open(spark, data_dir, selection), "items", "payments")))
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,78 +52,78 @@ def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sales(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Units, revenue, ratings and revenue rank per product category."""
-    clean = open_cleaned(spark, data_dir)
+    clean = _open(spark, data_dir, selection)
     return assortment.category_sales(selection.of(orders_with(clean, "reviews")), clean["items"], catalogue(clean))
 
 
 def product_sales(spark: SparkSession, data_dir: str, selection: Selection = DELIVERED) -> DataFrame:
     """Units, price, revenue and ratings per product, by default in delivered orders."""
-    clean = open_cleaned(spark, data_dir)
+    clean = _open(spark, data_dir, selection)
     return assortment.product_sales(selection.of(orders_with(clean, "reviews")), clean["items"], catalogue(clean))
 
 
 def seller_performance(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Revenue, delivery speed, lateness and ratings per seller."""
-    clean = open_cleaned(spark, data_dir)
+    clean = _open(spark, data_dir, selection)
     return assortment.seller_performance(selection.of(orders_with(clean, "reviews")), clean["items"], clean["sellers"])
 
 
 def dashboard_period_panels(spark: SparkSession, data_dir: str, selection: Selection = DELIVERED_IN_YEAR) -> DataFrame:
     """The dashboard's leading categories and products, under its filter on status and purchase day."""
-    clean = open_cleaned(spark, data_dir)
+    clean = _open(spark, data_dir, selection)
     return assortment.top_panels(selection.of(clean["orders"]), clean["items"], catalogue(clean))
 
 
 def listing_quality(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """How the photo count and text lengths of listings correlate with their sales and ratings."""
-    clean = open_cleaned(spark, data_dir)
+    clean = _open(spark, data_dir, selection)
     return assortment.listing_quality(selection.of(orders_with(clean, "reviews")), clean["items"], clean["products"])
 
 
 def enriched_items(spark: SparkSession, data_dir: str, selection: Selection = SENT_IN_YEAR) -> DataFrame:
     """The items of the selected orders, with person, review score, delivery outcome and category."""
-    clean = open_cleaned(spark, data_dir)
+    clean = _open(spark, data_dir, selection)
     orders = _with_customer_if_any(selection.of(orders_with(clean, "reviews")), clean)
     return population.enriched_items(orders, clean["items"], catalogue(clean))
 
 
 def customer_activity(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Active, new and returning persons per month."""
-    return retention.customer_activity(selection.of(orders_with(open_cleaned(spark, data_dir), "customers")))
+    return retention.customer_activity(selection.of(orders_with(_open(spark, data_dir, selection), "customers")))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Monthly retention of first-purchase cohorts, with observed gaps as zero and future months absent."""
-    return retention.customer_cohorts(selection.of(orders_with(open_cleaned(spark, data_dir), "customers")))
+    return retention.customer_cohorts(selection.of(orders_with(_open(spark, data_dir, selection), "customers")))
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str, selection: Selection = DELIVERED) -> DataFrame:
     """Retention with one row per cohort, for a heat map; by default of delivered orders."""
-    return retention.retention_matrix(selection.of(orders_with(open_cleaned(spark, data_dir), "customers")))
+    return retention.retention_matrix(selection.of(orders_with(_open(spark, data_dir, selection), "customers")))
 
 
 def customer_rfm(
     spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS, as_of: date | None = None
 ) -> DataFrame:
     """Unscored recency, frequency and monetary value per person, as of a reproducible day."""
-    orders = orders_with(open_cleaned(spark, data_dir), "customers", "payments")
+    orders = orders_with(_open(spark, data_dir, selection), "customers", "payments")
     return retention.customer_rfm(selection.of(orders), as_of)
 
 
 def repeat_customers(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Persons with more than one order, ranked by observed spend."""
-    return retention.repeat_customers(selection.of(orders_with(open_cleaned(spark, data_dir), "customers", "payments")))
+    return retention.repeat_customers(selection.of(orders_with(_open(spark, data_dir, selection), "customers", "payments")))
 
 
 def state_performance(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Orders, revenue, delivery and ratings per customer state."""
-    orders = orders_with(open_cleaned(spark, data_dir), "customers", "items", "reviews")
+    orders = orders_with(_open(spark, data_dir, selection), "customers", "items", "reviews")
     return delivery.state_performance(selection.of(orders))
 
 
 def review_by_delivery(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Review scores and commenting for late, on-time and unknown deliveries."""
-    return delivery.review_by_delivery(selection.of(orders_with(open_cleaned(spark, data_dir), "reviews")))
+    return delivery.review_by_delivery(selection.of(orders_with(_open(spark, data_dir, selection), "reviews")))
 
 
 def recent_delivered_orders(spark: SparkSession, data_dir: str, count: int = LISTED_ORDERS) -> DataFrame:
@@ -136,12 +136,12 @@ def delivery_duration_histogram(
     spark: SparkSession, data_dir: str, selection: Selection = DELIVERED, bins: int = delivery.DURATION_BINS
 ) -> DataFrame:
     """An equal-width histogram of the time from purchase to delivery."""
-    return delivery.duration_histogram(selection.of(open_cleaned(spark, data_dir)["orders"]), bins)
+    return delivery.duration_histogram(selection.of(_open(spark, data_dir, selection)["orders"]), bins)
 
 
 def shipping_distance_bands(spark: SparkSession, data_dir: str, selection: Selection = DELIVERED) -> DataFrame:
     """Freight, delivery time and lateness by the distance between seller and customer."""
-    clean = open_cleaned(spark, data_dir)
+    clean = _open(spark, data_dir, selection)
     orders = _with_customer_if_any(selection.of(orders_with(clean)), clean)
     return delivery.distance_bands(orders, clean["items"], clean["sellers"], clean["geolocation"])
 
@@ -179,3 +179,9 @@ def export_business_reports(
 
 def _with_customer_if_any(orders: DataFrame, clean: Tables) -> DataFrame:
     return lookup(orders, clean["customers"], "customer_id")
+
+
+def _open(spark: SparkSession, data_dir: str, selection: Selection) -> Tables:
+    """The cleaned tables, for which orders outside the selected days are not even read."""
+    raw = raw_tables(spark, data_dir)
+    return cleaned_tables(LazyTables(raw, lambda name: selection.of_raw(raw[name]) if name == "orders" else raw[name]))

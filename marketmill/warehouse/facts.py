@@ -42,6 +42,15 @@ def fact_order_items(items: DataFrame, orders: DataFrame, dim_product: DataFrame
     return with_named(facts, units="1").select(*STAR_SCHEMAS["fact_order_items"].names)
 
 
+def product_day_facts(clean: Tables, dim_product: DataFrame) -> DataFrame:
+    """The rows of `fact_order_items` with only their product and date keys, so no person or seller is numbered."""
+    orders = lookup(clean["orders"], clean["customers"].where(f"{PERSON} IS NOT NULL"), "customer_id", "left_semi")
+    sold = lookup(clean["items"], clean["sellers"], "seller_id", "left_semi")
+    dated = lookup(sold, orders.select("order_id", *named(purchase_date_key=date_key(PURCHASE))), "order_id", "inner")
+    keyed = lookup(dated, dim_product, "product_id", "inner")
+    return keyed.select("product_key", "purchase_date_key", *named(units="1"), "price")
+
+
 def sales_by_month_and_category(item_facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Units and revenue per year, month and English category. Untranslated categories form the null group."""
     months = dim_date.select(*named(purchase_date_key="date_key"), "year", "month")

@@ -10,15 +10,16 @@ from marketmill.cleaning.tables import cleaned_tables, open_cleaned
 from marketmill.errors import DataError, StoreError
 from marketmill.features.products import catalogue
 from marketmill.functions.sql import literal, named
-from marketmill.operators.frames import no_rows, union_all
+from marketmill.operators.frames import literal_rows, no_rows, union_all
 from marketmill.operators.ordering import number_rows
 from marketmill.quality import rulebook
 from marketmill.quality.findings import require
 from marketmill.session import concurrently
 from marketmill.sources.scratch import materialize
 from marketmill.sources.store import Store
-from marketmill.sources.tables import Tables, checked_raw_tables, read_table
+from marketmill.sources.tables import Tables, checked_raw_tables, layer, read_table
 from marketmill.warehouse import dimensions, facts
+from marketmill.warehouse.expiry_drill import REPORT_COLUMNS, expiry_drill
 from marketmill.warehouse.parity import check_parity
 from marketmill.warehouse.relational import ORDER_VIEW, as_relational, load_relational, register_views, with_views
 from marketmill.warehouse.star import VALIDATION, refresh_star
@@ -70,12 +71,18 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fact_order_items(clean["items"], **_sources_of_unit_keys(spark, clean))
 
 
-def star_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and revenue by year, month and English category, answered from the star schema."""
+def star_month_category(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """Units and revenue by year, month and English category, answered from the star schema.
+
+    `star_dir` names a published star schema or snapshot. Without it, only the parts that the answer needs are built.
+    """
+    if star_dir:
+        published = Store(spark, star_dir).published()
+        star = layer(published, "warehouse") or published
+        return facts.sales_by_month_and_category(star["fact_order_items"], star["dim_date"], star["dim_product"])
     clean = open_cleaned(spark, data_dir)
-    keyed = _sources_of_unit_keys(spark, clean)
-    item_facts, calendar = facts.fact_order_items(clean["items"], **keyed), dimensions.dim_date(clean["orders"])
-    return facts.sales_by_month_and_category(item_facts, calendar, keyed["dim_product"])
+    products, calendar = dimensions.dim_product(catalogue(clean)), dimensions.dim_date(clean["orders"])
+    return facts.sales_by_month_and_category(facts.product_day_facts(clean, products), calendar, products)
 
 
 def refresh_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,6 +135,24 @@ def relational_parity_check(spark: SparkSession, data_dir: str, relational_dir:
     return check_parity(spark, clean, store.published() if relational_dir else store.replace(as_relational(clean)))
 
 
+def expire_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the relational tables and the star schema, expire what is old, and count what readers and storage keep.
+
+    An export that the relational tables refuse gives no rows.
+    """
+    raw, stores = checked_raw_tables(spark, data_dir), Store.at(spark, None, "expiry-drill")
+    clean = _cleaned_once(spark, raw)
+    layers = {"relational": partial(load_relational, clean, replace=True), "warehouse": partial(refresh_star, clean)}
+    try:
+        require(raw, rulebook.parsable_times())
+        drills = {name: partial(expiry_drill, refresh, stores.child(name)) for name, refresh in layers.items()}
+        rows = [(name, *row) for name, report in concurrently(spark, drills).items() for row in report]
+    except DataError as error:
+        log.error("Nothing was loaded: %s", error)
+        rows = []
+    return literal_rows(spark, rows, f"layer string, {REPORT_COLUMNS}")
+
+
 def _geography_keys(spark: SparkSession, data_dir: str, clean: Tables) -> DataFrame:
     located = located_zips(read_table(spark, data_dir, "geolocation"))
     return dimensions.geography_keys(located, clean["customers"], clean["sellers"])

@@ -30,6 +30,8 @@ def test_a_run_can_pause_after_a_stage(command, sound_dir, tmp_path):
 def test_a_failed_gate_is_a_failed_command(command, tmp_path):
     faulty = market.write(market.awkward(), tmp_path / "raw")
     assert "referential_integrity" in command("gate", faulty, tmp_path / "gate", status=1)
+    for gate in ("raw_quality_gate", "clean_quality_gate"):
+        assert "referential_integrity" in command("query", gate, faulty, status=1)
 
 
 def test_loaded_tables_and_their_views_answer_sql(command, clean_store, tmp_path):
@@ -45,4 +47,7 @@ def test_reports_need_a_published_snapshot(command, tmp_path):
 def test_produced_events_can_be_consumed(command, clean_store, tmp_path):
     assert "5 messages" in command("produce", clean_store.folder.path, tmp_path / "topic", "--limit", 1)
     assert "11 messages" in command("produce", clean_store.folder.path, tmp_path / "topic")
-    assert "'inserted': 11, 'duplicate': 5" in command("consume", tmp_path / "topic", tmp_path / "events")
+    assert "{'inserted': 1}" in command("consume", tmp_path / "topic", tmp_path / "events", "--max-messages", 1)
+    assert "'inserted': 10, 'duplicate': 5" in command("consume", tmp_path / "topic", tmp_path / "events")
+    assert "|11 " in command("sql", tmp_path / "events", "SELECT sum(event_count) FROM event_counts")
+    assert command("expired", tmp_path / "events", "--grace-hours", 0).endswith("pointers/000000000001.json\n")

@@ -18,7 +18,7 @@ from marketmill.operators.slices import GROUP_LIMIT_SETTING
 from marketmill.registry import all_queries, query_modules
 from marketmill.sources.tables import table_path
 from tests import market
-from tests.support import assert_close, in_order, rows
+from tests.support import assert_close, executions, in_order, rows
 
 QUERIES = all_queries()
 SQL = expected_sql(*query_modules())
@@ -26,6 +26,7 @@ SQL = expected_sql(*query_modules())
 # Their statements find tables and columns by looking at rows, so they cannot describe empty tables.
 ROWS_WHEN_EMPTY = {
     "check_column_types": 18,
+    "check_join_cardinality": 8,
     "clean_all_tables": 9,
     "cleaning_null_changes": 50,
     "listing_quality": 6,
@@ -39,7 +40,6 @@ ROWS_WHEN_EMPTY = {
 class Outcome:
     schema: T.StructType
     rows: list[tuple]
-    plan: str
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,7 @@ class Export:
     name: str
     database: duckdb.DuckDBPyConnection
     outcomes: dict[str, Future]
+    plans: list[str]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -66,19 +67,24 @@ def export(request, spark, sample_data, tmp_path_factory):
         if name == "awkward":
             session.conf.set(GROUP_LIMIT_SETTING, "3")
         result = QUERIES[query](session, folder)
-        return Outcome(result.schema, rows(result), result._jdf.queryExecution().executedPlan().toString())
+        return Outcome(result.schema, rows(result))
 
     cases = [item.callspec.params for item in request.session.items if "export" in item.fixturenames]
-    selected = dict.fromkeys(case["query"] for case in cases if case["export"] == name)
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield Export(name, database, {query: pool.submit(run, query) for query in selected})
-    pool.shutdown(cancel_futures=True)
+    selected = dict.fromkeys(case["query"] for case in cases if case["export"] == name and "query" in case)
+    with executions(spark) as ran, ThreadPoolExecutor(max_workers=6) as pool:
+        outcomes = {query: pool.submit(run, query) for query in selected}
+    return Export(name, database, outcomes, [record.physicalPlanDescription() for record in ran])
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_runs_without_cross_joins_or_python_workers(export, query):
-    plan = export.outcomes[query].result().plan
-    assert not [operator for operator in ("Cartesian", "NestedLoop", "Python", "Pandas") if operator in plan]
+def test_query_runs(export, query):
+    assert export.outcomes[query].result().schema.names
+
+
+def test_no_plan_that_a_query_ran_has_a_cross_join_or_python_workers(export):
+    operators = {name for plan in export.plans for name in re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)}
+    assert not [name for name in operators if re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", name)]
+    assert operators or not export.outcomes
 
 
 @pytest.mark.parametrize("query", SQL)

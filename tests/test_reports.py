@@ -106,7 +106,8 @@ def test_reports_that_disagree_are_noticed(spark, reports):
 @pytest.mark.parametrize("page", PAGES)
 def test_one_selection_applies_to_a_whole_dashboard_page(data, page, store):
     with store.replacing() as draft:
-        tables = draft.write(dashboard_page(data, page, Selection(["delivered"], date(2023, 2, 1))), "csv")
+        tables = draft.write(dashboard_page(data, page, Selection(["delivered"], date(2023, 2, 1)), True), "csv")
+    assert tuple(dashboard_page(data, page)) == PAGES[page]
     assert {name: table.count() for name, table in tables.items()} == {
         name: 2 if name == "top_panels" else 1 for name in (*PAGES[page], "selected_orders")
     }

@@ -1,6 +1,8 @@
 """The shapes of plans that matter when tables are too large to broadcast and one key holds a third of the rows."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,9 +14,9 @@ from marketmill.quality import queries as quality
 from marketmill.reports import queries as reports
 from marketmill.reports.population import Selection
 from marketmill.session import session_settings
-from marketmill.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from marketmill.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, without_leftovers
 from marketmill.warehouse import queries as warehouse
-from tests.support import final_plan
+from tests.support import executions, final_plan
 
 HOT_KEY = "md5(string(IF(id % 3 = 0, 0, id)))"
 
@@ -71,6 +73,20 @@ def test_reports_read_only_the_columns_and_rows_that_they_need(spark, sound_dir,
     assert "LessThanOrEqual(order_purchase_timestamp" in selected
 
 
+@pytest.mark.parametrize("query", [reports.enriched_items, reports.dashboard_period_panels])
+def test_the_purchase_range_reaches_the_scan_of_raw_orders(spark, sound_dir, query):
+    plan = final_plan(query(spark, sound_dir))
+    assert "GreaterThanOrEqual(order_purchase_timestamp,2023-01-01)" in plan
+    assert "LessThanOrEqual(order_purchase_timestamp,2023-12-31 23:59:59)" in plan
+
+
+def test_the_star_report_numbers_no_persons_or_sellers(spark, sound_dir):
+    with executions(spark) as ran:
+        warehouse.star_month_category(spark, sound_dir).collect()
+    plans = "".join(record.physicalPlanDescription() for record in ran)
+    assert "product_key" in plans and "customer_key" not in plans and "seller_key" not in plans
+
+
 def test_order_features_scan_each_table_once(spark, sound_dir):
     assert final_plan(order_features(open_cleaned(spark, sound_dir))).count("FileScan") == 6
 
@@ -87,3 +103,14 @@ def test_numbering_a_whole_table_needs_no_single_partition(spark, sound_dir, que
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_tables_on_the_way_to_a_result_are_freed(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def build():
+        steps.append(without_leftovers(lambda: earlier.where("id > 0")))
+        return steps[0].where("id > 1")
+
+    assert (without_leftovers(build).count(), earlier.count()) == (1, 3)
+    assert not any(Path(urlparse(path).path).exists() for path in steps[0].inputFiles())
