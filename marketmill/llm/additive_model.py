@@ -1,11 +1,11 @@
 """A generalised additive model with pairwise interactions: a log-odds that is a sum of table lookups.
 
-Boosting cycles over the terms. Each turn fits a tree of depth two on one term's bins and adds a fraction of it
+Boosting cycles over the terms. Each turn fits a tree of four leaves on one term's bins and adds a fraction of it
 to that term's table. Single features come first; the pairs that best explain what is left are added afterwards.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -72,24 +72,28 @@ class _Booster:
             np.bincount(cells, weights, np.prod(shape)).reshape(shape)
             for weights in (self._labels - chance, chance * (1 - chance))
         )
-        tree = _tree(slope, curvature, TREE_DEPTH)
+        tree = _tree(np.stack([slope, curvature]), TREE_DEPTH // len(term))
         return tree, float((tree * slope).sum())
 
 
-def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """Newton steps for the leaves of a greedy tree whose levels take the axes in turn."""
-    if depth == 0:
-        return np.full(slope.shape, slope.sum() / (curvature.sum() + LEAF_PENALTY))
-    axis = depth % slope.ndim
-    if slope.shape[axis] == 1:
-        return _tree(slope, curvature, depth - 1)
-    others = tuple(other for other in range(slope.ndim) if other != axis)
-    slopes, curvatures = slope.sum(others).cumsum(), curvature.sum(others).cumsum()
-    left = slopes**2 / (curvatures + LEAF_PENALTY)
-    right = (slopes[-1] - slopes) ** 2 / (curvatures[-1] - curvatures + LEAF_PENALTY)
-    cut = [(left + right)[:-1].argmax() + 1]
-    halves = zip(np.split(slope, cut, axis), np.split(curvature, cut, axis))
-    return np.concatenate([_tree(*half, depth - 1) for half in halves], axis)
+def _tree(sums: np.ndarray, levels: int) -> np.ndarray:
+    """Newton steps for the leaves of a tree over the bins' summed slopes and curvatures.
+
+    A level cuts all axes at once, at the best joint place. One cut after the other would miss a pure
+    interaction, in which neither feature gains anything alone.
+    """
+    shape = sums.shape[1:]
+    if levels == 0 or min(shape) == 1:
+        return np.full(shape, sums[0].sum() / (sums[1].sum() + LEAF_PENALTY))
+    corners = [sums]
+    for axis in range(1, sums.ndim):
+        running = (np.split(corner.cumsum(axis), [-1], axis) for corner in corners)
+        corners = [side for below, total in running for side in (below, total - below)]
+    gain = sum(slope**2 / (curvature + LEAF_PENALTY) for slope, curvature in corners)
+    tree, cuts = np.empty(shape), np.unravel_index(gain.argmax(), gain.shape)
+    for leaf in product(*((slice(cut + 1), slice(cut + 1, None)) for cut in cuts)):
+        tree[leaf] = _tree(sums[:, *leaf], levels - 1)
+    return tree
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:

@@ -83,7 +83,8 @@ def test_junk_is_rejected_by_the_standard_of_its_own_source(spark):
     records = [(kept, text, "aa", source) for kept, source, texts in groups for text in texts]
     docs = literal_rows(spark, records, DOCUMENTS.replace("doc_id bigint", "expected boolean"))
     judged = judge_quality(docs, QualityRules(min_stratum=30))
-    assert rows(judged.groupBy("expected", "kept", "base_failed").count()) == [(False, False, False, 307), (True, True, False, 192)]
+    verdicts = rows(judged.groupBy("expected", "kept", "base_failed").count())
+    assert verdicts == [(False, False, False, 307), (True, True, False, 192)]
 
 
 def test_base_rules_are_exact_at_their_bounds_and_odd_rows_fail_them(spark):
