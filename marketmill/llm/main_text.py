@@ -8,7 +8,9 @@ the element that holds them: an article's short first and last lines belong to i
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from itertools import accumulate, pairwise
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +57,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = _Page(html)
-    ratios = np.array([line.own_chars / max(line.tags, 1) for line in page.lines])
+    ratios = np.array([line.ratio for line in page.lines])
     ratios[[line.block in page.frame for line in page.lines]] = 0
     if not ratios.any():
         return ""
@@ -98,20 +100,21 @@ class _Page:
             self._box[block] = self._box[block.parent] if block.parent and _is_running_text(block) else block
             if block.parent in self.frame or self._declares_frame(block):
                 self.frame.add(block)
-        self._furniture = [line.block not in self.frame and _is_furniture(line) for line in self.lines]
-        self._prose_before = [0, *accumulate(not furniture for furniture in self._furniture)]
-        self._breaks_before = [0, *accumulate(now > before for before, now in pairwise([False, *self._furniture]))]
+        furniture = [line.block not in self.frame and _is_furniture(line) for line in self.lines]
+        self._prose_before = [0, *accumulate(not is_furniture for is_furniture in furniture)]
+        self._breaks_before = [0, *accumulate(now > before for before, now in pairwise([False, *furniture]))]
 
     def content_around(self, dense: list[Line]) -> list[Line]:
         """The headline and the running text around the box that holds most of the dense text."""
-        headlines = [at for at, line in enumerate(self.lines) if line.block.tag == "h1" and line.block not in self.frame]
-        headed = {self._box[line.block] for at in headlines for line in self.lines[at : at + HEADLINE_REACH]}
+        blocks = [line.block for line in self.lines]
+        headlines = [at for at, block in enumerate(blocks) if block.tag == "h1" and block not in self.frame]
+        headed = {self._box[block] for at in headlines for block in blocks[at : at + HEADLINE_REACH]}
         mass: Counter[Block] = Counter()
         for line in dense:
             mass[self._box[line.block]] += line.own_chars
         core = max(mass, key=lambda box: mass[box] * ARTICLE_BONUS ** (bool(self._article[box]) + (box in headed)))
-        region = self._region(core)
-        places = [at for at, line in enumerate(self.lines) if line.block in region and not self._furniture[at]]
+        region, fits_in = self._region(core), _like_the_rest([line for line in dense if self._box[line.block] is core])
+        places = [at for at, line in enumerate(self.lines) if line.block in region and fits_in(line)]
         if places and not set(places) & set(headlines):
             places[:0] = [at for at in headlines if 0 < places[0] - at <= HEADLINE_REACH][-1:]
         return [self.lines[at] for at in places]
@@ -139,11 +142,11 @@ class _Page:
         attributes = block.attributes
         if not attributes and block.tag not in FRAME_TAGS or block.tag in ("body", "main"):
             return False
-        names = NAME_PART.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+        names = NAME_PART.findall(f"{block.classes} {attributes.get('id') or ''}")
         signs = {block.tag} & FRAME_TAGS | {attributes.get("role")} & FRAME_ROLES
         signs |= FRAME_WORDS.intersection(map(str.lower, names))
         share = (self._chars_before[block.stop] - self._chars_before[block.start]) / max(self._chars_before[-1], 1)
-        heads_article = signs == {"header"} and self._article[block.parent]
+        heads_article = signs == {"header"} and (self._article[block.parent] or block.parent.tag == "main")
         is_spared = block in self._holds_landmark and (share > 0.5 or heads_article)
         return is_hidden(attributes) or bool(signs) and not is_spared
 
@@ -156,15 +159,31 @@ def _is_running_text(block: Block) -> bool:
     return block.tag in TEXT_TAGS or block.tag in TABLE_TAGS or block.stop - block.start == 1
 
 
+def _is_bare(line: Line) -> bool:
+    """Whether a line stands in an element that is not meant for text."""
+    return line.block.tag not in TEXT_TAGS and line.block.tag not in ("article", "caption", "td", "th")
+
+
 def _is_furniture(line: Line) -> bool:
     """Whether a line is a menu entry, byline or the like: mostly a link, or more markup than text."""
     if line.block.tag == "p" or line.block.tag in HEADINGS:
         return False
-    is_bare = line.block.tag not in TEXT_TAGS and line.block.tag not in ("td", "th")
     is_marked_up = line.inline_tags > 0 and line.own_chars < BYLINE_CHARS_PER_TAG * line.inline_tags
-    return line.own_chars < MIN_OWN_SHARE * len(line.text) or is_bare and is_marked_up
+    return line.own_chars < MIN_OWN_SHARE * len(line.text) or _is_bare(line) and is_marked_up
+
+
+def _like_the_rest(dense: list[Line]) -> Callable[[Line], bool]:
+    """A test for the lines of a region. An insert in other markup than the text's must be as dense as it is."""
+    usual = max(dense, key=lambda line: line.own_chars).block
+    typical_ratio = fmean(line.ratio for line in dense)
+
+    def fits_in(line: Line) -> bool:
+        same_markup = line.block.tag == usual.tag and line.block.classes == usual.classes
+        return not _is_furniture(line) and (not _is_bare(line) or same_markup or line.ratio >= typical_ratio)
+
+    return fits_in
 
 
 def _look(box: Block) -> tuple:
     """Equal for sibling sections of one text. An element without a class is like no other."""
-    return box.parent, box.tag, box.attributes.get("class") or box.tag == "section" or box
+    return box.parent, box.tag, box.classes or box.tag == "section" or box

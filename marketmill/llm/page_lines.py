@@ -38,6 +38,10 @@ class Block:
     start: int
     stop: int = 0
 
+    @property
+    def classes(self) -> str:
+        return self.attributes.get("class") or ""
+
 
 @dataclass(slots=True)
 class Line:
@@ -52,6 +56,11 @@ class Line:
     inline_tags: int
     block: Block
 
+    @property
+    def ratio(self) -> float:
+        """Text per tag."""
+        return self.own_chars / max(self.tags, 1)
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The visible lines and all blocks in page order. The first block stands for the page itself."""

@@ -20,14 +20,17 @@ ARTICLE = "\n".join(["The headline", *LINES])
 HEADLINE, BODY = "<h1>The headline</h1>", "".join(f"<p>{text}</p>" for text in LINES)
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{line(seed, 3)}</a>' for seed in range(8)) + "</ul>"
 COMMENTS = "".join(
-    f'<div class="k7"><div><a href="/u">reader</a> <i>today</i></div><p>{line(seed, 80)}</p></div>' for seed in range(9, 15)
+    f'<div class="k7"><div><a href="/u">reader</a> <i>today</i></div><p>{line(seed, 80)}</p></div>'
+    for seed in range(9, 15)
 )
 NOTICE = f"<p>{line(20, 35)} <button>Accept</button></p>"
+SPLINTERS = "<p> </p> <div> </div> <h1> <main> <header> <article> <td> <a href> <![ <!x &# &#x1 < > text".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{HEADLINE}</header>{BODY}
         <footer>{NOTICE}</footer><section id="comments">{COMMENTS}</section></article></main><aside>{NOTICE}</aside>""",
-    "named divs": f"""<div class="page has-sidebar"><div id="topMenu">{LINKS}</div><div class="cookie-bar">{NOTICE}</div>
+    "named divs": f"""<div class="page has-sidebar"><div id="topMenu">{LINKS}</div>
+        <div class="cookie-bar">{NOTICE}</div>
         <div class="post">{HEADLINE}<div class="ad">{NOTICE}</div>{BODY}</div><div class="comments">{COMMENTS}</div>""",
     "nameless divs": f"""<div>{NOTICE}</div><div>{LINKS}</div><div><div>{HEADLINE}{BODY}</div>
         <div><h3>Replies</h3>{COMMENTS}</div></div><div>{LINKS}{NOTICE}</div>""",
@@ -36,11 +39,14 @@ LAYOUTS = {
     "headline apart": f"<div>{LINKS}</div><div><div>{HEADLINE}</div><div>{BODY}</div>{COMMENTS}</div>",
     "comments beside paragraphs": f"<div>{LINKS}</div><div>{HEADLINE}{BODY}<div>{COMMENTS}</div></div>",
     "all in main": f"<main><div>{HEADLINE}{BODY}</div><div>{COMMENTS}</div><div><h3>More</h3>{LINKS}</div></main>",
-    "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{HEADLINE}{'<br><br>'.join(LINES)}<tr><td>{NOTICE}</table>",
+    "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{HEADLINE}{"<br><br>".join(LINES)}
+        <tr><td>{NOTICE}</table>""",
     "sections": f"""{LINKS}<div>{HEADLINE}<section><p>{"<p>".join(LINES[:3])}</section><div>{LINKS}</div>
         <section><p>{"<p>".join(LINES[3:])}</section></div>""",
     "div paragraphs": f"{LINKS}<div>{HEADLINE}<div>{'</div><div>'.join(LINES)}</div>{LINKS}</div><div>{NOTICE}</div>",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{BODY}</div></form><form>{NOTICE}</form>",
+    "nameless advert": f"<div>{HEADLINE}<div class=z9>Buy {line(21, 6)}</div>{BODY}</div>",
+    "no container": f"<div>{line(22, 9)}</div>{LINKS}{HEADLINE}{BODY}<div>All rights reserved</div>",
     "teasers": f"<article>{NOTICE}</article><article>{HEADLINE}{BODY}</article><article>{NOTICE}</article>",
 }
 
@@ -52,8 +58,9 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    html = """<article><p> a &amp;amp;\n\t<b>b</b>c &#233;&#x1F600; &lt;p&gt; <a href=x>link</a><!-- no --><p><b>open<br>
-        <ul><li>one<li>two</ul><span hidden>no</span><div style="display: none">no</div><svg><text>no</text></svg>cut <i"""
+    html = """<article><p> a &amp;amp;\n\t<b>b</b>c &#233;&#x1F600; &lt;p&gt; <a href=x>link</a><!-- no -->
+        <p><b>open<br><ul><li>one<li>two</ul><span hidden>no</span><div style="display: none">no</div>
+        <svg><text>no</text></svg>cut <i"""
     assert main_text(html).removesuffix(" <i") == "a &amp; bc é😀 <p> link\nopen\none\ntwo\ncut"
 
 
@@ -63,7 +70,7 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <main> <nav> <td> <a href> <![ <!x &# &#x1 < > text".split())))
+@given(st.lists(st.sampled_from(SPLINTERS)))
 def test_no_markup_can_make_it_fail(pieces):
     assert all(text == text.strip() != "" for text in main_text("".join(pieces)).splitlines())
 
