@@ -46,8 +46,9 @@ def _tile_count(weight: str, tile_weight: int) -> Column:
 def _first_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     counted = members.withColumn("tiles", _tile_count("group_weight", tile_weight))
     places = "explode(if(id = anchor, sequence(0, tiles - 1), array(pmod(xxhash64(id), tiles)))) AS tile"
+    once_if_crowded = "tiles > 1 AND (id != anchor OR tile = 0)"
     return counted.selectExpr("*", places).selectExpr(
-        "group", "tile", "id", "id AS side", "item", "weight", "anchor", "tiles > 1 AND (id != anchor OR tile = 0) AS carry"
+        "group", "tile", "id", "id AS side", "item", "weight", "anchor", f"{once_if_crowded} AS carry"
     )
 
 

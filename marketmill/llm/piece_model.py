@@ -9,7 +9,7 @@ Other transitions get minus infinity, and the one path that remains is the encod
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +92,8 @@ class PieceModel:
 
     def _covering(self, text: str, place: int) -> list[Span]:
         starts = range(max(place - self._longest + 1, 0), place + 1)
-        spans = ((start, stop) for start in starts for stop in range(place + 1, min(start + self._longest, len(text)) + 1))
+        stops = range(place + 1, min(place + self._longest, len(text)) + 1)
+        spans = product(starts, stops)
         return [(start, stop) for start, stop in spans if stop - start == 1 or text[start:stop] in self._ids]
 
     def _seam(self, text: str, places: range) -> int | None:

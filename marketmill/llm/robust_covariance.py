@@ -52,10 +52,8 @@ def fit_strata(
 
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of `point` under the `centre` and lower-triangular `whitening` beside it."""
-    axes = (
-        " + ".join(f"whitening[{row * size + column}] * (point[{column}] - centre[{column}])" for column in range(row + 1))
-        for row in range(size)
-    )
+    offsets = [f"(point[{axis}] - centre[{axis}])" for axis in range(size)]
+    axes = (" + ".join(f"whitening[{row * size + at}] * {offsets[at]}" for at in range(row + 1)) for row in range(size))
     return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
 
 

@@ -75,17 +75,21 @@ def _scanned(giants: DataFrame, model: PerWorker[PieceModel], chunk_chars: int)
     backtrace = vectorised(lambda texts: model().encode_normalised(texts), "array<int>", TOKENIZER_SLICE)
     traced = chunks.join(spans.toDF("key", "number", "span"), ["key", "number"]).withColumn("ids", backtrace(own_text))
     documents = traced.groupBy("key").agg(F.flatten(_in_order("ids")).alias("ids"))
-    decoded = documents.join(stored.where("number = 0").select("key", "head.*"), "key").withColumn("text", _decoded(model))
+    heads = stored.where("number = 0").select("key", "head.*")
+    decoded = documents.join(heads, "key").withColumn("text", _decoded(model))
     return decoded.select("row", "ids", (F.md5("text") == F.col("digest")).alias("round_trip"))
 
 
 def _stored_chunks(giants: DataFrame, model: PerWorker[PieceModel], chunk_chars: int) -> DataFrame:
     """The chunks of each row under a `key` of its own, which storing fixes. The first carries the other columns."""
-    cut = vectorised(lambda texts: pa.array([[*model().chunks(text, chunk_chars)] for text in texts.to_pylist()]), CHUNKS)
+
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([list(model().chunks(text, chunk_chars)) for text in texts.to_pylist()])
+
     keyed = giants.select(
         F.monotonically_increasing_id().alias("key"),
         F.struct("row", F.md5("text").alias("digest")).alias("head"),
-        cut("text").alias("chunks"),
+        vectorised(cut, CHUNKS)("text").alias("chunks"),
     )
     chunks = keyed.select("key", "head", F.posexplode("chunks").alias("number", "chunk"))
     return materialize(chunks.withColumn("head", F.when(F.col("number") == 0, F.col("head"))))

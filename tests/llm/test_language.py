@@ -12,7 +12,8 @@ from tests.support import rows
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = [(0, prose(seed, lang=lang), lang, None) for lang in SYLLABLES for seed in range(30)]
-    return train_language_model(literal_rows(spark, [*labelled, (1, None, "xx", None), (2, "qq", None, None)], DOCUMENTS))
+    labelled += [(1, None, "xx", None), (2, "qq", None, None)]
+    return train_language_model(literal_rows(spark, labelled, DOCUMENTS))
 
 
 def test_held_out_texts_are_identified_from_their_whole_text(spark, model):
@@ -34,7 +35,8 @@ def test_scores_are_the_naive_bayes_posterior(spark):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_low(spark, model):
-    docs = with_clashes(documents(spark, [None, "", " 12 # 😀", "漢字漢字", prose(7), prose(7)], lang=None), "found", "score")
+    texts = [None, "", " 12 # 😀", "漢字漢字", prose(7), prose(7)]
+    docs = with_clashes(documents(spark, texts, lang=None), "found", "score")
     found = identify_language(docs, model)
     assert rows(found.where("doc_id < 3").select("lang_pred", "score")) == [("und", 0)] * 3
     assert_untouched(found, "found")

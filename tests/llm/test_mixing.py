@@ -12,12 +12,14 @@ from tests.support import final_plan, rows
 
 def sized(spark, **documents_by_source):
     sources = [None if name == "null" else name for name, count in documents_by_source.items() for _ in range(count)]
-    return literal_rows(spark, [(*pair, "two words") for pair in enumerate(sources)], "doc_id long, source string, text string")
+    records = [(number, source, "two words") for number, source in enumerate(sources)]
+    return literal_rows(spark, records, "doc_id long, source string, text string")
 
 
 def test_words_are_runs_of_anything_but_ascii_white_space(spark):
     texts = [*ODD_TEXTS, "word " * 300_000]
-    assert rows(documents(spark, texts).select("doc_id", word_count())) == list(enumerate(map(len, map(words_of, texts))))
+    expected = [(number, len(words_of(text))) for number, text in enumerate(texts)]
+    assert rows(documents(spark, texts).select("doc_id", word_count())) == expected
 
 
 def test_weights_go_round_in_order_of_name_and_excess_is_shared_again(spark):
@@ -40,7 +42,8 @@ def test_fractions_are_drawn_alike_in_any_layout_and_with_either_join(spark, mon
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    docs = documents(spark, [None, ""], source="hollow").union(documents(spark, ["a b"])).union(documents(spark, ["a b"]))
+    repeated = documents(spark, ["a b"])
+    docs = documents(spark, [None, ""], source="hollow").union(repeated).union(repeated)
     docs = with_clashes(docs, "rate", "draw", "Target")
     mixed = mix_sources(docs, Recipe([1], volume=2), keep_unused=True)
     assert Counter(rows(mixed.select("source", "source_size", "target", "copy"))) == {

@@ -89,7 +89,7 @@ def test_signatures_within_the_radius_always_share_a_bucket(similarity):
 
 
 def test_signatures_differ_as_independent_minhashes_would():
-    texts = [" ".join(f"{pair}w{word}" for word in range(start, start + 90)) for pair in range(400) for start in (0, 10)]
+    texts = [" ".join(f"{pair}w{start + word}" for word in range(90)) for pair in range(400) for start in (0, 10)]
     signatures = minhash.sketches(pa.array(texts), Similarity(words=1)).field("signature").to_pylist()
     symbols = np.frombuffer(b"".join(signatures), "<u2").reshape(400, 2, 96)
     distances = (symbols[:, 0] != symbols[:, 1]).sum(axis=1)

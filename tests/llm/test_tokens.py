@@ -74,7 +74,8 @@ def test_a_unigram_model_gets_its_viterbi_path(spark):
     texts = [scrambled(seed, [*"aaabbb ", "??"], 10 + 15 * seed) for seed in range(20)]
     found = rows(encode_pieces(documents(spark, texts), unigram_model(), 11).select("doc_id", "ids"))
     for (_, ids), best in zip(found, library.encode(texts), strict=True):
-        assert (sum(library.get_score(ids)), library.decode(ids)) == (sum(library.get_score(best)), library.decode(best))
+        assert sum(library.get_score(ids)) == sum(library.get_score(best))
+        assert library.decode(ids) == library.decode(best)
 
 
 def test_decoding_odd_ids_and_encoding_no_rows(spark):
@@ -102,7 +103,7 @@ def test_encoding_word_by_word_changes_no_id_even_when_the_cache_is_full(encoder
 
 def test_token_files_hold_every_document_in_order_of_id(spark, tmp_path):
     definition, texts = read_tokenizer(BYTE_TOKENIZER), [*ODD_TEXTS, prose(0, 100_000), *map(prose, range(60))]
-    records = [(None, "no id"), *((number - 5, text) for number, text in enumerate(texts)), (99, "twice"), (99, "twice")]
+    records = [(None, "no id"), *enumerate(texts, -5), (99, "twice"), (99, "twice")]
     docs = with_clashes(literal_rows(spark, records[::-1], "doc_id long, text string"), "ids", "file")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(docs, str(tmp_path), definition, end_id=0)
