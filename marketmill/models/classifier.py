@@ -131,7 +131,8 @@ def _sparse_vector(numbers: Sequence[Sql], categories: Sequence[str], hash_width
     VectorAssembler would describe every hashed column by name, which takes longer than the fit. So the fields
     of a sparse vector are put together here, and the JSON reader gives them the vector type.
     """
-    hashes = ", ".join(f"int({len(numbers)} + pmod(xxhash64({literal(name)}, {name}), {hash_width}))" for name in categories)
+    slots = (f"pmod(xxhash64({literal(name)}, {name}), {hash_width})" for name in categories)
+    hashes = ", ".join(f"int({len(numbers)} + {slot})" for slot in slots)
     places = f"array_sort(array_distinct(array({hashes})))"
     fields = named(
         type="0",

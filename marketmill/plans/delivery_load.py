@@ -34,7 +34,8 @@ OUTCOMES, REFUSALS = "outcomes", "refusals"
 REASONS = ("files", "schema", "raw_gate", "time", "clean_gate")
 
 _FITTING_VALUES = [
-    RowRule(name, "schema", "all", ERROR, "hold a number that does not fit its column", "has_bad_value") for name in TABLES
+    RowRule(name, "schema", "all", ERROR, "hold a number that does not fit its column", "has_bad_value")
+    for name in TABLES
 ]
 
 

@@ -112,7 +112,8 @@ def customer_rfm(
 
 def repeat_customers(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:
     """Persons with more than one order, ranked by observed spend."""
-    return retention.repeat_customers(selection.of(orders_with(_open(spark, data_dir, selection), "customers", "payments")))
+    orders = orders_with(_open(spark, data_dir, selection), "customers", "payments")
+    return retention.repeat_customers(selection.of(orders))
 
 
 def state_performance(spark: SparkSession, data_dir: str, selection: Selection = ALL_ORDERS) -> DataFrame:

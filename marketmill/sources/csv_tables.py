@@ -92,7 +92,8 @@ def _spanning_fields(lines: DataFrame, header: list[str]) -> DataFrame:
     if not split.where(f"number = 1 AND {names} != array({', '.join(map(literal, header))})").isEmpty():
         raise SourceError("has files with different headers")
     values = {name: csv_value(f"get(fields, {place})") for place, name in enumerate(header)}
-    return split.where("number > 1").select(*named(**values, **{_UNEVEN: f"IF(size(fields) > {len(header)}, record, NULL)"}))
+    values[_UNEVEN] = f"IF(size(fields) > {len(header)}, record, NULL)"
+    return split.where("number > 1").select(*named(**values))
 
 
 def _records(marked: DataFrame) -> DataFrame:
@@ -105,9 +106,11 @@ def _records(marked: DataFrame) -> DataFrame:
     entered = marked.join(blocks.select(*block, *named(block_inside="inside")), block)
     lines = _with_start(entered, block, "line", first="block_inside").where(r"inside OR value NOT IN ('', '\r')")
     begun = "count_if(NOT inside) OVER (PARTITION BY file, block ORDER BY line)"
-    lines = materialize(lines.select(*block, "line", "value", *named(is_whole="NOT (inside OR ends_open)", begun=begun)))
+    counted = named(is_whole="NOT (inside OR ends_open)", begun=begun)
+    lines = materialize(lines.select(*block, "line", "value", *counted))
     earlier = "sum(max(begun)) OVER (PARTITION BY file ORDER BY block) - max(begun)"
-    numbered = with_named(lines.join(lines.groupBy(*block).agg(*named(earlier=earlier)), block), number="earlier + begun")
+    block_starts = lines.groupBy(*block).agg(*named(earlier=earlier))
+    numbered = with_named(lines.join(block_starts, block), number="earlier + begun")
     pieces = named(record=r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
     joined = numbered.where("NOT is_whole").groupBy("file", "number").agg(*pieces)
     return numbered.where("is_whole").select("file", "number", *named(record="value")).unionByName(joined)
@@ -117,7 +120,8 @@ def _with_start(pieces: DataFrame, whole: list[str], order: str, first: Sql) ->
     """Add whether each piece starts `inside` quotes, given whether the `first` of its whole does."""
     before = f"OVER (PARTITION BY {', '.join(whole)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     counted = with_named(pieces, flips=f"count_if(ends_open) {before}")
-    return with_named(counted, inside=f"(flips - coalesce(max(IF(settles, flips, NULL)) {before}, -int({first}))) % 2 = 1")
+    settled_flips = f"coalesce(max(IF(settles, flips, NULL)) {before}, -int({first}))"
+    return with_named(counted, inside=f"(flips - {settled_flips}) % 2 = 1")
 
 
 def _marked(lines: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class CsvExport:
         schemas |= {file: RAW_SCHEMAS[name] for name, file in files.items() if folder.exists(file)}
         self.paths = [folder / file for file in schemas]
         self._faults = [f"{file} is missing" for file in files.values() if file not in schemas]
-        self._faults += [f"{file} is given for two tables" for file, uses in Counter(files.values()).items() if uses > 1]
+        self._faults += [f"{file} is named twice" for file, uses in Counter(files.values()).items() if uses > 1]
 
         def try_to_open(file: str) -> CsvTable | None:
             try:

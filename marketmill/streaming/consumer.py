@@ -103,8 +103,8 @@ def _store_rejects(batch: DataFrame, changes: Changes) -> Counter:
 
 def _quarantine(changes: Changes, rejects: DataFrame) -> int:
     """Keep each position once, and return the number of rejected deliveries."""
-    spans = rejects.groupBy("topic", "partition_id").agg(*named(n="count(*)", low="min(offset_id)", high="max(offset_id)"))
-    found = spans.collect()
+    spans = named(n="count(*)", low="min(offset_id)", high="max(offset_id)")
+    found = rejects.groupBy("topic", "partition_id").agg(*spans).collect()
     among = any_of(
         f"topic = {literal(topic)} AND partition_id = {partition} AND offset_id BETWEEN {low} AND {high}"
         for topic, partition, _, low, high in found

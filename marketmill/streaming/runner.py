@@ -140,7 +140,8 @@ class StreamRun:
         self._interrupt_if(stop_at is not None)
 
     def _progress(self) -> dict:
-        return {"last_batch": -1, "stopped_at": None, "totals": {}} | self.store.current().notes.get(self._stream_id(), {})
+        recorded = self.store.current().notes.get(self._stream_id(), {})
+        return {"last_batch": -1, "stopped_at": None, "totals": {}} | recorded
 
     def _stream_id(self) -> str | None:
         """Batch numbers start again with each checkpoint, so they only count together with its id."""

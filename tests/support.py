@@ -69,7 +69,8 @@ def rows_scanned(spark: SparkSession, records: list, folder: str) -> int:
         for node in as_list(history.planGraph(record.executionId()).allNodes()):
             if node.name().startswith("Scan") and folder in node.desc():
                 (metric,) = (metric for metric in as_list(node.metrics()) if metric.name() == "number of output rows")
-                total += int(values.partition(f";{metric.accumulatorId()} -> ")[2].partition(";")[0].replace(",", "") or 0)
+                value = values.partition(f";{metric.accumulatorId()} -> ")[2].partition(";")[0]
+                total += int(value.replace(",", "") or 0)
     return total
 
 

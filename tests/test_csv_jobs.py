@@ -8,7 +8,7 @@ import pytest
 from marketmill.cli import main
 from marketmill.model import DELIVERED_FILES, RAW_SCHEMAS, TABLES
 from marketmill.plans.delivery_load import delivery_totals, load_deliveries
-from marketmill.plans.steps import run_steps
+from marketmill.plans.steps import STEPS, run_steps
 from marketmill.sources.exports import Source
 from tests import market
 from tests.support import as_csv, by_key, files_below, rows
@@ -20,7 +20,8 @@ def contents(**replaced: tuple[bytes, bytes]) -> dict[str, bytes]:
     """The sound market as CSV, with the first of the given bytes replaced in some files."""
     files = {name: as_csv([RAW_SCHEMAS[name].names, *records]) for name, records in market.sound().items()}
     assert all(old in files[name] for name, (old, _) in replaced.items())
-    return {name: text.replace(b",nan,", b",,").replace(*replaced.get(name, (b"", b"")), 1) for name, text in files.items()}
+    files |= {name: files[name].replace(old, new, 1) for name, (old, new) in replaced.items()}
+    return {name: text.replace(b",nan,", b",,") for name, text in files.items()}
 
 
 def export(folder, **replaced) -> Source:
@@ -34,7 +35,7 @@ def test_each_delivery_is_loaded_whole_or_refused_for_its_first_fault(spark, sto
     orphan, bad_time, long_zip = (b"north", b"nomad"), (b"2023-01-21", b"2023-02-30"), (b"99999", b"123456")
     deliveries = [
         ("loaded", contents()),
-        ("loaded", contents(items=(b"15.00", b"+1.7e1"), reviews=(b"r2,5", b"r2,4.0"), payments=(b"slow,2", b"slow,1"))),
+        ("loaded", contents(items=(b"15.00", b"+1.7e1"), reviews=(b",5,", b",4.0,"), payments=(b"slow,2", b"slow,1"))),
         ("files", {**contents(items=orphan), "extra": b"\xff"}),
         ("files", {"orders": contents()["orders"]}),
         ("schema", contents(items=(b"15.00", b"15.005"), sellers=orphan)),
@@ -44,7 +45,11 @@ def test_each_delivery_is_loaded_whole_or_refused_for_its_first_fault(spark, sto
         ("time", contents(reviews=bad_time, sellers=long_zip)),
         ("clean_gate", contents(sellers=long_zip)),
     ]
-    records = [(n, f"{name}.csv", text, datetime.min) for n, (_, some) in enumerate(deliveries) for name, text in some.items()]
+    records = [
+        (number, f"{name}.csv", text, datetime.min)
+        for number, (_, delivery) in enumerate(deliveries)
+        for name, text in delivery.items()
+    ]
     files = market.frames(spark, {DELIVERED_FILES: records})[DELIVERED_FILES]
     load_deliveries(files.where("delivery_id < 9"), store)
     stored = load_deliveries(files, store)
@@ -54,7 +59,7 @@ def test_each_delivery_is_loaded_whole_or_refused_for_its_first_fault(spark, sto
     assert rows(delivery_totals(stored)) == loaded + refused
     assert rows(stored["refusals"].select("delivery_id", "outcome").distinct()) == [row[:2] for row in refused]
     for name in TABLES:
-        assert rows(stored[name].where("delivery_id NOT IN (1)").drop("delivery_id")) == rows(clean[name])
+        assert rows(stored[name].where("delivery_id != 1").drop("delivery_id")) == rows(clean[name])
     before = files_below(store.folder.path)
     load_deliveries(files, store)
     assert files_below(store.folder.path) == before
@@ -63,7 +68,7 @@ def test_each_delivery_is_loaded_whole_or_refused_for_its_first_fault(spark, sto
 def test_the_steps_lead_from_files_of_any_name_to_reports(tmp_path, store):
     found = by_key(run_steps(export(tmp_path / "csv"), store), "step", "table_name")
     steps = [step for step, _ in found]
-    assert [steps.count(step) for step in ("raw_gate", "clean", "clean_gate", "features", "reports")] == [1, 9, 1, 3, 10]
+    assert [steps.count(step) for step in STEPS] == [1, 9, 1, 3, 10]
     assert tuple(found["clean", "raw_reviews"])[2:] == (2, None)
     assert [row.item_revenue for row in found.values() if row.item_revenue is not None] == [98] * 9
 
@@ -85,4 +90,5 @@ def test_each_step_is_a_command(spark, tmp_path, caplog):
     assert status("gate", source, tmp_path / "gate", *options[:-3]) == 1 and "translation.csv is missing" in caplog.text
     assert status("clean", source, clean, *options) == status("clean-gate", clean, tmp_path / "clean-gate") == 0
     assert status("reports", clean, tmp_path / "out", "--features", features) == 1 and str(features) in caplog.text
-    assert status("features", clean, features) == status("reports", clean, tmp_path / "out", "--features", features) == 0
+    assert status("features", clean, features) == 0
+    assert status("reports", clean, tmp_path / "out", "--features", features) == 0

@@ -24,7 +24,7 @@ def expect(found, *expected: tuple) -> None:
     assert_close(rows(found), in_order(expected))
 
 
-def plain(order_id: str, customer: str = "c", status: str = "delivered", purchase: str = "2023-01-01", **times) -> tuple:
+def plain(order_id, customer="c", status="delivered", purchase="2023-01-01", **times) -> tuple:
     return order(order_id, customer, status, purchase, **times)
 
 
@@ -40,7 +40,7 @@ def test_spelling_variants(ask):
 
 def test_priciest_items(ask):
     units = [item("b", number, "p", "s", "5.00", None) for number in range(1, 12)]
-    units += [item("a", 9, "p", "s", "5.00", None), item("z", 1, "p", "s", "5.01", None), item("a", 1, "p", "s", None, None)]
+    units += [item(*key, "p", "s", price, None) for *key, price in [("a", 9, "5.00"), ("z", 1, "5.01"), ("a", 1, None)]]
     found = ask("priciest_items", items=units).select("position", "order_id", "order_item_id")
     expect(found, (1, "z", 1), (2, "a", 9), *((number + 2, "b", number) for number in range(1, 9)))
 
@@ -48,8 +48,9 @@ def test_priciest_items(ask):
 def test_date_gap_buckets(ask):
     approvals = ["01-01", "01-01 12", "01-02", "01-02 06", "01-08", "01-03", "01-31", "02-01", "02-30"]
     orders = [plain(day, approval=f"2023-{day}", carrier="2023-01-01") for day in approvals]
+    orders.append(plain("x", status="lost", carrier="2023-01-09", delivery="2023-01-01"))
     expect(
-        ask("date_gap_buckets", orders=[*orders, plain("x", status="lost", carrier="2023-01-09", delivery="2023-01-01")]),
+        ask("date_gap_buckets", orders=orders),
         ("carrier_before_approval", "under 1 day", "delivered", 2, 0.75, 0.75, 1.0),
         ("carrier_before_approval", "1-7 days", "delivered", 3, 10.25 / 3, 2.0, 7.0),
         ("carrier_before_approval", "7-30 days", "delivered", 1, 30.0, 30.0, 30.0),
@@ -168,7 +169,11 @@ def test_payment_mismatch_orders(ask):
         items=[item(name, number, "p", "s", "4.00", "1.00") for name in paid for number in (1, 2)],
         payments=[payment(name, 1, value) for name, value in paid.items()],
     )
-    expect(found, ("over", "delivered", 8, 2, D("10.02"), D("0.02")), ("under", "delivered", 8, 2, D("9.98"), D("-0.02")))
+    expect(
+        found,
+        ("over", "delivered", 8, 2, D("10.02"), D("0.02")),
+        ("under", "delivered", 8, 2, D("9.98"), D("-0.02")),
+    )
 
 
 def test_star_month_category(ask):
@@ -262,10 +267,15 @@ def test_shipping_distance_bands(ask):
         customers=[person("c", "ana", 1)],
         sellers=[(name, zip_code, None, None) for zip_code, name in enumerate(["near", "far", "lost"], 2)],
         items=[item(name, n, "p", seller, None, cost) for name in "ab" for n, (seller, cost) in enumerate(units)],
-        geolocation=[(zip_code, lat, -40.0, None, None) for zip_code, lat in [(1, 0.0), (2, -2.24), (3, -2.25), (4, 9.0)]],
+        geolocation=[(zip_code, lat, -40.0, None, None) for zip_code, lat in enumerate([0.0, -2.24, -2.25, 9.0], 1)],
     )
     degree = 111.19492664455873
-    expect(found, (0, 1, 2.24 * degree, 3.0, 2.5, 0.0), (250, 1, 2.25 * degree, None, 2.5, 0.0), (None, 1, None, 4.0, 2.5, 0.0))
+    expect(
+        found,
+        (0, 1, 2.24 * degree, 3.0, 2.5, 0.0),
+        (250, 1, 2.25 * degree, None, 2.5, 0.0),
+        (None, 1, None, 4.0, 2.5, 0.0),
+    )
 
 
 def test_above_average_payments(ask):
@@ -297,7 +307,7 @@ def test_repeat_customers(ask):
 
 
 def test_consumer_restart_replay(ask):
-    messages = [message(0, event()), message(1, None), message(1, None), message(2, event()), message(3, event("other"))]
+    messages = list(map(message, [0, 1, 1, 2, 3], [event(), None, None, event(), event("other")]))
     found = ask("consumer_restart_replay", order_messages=messages)
     expect(found, ("first", 2, 1, 2, 2, 1), ("restart", 0, 0, 0, 2, 1), ("replay", 0, 3, 2, 2, 1))
 
