@@ -13,6 +13,7 @@ from marketmill.operators.frames import union_all
 from marketmill.operators.reconcile import Check, Reconciliation, Total, reconcile
 from marketmill.reports import assortment, delivery, retention, sales
 from marketmill.reports.population import Selection, dated
+from marketmill.sources.scratch import materialize
 from marketmill.sources.store import Store
 from marketmill.sources.tables import LazyTables, Tables
 
@@ -80,16 +81,17 @@ class ReportData:
 
 
 def business_reports(data: ReportData) -> Tables:
-    """The ten reports, each built on first use."""
+    """The ten reports on selected data, each built on first use. Those about persons share one stored table of them."""
+    shared = LazyTables.of(persons=lambda: materialize(sales.person_totals(data.orders, **retention.HISTORY)))
     return LazyTables.of(
-        overview=lambda: sales.overview(data.orders),
+        overview=lambda: sales.overview_of(shared["persons"]),
         monthly_sales=lambda: sales.monthly_sales(data.orders),
         category_sales=lambda: assortment.category_sales(data.orders, data.items, data.catalogue),
         product_sales=lambda: assortment.product_sales(data.orders, data.items, data.catalogue),
         seller_performance=lambda: assortment.seller_performance(data.orders, data.items, data.sellers),
-        customer_activity=lambda: retention.customer_activity(data.orders),
-        customer_cohorts=lambda: retention.customer_cohorts(data.orders),
-        customer_rfm=lambda: retention.customer_rfm(data.orders),
+        customer_activity=lambda: retention.activity_of(shared["persons"]),
+        customer_cohorts=lambda: retention.cohorts_of(shared["persons"]),
+        customer_rfm=lambda: retention.rfm_of(shared["persons"]),
         geography=lambda: delivery.state_performance(data.orders),
         review_delivery=lambda: delivery.review_by_delivery(data.orders),
     )

@@ -13,20 +13,35 @@ from marketmill.reports.population import dated
 from marketmill.reports.sales import PAYMENTS
 from marketmill.sources.scratch import materialize
 
+# All that activity, cohorts and RFM need to know of a person. Given that, they can share one shuffle.
+_ACTIVE_MONTHS = {"months": f"collect_set({month_start(PURCHASE)})"}
+_RFM = {"frequency": "count(*)", "last_purchase": f"max({PURCHASE})", "monetary": PAYMENTS}
+HISTORY = _ACTIVE_MONTHS | _RFM
+
 
 def customer_activity(orders: DataFrame) -> DataFrame:
     """Active, new and returning persons per month with orders."""
+    return activity_of(_with_months(orders))
+
+
+def activity_of(persons: DataFrame) -> DataFrame:
+    """`customer_activity` from each person's HISTORY."""
     figures = named(
         customers="count(*)",
         new_customers="count_if(month = cohort_month)",
         returning_customers="count_if(month > cohort_month)",
     )
-    return _active_months(orders).groupBy("month").agg(*figures)
+    return _active_months(persons).groupBy("month").agg(*figures)
 
 
 def customer_cohorts(orders: DataFrame) -> DataFrame:
     """One row per cohort and month from its first through the last observed. A month without orders is 0."""
-    cells = with_named(_cohorts(orders), month_offset="explode(sequence(0, last_offset))")
+    return cohorts_of(_with_months(orders))
+
+
+def cohorts_of(persons: DataFrame) -> DataFrame:
+    """`customer_cohorts` from each person's HISTORY."""
+    cells = with_named(_cohorts(persons), month_offset="explode(sequence(0, last_offset))")
     active = "coalesce(try_element_at(active, month_offset), 0)"
     counted = with_named(cells, customers=active, retention_rate=f"{active} / cohort_size")
     return counted.select("cohort_month", "month_offset", "customers", "cohort_size", "retention_rate")
@@ -35,7 +50,7 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
 def retention_matrix(orders: DataFrame) -> DataFrame:
     """One row per cohort with equally long lists of retention rates. Months still to come are null."""
     rate = "IF(months <= last_offset, coalesce(try_element_at(active, months), 0) / cohort_size, NULL)"
-    cohorts = with_named(_cohorts(orders), widest="max(last_offset) OVER ()")
+    cohorts = with_named(_cohorts(_with_months(orders)), widest="max(last_offset) OVER ()")
     retention = f"transform(sequence(0, widest), months -> {rate})"
     return cohorts.select("cohort_month", "cohort_size", *named(retention=retention))
 
@@ -46,8 +61,12 @@ def customer_rfm(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     Recency is counted up to `as_of`, by default the day after the latest purchase. It is never today,
     so the report can be reproduced.
     """
-    figures = named(frequency="count(*)", last_purchase=f"max({PURCHASE})", monetary=PAYMENTS)
-    persons = materialize(_by_person(dated(orders)).agg(*figures))
+    return rfm_of(materialize(_by_person(dated(orders)).agg(*named(**_RFM))), as_of)
+
+
+def rfm_of(persons: DataFrame, as_of: date | None = None) -> DataFrame:
+    """`customer_rfm` from each person's HISTORY, which is read twice."""
+    persons = persons.select(PERSON, *_RFM)
     last_day = persons.selectExpr(day_of("max(last_purchase)")).first()[0]
     if last_day is None:
         return with_named(persons, recency_days="CAST(NULL AS int)")
@@ -67,15 +86,19 @@ def _by_person(orders: DataFrame) -> GroupedData:
     return orders.where(f"{PERSON} IS NOT NULL").groupBy(PERSON)
 
 
-def _active_months(orders: DataFrame) -> DataFrame:
-    """One row per person and month with an order. The calendar bounds a person's set, however many orders."""
-    persons = _by_person(orders).agg(*named(months=f"collect_set({month_start(PURCHASE)})"))
-    return persons.select(*named(cohort_month="array_min(months)", month="explode(months)"))
+def _with_months(orders: DataFrame) -> DataFrame:
+    """Each person's months with an order. The calendar bounds that set, however many orders there are."""
+    return _by_person(orders).agg(*named(**_ACTIVE_MONTHS))
+
+
+def _active_months(persons: DataFrame) -> DataFrame:
+    known = persons.where(f"{PERSON} IS NOT NULL")
+    return known.select(*named(cohort_month="array_min(months)", month="explode(months)"))
 
 
-def _cohorts(orders: DataFrame) -> DataFrame:
+def _cohorts(persons: DataFrame) -> DataFrame:
     """One row per cohort: its size, its `active` persons by month offset, and the last observed offset."""
-    cells = _active_months(orders).groupBy("cohort_month", "month").agg(*named(persons="count(*)"))
+    cells = _active_months(persons).groupBy("cohort_month", "month").agg(*named(persons="count(*)"))
     cohorts = cells.groupBy("cohort_month").agg(
         *named(
             cohort_size="min_by(persons, month)",

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 from marketmill.functions.numbers import as_money, count_sum, money_mean, money_sum, ratio, true_rate
-from marketmill.functions.sql import is_one_of, literal, named, with_named
+from marketmill.functions.sql import Sql, is_one_of, literal, named, with_named
 from marketmill.functions.times import month_start
 from marketmill.model import PERSON, PURCHASE
 from marketmill.operators.frames import with_empty_groups
@@ -19,11 +19,13 @@ _RUNNING_REVENUE = as_money("sum(item_revenue) OVER (ORDER BY month ROWS UNBOUND
 
 
 def overview(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Twelve headline figures: one row, even without orders, or one row per value of `by`.
+    """Twelve headline figures: one row, even without orders, or one row per value of `by`."""
+    return overview_of(person_totals(orders, by), by)
 
-    Adding up per person first gives the count of persons and the repeat rate in the same pass.
-    """
-    persons = orders.groupBy(*by, PERSON).agg(
+
+def person_totals(orders: DataFrame, by: Sequence[str] = (), **more: Sql) -> DataFrame:
+    """One row per person. Adding these up gives the count of persons and the repeat rate in the same pass."""
+    return orders.groupBy(*by, PERSON).agg(
         *named(
             orders="count(*)",
             total_item_value=ITEM_REVENUE,
@@ -34,8 +36,13 @@ def overview(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             scored="count(review_score)",
             late="count_if(is_late)",
             timed="count(is_late)",
+            **more,
         )
     )
+
+
+def overview_of(persons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `overview` from `person_totals`."""
     return persons.groupBy(*by).agg(
         *named(
             order_count=count_sum("orders"),
