@@ -201,3 +201,10 @@ def test_a_long_run_frees_what_its_batches_have_replaced(topic, store, monkeypat
     StreamRun(consumer.QUARANTINE_ONLY, topic, store).run()
     files = Path(store.folder.path).glob("data/**/*.parquet")
     assert (store.version_numbers(), sum(pq.read_metadata(file).num_rows for file in files)) == ([3], 3)
+
+
+def test_the_round_trip_handles_a_third_of_the_topic_in_each_run(spark, sound_dir):
+    found = by_key(queries.replay_events_round_trip(spark, sound_dir), "event_type")
+    times = datetime(2023, 1, 10, 9), datetime(2023, 4, 2, 8)
+    assert tuple(found.pop("order_created"))[1:] == (6, 3, 3, *times, 0, 0, [8, 8, 6, 0])
+    assert [tuple(row)[1:4] for row in found.values()] == [(4, 2, 2)] * 4
