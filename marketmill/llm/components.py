@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.joins import lookup
-from marketmill.sources.scratch import materialize
+from marketmill.sources.scratch import materialize, without_leftovers
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -13,6 +13,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     `edges` has two integer columns, in either order; loops and repeats are fine. Both steps keep connectivity
     and never add to the number of edges, and after O(log² n) of them every component is a star.
     """
+    return without_leftovers(lambda: _contracted(edges))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     stars = materialize(_oriented(edges).distinct())
     while not _are_stars(stars):
         stars = materialize(_small_star(_large_star(stars)).distinct())

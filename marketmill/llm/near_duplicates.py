@@ -21,7 +21,7 @@ from marketmill.llm.frames import broadcast_if_small, packed, shuffle_partitions
 from marketmill.llm.linking import random_anchor, spanning_links
 from marketmill.llm.minhash import Similarity
 from marketmill.operators.joins import lookup
-from marketmill.sources.scratch import materialize
+from marketmill.sources.scratch import materialize, without_leftovers
 
 TILE_ROWS = 512
 # A set of this many shingles takes the room of one more row in a tile.
@@ -29,7 +29,9 @@ SHINGLES_PER_ROW = 4096
 ID_ROW_BYTES = 64
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """For each row `doc_id`, `n_shingles`, `component_id` and `kept`. Other columns than id and `text` are ignored.
 
     The component is the smallest id that a chain of near copies leads to, and only that document is kept. A
@@ -45,8 +47,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     linkable = sketched.where("id IS NOT NULL AND n_shingles > 0")
     originals = materialize(linkable.groupBy("fingerprint", "n_shingles", "signature").agg(F.min("id").alias("id")))
 
-    neighbourhoods = component_roots(_hamming_links(originals, similarity, tile_rows))
-    roots = component_roots(_confirmed_links(texts, neighbourhoods, similarity, tile_rows))
+    neighbourhoods = without_leftovers(lambda: component_roots(_hamming_links(originals, similarity, tile_rows)))
+    roots = without_leftovers(lambda: component_roots(_confirmed_links(texts, neighbourhoods, similarity, tile_rows)))
 
     by_set = originals.join(roots, "id", "left").selectExpr("fingerprint", "coalesce(root, id) AS component_id")
     found = lookup(sketched.drop("signature"), by_set, "fingerprint").selectExpr(
@@ -72,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _hamming_links(originals: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
     """Links that connect all signatures within the radius of each other."""
     # Each signature becomes about a hundred rows, so they are spread out before and not after.
-    signatures = originals.select("id", F.col("signature").alias("item")).repartition(shuffle_partitions(originals), "id")
+    signatures = originals.selectExpr("id", "signature AS item").repartition(shuffle_partitions(originals), "id")
     keys = vectorised(partial(minhash.bucket_keys, similarity=similarity), "array<bigint>")
     entries = signatures.select("id", keys("item").alias("keys")).select("id", F.explode("keys").alias("group"))
     buckets = entries.groupBy("group").agg(F.count("*").alias("group_weight"), random_anchor().alias("anchor"))

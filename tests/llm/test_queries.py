@@ -32,7 +32,8 @@ def ask(spark, folder, database):
 
     def run(query, statement: str) -> tuple:
         database.register("result", query(spark, folder).toArrow())
-        return database.sql(statement).fetchone()
+        (row,) = database.sql(statement).fetchall()
+        return row
 
     return run
 
