@@ -4,6 +4,8 @@ Each stage takes all that the one before has kept. All but the last return the c
 An empty table passes through every stage, and the operators say what becomes of nulls and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.llm.frames import packed, unpacked
@@ -14,7 +16,7 @@ from marketmill.llm.quality_rules import keep_good_quality
 from marketmill.llm.queries import PIECE_MODEL, STANDARD_MIX
 from marketmill.llm.sentence_pieces import encode_pieces
 from marketmill.llm.word_cache import read_tokenizer
-from marketmill.sources.scratch import materialize
+from marketmill.sources.scratch import without_leftovers
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +58,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each result is written to the shared folder and read back."""
+    """Take `documents` through all stages. Each result is written as Parquet to the shared folder and read back."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = without_leftovers(partial(stage, spark, docs, sf_dir))
     return docs
