@@ -22,10 +22,16 @@ from marketmill.llm.page_lines import HEADINGS, Block, Line, is_hidden, read_lin
 
 SMOOTHING_LINES = 1.0
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
+
+# A line is furniture if less of its text lies outside links, or if it has less text per inline tag.
 MIN_OWN_SHARE = 0.4
 BYLINE_CHARS_PER_TAG = 25
+# A box is prose if it has more lines than this for each stretch of furniture.
 PROSE_LINES_PER_BREAK = 3
+# How many lines a headline may stand above its text.
 HEADLINE_REACH = 3
+# A line of this length counts half towards the mass of its box, so that slogans and labels count for little.
+SHORT_LINE_CHARS = 80
 # How much more dense text counts for each sign that it is the article: the headline, or markup that says so.
 ARTICLE_BONUS = 8
 
@@ -111,22 +117,23 @@ class _Page:
         headed = {self._box[block] for at in headlines for block in blocks[at : at + HEADLINE_REACH]}
         mass: Counter[Block] = Counter()
         for line in dense:
-            mass[self._box[line.block]] += line.own_chars
+            mass[self._box[line.block]] += line.own_chars**2 / (line.own_chars + SHORT_LINE_CHARS)
         core = max(mass, key=lambda box: mass[box] * ARTICLE_BONUS ** (bool(self._article[box]) + (box in headed)))
-        region, fits_in = self._region(core), _like_the_rest([line for line in dense if self._box[line.block] is core])
+        region = self._region(core, mass)
+        fits_in = _like_the_rest([line for line in dense if self._box[line.block] is core])
         places = [at for at, line in enumerate(self.lines) if line.block in region and fits_in(line)]
         if places and not set(places) & set(headlines):
             places[:0] = [at for at in headlines if 0 < places[0] - at <= HEADLINE_REACH][-1:]
         return [self.lines[at] for at in places]
 
-    def _region(self, core: Block) -> set[Block]:
+    def _region(self, core: Block, mass: Counter[Block]) -> set[Block]:
         """The core's article, or else the core and its sibling sections, without boxes that are not prose."""
         article, spine = self._article[core], [core]
         while article and spine[-1] is not article:
             spine.append(spine[-1].parent)
         region = set(spine)
         for block in self._blocks:
-            is_near = block.parent in region or not article and _look(block) == _look(core)
+            is_near = block.parent in region or not article and _continues(block, core, mass)
             if is_near and block not in self.frame and self._article[block] is article:
                 if self._box[block] is not block or self._is_prose(block):
                     region.add(block)
@@ -156,7 +163,8 @@ def _declares_article(block: Block) -> bool:
 
 
 def _is_running_text(block: Block) -> bool:
-    return block.tag in TEXT_TAGS or block.tag in TABLE_TAGS or block.stop - block.start == 1
+    is_one_line = block.stop - block.start == 1 and not _declares_article(block)
+    return is_one_line or block.tag in TEXT_TAGS or block.tag in TABLE_TAGS
 
 
 def _is_bare(line: Line) -> bool:
@@ -175,15 +183,17 @@ def _is_furniture(line: Line) -> bool:
 def _like_the_rest(dense: list[Line]) -> Callable[[Line], bool]:
     """A test for the lines of a region. An insert in other markup than the text's must be as dense as it is."""
     usual = max(dense, key=lambda line: line.own_chars).block
+    classes_matter = sum(line.block.classes == usual.classes for line in dense) > len(dense) / 2 + 1
     typical_ratio = fmean(line.ratio for line in dense)
 
     def fits_in(line: Line) -> bool:
-        same_markup = line.block.tag == usual.tag and line.block.classes == usual.classes
+        same_markup = line.block.tag == usual.tag and (line.block.classes == usual.classes or not classes_matter)
         return not _is_furniture(line) and (not _is_bare(line) or same_markup or line.ratio >= typical_ratio)
 
     return fits_in
 
 
-def _look(box: Block) -> tuple:
-    """Equal for sibling sections of one text. An element without a class is like no other."""
-    return box.parent, box.tag, box.classes or box.tag == "section" or box
+def _continues(box: Block, core: Block, mass: Counter[Block]) -> bool:
+    """Whether a box is another section of the core's text: a sibling in the same markup that is named or weighty."""
+    is_alike = (box.parent, box.tag, box.classes) == (core.parent, core.tag, core.classes)
+    return is_alike and (bool(box.classes) or box.tag == "section" or 2 * mass[box] >= mass[core])

@@ -81,11 +81,12 @@ class _LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = self._tags = self._inline_tags = 0
         self._in_link = False
-        self._skipped_tag, self._skipped_depth = "", 0
+        self._skipped_tag = ""
+        self._open_in_skipped: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipped_depth:
-            self._skipped_depth += tag == self._skipped_tag
+        if self._skipped_tag:
+            self._open_in_skipped[tag] += 1
             return
         attributes = dict(attrs)
         if tag in VOID:
@@ -94,24 +95,26 @@ class _LineReader(HTMLParser):
         elif tag in BLOCKS:
             self._open_block(tag, attributes)
         elif tag in UNREAD or is_hidden(attributes):
-            self._skipped_tag, self._skipped_depth = tag, 1
+            self._skipped_tag, self._open_in_skipped = tag, Counter([tag])
         else:
             self._in_link |= tag == "a" and "href" in attributes
             self._inline_tags += 1
         self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped_depth:
-            self._skipped_depth -= tag == self._skipped_tag
+        if self._skipped_tag and self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+            if not self._open_in_skipped[self._skipped_tag]:
+                self._skipped_tag = ""
         elif tag == "a":
             self._in_link = False
         elif self._open_blocks[tag]:
             while self._close_block() != tag:
                 pass
-            self._in_link = False
+            self._in_link, self._skipped_tag = False, ""
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped_depth:
+        if not self._skipped_tag:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 

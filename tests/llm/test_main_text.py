@@ -47,6 +47,10 @@ LAYOUTS = {
     "inside a form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{BODY}</div></form><form>{NOTICE}</form>",
     "nameless advert": f"<div>{HEADLINE}<div class=z9>Buy {line(21, 6)}</div>{BODY}</div>",
     "no container": f"<div>{line(22, 9)}</div>{LINKS}{HEADLINE}{BODY}<div>All rights reserved</div>",
+    "two halves": f"""<div>{LINKS}</div><div>{HEADLINE}<p>{"<p>".join(LINES[:4])}</div><div>{NOTICE}</div>
+        <div><p>{"<p>".join(LINES[4:])}</div>""",
+    "random classes": f"<div>{HEADLINE}{''.join(f'<div class=c{n}>{text}</div>' for n, text in enumerate(LINES))}",
+    "unclosed button": f"<nav><button>Open</nav><div>{HEADLINE}{BODY}</div>",
     "teasers": f"<article>{NOTICE}</article><article>{HEADLINE}{BODY}</article><article>{NOTICE}</article>",
 }
 
@@ -64,6 +68,10 @@ def test_references_white_space_and_inline_markup():
     assert main_text(html).removesuffix(" <i") == "a &amp; bc é😀 <p> link\nopen\none\ntwo\ncut"
 
 
+def test_an_article_may_be_one_word():
+    assert main_text(f"<nav>{LINKS}</nav><article><p>Word.</article><footer>{NOTICE}</footer>") == "Word."
+
+
 def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
     smoothed = smooth(np.array([0, 0, 0, 0, 6, 1, 6, 0, 0, 0, 0, 1, 0, 0.0]))
     assert np.flatnonzero(smoothed >= two_means_threshold(smoothed)).tolist() == [3, 4, 5, 6, 7]
