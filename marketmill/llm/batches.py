@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,11 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element, the number of the run between two `offsets` that it lies in."""
     return np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))

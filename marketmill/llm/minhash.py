@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from marketmill.llm.batches import bytes_of, cut_at, run_starts, struct_of
+from marketmill.llm.batches import bytes_of, cut_at, hash_values, run_starts, struct_of
 from marketmill.llm.words import split_words
 
 SYMBOL = np.dtype("<u2")
@@ -56,7 +56,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     A-Z are lower-cased. A text of fewer than `width` words is one shingle, and one without words has none.
     """
     words = split_words(pc.ascii_lower(texts))
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)[words.ids]
+    hashed = hash_values(words.vocabulary)[words.ids]
     rolling = np.zeros(len(hashed), np.uint64)
     ends = np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(hashed))
     for step in range(min(width, len(hashed))):

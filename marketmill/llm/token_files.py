@@ -7,16 +7,19 @@ the stripes in parallel, and skips files, stripes and row groups by their metada
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marketmill.llm.batches import PerWorker, bytes_of, offsets_of, slices, vectorised
 from marketmill.llm.frames import broadcast_if_small, text_of
@@ -26,6 +29,7 @@ from marketmill.llm.words import is_blank
 TOKENS_SCHEMA = "doc_id bigint, start_in_file bigint, n_tokens bigint, ids array<int>"
 INDEX_SCHEMA = "file int, file_start bigint"
 INDEX_ROW_BYTES = 32
+AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -98,7 +102,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_into_words(json.loads(definition))
-        self._cache = WordCache(self._encode_each)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
@@ -106,31 +113,44 @@ class TextEncoder:
         data, offsets = bytes_of(texts)
         return self._cache.encode(data, offsets, _word_ends(data))
 
-    def _encode_each(self, texts: list[str], at_once: int = 2048) -> pa.ListArray:
+    def _encode_each(self, texts: Iterable[str]) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        groups = (encode(texts[start : start + at_once]) for start in range(0, len(texts), at_once))
-        return pa.concat_arrays([pa.array([encoding.ids for encoding in group], ID_LISTS) for group in groups])
+        return pa.array([encoding.ids for some in batched(texts, AT_ONCE) for encoding in encode(some)], ID_LISTS)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Words that keep their borders when strung together are encoded so, which halves the library's time."""
+        can_join = np.array([word[0] == " " and not word[-1].isspace() for word in words])
+        joinable = list(compress(words, can_join))
+        ids = self._encode_each(map("".join, batched(joinable, AT_ONCE))).values
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        borders = np.searchsorted(token_ends, offsets_of(pa.array(joinable, pa.string())), side="right")
+        parts = [pa.ListArray.from_arrays(borders.astype(np.int32), ids), self._encode_each(compress(words, ~can_join))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~can_join, kind="stable")))
 
 
 def _splits_into_words(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level, so that no token goes on from a word into white space."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a tokenizer is plain byte-level: a token has a character per byte, and never crosses `_word_ends`."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
     return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
+        splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not (definition.get("normalizer") or splitter.get("add_prefix_space"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or re.search("[^!-~]|[.,]", token["content"]) for token in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where ASCII white space follows a character that is surely not white space in Unicode either."""
+    """Where ASCII white space follows what is surely none, or a full stop or comma follows a letter a to z."""
     blanks = np.flatnonzero(is_blank(data[3:])) + 3
     last, second_last, third_last = data[blanks - 1], data[blanks - 2], data[blanks - 3]
     # In UTF-8, all other white space starts with the byte C2, or with E1 to E3.
-    return blanks[((last > 0x20) & (last < 0x80)) | (second_last > 0xC2) | (third_last == 0xE0) | (third_last > 0xE3)]
+    after_word = ((last > 0x20) & (last < 0x80)) | (second_last > 0xC2) | (third_last == 0xE0) | (third_last > 0xE3)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    after_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    return np.concatenate([blanks[after_word], stops[after_letter]])
 
 
 def _encode_file(

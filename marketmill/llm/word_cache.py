@@ -6,11 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketmill.errors import SourceError
-from marketmill.llm.batches import cut_at, offsets_of
+from marketmill.llm.batches import cut_at, hash_values
 
-CACHE_BYTES = 8 << 20
+CACHE_BYTES = 24 << 20
 TOKENIZER_SLICE = 4 << 20
 ID_LISTS = pa.list_(pa.int32())
 
@@ -24,22 +25,41 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
 
 
 class WordCache:
-    """The ids of words seen so far. When it is full the latest arrivals go, which tend to be the rare words."""
+    """The ids of the words seen so far, found through their sorted hashes. A full cache starts afresh."""
 
     def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], ID_LISTS)
+        self._clear()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, seams: np.ndarray) -> pa.ListArray:
         """The ids of the UTF-8 texts between `offsets`. `seams` are byte positions that no token can span."""
+        if self._words.nbytes > CACHE_BYTES:
+            self._clear()
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[seams] = is_cut[offsets] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        coded = pa.concat_arrays([self._words, cut_at(data, cuts)]).dictionary_encode()
-        unseen = coded.dictionary[known:].cast(pa.large_string()).to_pylist()
-        ids = pa.concat_arrays([self._ids, self._encode_words(unseen)]) if unseen else self._ids
-        room = np.searchsorted(offsets_of(coded.dictionary), CACHE_BYTES, side="right") - 1
-        self._words, self._ids = coded.dictionary[:room], ids[:room]
-        by_word = ids.take(coded.indices[known:])
+        cuts = np.flatnonzero(is_cut)
+        words = cut_at(data, cuts).dictionary_encode()
+        entries = self._entries(words.dictionary)
+        by_word = self._ids.take(entries).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where the cache holds each of these distinct words, once those that it lacks have been added."""
+        hashes = hash_values(words)
+        order = np.argsort(hashes)
+        places, entries = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), np.int32)
+        entries[order] = self._entry_of_hash.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
+        if len(new := order[is_new]):
+            entries[new] = len(self._words) + np.arange(len(new))
+            added = words.take(new)
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(added.cast(pa.large_string()).to_pylist())])
+            self._words = pa.concat_arrays([self._words, added])
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._entry_of_hash = np.insert(self._entry_of_hash, places[is_new], entries[new])
+        return entries
+
+    def _clear(self) -> None:
+        """Keep only the empty word, so that every search finds something to compare with."""
+        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], ID_LISTS)
+        self._hashes, self._entry_of_hash = hash_values(self._words), np.zeros(1, np.int32)
