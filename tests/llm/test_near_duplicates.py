@@ -72,6 +72,7 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert kept.columns == docs.columns
     assert rows(kept.select("doc_id", "text")) == [(id, texts[id]) for id in (3, 5, 8, 9, None)]
     assert_untouched(kept, "kept", "component_id")
+    assert find_near_duplicates(docs.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 85), Similarity(), Similarity(percent=100)])

@@ -3,6 +3,7 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from marketmill.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, with_clashes
@@ -52,3 +53,15 @@ def test_odd_and_repeated_rows_all_arrive(spark):
 def test_each_shard_is_written_to_its_own_folder(spark, tmp_path):
     write_shards(spark.range(10), str(tmp_path / "out"), 3)
     assert [spark.read.parquet(str(tmp_path / "out" / f"shard={shard}")).count() for shard in range(3)] == [4, 3, 3]
+
+
+def test_a_task_that_dies_halfway_costs_no_row_and_no_slot(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This loss of an executor is made up for the test")
+
+    numbers = spark.range(0, 30_000, 1, 2)
+    found = rows(shuffle_into_shards(numbers.mapInArrow(die_on_first_attempt, numbers.schema), 7))
+    assert [number for number, _, _ in found] == list(range(30_000))
+    assert_even_and_gapless([row[1:] for row in found], 7)
