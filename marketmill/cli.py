@@ -85,19 +85,19 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Take a raw export through all stages and publish it as a snapshot."""
     run_id = args.run_id or new_run_id()
     log.info("Starting run %s", run_id)
-    snapshot = SnapshotRun(Store(spark, args.snapshots), args.source, run_id, not args.no_warehouse, args.format)
+    snapshot = SnapshotRun(Store(spark, args.snapshots), _source(args), run_id, not args.no_warehouse)
     snapshot.run(args.stop_after)
     print(f"Run {run_id} has finished the stages {', '.join(snapshot.finished_stages())}")
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Check the raw tables, store the findings, and fail on any error."""
-    _pass_gate(_raw(spark, args), Store(spark, args.output), cleaned=False)
+    _pass_gate(_source(args).open(spark), Store(spark, args.output), cleaned=False)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the nine raw tables."""
-    raw = _raw(spark, args)
+    raw = _source(args).open(spark)
     _show(compare_tables(raw, store_cleaned(raw, Store(spark, args.output))))
 
 
@@ -178,7 +178,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries on a folder of raw tables."""
-    result = all_queries()[args.name](spark, args.source)
+    result = all_queries()[args.name](spark, _source(args).as_parquet(spark))
     _deliver(result, args.save)
     if args.name in GATE_QUERIES and not result.where(result["severity"] == ERROR).isEmpty():
         raise DataError(f"{args.name} has found errors")
@@ -186,7 +186,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _SELECTION = ("--status", "--first-day", "--last-day")
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
-    run: ("source", "snapshots", "--format", "--run-id", "--no-warehouse", "--stop-after"),
+    run: ("source", "snapshots", "--format", "--file", "--run-id", "--no-warehouse", "--stop-after"),
     gate: ("source", "output", "--format", "--file"),
     clean: ("source", "output", "--format", "--file"),
     clean_gate: ("clean", "output"),
@@ -201,7 +201,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     expired: ("store", "--grace-hours"),
     produce: ("clean", "topic", "--kafka", "--limit", "--partitions"),
     consume: ("topic", "output", "--kafka", "--job", "--orders", "--follow", "--idle-seconds", "--max-messages"),
-    query: ("name", "source", "--save"),
+    query: ("name", "source", "--format", "--file", "--save"),
 }
 
 
@@ -241,8 +241,8 @@ def _published(spark: SparkSession, path: str, layer_name: str) -> Tables:
     return layer(tables, layer_name) or tables
 
 
-def _raw(spark: SparkSession, args: Namespace) -> Tables:
-    return Source(args.source, args.format, dict(args.file or ())).open(spark)
+def _source(args: Namespace) -> Source:
+    return Source(args.source, args.format, dict(args.file or ()))
 
 
 def _pass_gate(tables: Tables, store: Store, cleaned: bool) -> None:

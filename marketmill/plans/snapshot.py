@@ -20,7 +20,7 @@ from marketmill.quality.gates import require_deferred, run_gate
 from marketmill.reports.export import ReportData, export_reports
 from marketmill.reports.population import ALL_ORDERS
 from marketmill.session import concurrently
-from marketmill.sources.exports import ingest
+from marketmill.sources.exports import Source, ingest
 from marketmill.sources.store import Parts, Store
 from marketmill.sources.tables import Tables
 from marketmill.warehouse.schemas import RELATIONAL_SOURCES
@@ -42,18 +42,11 @@ def new_run_id() -> str:
 class SnapshotRun:
     """One run id in a store of snapshots, bound to the sources and settings with which it was first started."""
 
-    def __init__(
-        self,
-        snapshots: Store,
-        source_dir: str,
-        run_id: str,
-        with_warehouse: bool = True,
-        source_format: str = "parquet",
-    ):
+    def __init__(self, snapshots: Store, source: Source | str, run_id: str, with_warehouse: bool = True):
         if not re.fullmatch(r"[^\W_][\w.-]*", run_id, re.ASCII):
             raise ValueError(f"A run id must be a plain folder name, not {run_id!r}")
-        self.snapshots, self.source_dir, self.run_id = snapshots, source_dir, run_id
-        self.with_warehouse, self.source_format = with_warehouse, source_format
+        self.snapshots, self.run_id, self.with_warehouse = snapshots, run_id, with_warehouse
+        self.source = source if isinstance(source, Source) else Source(source)
         self._folder = snapshots.child(f"runs/{run_id}").folder
 
     def run(self, stop_after: str | None = None) -> None:
@@ -82,7 +75,7 @@ class SnapshotRun:
         return version.number > 0 and version.notes.get("passed", True)
 
     def _start(self) -> int:
-        settings = {"with_warehouse": self.with_warehouse, "source_format": self.source_format}
+        settings = {"with_warehouse": self.with_warehouse, "source_format": self.source.file_format}
         if not self._folder.exists(_STARTED):
             self._folder.create_record(_STARTED, {"settings": settings, "started_at": time.time_ns()})
         record = self._folder.read_record(_STARTED)
@@ -94,7 +87,7 @@ class SnapshotRun:
         store = self.store(stage)
         if stage == "raw":
             # Never skipped: on a restart, this is what refuses changed sources.
-            ingest(self.source_dir, self.source_format, store)
+            ingest(self.source, store)
         elif self._is_finished(stage) or (stage == "warehouse" and not self.with_warehouse):
             return
         elif stage == "raw_gate":

@@ -13,7 +13,7 @@ from marketmill.operators.fingerprint import Fingerprint, fingerprint
 from marketmill.session import concurrently
 from marketmill.sources.csv_tables import CsvTable, read_csv
 from marketmill.sources.files import Folder
-from marketmill.sources.scratch import materialize
+from marketmill.sources.scratch import scratch_folder
 from marketmill.sources.store import Store
 from marketmill.sources.tables import Tables, checked_raw_tables, table_path
 
@@ -73,7 +73,7 @@ class CsvExport:
             raise SourceError("; ".join(sorted([*self._faults, *bad_records])))
 
 
-EXPORT_FORMATS = {"parquet": ParquetExport, "csv": CsvExport}
+EXPORT_FORMATS = ("parquet", "csv")
 
 
 @dataclass(frozen=True)
@@ -84,24 +84,36 @@ class Source:
     file_format: str = "parquet"
     files: Mapping[str, str] = field(default_factory=dict)
 
-    def open(self, spark: SparkSession) -> Tables:
-        """The nine tables, fit to be read many times. CSV is parsed and checked once, here."""
+    def __post_init__(self):
+        if self.file_format not in EXPORT_FORMATS:
+            raise ValueError(f"There is no format {self.file_format!r}; choose from {', '.join(EXPORT_FORMATS)}")
+
+    def export(self, spark: SparkSession) -> ParquetExport | CsvExport:
+        return CsvExport(spark, self.path, self.files) if self.file_format == "csv" else ParquetExport(spark, self.path)
+
+    def as_parquet(self, spark: SparkSession) -> str:
+        """A folder with the tables as Parquet. CSV is parsed and checked once, into working space."""
         if self.file_format == "parquet":
-            return ParquetExport(spark, self.path).tables
-        export = CsvExport(spark, self.path, self.files)
-        tables = concurrently(spark, {name: partial(materialize, rows) for name, rows in export.tables.items()})
+            return self.path
+        export, folder = self.export(spark), scratch_folder(spark, "parsed")
+        writes = {name: partial(rows.write.parquet, table_path(folder, name)) for name, rows in export.tables.items()}
+        concurrently(spark, writes)
         export.require_sound()
-        return tables
+        return folder
+
+    def open(self, spark: SparkSession) -> Tables:
+        """The nine tables, fit to be read many times."""
+        return checked_raw_tables(spark, self.as_parquet(spark))
 
 
-def ingest(source_dir: str, source_format: str, store: Store) -> Tables:
+def ingest(source: Source, store: Store) -> Tables:
     """Copy the nine source tables into `store`, verified, with a manifest of their fingerprints.
 
     If the store has a snapshot already, nothing is written: it is reused if the sources still hold the
     same rows, and refused if they do not.
     """
     spark = store.spark
-    export = EXPORT_FORMATS[source_format](spark, source_dir)
+    export = source.export(spark)
     if store.current().number:
         found = fingerprints(spark, export.tables)
         export.require_sound()
@@ -113,7 +125,7 @@ def ingest(source_dir: str, source_format: str, store: Store) -> Tables:
         snapshot = draft.write(export.tables)
         export.require_sound()
         if _file_listing(spark, export.paths) != files_before:
-            raise RunConflict(f"The files in {source_dir} changed while they were being read")
+            raise RunConflict(f"The files in {source.path} changed while they were being read")
         draft.notes[MANIFEST] = {name: part.digest for name, (part,) in draft.parts.items()}
     return snapshot
 

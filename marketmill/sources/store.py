@@ -42,6 +42,13 @@ class Part:
     shelves: Sequence[str] = ()
     fold: Mapping[str, Sql] = field(default_factory=dict)
 
+    def folders_of(self, shelves: Collection[str] | None) -> list[str]:
+        """The fewest folders that hold the named shelves, or everything."""
+        wanted = [shelf for shelf in self.shelves if shelves is None or shelf in shelves]
+        if len(wanted) == len(self.shelves):
+            return [self.folder]
+        return [f"{self.folder}/{SHELF}={shelf}" for shelf in wanted]
+
 
 Parts = Mapping[str, Sequence[Part]]
 
@@ -151,10 +158,7 @@ class Store:
 
     def read_parts(self, parts: Sequence[Part], shelves: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table's parts: all, or those on the named shelves."""
-        paths = [self.folder / part.folder for part in parts if not part.shelves]
-        for part in parts:
-            wanted = (shelf for shelf in part.shelves if shelves is None or shelf in shelves)
-            paths += [self.folder / f"{part.folder}/{SHELF}={shelf}" for shelf in wanted]
+        paths = [self.folder / folder for part in parts for folder in part.folders_of(shelves)]
         first = parts[0]
         rows = read_files(self.spark, paths, T.StructType.fromJson(first.schema), first.file_format)
         if not first.fold or len(parts) == 1:

@@ -26,7 +26,7 @@ CSV_DIALECT = {
 # Null is written as an empty field and empty text as a pair of quotes. Reading keeps them apart only
 # if the marker for null is something other than empty text.
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
-_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "nullValue": "\uffff"}}
+_READ_OPTIONS = {"parquet": {"recursiveFileLookup": "true"}, "csv": {**CSV_DIALECT, "nullValue": "\uffff"}}
 
 
 def write_verified(frame: DataFrame, path: str, file_format: str = "parquet") -> Fingerprint:

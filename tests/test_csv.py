@@ -17,7 +17,7 @@ from marketmill.session import session_settings
 from marketmill.sources import exports
 from marketmill.sources.csv_tables import read_csv
 from marketmill.sources.deliveries import lenient_value, read_records, split_files
-from marketmill.sources.exports import ingest
+from marketmill.sources.exports import Source, ingest
 from marketmill.sources.queries import DELIVERED_REVIEWS, csv_delivery_check, csv_reviews_read
 from marketmill.sources.tables import table_path
 from tests import market
@@ -103,29 +103,29 @@ def test_money_is_never_rounded(spark, tmp_path):
 
 def test_ingestion_keeps_every_row_and_is_bound_to_its_sources(csv_dir, store):
     sources = files_below(csv_dir)
-    snapshot = ingest(str(csv_dir), "csv", store)
+    snapshot = ingest(Source(str(csv_dir), "csv"), store)
     for name, records in market.sound().items():
         assert rows(snapshot[name]) == in_order([None if v is market.NAN else v for v in record] for record in records)
     stored = files_below(store.folder.path)
-    ingest(str(csv_dir), "csv", store)
+    ingest(Source(str(csv_dir), "csv"), store)
     assert (files_below(csv_dir), files_below(store.folder.path)) == (sources, stored)
 
     with open(csv_dir / "translation.csv", "a") as translation:
         translation.write("luzes,lights\n")
     with pytest.raises(RunConflict, match="changed: translation"):
-        ingest(str(csv_dir), "csv", store)
+        ingest(Source(str(csv_dir), "csv"), store)
 
 
 def test_all_faults_of_an_export_are_reported_together(csv_dir, store):
     with pytest.raises(SourceError, match="no folder"):
-        ingest(str(csv_dir / "absent"), "csv", store)
+        ingest(Source(str(csv_dir / "absent"), "csv"), store)
     (csv_dir / "orders.csv").rename(csv_dir / "orders.txt")
     (csv_dir / "items.csv").write_bytes(b"order_id\n1\n")
     (csv_dir / "leftover.csv").write_bytes(b"")
     (csv_dir / "translation.csv").write_bytes(as_csv([RAW_SCHEMAS["translation"].names, "abc"]))
     everything = "items.csv lacks.*leftover.csv has no header; orders.csv is missing; translation.csv: 1 records"
     with pytest.raises(SourceError, match=everything):
-        ingest(str(csv_dir), "csv", store)
+        ingest(Source(str(csv_dir), "csv"), store)
     assert not files_below(store.folder.path)
 
 
@@ -133,7 +133,7 @@ def test_sources_that_change_during_ingestion_are_refused(tmp_path, store, monke
     folder = market.write(market.sound(), tmp_path / "raw")
     monkeypatch.setattr(exports.ParquetExport, "require_sound", lambda _: market.write({"items": []}, tmp_path / "raw"))
     with pytest.raises(RunConflict, match="while they were being read"):
-        ingest(folder, "parquet", store)
+        ingest(Source(folder), store)
     assert not files_below(store.folder.path)
 
 

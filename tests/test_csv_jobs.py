@@ -90,5 +90,5 @@ def test_each_step_is_a_command(spark, tmp_path, caplog):
     assert status("gate", source, tmp_path / "gate", *options[:-3]) == 1 and "translation.csv is missing" in caplog.text
     assert status("clean", source, clean, *options) == status("clean-gate", clean, tmp_path / "clean-gate") == 0
     assert status("reports", clean, tmp_path / "out", "--features", features) == 1 and str(features) in caplog.text
-    assert status("features", clean, features) == 0
+    assert status("features", clean, features) == status("query", "monthly_sales", source, *options) == 0
     assert status("reports", clean, tmp_path / "out", "--features", features) == 0
