@@ -5,6 +5,7 @@ is drawn from the hypergeometric law that these counts have under a global permu
 each shard is permuted again. Rows pass through DataFrame functions only.
 """
 
+import json
 from math import ceil
 
 import numpy as np
@@ -16,8 +17,7 @@ from marketmill.llm.frames import broadcast_if_small, packed, shuffle_partitions
 from marketmill.operators.ordering import POSITION_BITS
 from marketmill.sources.scratch import materialize
 
-MAX_MATRIX_CELLS = 50_000_000
-LANES_PER_TASK = 4
+MAX_MATRIX_CELLS = 10_000_000
 LOOKUP_ROW_BYTES = 48
 
 
@@ -36,12 +36,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         raise MarketmillError(f"{len(sizes)} partitions are too many for {shards} shards: read larger ones")
     matrix = communication_matrix(np.array(list(sizes.values()), np.int64), shards, np.random.default_rng(seed))
     dealt = _dealt(local, sizes, matrix)
-    lanes = ceil(max(len(sizes), shuffle_partitions(rows)) * LANES_PER_TASK / shards)
+    lanes = ceil(max(len(sizes), shuffle_partitions(rows)) / shards)
     return unpacked(_permuted_in_shards(dealt, shards, lanes, seed), "shard", "slot")
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
-    """Write one Parquet folder `shard=N` per shard; each of its files is in slot order. `path` must be new."""
+    """Write one Parquet folder `shard=N` per shard under a new path. Each file holds a range of slots in order."""
     shuffled = shuffle_into_shards(rows, shards, seed)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -80,8 +80,8 @@ def _permuted_locally(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _dealt(local: DataFrame, sizes: dict[int, int], matrix: np.ndarray) -> DataFrame:
-    """Add `shard`. Places are looked up by page, and a page is about as long as one run of the matrix."""
-    page = max(1, int(matrix.max(initial=0)))
+    """Add `shard`. Places are looked up by page, and a page is as long as the average run of the matrix."""
+    page = int(matrix.sum()) // max(matrix.size, 1) + 1
     runs = _runs(local.sparkSession, list(sizes), matrix)
     runs = runs.withColumn("page", F.explode(F.expr(f"sequence(low DIV {page}, high DIV {page})")))
     paged = local.withColumn("page", F.expr(f"place DIV {page}"))
@@ -91,23 +91,20 @@ def _dealt(local: DataFrame, sizes: dict[int, int], matrix: np.ndarray) -> DataF
 
 def _runs(spark: SparkSession, parts: list[int], matrix: np.ndarray) -> DataFrame:
     """The matrix as a table: places `low` to `high` of partition `part` go to `shard`."""
-    ends = np.cumsum(matrix, axis=1).tolist()
-    text = ";".join(",".join(map(str, [part, 0, *row])) for part, row in zip(parts, ends))
-    lines = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(text), ";")).alias("line"))
-    numbers = lines.where("line != ''").select(F.split("line", ",").cast("array<bigint>").alias("numbers"))
-    cells = numbers.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(matrix.shape[1] - 1))))
-    runs = cells.selectExpr(
-        "int(numbers[0]) AS part", "shard", "numbers[shard + 1] AS low", "numbers[shard + 2] - 1 AS high"
-    )
+    records = [{"part": part, "ends": ends} for part, ends in zip(parts, np.cumsum(matrix, axis=1).tolist())]
+    table = F.from_json(F.lit(json.dumps(records)), "array<struct<part int, ends array<bigint>>>")
+    cells = spark.range(1, numPartitions=1).select(F.inline(table)).selectExpr("*", "posexplode(ends) AS (shard, end)")
+    runs = cells.selectExpr("part", "shard", "coalesce(get(ends, shard - 1), 0) AS low", "end - 1 AS high")
     return runs.where("low <= high")
 
 
 def _permuted_in_shards(dealt: DataFrame, shards: int, lanes: int, seed: int) -> DataFrame:
-    """Add `slot`. A shard is too large for a task, so its rows fall into random lanes that are sorted apart."""
+    """Add `slot`. A shard is too large for a task, so its rows fall into random lanes with a task each."""
     drawn = dealt.withColumn("lot", F.xxhash64(F.lit(seed), "part", "place"))
-    drawn = drawn.withColumn("lane", F.pmod("lot", F.lit(lanes)))
+    drawn = drawn.withColumn("lane", F.expr(f"int(shard * {lanes} + pmod(lot, {lanes}))"))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
-    starts = drawn.groupBy("shard", "lane").count().select("shard", "lane", before.alias("start"))
-    started = drawn.join(broadcast_if_small(starts, shards * lanes * LOOKUP_ROW_BYTES), ["shard", "lane"])
-    in_lane = Window.partitionBy("shard", "lane").orderBy("lot", "part", "place")
-    return started.withColumn("slot", F.col("start") + F.row_number().over(in_lane) - 1)
+    starts = drawn.groupBy("shard", "lane").count().select("lane", before.alias("start"))
+    started = drawn.join(broadcast_if_small(starts, shards * lanes * LOOKUP_ROW_BYTES), "lane")
+    exchanged = started.repartitionById(shards * lanes, "lane")
+    in_lane = Window.partitionBy("lane").orderBy("lot", "part", "place")
+    return exchanged.withColumn("slot", F.col("start") + F.row_number().over(in_lane) - 1)
