@@ -21,7 +21,7 @@ from marketmill.reports.dashboard import PAGES, dashboard_page
 from marketmill.reports.export import ReportData, export_reports, report_sizes
 from marketmill.reports.population import Selection
 from marketmill.session import build_session
-from marketmill.sources.expiry import expire
+from marketmill.sources.expiry import expired_entries
 from marketmill.sources.exports import EXPORT_FORMATS, Source
 from marketmill.sources.store import Store
 from marketmill.sources.tables import Tables, layer
@@ -157,8 +157,9 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def expired(spark: SparkSession, args: Namespace) -> None:
     """List what no reader of a store needs any more, in an order in which it is safe to delete."""
-    for path in expire(Store(spark, args.store), timedelta(hours=args.grace_hours)).left:
-        print(path)
+    store = Store(spark, args.store)
+    for name in expired_entries(store, timedelta(hours=args.grace_hours)):
+        print(store.folder / name)
 
 
 def produce(spark: SparkSession, args: Namespace) -> None:
