@@ -24,8 +24,9 @@ MAX_PARTS = 24
 class StreamTable:
     """A table with one row per key.
 
-    Files hold separate ranges of `sorted_by`, in the subfolder that `shelf` gives, so that a search opens few
-    files and reads few pages of them. `fold` has an associative aggregate for each column outside the key.
+    Files are in order of `sorted_by`, so that a search reads few pages. With a `shelf`, they hold separate ranges
+    of it in the subfolder of that name, so that it opens few files too. `fold` has an associative aggregate for
+    each column outside the key.
     """
 
     name: str
@@ -94,9 +95,8 @@ class Changes:
         rows, order = rows.select(*table.schema.names), list(table.sorted_by)
         if table.shelf:
             rows, order = with_named(rows, **{SHELF: table.shelf}), [SHELF, *order]
-        if order:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._draft.write_one(name, rows, verify=False)
+            rows = rows.repartitionByRange(*order)
+        self._draft.write_one(name, rows.sortWithinPartitions(*order) if order else rows, verify=False)
         return replace(self._draft.parts[name][0], fold=table.fold)
 
 
