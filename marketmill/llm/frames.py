@@ -1,9 +1,19 @@
-"""DataFrame helpers that let the operators accept tables with any other columns."""
+"""DataFrame helpers for opening tables, carrying any other columns along, and joining by size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.sources.files import Folder
+
 BROADCAST_BYTES = 32 << 20
+ROW_GROUP_BYTES = 128 << 20
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet table of a data folder. A lone file that may be one row group is spread over all cores."""
+    table = Folder(spark, f"{data_dir}/{name}.parquet")
+    rows, cores = spark.read.parquet(table.path), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if table.is_file() and table.size() <= ROW_GROUP_BYTES else rows
 
 
 def text_of(name: str) -> Column:

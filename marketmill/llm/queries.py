@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.llm.frames import open_table
 from marketmill.llm.language import identify_language, train_language_model
 from marketmill.llm.main_text import extract_main_text
 from marketmill.llm.minhash import Similarity
@@ -24,7 +25,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD_MIX) -> DataFrame:
     """How many words the mix takes of each document, beside its size and its source's size and target."""
-    sized = materialize(_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
+    sized = materialize(open_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
     copies = mix_sources(sized, recipe, size=F.col("size"), keep_unused=True)
     counted = copies.groupBy("doc_id", "size", "source_size", "target", "source").agg(F.count("copy").alias("copies"))
     return counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
@@ -32,13 +33,13 @@ def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD_MIX
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, and its length in code points."""
-    extracted = extract_main_text(_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(open_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = open_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = encode_pieces(docs, read_tokenizer(PIECE_MODEL, tokenizer_dir))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
@@ -48,7 +49,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, seed: i
 
     The shards are even in rows. Adding a shard deals all rows anew, so `grown_shard` is null.
     """
-    shuffled = shuffle_into_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), shards, seed)
+    shuffled = shuffle_into_shards(open_table(spark, data_dir, "documents").select("doc_id", "text"), shards, seed)
     return shuffled.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
@@ -62,7 +63,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, seed: i
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out of training."""
-    docs, held_out = _table(spark, data_dir, "documents"), _fold(4) == 2
+    docs, held_out = open_table(spark, data_dir, "documents"), _fold(4) == 2
     found = identify_language(docs.select("doc_id", "text"), train_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -71,26 +72,26 @@ def near_duplicate_groups(
     spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(words=3, percent=85)
 ) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return find_near_duplicates(_table(spark, data_dir, "documents"), similarity)
+    return find_near_duplicates(open_table(spark, data_dir, "documents"), similarity)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether it passes the quality rules."""
-    judged = judge_quality(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    judged = judge_quality(open_table(spark, data_dir, "documents"), keep=["doc_id"])
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """For each embedding whose id is divisible by `query_every`, the `k` others of highest quantised inner product."""
-    vectors = _table(spark, data_dir, "embeddings").select("vec_id", quantised("embedding", 64).alias("vector"))
+    vectors = open_table(spark, data_dir, "embeddings").select("vec_id", quantised("embedding", 64).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Each document's learned quality score and verdict. A fifth of the labels is held out of training."""
-    docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), _fold(5) == 0
-    scored = score_quality(docs, train_quality_model(docs, _table(spark, data_dir, "labels").where(~held_out)))
+    docs, held_out = open_table(spark, data_dir, "documents").select("doc_id", "text"), _fold(5) == 0
+    scored = score_quality(docs, train_quality_model(docs, open_table(spark, data_dir, "labels").where(~held_out)))
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -100,14 +101,10 @@ def token_file_index(
 ) -> DataFrame:
     """Write all documents as ORC token files, and read back where each starts, its length and its checksum."""
     path = output_dir or scratch_folder(spark, "tokens")
-    docs = _table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     write_token_files(docs, path, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_checksum("ids").alias("ids_crc32"))
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
