@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.llm.frames import packed, unpacked
+from marketmill.llm.frames import open_table, packed, unpacked
 from marketmill.llm.language import keep_identified, train_language_model
 from marketmill.llm.mixing import mix_sources, word_count
 from marketmill.llm.near_duplicates import drop_near_duplicates
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take `documents` through all stages. Each result is written as Parquet to the shared folder and read back."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = open_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = without_leftovers(partial(stage, spark, docs, sf_dir))
     return docs
