@@ -4,15 +4,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.errors import DataError
 from marketmill.functions.numbers import as_money
-from marketmill.functions.sql import Sql
-from marketmill.operators.frames import literal_rows
-from marketmill.session import concurrently
+from marketmill.functions.sql import Sql, literal
+from marketmill.operators.frames import literal_rows, union_all
 from marketmill.sources.tables import Tables
 
 REPORT_SCHEMA = "check_name string, actual decimal(18,2), expected decimal(18,2), passed boolean"
@@ -59,14 +57,15 @@ def reconcile(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> R
     for total in dict.fromkeys(total for check in checks for total in (check.actual, check.expected)):
         wanted[total.table].append(total)
 
-    def totals_of(table: str) -> dict[Total, Decimal | None]:
-        row = tables[table].selectExpr(*[as_money(total.aggregate) for total in wanted[table]]).first()
-        return dict(zip(wanted[table], row, strict=True))
+    def totals_of(table: str) -> DataFrame:
+        values = ", ".join(as_money(total.aggregate) for total in wanted[table])
+        return tables[table].selectExpr(f"{literal(table)} AS name", f"array({values}) AS totals")
 
-    found = concurrently(spark, {table: partial(totals_of, table) for table in wanted})
+    computed = union_all(map(totals_of, wanted)).collect()
+    found = {total: value for name, values in computed for total, value in zip(wanted[name], values, strict=True)}
     rows = []
     for check in checks:
-        actual, expected = (found[total.table][total] for total in (check.actual, check.expected))
+        actual, expected = found[check.actual], found[check.expected]
         rows.append((check.name, actual, expected, check.passes(actual, expected)))
     failures = [f"{name} is {actual}, not {expected}" for name, actual, expected, passed in rows if not passed]
     return Reconciliation(literal_rows(spark, rows, REPORT_SCHEMA), failures)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from marketmill.errors import RunConflict, SourceError
 from marketmill.model import RAW_SCHEMAS, TABLES
-from marketmill.operators.fingerprint import Fingerprint, fingerprint
+from marketmill.operators.fingerprint import Fingerprint, fingerprint, fingerprints
 from marketmill.session import concurrently
 from marketmill.sources.csv_tables import CsvTable, read_csv
 from marketmill.sources.files import Folder
@@ -115,7 +115,7 @@ def ingest(source: Source, store: Store) -> Tables:
     spark = store.spark
     export = source.export(spark)
     if store.current().number:
-        found = fingerprints(spark, export.tables)
+        found = fingerprints(export.tables)
         export.require_sound()
         require_unchanged(store, found)
         return store.published()
@@ -130,10 +130,6 @@ def ingest(source: Source, store: Store) -> Tables:
     return snapshot
 
 
-def fingerprints(spark: SparkSession, tables: Tables) -> dict[str, Fingerprint]:
-    return concurrently(spark, {name: partial(fingerprint, table) for name, table in tables.items()})
-
-
 def record_manifest(store: Store, found: Mapping[str, Fingerprint]) -> None:
     """Note which sources a run started from, without taking a snapshot of them."""
     before = store.current()

@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 
 from marketmill.errors import StoreError
 from marketmill.functions.sql import Sql, named
+from marketmill.operators.fingerprint import Fingerprint
 from marketmill.session import concurrently
 from marketmill.sources.files import Folder
 from marketmill.sources.scratch import scratch_folder
 from marketmill.sources.tables import LazyTables, Tables
-from marketmill.sources.verified import SHELF, read_files, write_files, write_verified
+from marketmill.sources.verified import SHELF, read_back, read_files, require_fingerprints, write_files, write_verified
 
 POINTERS, DRAFTS = "pointers", "data"
 
@@ -177,14 +178,14 @@ class Draft:
 
     def write(self, tables: Tables, file_format: str = "parquet") -> Tables:
         """Write the tables side by side, read each back to verify it, and return the stored copies."""
-        return self._all_at_once(LazyTables(tables, lambda name: self.write_one(name, tables[name], file_format)))
+        return self._all_at_once(LazyTables(tables, lambda name: self._write_typed(name, tables[name], file_format)))
 
     def build(self, **builders: Callable[[Tables], DataFrame]) -> Tables:
         """Like `write`, for tables that are built from the stored copies of each other.
 
         Each builder is given those copies, and waits only for the ones that it takes.
         """
-        stored = LazyTables(builders, lambda name: self.write_one(name, builders[name](stored)))
+        stored = LazyTables(builders, lambda name: self._write_typed(name, builders[name](stored), "parquet"))
         return self._all_at_once(stored)
 
     def write_one(self, name: str, frame: DataFrame, file_format: str = "parquet", verify: bool = True) -> DataFrame:
@@ -197,8 +198,17 @@ class Draft:
         self.parts[name] = [Part(folder, file_format, schema, written.rows, written.digest, shelves)]
         return self._store.read_parts(self.parts[name])
 
+    def _write_typed(self, name: str, frame: DataFrame, file_format: str) -> DataFrame:
+        """Write one table, and so far verify only its columns and types."""
+        self.write_one(name, frame, file_format, verify=False)
+        return read_back(self._store.spark, self._store.folder / self.parts[name][0].folder, frame.schema, file_format)
+
     def _all_at_once(self, tables: LazyTables) -> Tables:
-        return concurrently(self._store.spark, {name: partial(getitem, tables, name) for name in tables})
+        """Write the tables side by side, and verify them together."""
+        stored = concurrently(self._store.spark, {name: partial(getitem, tables, name) for name in tables})
+        written = {name: Fingerprint(part.rows, part.digest) for name, (part,) in self.parts.items()}
+        require_fingerprints(stored, written)
+        return stored
 
 
 def pointer_name(number: int) -> str:

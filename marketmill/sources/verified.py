@@ -1,12 +1,12 @@
 """Parquet and CSV output that is read back and compared before anyone relies on it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketmill.errors import StoreError
-from marketmill.operators.fingerprint import Fingerprint, FingerprintTap, fingerprint
+from marketmill.operators.fingerprint import Fingerprint, FingerprintTap, fingerprints
 
 # A column of this name sorts rows into subfolders, so that readers can leave most files unopened.
 SHELF = "stored_on_shelf"
@@ -53,12 +53,22 @@ def verify_files(
     spark: SparkSession, path: str, schema: T.StructType, expected: Fingerprint, file_format: str = "parquet"
 ) -> None:
     """Raise unless the files at `path` have exactly that schema and fingerprint."""
+    require_fingerprints({path: read_back(spark, path, schema, file_format)}, {path: expected})
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType, file_format: str) -> DataFrame:
+    """The files at `path`. Raises unless they have exactly that schema."""
     stored = spark.read.parquet(path) if file_format == "parquet" else read_files(spark, [path], schema, file_format)
     if stored.schema.simpleString() != schema.simpleString():
         raise StoreError(f"{path} holds {stored.schema.simpleString()}, not {schema.simpleString()}")
-    found = fingerprint(stored)
-    if found != expected:
-        raise StoreError(f"{path} differs from what was written: {found.rows} rows read, {expected.rows} written")
+    return stored
+
+
+def require_fingerprints(stored: Mapping[str, DataFrame], expected: Mapping[str, Fingerprint]) -> None:
+    """Raise unless each stored table has the fingerprint that was taken when it was written."""
+    for name, found in fingerprints(stored).items():
+        if found != (written := expected[name]):
+            raise StoreError(f"{name} differs from what was written: {found.rows} rows read, {written.rows} written")
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType, file_format: str) -> DataFrame:
