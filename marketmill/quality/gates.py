@@ -39,8 +39,8 @@ def run_gate(tables: Tables, store: Store, cleaned: bool, for_later: Sequence[Ru
     found = list_violations(tables, rules)
     passed = all(finding.severity != ERROR for finding in found)
     findings = literal_rows(store.spark, [row for row in found if row.severity != DEFERRED], FINDINGS_SCHEMA)
-    deferred = sorted(row.message for row in found if row.severity == DEFERRED)
-    return Verdict(store.replace({FINDINGS: findings}, passed=passed, deferred=deferred)[FINDINGS], passed)
+    notes = {DEFERRED: sorted(row.message for row in found if row.severity == DEFERRED)} if for_later else {}
+    return Verdict(store.replace({FINDINGS: findings}, passed=passed, **notes)[FINDINGS], passed)
 
 
 def require_deferred(store: Store) -> None:
