@@ -32,6 +32,8 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
         fitting = np.searchsorted(offsets, offsets[start] + size, side="right") - 1
         stop = int(np.clip(fitting, start + 1, start + SLICE_ROWS))
         yield values[start:stop]
+        # Arrow would otherwise hold on to its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

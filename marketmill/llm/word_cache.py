@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from marketmill.errors import SourceError
 from marketmill.llm.batches import cut_at, hash_values
 
-CACHE_BYTES = 24 << 20
-TOKENIZER_SLICE = 4 << 20
+CACHE_BYTES = 16 << 20
+TOKENIZER_SLICE = 2 << 20
 ID_LISTS = pa.list_(pa.int32())
 
 
