@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 1 << 12
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. Each task holds several copies of a batch outside the JVM's heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def vectorised(kernel: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE) -> Callable[..., Column]:
@@ -17,6 +24,7 @@ def vectorised(kernel: Callable[[pa.Array], pa.Array], returns: str, size: int =
 
     It is declared non-deterministic only to keep Spark from computing it a second time for a filter.
     """
+    use_small_batches(SparkSession.active())
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.errors import DataError
-from marketmill.llm.batches import SLICE_SIZE, owners, run_starts, slices, struct_of, vectorised
+from marketmill.llm.batches import SLICE_SIZE, owners, run_starts, slices, struct_of, use_small_batches, vectorised
 from marketmill.llm.frames import packed, text_of, unpacked
 from marketmill.llm.words import map_characters
 from marketmill.sources.scratch import materialize
@@ -42,6 +42,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     Each task sums its own counts, so a language that holds most of the corpus costs no more than a rare one.
     Repeated rows count each time. More than MAX_LANGUAGES labels raise DataError.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(text_of("lang"), text_of("text"))
     partial = labelled.mapInArrow(_count_grams, "lang string, bucket int, count bigint")
     totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))

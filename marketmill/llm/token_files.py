@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from marketmill.llm.batches import PerWorker, bytes_of, offsets_of, slices, vectorised
+from marketmill.llm.batches import PerWorker, bytes_of, offsets_of, slices, use_small_batches, vectorised
 from marketmill.llm.frames import broadcast_if_small, text_of
 from marketmill.llm.word_cache import ID_LISTS, TOKENIZER_SLICE, WordCache
 from marketmill.llm.words import is_blank
@@ -62,6 +62,7 @@ def write_token_files(
     other columns are ignored. An empty table gives a folder that reads back empty.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     encoder = PerWorker(spark, TextEncoder, tokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
