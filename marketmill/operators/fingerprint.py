@@ -1,13 +1,11 @@
 """Fingerprints of whole tables: equal for the same rows equally often, in any order or layout."""
 
 import hashlib
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 
 from marketmill.functions.sql import Sql, identifier, named
-from marketmill.operators.frames import union_all
 
 _HASHES = ("_hash_a", "_hash_b")
 
@@ -51,15 +49,9 @@ class FingerprintTap:
 
 def fingerprint(frame: DataFrame) -> Fingerprint:
     """The fingerprint of the column names, types and rows: one scan, no shuffle."""
-    return fingerprints({"": frame})[""]
-
-
-def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, Fingerprint]:
-    """The fingerprints of several tables, all taken by one Spark job."""
-    taps = {name: FingerprintTap(rows) for name, rows in tables.items()}
-    if taps:
-        union_all(tap.frame.selectExpr("1") for tap in taps.values()).write.format("noop").mode("append").save()
-    return {name: tap.result() for name, tap in taps.items()}
+    tap = FingerprintTap(frame)
+    tap.frame.write.format("noop").mode("append").save()
+    return tap.result()
 
 
 def _row_hash(seed: str, values: list[Sql]) -> Sql:
