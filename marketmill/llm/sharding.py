@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmill.errors import MarketmillError
 from marketmill.llm.frames import broadcast_if_small, packed, shuffle_partitions, unpacked
 from marketmill.operators.ordering import POSITION_BITS
 from marketmill.sources.scratch import materialize
@@ -21,22 +20,26 @@ MAX_MATRIX_CELLS = 10_000_000
 LOOKUP_ROW_BYTES = 48
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, max_cells: int = MAX_MATRIX_CELLS) -> DataFrame:
     """Add `shard` (from 0) and `slot` (from 0 within the shard, without gaps), replacing columns of those names.
 
     Shard sizes are at most one apart. No column's value plays a part, so nulls, repeated rows and hot keys
     are spread like any other rows. With fewer rows than shards the last shards stay empty. The same seed
     gives the same result as long as the input has the same partitions in the same order.
+
+    The matrix has a cell per partition and shard. Where that would be more than `max_cells`, partitions are
+    merged first, at the cost of one more pass.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     local = _permuted_locally(rows, seed)
-    sizes = dict(sorted(local.groupBy("part").count().collect()))
-    if len(sizes) * shards > MAX_MATRIX_CELLS:
-        raise MarketmillError(f"{len(sizes)} partitions are too many for {shards} shards: read larger ones")
+    sizes = _partition_sizes(local)
+    lanes = ceil(max(len(sizes), shuffle_partitions(rows)) / shards)
+    if len(sizes) > (most := max(max_cells // shards, 1)):
+        local = _permuted_locally(unpacked(local).coalesce(most), seed)
+        sizes = _partition_sizes(local)
     matrix = communication_matrix(np.array(list(sizes.values()), np.int64), shards, np.random.default_rng(seed))
     dealt = _dealt(local, sizes, matrix)
-    lanes = ceil(max(len(sizes), shuffle_partitions(rows)) / shards)
     return unpacked(_permuted_in_shards(dealt, shards, lanes, seed), "shard", "slot")
 
 
@@ -79,6 +82,10 @@ def _permuted_locally(rows: DataFrame, seed: int) -> DataFrame:
     return materialize(permuted.select("row", F.spark_partition_id().alias("part"), place.alias("place")))
 
 
+def _partition_sizes(local: DataFrame) -> dict[int, int]:
+    return dict(sorted(local.groupBy("part").count().collect()))
+
+
 def _dealt(local: DataFrame, sizes: dict[int, int], matrix: np.ndarray) -> DataFrame:
     """Add `shard`. Places are looked up by page, and a page is as long as the average run of the matrix."""
     page = int(matrix.sum()) // max(matrix.size, 1) + 1

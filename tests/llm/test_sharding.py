@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from marketmill.llm import sharding
 from marketmill.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, with_clashes
 from tests.support import final_plan, rows
@@ -40,6 +41,20 @@ def test_uneven_partitions_become_a_uniform_shuffle(spark):
     assert rows(shuffle_into_shards(numbers, 8)) == rows(shuffled) != rows(shuffle_into_shards(numbers, 8, seed=1))
 
 
+def test_partitions_are_merged_to_keep_the_matrix_small(spark, monkeypatch):
+    drawn = []
+
+    def recorded(*arguments):
+        drawn.append(communication_matrix(*arguments))
+        return drawn[-1]
+
+    monkeypatch.setattr(sharding, "communication_matrix", recorded)
+    found = np.array(rows(shuffle_into_shards(spark.range(0, 4003, 1, 12), 8, max_cells=30)))
+    assert [matrix.shape for matrix in drawn] == [(3, 8)] and (found[:, 0] == np.arange(4003)).all()
+    assert_even_and_gapless([(shard, slot) for _, shard, slot in found.tolist()], 8)
+    assert np.abs(np.corrcoef(found.T) - np.eye(3)).max() < 0.06
+
+
 def test_odd_and_repeated_rows_all_arrive(spark):
     docs = documents(spark, [*ODD_TEXTS, "long " * 400_000], lang=None)
     docs = with_clashes(docs.union(docs), "part", "lane", "Shard")
