@@ -24,10 +24,14 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD_MIX) -> DataFrame:
-    """How many words the mix takes of each document, beside its size and its source's size and target."""
-    sized = materialize(open_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
+    """How many words the mix takes of each document, beside its size and its source's size and target.
+
+    Each row of the table gives one row, also if it is repeated or has no id.
+    """
+    docs = open_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
+    sized = materialize(docs.withColumn("serial", F.monotonically_increasing_id()))
     copies = mix_sources(sized, recipe, size=F.col("size"), keep_unused=True)
-    counted = copies.groupBy("doc_id", "size", "source_size", "target", "source").agg(F.count("copy").alias("copies"))
+    counted = copies.groupBy(*sized.columns, "source_size", "target").agg(F.count("copy").alias("copies"))
     return counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 

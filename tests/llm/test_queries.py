@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from marketmill.crosscheck import expected_sql
 from marketmill.llm import queries
+from marketmill.llm.mixing import Recipe
 from marketmill.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with_clashes
 from tests.support import assert_close, in_order, rows
@@ -51,6 +52,13 @@ def test_the_mix_has_half_as_many_words_again(ask):
     assert ask(queries.source_mix, totals) == (1000, pytest.approx(1.5), pytest.approx(1.5, abs=0.06), 2)
 
 
+def test_the_mix_reports_repeated_rows_one_by_one(spark, tmp_path):
+    docs = documents(spark, ["one two", None])
+    docs.union(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mix(spark, str(tmp_path), Recipe([1], volume=2))
+    assert rows(mix.select("doc_id", "size", "source_size", "taken")) == [(0, 2, 4, 4)] * 2 + [(1, 0, 4, 0)] * 2
+
+
 def test_each_page_gives_its_article(ask):
     markup = r"regexp_replace(regexp_extract(html, '(?s)<article>.*</article>'), '<[^>]*>|\s', '', 'g')"
     article = f"""replace(replace({markup}, '&quot;', '"'), '&amp;', '&')"""
