@@ -3,7 +3,8 @@
 A group is cut into tiles of bounded weight. A task searches its tile breadth first, testing a member only
 against those not reached yet, and hands on one link per member. Every tile of a group also holds the same
 anchor. Members that reach the anchor are connected with each other already, so a huge group of copies is done
-after work in proportion to its size. Only the others, the strays, then meet the rest of their group.
+after work in proportion to its size. Only the others, the strays, then meet the rest of their group. That
+would be quadratic in a loose group, one with very many strays, so the caller may link those in another way.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,22 +22,39 @@ from marketmill.sources.scratch import materialize
 # Given the items of a batch, makes the test for pairs of their row numbers.
 PairTest = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# A group is loose if its strays fill more tiles than this.
+MAX_STRAY_TILES = 8
+
 
 def random_anchor() -> Column:
     """An aggregate that picks one `id` of a `group` by hash, and so most likely one of its largest cluster."""
     return F.min_by("id", F.xxhash64("group", "id"))
 
 
-def spanning_links(members: DataFrame, test: PairTest, tile_weight: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, test: PairTest, tile_weight: int, link_loose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Links `id`, `root` that connect exactly those members of a group that a chain of passed tests connects.
 
     `members` has the columns `group`, `id`, `item` (what is tested), `weight` (its share of a task's memory),
     `group_weight` (their sum) and `anchor` (the id of one member, the same for the whole group).
+    `link_loose` is given `group`, `id`, `item` and `weight` of all members of loose groups, and its links
+    take the place of the search across their tiles.
     """
     searched = materialize(_search(_first_tiles(members, tile_weight), test))
-    crowded = searched.where("item IS NOT NULL")
-    across = _search(_stray_tiles(crowded, tile_weight), test)
-    return searched.select("id", "root").union(across.select("id", "root")).where("id != root")
+    links, crowded = searched.select("id", "root"), searched.where("item IS NOT NULL")
+    hands = _hands(crowded, tile_weight)
+    is_loose = F.col("strays") > MAX_STRAY_TILES
+    if link_loose and not hands.where(is_loose).isEmpty():
+        loose = lookup(crowded, hands.where(is_loose), "group", "inner").select("group", "id", "item", "weight")
+        links, hands = links.unionByName(link_loose(loose)), hands.where(~is_loose)
+    across = _search(_stray_tiles(crowded, hands), test)
+    return links.union(across.select("id", "root")).where("id != root")
+
+
+def link_all(members: DataFrame) -> DataFrame:
+    """Links `id`, `root` that connect all members of each `group`, untested."""
+    return lookup(members, members.groupBy("group").agg(F.min("id").alias("root")), "group").select("id", "root")
 
 
 def _tile_count(weight: str, tile_weight: int) -> Column:
@@ -52,19 +70,23 @@ def _first_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     )
 
 
-def _stray_tiles(crowded: DataFrame, tile_weight: int) -> DataFrame:
-    """Deal strays and anchored members into separate hands, and let each hand of strays meet every hand once.
-
-    Members go by their roots from here on, so that what is connected already is not tested again.
-    """
+def _hands(crowded: DataFrame, tile_weight: int) -> DataFrame:
+    """For each group with strays, how many tiles these fill, and how many its anchored members."""
     weights = crowded.groupBy("group").agg(
         F.expr("sum(if(anchored, 0, weight)) AS stray_weight"), F.expr("sum(if(anchored, weight, 0)) AS core_weight")
     )
-    hands = weights.where("stray_weight > 0").select(
+    return weights.where("stray_weight > 0").select(
         "group",
         _tile_count("stray_weight", tile_weight).alias("strays"),
         _tile_count("core_weight", tile_weight).alias("cores"),
     )
+
+
+def _stray_tiles(crowded: DataFrame, hands: DataFrame) -> DataFrame:
+    """Deal strays and anchored members into separate hands, and let each hand of strays meet every hand once.
+
+    Members go by their roots from here on, so that what is connected already is not tested again.
+    """
     dealt = lookup(crowded, hands, "group", "inner").selectExpr(
         "*", "if(anchored, strays + pmod(xxhash64(id), cores), pmod(xxhash64(id), strays)) AS hand"
     )

@@ -6,7 +6,9 @@
 3. Within each neighbourhood, links are confirmed on the full shingle sets.
 
 Only ids, signatures and the sets of documents that have a neighbour are shuffled. Buckets and neighbourhoods
-of any size are searched in bounded tiles; see `linking`.
+of any size are searched in bounded tiles; see `linking`. Where a shared template crowds them with texts that
+are no near copies, a bucket passes on whole, and the neighbourhood is taken apart by `rare_shingles` before
+links are confirmed. That loses no link, and spares comparing all pairs of the crowd.
 """
 
 from functools import partial
@@ -18,8 +20,9 @@ from marketmill.llm import minhash
 from marketmill.llm.batches import vectorised
 from marketmill.llm.components import component_roots
 from marketmill.llm.frames import broadcast_if_small, packed, shuffle_partitions, text_of, unpacked
-from marketmill.llm.linking import random_anchor, spanning_links
+from marketmill.llm.linking import link_all, random_anchor, spanning_links
 from marketmill.llm.minhash import Similarity
+from marketmill.llm.rare_shingles import possible_links
 from marketmill.operators.joins import lookup
 from marketmill.sources.scratch import materialize, without_leftovers
 
@@ -80,16 +83,29 @@ def _hamming_links(originals: DataFrame, similarity: Similarity, tile_rows: int)
     buckets = entries.groupBy("group").agg(F.count("*").alias("group_weight"), random_anchor().alias("anchor"))
     shared = materialize(buckets.where("group_weight > 1"))
     members = entries.join(shared.hint("shuffle_hash"), "group").join(signatures, "id").withColumn("weight", F.lit(1))
-    return spanning_links(members, partial(minhash.hamming_test, similarity=similarity), tile_rows)
+    return spanning_links(members, partial(minhash.hamming_test, similarity=similarity), tile_rows, link_all)
 
 
 def _confirmed_links(texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
     """Links that connect all sets of a neighbourhood that reach the threshold."""
-    wanted = neighbourhoods.selectExpr("explode(array(id, root)) AS id", "root AS group").distinct()
-    chosen = texts.join(broadcast_if_small(wanted, 2 * neighbourhoods.count() * ID_ROW_BYTES), "id")
+    chosen = texts.join(broadcast_if_small(_grouped(neighbourhoods), 2 * neighbourhoods.count() * ID_ROW_BYTES), "id")
     shingles = vectorised(partial(minhash.packed_sets, width=similarity.words), "binary")
     sets = chosen.select("group", "id", shingles("text").alias("item"))
     weighed = materialize(sets.withColumn("weight", F.expr(f"1 + length(item) DIV {8 * SHINGLES_PER_ROW}")))
-    groups = weighed.groupBy("group").agg(F.sum("weight").alias("group_weight"), random_anchor().alias("anchor"))
-    members = lookup(weighed.where("length(item) > 0"), groups, "group", "inner")
-    return spanning_links(members, partial(minhash.jaccard_test, similarity=similarity), tile_rows)
+    test = partial(minhash.jaccard_test, similarity=similarity)
+
+    def link_in_parts(crowd: DataFrame) -> DataFrame:
+        parts = _grouped(component_roots(possible_links(crowd, similarity.percent)))
+        return spanning_links(_with_anchors(crowd.drop("group").join(parts, "id")), test, tile_rows)
+
+    return spanning_links(_with_anchors(weighed), test, tile_rows, link_in_parts)
+
+
+def _grouped(roots: DataFrame) -> DataFrame:
+    """Every `id` of a component, its root included, with that root as its `group`."""
+    return roots.selectExpr("explode(array(id, root)) AS id", "root AS group").distinct()
+
+
+def _with_anchors(sets: DataFrame) -> DataFrame:
+    groups = sets.groupBy("group").agg(F.sum("weight").alias("group_weight"), random_anchor().alias("anchor"))
+    return lookup(sets.where("length(item) > 0"), groups, "group", "inner")

@@ -12,6 +12,7 @@ from marketmill.llm.components import component_roots
 from marketmill.llm.linking import spanning_links
 from marketmill.llm.minhash import Similarity
 from marketmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from marketmill.llm.rare_shingles import possible_links
 from marketmill.operators.frames import literal_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_untouched, documents, prose, with_clashes, words_of
 from tests.support import rows
@@ -47,7 +48,9 @@ def edited(text: str, changes: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("similarity", "tile_rows"), [(Similarity(3, 85), 12), (Similarity(), 512)])
+@pytest.mark.parametrize(
+    ("similarity", "tile_rows"), [(Similarity(3, 85), 2), (Similarity(3, 85), 12), (Similarity(), 512)]
+)
 def test_groups_agree_with_brute_force(spark, similarity, tile_rows):
     draw = random.Random(0)
     chain = [prose(1)]
@@ -116,6 +119,30 @@ def test_a_crowd_of_copies_takes_tests_in_proportion_to_its_size(spark):
     assert set(roots.values()) == {0, 4998} and tests.value == pytest.approx(3 * 5000, rel=0.05)
 
 
+def word_sets(spark, texts: list[str]):
+    return literal_rows(spark, enumerate(minhash.packed_sets(pa.array(texts), 1).to_pylist()), "id long, item binary")
+
+
+def test_a_template_alone_makes_no_link_possible(spark):
+    template = [f"t{word}" for word in range(85)]
+    texts = [" ".join([*template, *(f"{text}w{word}" for word in range(8))]) for text in range(300)]
+    assert rows(possible_links(word_sets(spark, [*texts, f"{texts[7]} more"]), 85).distinct()) == [(300, 7)]
+    # With one word fewer, a text shares exactly 85 of 100 words with each of the others.
+    shorter = " ".join([*template, *"abcdefg"])
+    assert rows(possible_links(word_sets(spark, [*texts, shorter]), 85).distinct()) == [(id, 300) for id in range(300)]
+
+
+@pytest.mark.parametrize("percent", [60, 85, 100])
+def test_rare_shingles_never_part_near_copies(spark, percent):
+    draw = random.Random(percent)
+    sets = [{f"{kind}w{word}" for word in draw.sample(range(24), draw.randint(14, 24))} for kind in [*range(150)] * 3]
+    links = rows(possible_links(word_sets(spark, [" ".join(words) for words in sets]), percent))
+    roots = smallest_reachable(range(len(sets)), links)
+    pairs = combinations(enumerate(sets), 2)
+    near = [(a, b) for (a, mine), (b, yours) in pairs if 100 * len(mine & yours) >= percent * len(mine | yours)]
+    assert near and all(roots[a] == roots[b] for a, b in near)
+
+
 def test_components_of_long_paths_and_stars(spark):
     order = random.Random(0).sample(range(300), 300)
     edges = [*zip(order, order[1:]), *((999, leaf) for leaf in range(400, 500)), (600, 600), (-1, 700), (700, -1)]
