@@ -53,6 +53,10 @@ class Folder:
         """When the entry was last changed, in milliseconds since the epoch."""
         return self._fs.getFileStatus(self._at(name)).getModificationTime()
 
+    def set_modified_at(self, name: str, moment: int) -> None:
+        """Date an entry, in milliseconds since the epoch. Object stores date it themselves, when it is renamed."""
+        self._fs.setTimes(self._at(name), moment, -1)
+
     def read_record(self, name: str) -> dict | None:
         """The JSON record of that name, or None if there is none."""
         if not self.exists(name):

@@ -1,7 +1,8 @@
 """Working space that all executors share and that outlives the loss of any of them."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,22 @@ def materialize(frame: DataFrame, *by: str) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets each reader skip columns and tells the planner its true size.
     Columns to store it `by` let readers skip rows too.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
-    frame.write.partitionBy(*by).parquet(f"{folder}/rows")
-    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    folder = scratch_folder(frame.sparkSession, "step")
+    stored = _written_to(folder, frame, *by)
     _STEPS.get([]).append((stored, folder))
     return stored
 
 
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block."""
+    folder = scratch_folder(frame.sparkSession, "step")
+    try:
+        yield _written_to(folder, frame)
+    finally:
+        Folder(frame.sparkSession, folder).remove_own("")
+
+
 def without_leftovers(build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `build` returns, and free every other table that it has materialized on the way."""
     steps, outer = [], _STEPS.get([])
@@ -62,3 +71,8 @@ def without_leftovers(build: Callable[[], DataFrame]) -> DataFrame:
         else:
             Folder(table.sparkSession, folder).remove_own("")
     return result
+
+
+def _written_to(folder: str, frame: DataFrame, *by: str) -> DataFrame:
+    frame.write.partitionBy(*by).parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

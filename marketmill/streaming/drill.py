@@ -70,8 +70,9 @@ def round_trip(events: DataFrame, topic: FolderTopic, store: Store, runs: int) -
     lie in several partitions. `run_sizes` lists the messages of each run, down to the one that found none.
     """
     spark, fields = store.spark, ["event_id", "event_type", "order_id", "customer_id", "occurred_at"]
-    source = materialize(accepted(as_messages(events)))
-    share = Until(max_messages=max(ceil((topic.send(source) + topic.send(source)) / runs), 1))
+    source = materialize(accepted(as_messages(events)).select("message_key", "payload", *fields))
+    published = topic.send(source, stored=True) + topic.send(source, stored=True)
+    share = Until(max_messages=max(ceil(published / runs), 1))
     consumer, run_sizes = StreamRun(replace(CONSUME, apply=_store_and_count_types), topic, store, until=share), []
     while not run_sizes or run_sizes[-1]:
         handled = consumer.run()

@@ -1,14 +1,17 @@
 """Where messages are sent to and read from: a Kafka topic, or a folder of Parquet files standing in for one."""
 
+import time
 from dataclasses import dataclass, replace
 from math import ceil
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marketmill.functions.sql import literal, named, with_named
 from marketmill.model import MESSAGES, SOURCE_SCHEMAS
-from marketmill.operators.ordering import POSITION_BITS
+from marketmill.operators.slices import group_limit
 from marketmill.sources.files import Folder
+from marketmill.sources.scratch import materialized
 from marketmill.sources.store import DRAFTS, Store
 from marketmill.sources.tables import table_path
 
@@ -51,7 +54,7 @@ class FolderTopic:
     """A folder to which files of messages are only ever added.
 
     The first message sent fixes the number of `partitions` for good; by default it is the session's number of
-    shuffle partitions. One task writes each of them.
+    shuffle partitions. The number of tasks and files follows the number of messages instead.
     """
 
     path: str
@@ -71,11 +74,18 @@ class FolderTopic:
         files = Store(spark, f"{self.path}/{_LEDGER}").current().notes.get("files", [])
         return _read_messages(spark, [f"{self.path}/{name}" for name in files])
 
-    def send(self, messages: DataFrame) -> int:
+    def send(self, messages: DataFrame, stored: bool = False) -> int:
         """Append each message to the partition of its key, keeping their order. Counts those that can be read back.
 
         The files are written out of sight, and moved in only after their offsets are recorded as taken.
+        The messages are read several times, so they are written down first unless they are `stored` already.
         """
+        if not stored:
+            with materialized(_in_turn(messages)) as queued:
+                return self._append(queued)
+        return self._append(_in_turn(messages))
+
+    def _append(self, messages: DataFrame) -> int:
         spark = messages.sparkSession
         folder, ledger = Folder(spark, self.path), Store(spark, f"{self.path}/{_LEDGER}")
         before = ledger.current()
@@ -87,7 +97,9 @@ class FolderTopic:
             counts = dict(written.groupBy("partition_id").count().collect())
             ends = [end + counts.get(partition, 0) for partition, end in enumerate(ends)]
             ledger.publish({}, before, {"ends": ends, "files": files})
-            for name in files:
+            # A stream takes the oldest files first, so their times must rise with their offsets.
+            for moment, name in enumerate(files, int(time.time() * 1000)):
+                ledger.folder.set_modified_at(f"{draft}/{name}", moment)
                 folder.put_in_place(f"{_LEDGER}/{draft}/{name}", name)
         ledger.folder.remove_own(draft)
         return sum(counts.values())
@@ -98,18 +110,27 @@ class FolderTopic:
         first = self.read(spark).selectExpr("coalesce(max(offset_id) + 1, 0)").first()[0] if has_files else 0
         return [first] * (self.partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def _placed(self, messages: DataFrame, ends: list[int]) -> DataFrame:
-        """Spark deals rows to a fixed number of tasks by `pmod(hash(key))`, so each task is one partition."""
-        queued = with_named(messages, turn="monotonically_increasing_id()").repartition(len(ends), "message_key")
-        partition = f"pmod(hash(message_key), {len(ends)})"
-        first_offset = f"array({', '.join(f'{end}L' for end in ends)})[{partition}]"
+    def _placed(self, queued: DataFrame, ends: list[int]) -> DataFrame:
+        """Keys are dealt to segments, one for each task. Every segment has a stretch of each partition's offsets.
+
+        So neither writing a partition nor reading it falls to one task. Counts say where the stretches start.
+        """
+        segments, stretch = _segment_count(queued), ["segment", "partition_id"]
+        dealt = with_named(
+            queued,
+            segment=f"int(pmod(xxhash64(message_key), {segments}))",
+            partition_id=f"pmod(hash(message_key), {len(ends)})",
+        )
+        first_offset = f"array({', '.join(f'{end}L' for end in ends)})[partition_id]"
+        earlier = "sum(count(*)) OVER (PARTITION BY partition_id ORDER BY segment) - count(*)"
+        starts = dealt.groupBy(*stretch).agg(*named(earlier=earlier))
+        place = f"row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY message_key, turn) - 1"
+        numbered = with_named(dealt.repartitionById(segments, "segment"), place=place)
         position = named(
-            topic=literal(self.name),
-            partition_id=partition,
-            offset_id=f"{first_offset} + (monotonically_increasing_id() & {2**POSITION_BITS - 1})",
+            topic=literal(self.name), partition_id="partition_id", offset_id=f"{first_offset} + earlier + place"
         )
         arrival = named(broker_time="localtimestamp()")
-        return queued.sortWithinPartitions("message_key", "turn").select(*position, "message_key", "payload", *arrival)
+        return numbered.join(F.broadcast(starts), stretch).select(*position, "message_key", "payload", *arrival)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -154,5 +175,16 @@ def _copy_unseen_files(archive: FolderTopic, inbox: Store, batches: int) -> None
         inbox.publish({}, before, stamps)
 
 
+def _in_turn(messages: DataFrame) -> DataFrame:
+    return messages.select("message_key", "payload", *named(turn="monotonically_increasing_id()"))
+
+
+def _segment_count(messages: DataFrame) -> int:
+    """Enough to keep each task within the session's limit of rows, and to load all cores unless they would be tiny."""
+    spark, count = messages.sparkSession, messages.count()
+    busy_cores = min(count // MIN_MESSAGES_PER_FILE, spark.sparkContext.defaultParallelism)
+    return max(ceil(count / group_limit(spark)), busy_cores, 1)
+
+
 def _read_messages(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[MESSAGES]).parquet(*paths)

@@ -3,12 +3,15 @@
 import json
 import random
 import re
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
 from marketmill.model import MESSAGES, SOURCE_SCHEMAS
 from marketmill.operators.frames import literal_rows
+from marketmill.operators.slices import GROUP_LIMIT_SETTING
+from marketmill.session import session_settings
 from marketmill.streaming.events import EVENT_TYPES, as_messages, validate
 from marketmill.streaming.producer import lifecycle_events, publish
 from marketmill.streaming.topics import FolderTopic, from_kafka_records
@@ -166,6 +169,37 @@ def test_a_key_keeps_its_partition_and_offsets_go_on_without_reading_old_message
     assert [part for part, _ in sizes] == [0, 1, 2]
 
 
+def numbered_messages(spark, start: int, stop: int):
+    """Messages whose payload is their number. Keys repeat across tasks, and one of them is null."""
+    columns = "binary(string(nullif(id % 500, 0))) AS message_key", "binary(string(id)) AS payload"
+    return spark.range(start, stop, 1, 7).selectExpr(*columns)
+
+
+def test_a_large_partition_is_written_by_many_tasks_without_gaps_and_in_order(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), partitions=3)
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "250"}):
+        assert [topic.send(numbered_messages(spark, start, start + 3000)) for start in (0, 3000)] == [3000, 3000]
+    columns = "partition_id", "offset_id", "string(message_key) AS key", "int(string(payload)) AS number"
+    sent = sorted(topic.read(spark).selectExpr(*columns, "_metadata.file_name AS file").collect())
+    assert max(Counter(row.file for row in sent).values()) < 500
+    sizes = Counter(row.partition_id for row in sent)
+    assert [row[:2] for row in sent] == [(part, offset) for part in range(3) for offset in range(sizes[part])]
+    assert len({(row.key, row.partition_id) for row in sent}) == 500
+    numbers = sorted((row.number for row in sent), key=lambda number: number % 500)
+    assert numbers == [number for key in range(500) for number in range(key, 6000, 500)]
+
+
+def test_a_stream_meets_the_files_of_a_send_in_offset_order(spark, tmp_path):
+    topic, offsets = FolderTopic(str(tmp_path / "topic"), files_per_batch=1, partitions=1), []
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "125"}):
+        topic.send(numbered_messages(spark, 0, 1000))
+    writer = topic.stream(spark).writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer = writer.foreachBatch(lambda batch, _: offsets.append(rows(batch.select("offset_id"))))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(offsets) == 8
+    assert [offset for batch in offsets for (offset,) in batch] == list(range(1000))
+
+
 def test_a_limit_keeps_the_earliest_orders(clean):
     events = lifecycle_events(clean["orders"], clean["reviews"], 2)
     assert {row.order_id for row in events.collect()} == {"basket", "slow"}
