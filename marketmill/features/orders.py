@@ -15,6 +15,8 @@ from marketmill.model import APPROVAL, CARRIER, CATEGORY, DELIVERY, ESTIMATE, PU
 from marketmill.operators.cardinality import require_lookup_keys
 from marketmill.operators.frames import fill_counts
 from marketmill.operators.joins import lookup
+from marketmill.operators.quantiles import MAX_ARRAY_VALUES
+from marketmill.operators.slices import group_limit, may_be_crowded
 from marketmill.sources.tables import Tables
 
 ITEM_TOTALS = {
@@ -117,12 +119,18 @@ _ATTACH = {
 
 
 def _baskets(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Three `count(DISTINCT)` send four rows per item through two shuffles, where sets send one row through one.
+
+    But a set cannot spill to disk or be split among tasks, so sets are used only if no order is crowded.
+    """
+    crowded = may_be_crowded(items, ["order_id"], min(group_limit(items.sparkSession), MAX_ARRAY_VALUES))
+    distinct_count = ("count(DISTINCT {})" if crowded else "bigint(size(collect_set({})))").format
     summary = named(
         **ITEM_TOTALS,
         average_item_price=money_mean("price"),
-        product_count="count(DISTINCT product_id)",
-        seller_count="count(DISTINCT seller_id)",
-        category_count=f"count(DISTINCT coalesce({CATEGORY}, '{UNKNOWN_CATEGORY}'))",
+        product_count=distinct_count("product_id"),
+        seller_count=distinct_count("seller_id"),
+        category_count=distinct_count(f"coalesce({CATEGORY}, '{UNKNOWN_CATEGORY}')"),
         missing_item_price_count=null_count("price"),
         missing_freight_count=null_count("freight_value"),
     )

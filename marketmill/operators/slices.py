@@ -38,6 +38,12 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def may_be_crowded(rows: DataFrame, group: Sequence[str], limit: int | None = None) -> bool:
+    """False only if no group is beyond the session's or the given limit. Nothing but hashes is shuffled."""
+    sizes = rows.groupBy(F.xxhash64(*group)).count()
+    return (sizes.agg(F.max("count")).first()[0] or 0) > (limit or group_limit(rows.sparkSession))
+
+
 def split_crowded(rows: DataFrame, group: Sequence[str], limit: int | None = None) -> tuple[DataFrame, Crowd | None]:
     """The rows of ordinary groups, and those of groups beyond the session's or the given limit, if any.
 

@@ -18,6 +18,7 @@ from marketmill.functions.numbers import count_sum, nan_to_null, percent
 from marketmill.functions.sql import Sql, as_rows, identifier, literal, named, with_named
 from marketmill.model import source_name
 from marketmill.operators.frames import union_all
+from marketmill.operators.slices import may_be_crowded
 from marketmill.quality.rules import DUPLICATES, ERROR, UNIQUE_VALUES, KeyRule, RowRule, Rule
 from marketmill.session import concurrently
 from marketmill.sources.tables import LazyTables, Tables
@@ -83,7 +84,15 @@ def _side_by_side(tables: Tables, rules: Sequence[Rule]) -> list[Row]:
     def findings_of(build: Callable[[], DataFrame]) -> list[Row]:
         return as_findings(build().where("finding_count > 0")).collect()
 
-    jobs = {str(number): partial(findings_of, build) for number, build in enumerate(_passes(tables, rules))}
+    def repeats_of(rule: KeyRule) -> list[Row]:
+        may_repeat = may_be_crowded(nan_to_null(tables[rule.table]), rule.key.columns, limit=1)
+        return findings_of(*_passes(tables, [rule])) if may_repeat else []
+
+    # No link shares the census of a composite key, so it is taken only if one of the key's hashes repeats.
+    composite = [rule for rule in rules if rule.check == UNIQUE_VALUES and len(rule.key.columns) > 1]
+    passes = _passes(tables, [rule for rule in rules if rule not in composite])
+    searches = [*(partial(findings_of, build) for build in passes), *(partial(repeats_of, rule) for rule in composite)]
+    jobs = {str(number): search for number, search in enumerate(searches)}
     return [row for found in concurrently(tables[rules[0].table].sparkSession, jobs).values() for row in found]
 
 

@@ -1,7 +1,8 @@
 """Sales by category, product and seller.
 
 A review or a late delivery belongs to a whole order. So items are first reduced to one row per order
-and category, product or seller, in which the order counts once however many units it holds.
+and category, product or seller, in which the order counts once however many units it holds. A caller who
+knows that no order is `crowded` with items saves each report one shuffle of them.
 """
 
 from pyspark.sql import DataFrame
@@ -27,22 +28,22 @@ _MONEY = {"item_revenue": money_sum("price"), "freight": money_sum("freight_valu
 _RATINGS = {"average_review_score": "avg(review_score)", "reviewed_orders": "count(review_score)"}
 
 
-def category_sales(orders: DataFrame, items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_sales(orders: DataFrame, items: DataFrame, catalogue: DataFrame, crowded: bool = True) -> DataFrame:
     """Units, money, ratings and revenue rank per category. Equal revenues share a rank, and none is skipped."""
-    pairs = _per_order(with_category(items, catalogue), "category", orders.select("order_id", "review_score"))
+    pairs = _per_order(with_category(items, catalogue), "category", orders.select("order_id", "review_score"), crowded)
     categories = pairs.groupBy("category").agg(*named(**_VOLUME, **_MONEY, **_RATINGS))
     return with_named(categories, revenue_rank="dense_rank() OVER (ORDER BY item_revenue DESC NULLS LAST)")
 
 
-def product_sales(orders: DataFrame, items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def product_sales(orders: DataFrame, items: DataFrame, catalogue: DataFrame, crowded: bool = True) -> DataFrame:
     """Units, price, revenue and ratings per product that was sold, whether or not the catalogue lists it."""
-    pairs = _per_order(items, "product_id", orders.select("order_id", "review_score"))
+    pairs = _per_order(items, "product_id", orders.select("order_id", "review_score"), crowded)
     prices = {"average_price": ratio("sum(price)", "sum(priced_units)"), "item_revenue": _MONEY["item_revenue"]}
     products = pairs.groupBy("product_id").agg(*named(**_VOLUME, **prices, **_RATINGS))
     return with_category(products, catalogue).select("product_id", *_VOLUME, "category", *prices, *_RATINGS)
 
 
-def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame, crowded: bool = True) -> DataFrame:
     """Money, delivery speed, lateness and ratings per seller who sold something."""
     outcomes = orders.select("order_id", "delivery_duration_days", "is_late", "review_score")
     figures = named(
@@ -54,7 +55,7 @@ def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame)
         known_delivery_outcomes="count(is_late)",
         average_review_score="avg(review_score)",
     )
-    performance = _per_order(items, "seller_id", outcomes).groupBy("seller_id").agg(*figures)
+    performance = _per_order(items, "seller_id", outcomes, crowded).groupBy("seller_id").agg(*figures)
     return performance.join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "left")
 
 
@@ -93,9 +94,11 @@ def listing_quality(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     return listings.selectExpr(as_rows(correlation(name, of) for name in LISTING_ATTRIBUTES for of in outcomes))
 
 
-def _per_order(items: DataFrame, key: str, orders: DataFrame) -> DataFrame:
+def _per_order(items: DataFrame, key: str, orders: DataFrame, crowded: bool = True) -> DataFrame:
     """One row per `key` and order of `orders`: the totals of those units, and the order's own columns."""
     totals = named(
         units="count(*)", priced_units="count(price)", price=_MONEY["item_revenue"], freight_value=_MONEY["freight"]
     )
-    return lookup(items.groupBy("order_id", key).agg(*totals), orders, "order_id", "inner")
+    if crowded:
+        return lookup(items.groupBy("order_id", key).agg(*totals), orders, "order_id", "inner")
+    return items.repartition("order_id").groupBy("order_id", key).agg(*totals).join(orders, "order_id")

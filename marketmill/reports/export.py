@@ -11,6 +11,7 @@ from marketmill.functions.sql import literal, named
 from marketmill.model import PERSON
 from marketmill.operators.frames import union_all
 from marketmill.operators.reconcile import Check, Reconciliation, Total, reconcile
+from marketmill.operators.slices import may_be_crowded
 from marketmill.reports import assortment, delivery, retention, sales
 from marketmill.reports.population import Selection, dated
 from marketmill.sources.scratch import materialize
@@ -80,15 +81,15 @@ class ReportData:
         return replace(self, orders=dated(selection.of(self.orders)).where(f"{PERSON} IS NOT NULL"))
 
 
-def business_reports(data: ReportData) -> Tables:
+def business_reports(data: ReportData, crowded: bool = True) -> Tables:
     """The ten reports on selected data, each built on first use. Those about persons share one stored table of them."""
     shared = LazyTables.of(persons=lambda: materialize(sales.person_totals(data.orders, **retention.HISTORY)))
     return LazyTables.of(
         overview=lambda: sales.overview_of(shared["persons"]),
         monthly_sales=lambda: sales.monthly_sales(data.orders),
-        category_sales=lambda: assortment.category_sales(data.orders, data.items, data.catalogue),
-        product_sales=lambda: assortment.product_sales(data.orders, data.items, data.catalogue),
-        seller_performance=lambda: assortment.seller_performance(data.orders, data.items, data.sellers),
+        category_sales=lambda: assortment.category_sales(data.orders, data.items, data.catalogue, crowded),
+        product_sales=lambda: assortment.product_sales(data.orders, data.items, data.catalogue, crowded),
+        seller_performance=lambda: assortment.seller_performance(data.orders, data.items, data.sellers, crowded),
         customer_activity=lambda: retention.activity_of(shared["persons"]),
         customer_cohorts=lambda: retention.cohorts_of(shared["persons"]),
         customer_rfm=lambda: retention.rfm_of(shared["persons"]),
@@ -99,7 +100,7 @@ def business_reports(data: ReportData) -> Tables:
 
 def export_reports(data: ReportData, selection: Selection, store: Store) -> Tables:
     """Publish the reports as sorted CSV, if the written files agree with each other, and return them."""
-    reports = business_reports(data.select(selection))
+    reports = business_reports(data.select(selection), crowded=may_be_crowded(data.items, ["order_id"]))
 
     def for_reading(name: str) -> DataFrame:
         if name == "overview":

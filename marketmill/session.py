@@ -40,6 +40,11 @@ def still_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """Spark's default codec, Snappy, hardly shrinks ids and other text without repeats. A session's own codec wins."""
+    return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"}
+
+
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that small tables do not queue behind large ones.
 

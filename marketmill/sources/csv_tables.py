@@ -10,6 +10,7 @@ import csv
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill.errors import SourceError
@@ -17,12 +18,16 @@ from marketmill.functions.csv_text import csv_fields, csv_value, ends_inside_quo
 from marketmill.functions.numbers import nan_to_null
 from marketmill.functions.sql import Sql, any_of, identifier, literal, named, with_named
 from marketmill.model import TEXT, schema
+from marketmill.session import parquet_options
 from marketmill.sources.scratch import materialize
 from marketmill.sources.verified import CSV_DIALECT
 
 # Spark puts a record here, as it was written, if it has more or fewer fields than the header.
 _UNEVEN = "_uneven_record"
 
+# A bit mask covers 64 lines. More masks than this are joined through a shuffle instead of being broadcast.
+MAX_BROADCAST_MASKS = 2_000_000
+
 
 @dataclass(frozen=True)
 class CsvTable:
@@ -86,34 +91,51 @@ def _read_fields(spark: SparkSession, path: str, header: list[str], crlf: bool)
 
 def _spanning_fields(lines: DataFrame, header: list[str]) -> DataFrame:
     """All fields as text, where a record may take several lines."""
-    records = with_named(_records(materialize(_marked(lines))), record=r"regexp_replace(record, r'\r\z', '')")
+    marked = materialize(_marked(lines), **parquet_options(lines.sparkSession))
+    records = with_named(_records(marked), record=r"regexp_replace(record, r'\r\z', '')")
     split = with_named(records, fields=csv_fields("record"))
     names = f"transform(fields, field -> coalesce({csv_value('field')}, ''))"
-    if not split.where(f"number = 1 AND {names} != array({', '.join(map(literal, header))})").isEmpty():
+    if not split.where(f"is_header AND {names} != array({', '.join(map(literal, header))})").isEmpty():
         raise SourceError("has files with different headers")
     values = {name: csv_value(f"get(fields, {place})") for place, name in enumerate(header)}
     values[_UNEVEN] = f"IF(size(fields) > {len(header)}, record, NULL)"
-    return split.where("number > 1").select(*named(**values))
+    return split.where("NOT is_header").select(*named(**values))
 
 
 def _records(marked: DataFrame) -> DataFrame:
-    """Each `record` with its `number` from 1 in its file. Empty lines between records are dropped.
+    """Each `record`, and whether it `is_header` of its file. Empty lines between records are dropped.
+
+    Most lines are a record by themselves. Bit masks pick out the others, so that only their text is shuffled.
+    """
+    marked = with_named(marked, is_blank=r"value IN ('', '\r')")
+    pieces = materialize(_numbered_pieces(marked.drop("value")))
+    masks = pieces.groupBy(*named(word="line DIV 64")).agg(*named(mask="bit_or(shiftleft(1L, int(line % 64)))"))
+    if marked.count() <= 64 * MAX_BROADCAST_MASKS:
+        masks = F.broadcast(masks)
+    masked = with_named(marked, word="line DIV 64").join(masks, "word", "left")
+    lines = with_named(masked, is_piece="getbit(mask, int(line % 64)) <=> 1")
+    text = named(record=r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
+    joined = lines.where("is_piece").join(pieces, "line").groupBy("file", "number").agg(*text)
+    whole = lines.where("NOT (is_piece OR is_blank)").select(*named(record="value", is_header="false"))
+    return whole.unionByName(joined.select("record", *named(is_header="number = 1")))
+
+
+def _numbered_pieces(marked: DataFrame) -> DataFrame:
+    """Each `line` of a header or of a record of several lines, with the record's `number` from 1 in its file.
 
     A window over a file sees one row per block, and a window over a block sees that block's lines.
     """
     block = ["file", "block"]
     blocks = _with_start(_in_sequence(marked, block, "line"), ["file"], "block", first="false")
-    entered = marked.join(blocks.select(*block, *named(block_inside="inside")), block)
-    lines = _with_start(entered, block, "line", first="block_inside").where(r"inside OR value NOT IN ('', '\r')")
+    entered = marked.join(F.broadcast(blocks.select(*block, *named(block_inside="inside"))), block)
+    lines = _with_start(entered, block, "line", first="block_inside").where("inside OR NOT is_blank")
     begun = "count_if(NOT inside) OVER (PARTITION BY file, block ORDER BY line)"
     counted = named(is_whole="NOT (inside OR ends_open)", begun=begun)
-    lines = materialize(lines.select(*block, "line", "value", *counted))
+    lines = materialize(lines.select(*block, "line", *counted))
     earlier = "sum(max(begun)) OVER (PARTITION BY file ORDER BY block) - max(begun)"
     block_starts = lines.groupBy(*block).agg(*named(earlier=earlier))
-    numbered = with_named(lines.join(block_starts, block), number="earlier + begun")
-    pieces = named(record=r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')")
-    joined = numbered.where("NOT is_whole").groupBy("file", "number").agg(*pieces)
-    return numbered.where("is_whole").select("file", "number", *named(record="value")).unionByName(joined)
+    numbered = with_named(lines.join(F.broadcast(block_starts), block), number="earlier + begun")
+    return numbered.where("NOT is_whole OR number = 1").select("line", "number")
 
 
 def _with_start(pieces: DataFrame, whole: list[str], order: str, first: Sql) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from marketmill.errors import RunConflict, SourceError
 from marketmill.model import RAW_SCHEMAS, TABLES
 from marketmill.operators.fingerprint import Fingerprint, fingerprint, fingerprints
-from marketmill.session import concurrently
+from marketmill.session import concurrently, parquet_options
 from marketmill.sources.csv_tables import CsvTable, read_csv
 from marketmill.sources.files import Folder
 from marketmill.sources.scratch import scratch_folder
@@ -96,7 +96,10 @@ class Source:
         if self.file_format == "parquet":
             return self.path
         export, folder = self.export(spark), scratch_folder(spark, "parsed")
-        writes = {name: partial(rows.write.parquet, table_path(folder, name)) for name, rows in export.tables.items()}
+        writes = {
+            name: partial(rows.write.options(**parquet_options(spark)).parquet, table_path(folder, name))
+            for name, rows in export.tables.items()
+        }
         concurrently(spark, writes)
         export.require_sound()
         return folder

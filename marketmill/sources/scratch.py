@@ -33,14 +33,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).create_temporary(purpose)
 
 
-def materialize(frame: DataFrame, *by: str) -> DataFrame:
+def materialize(frame: DataFrame, *by: str, **options: str) -> DataFrame:
     """Compute `frame` once into the shared space, for several readers that must see the same rows.
 
     Unlike a checkpoint, a Parquet table lets each reader skip columns and tells the planner its true size.
-    Columns to store it `by` let readers skip rows too.
+    Columns to store it `by` let readers skip rows too. `options` go to the Parquet writer.
     """
     folder = scratch_folder(frame.sparkSession, "step")
-    stored = _written_to(folder, frame, *by)
+    stored = _written_to(folder, frame, *by, **options)
     _STEPS.get([]).append((stored, folder))
     return stored
 
@@ -73,6 +73,6 @@ def without_leftovers(build: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
-def _written_to(folder: str, frame: DataFrame, *by: str) -> DataFrame:
-    frame.write.partitionBy(*by).parquet(f"{folder}/rows")
+def _written_to(folder: str, frame: DataFrame, *by: str, **options: str) -> DataFrame:
+    frame.write.options(**options).partitionBy(*by).parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from marketmill.errors import StoreError
 from marketmill.operators.fingerprint import Fingerprint, FingerprintTap, fingerprints
+from marketmill.session import parquet_options
 
 # A column of this name sorts rows into subfolders, so that readers can leave most files unopened.
 SHELF = "stored_on_shelf"
@@ -25,7 +26,6 @@ CSV_DIALECT = {
 
 # Null is written as an empty field and empty text as a pair of quotes. Reading keeps them apart only
 # if the marker for null is something other than empty text.
-_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
 _READ_OPTIONS = {"parquet": {"recursiveFileLookup": "true"}, "csv": {**CSV_DIALECT, "nullValue": "\uffff"}}
 
 
@@ -45,7 +45,8 @@ def write_files(frame: DataFrame, path: str, file_format: str = "parquet") -> Fi
     writer = tap.frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     if SHELF in frame.columns:
         writer = writer.partitionBy(SHELF)
-    writer.save(path, file_format, "errorifexists", **_WRITE_OPTIONS[file_format])
+    options = {"parquet": parquet_options(frame.sparkSession), "csv": CSV_DIALECT}
+    writer.save(path, file_format, "errorifexists", **options[file_format])
     return tap.result()
 
 

@@ -16,6 +16,8 @@ def spark():
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York"}
     # Some tests look at the plans that have run, and at the whole paths that these have read.
     settings |= {"spark.sql.ui.retainedExecutions": "100000", "spark.sql.maxMetadataStringLength": "400"}
+    # Others add up what the stages have shuffled.
+    settings |= {"spark.ui.retainedStages": "100000"}
     # Each task gets a second attempt, as it would on a cluster.
     session = build_session("local[*,2]", {**settings, "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")

@@ -74,6 +74,13 @@ def rows_scanned(spark: SparkSession, records: list, folder: str) -> int:
     return total
 
 
+def bytes_shuffled(spark: SparkSession, records: list) -> int:
+    """How many bytes those `executions` have written to shuffles."""
+    history = spark.sparkContext._jsc.sc().statusStore()
+    stages = {int(stage) for record in records for stage in record.stages().mkString(" ").split()}
+    return sum(history.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def as_csv(records, line_end="\n", **dialect) -> bytes:
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, **dialect).writerows(records)

@@ -1,22 +1,29 @@
 """The shapes of plans that matter when tables are too large to broadcast and one key holds a third of the rows."""
 
 from datetime import date
+from hashlib import sha512
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketmill.cleaning.tables import clean_payments, open_cleaned
 from marketmill.features.orders import order_features
+from marketmill.features.products import catalogue
 from marketmill.operators.joins import lookup
-from marketmill.operators.slices import SLICE, cut_into_slices, split_crowded
+from marketmill.operators.slices import GROUP_LIMIT_SETTING, SLICE, cut_into_slices, split_crowded
 from marketmill.quality import queries as quality
+from marketmill.quality.findings import list_violations
+from marketmill.quality.rules import primary_key
 from marketmill.reports import queries as reports
+from marketmill.reports.export import ReportData, export_reports
 from marketmill.reports.population import Selection
 from marketmill.session import session_settings
+from marketmill.sources.csv_tables import read_csv
 from marketmill.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, without_leftovers
 from marketmill.warehouse import queries as warehouse
-from tests.support import executions, final_plan
+from tests.support import as_csv, assert_close, bytes_shuffled, executions, final_plan, rows
 
 HOT_KEY = "md5(string(IF(id % 3 = 0, 0, id)))"
 
@@ -114,3 +121,49 @@ def test_tables_on_the_way_to_a_result_are_freed(spark):
 
     assert (without_leftovers(build).count(), earlier.count()) == (1, 3)
     assert not any(Path(urlparse(path).path).exists() for path in steps[0].inputFiles())
+
+
+def test_only_the_text_of_records_that_span_lines_is_shuffled(spark, tmp_path):
+    fillers = ["".join(sha512(f"{row}/{part}".encode()).hexdigest() for part in range(8)) for row in range(1000)]
+    records = [(str(row), filler + ("\n\nmore" if row % 100 == 63 else "")) for row, filler in enumerate(fillers)]
+    size = (tmp_path / "notes.csv").write_bytes(as_csv([("id", "note"), *records]))
+    with executions(spark) as ran:
+        assert rows(read_csv(spark, str(tmp_path / "notes.csv"), None).rows) == sorted(records)
+    assert bytes_shuffled(spark, ran) < size / 4
+
+
+def test_a_composite_key_that_holds_is_checked_without_shuffling_it(spark):
+    items = spark.range(5000).selectExpr("sha2(string(id), 512) AS order_id", "1 AS order_item_id")
+    rules = primary_key("items", "order_id", "order_item_id")
+    with executions(spark) as ran:
+        assert list_violations({"items": items}, rules) == []
+    assert bytes_shuffled(spark, ran) < 5000 * 32
+    (repeats,) = list_violations({"items": items.union(items.limit(2))}, rules)
+    assert (repeats.check_name, repeats.finding_count) == ("unique_values", 2)
+
+
+def test_baskets_multiply_their_rows_only_if_an_order_is_crowded(spark, clean):
+    ordinary = order_features(clean)
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "2"}):
+        crowded = order_features(clean)
+    assert "Expand" not in final_plan(ordinary) and "collect_set" not in final_plan(crowded)
+    assert (ordinary.schema, rows(ordinary)) == (crowded.schema, rows(crowded))
+
+
+def test_exported_reports_gather_items_by_order_unless_one_is_crowded(spark, clean, store):
+    data = ReportData(materialize(order_features(clean)), clean["items"], catalogue(clean), clean["sellers"])
+    found = {}
+    for limit, gathering in (("3", 3), ("2", 0)):
+        with session_settings(spark, {GROUP_LIMIT_SETTING: limit}), executions(spark) as ran:
+            found[limit] = export_reports(data, Selection(), store)
+        assert sum("REPARTITION_BY_COL" in record.physicalPlanDescription() for record in ran) == gathering
+    for name in ("category_sales", "product_sales", "seller_performance"):
+        assert_close(rows(found["3"][name]), rows(found["2"][name]))
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_stored_tables_take_zstd_unless_the_session_names_a_codec(spark, store, settings, codec):
+    with session_settings(spark, settings):
+        store.replace({"ids": spark.range(0, 10, 1, 1)})
+    (file,) = Path(store.folder.path).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
