replay_events_round_trip: stop rescanning the topic in limited runs

Symptom: A consumer run with a message limit read its whole batch, payloads included, up to five times to handle a third of it.
Evidence: At 10 times sf0.1, counting, cutting and loading the batch took 18.3 of 30.1 million rows read, because no filter or column choice reaches the scan behind a streaming batch.
Fix: Find the cut from one scan of the positions, then read the run's share of a folder topic with a pushed-down filter. Reuse counts that are already known, and reconcile the store in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2011 -> 1843 s, shuffle 7.12 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 55.22 -> 34.92 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 8857 -> 7642 s, shuffle 42.89 -> 42.71 GB, spill 0.17 -> 0.41 GB, read 347.77 -> 209.71 GB, longest task 58 -> 52 s, peak JVM execution memory of a task 260 -> 260 MB; with hot keys, at 1 GB of input CPU 1835 -> 2099 s, shuffle 7.12 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 55.22 -> 34.92 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -54,13 +54,19 @@ def event_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("event_type").agg(*named(event_count="count(*)", orders="count(DISTINCT order_id)"))
 
 
-def insert_new_events(changes: Changes, table: StreamTable, events: DataFrame) -> Written:
+def day_sizes(events: DataFrame) -> list[tuple[int, str]]:
+    """The number of events and the ISO date of each day, from the smallest day to the largest."""
+    return sorted((count, day.isoformat()) for day, count in events.groupBy("event_day").count().collect())
+
+
+def insert_new_events(changes: Changes, table: StreamTable, events: DataFrame, days: list | None = None) -> Written:
     """Insert the events that a table laid out `BY_DAY` lacks. They are read several times, so cache them.
 
     An event's id fixes its day, so only the batch's own days are searched. A day of which it has only a few
     late events is searched for those ids alone, which reads a page each instead of the whole day.
+    A caller who has their `day_sizes` already passes them as `days`.
     """
-    days = sorted((count, day.isoformat()) for day, count in events.groupBy("event_day").count().collect())
+    days = day_sizes(events) if days is None else days
     sparse = bisect_right(list(accumulate(count for count, _ in days)), MAX_LISTED_KEYS)
     thin, full = (_is_in("event_day", (f"DATE '{day}'" for _, day in some)) for some in (days[:sparse], days[sparse:]))
     ids = events.where(thin).select("event_id").collect() if table.name in changes.tables else []
@@ -77,9 +83,10 @@ def judged_messages(messages: DataFrame) -> DataFrame:
 def store_messages(judged: DataFrame, changes: Changes) -> tuple[DataFrame, Counter]:
     """Store a cached batch in both tables. Returns the new events, and how many messages had each outcome."""
     events = with_named(judged.where("reason IS NULL"), payload="string(payload)")
-    valid = events.count()
+    days = day_sizes(events)
+    valid = sum(count for count, _ in days)
     writes = {
-        "events": lambda: insert_new_events(changes, EVENTS, events),
+        "events": lambda: insert_new_events(changes, EVENTS, events, days),
         "rejected": lambda: _quarantine(changes, judged.where("reason IS NOT NULL")),
     }
     new, rejected = concurrently(judged.sparkSession, writes).values()

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from marketmill.functions.sql import named, with_named
+from marketmill.functions.sql import literal, named, with_named
 from marketmill.operators.frames import fill_counts, literal_rows, union_all
 from marketmill.session import cached
 from marketmill.sources.scratch import materialize
@@ -71,7 +71,8 @@ def round_trip(events: DataFrame, topic: FolderTopic, store: Store, runs: int) -
     """
     spark, fields = store.spark, ["event_id", "event_type", "order_id", "customer_id", "occurred_at"]
     source = materialize(accepted(as_messages(events)).select("message_key", "payload", *fields))
-    published = topic.send(source, stored=True) + topic.send(source, stored=True)
+    sent = topic.send(source, stored=True)
+    published = sent + topic.send(source, stored=True, count=sent)
     share = Until(max_messages=max(ceil(published / runs), 1))
     consumer, run_sizes = StreamRun(replace(CONSUME, apply=_store_and_count_types), topic, store, until=share), []
     while not run_sizes or run_sizes[-1]:
@@ -82,7 +83,6 @@ def round_trip(events: DataFrame, topic: FolderTopic, store: Store, runs: int) -
     report = _topic_census(topic.read(spark))
     for figures in (
         literal_rows(spark, counted, "event_type string, inserted bigint, duplicate bigint"),
-        stored.groupBy("event_type").agg(*named(first_occurred="min(occurred_at)", last_occurred="max(occurred_at)")),
         _differences(source.select(*fields), stored.select(*fields)),
     ):
         report = report.join(figures, "event_type", "left")
@@ -112,6 +112,16 @@ def _topic_census(messages: DataFrame) -> DataFrame:
 
 
 def _differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per event type, from one scan of each side: the first and last stored time, and the ids that differ."""
     signed = union_all([with_named(expected, sign="1"), with_named(stored, sign="-1")])
-    unmatched = signed.groupBy(*expected.columns).agg(*named(balance="sum(sign)")).where("balance != 0")
-    return unmatched.groupBy("event_type").agg(*named(differing_events="count(DISTINCT event_id)"))
+    # A type's number takes less memory than its name in the aggregate, which holds every event.
+    kinds = f"array({', '.join(map(literal, EVENT_TYPES))})"
+    numbered = with_named(signed, event_type=f"int(array_position({kinds}, event_type)) - 1")
+    events = numbered.groupBy(*expected.columns).agg(*named(balance="sum(sign)", is_stored="bool_or(sign < 0)"))
+    return events.groupBy(*named(event_type=f"get({kinds}, event_type)")).agg(
+        *named(
+            first_occurred="min(IF(is_stored, occurred_at, NULL))",
+            last_occurred="max(IF(is_stored, occurred_at, NULL))",
+            differing_events="count(DISTINCT IF(balance != 0, event_id, NULL))",
+        )
+    )

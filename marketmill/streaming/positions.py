@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from marketmill.functions.sql import Sql, literal, named
 
@@ -11,20 +11,30 @@ RANGES_PER_PASS = 4096
 
 
 def up_to(position: Sequence) -> Sql:
-    """Whether a message lies at that position or before it."""
+    """Whether a message lies at that position or before it. Nulls come first.
+
+    Bare columns are compared with constants, so the filter reaches a Parquet scan.
+    """
     topic, partition, offset = position
-    return f"({', '.join(POSITION)}) <= ({literal(topic)}, {partition}, {offset}L)"
+    reached = f"offset_id IS NULL OR offset_id <= {offset}L"
+    for column, value in (("partition_id", partition), ("topic", literal(topic))):
+        reached = f"{column} IS NULL OR {column} < {value} OR {column} = {value} AND ({reached})"
+    return f"({reached})"
+
+
+def offset_spans(messages: DataFrame, **finer: Sql) -> list[Row]:
+    """The `low` and `high` offset and the `size` of each partition, or of `finer` groups within it."""
+    extent = named(low="min(offset_id)", high="max(offset_id)", size="count(*)")
+    return messages.groupBy("topic", "partition_id", *named(**finer)).agg(*extent).collect()
 
 
-def nth_position(messages: DataFrame, rank: int) -> list:
+def nth_position(messages: DataFrame, rank: int, spans: Sequence[Row]) -> list:
     """The position of the message with that rank, counted from 1. There must be as many.
 
-    Nothing is sorted: counts by partition, and then by ever finer ranges of offsets, close in on it.
+    Nothing is sorted: the partitions' `offset_spans`, and then ever finer ones, close in on it.
     """
-    groups = ["topic", "partition_id"]
     while True:
-        counted = messages.groupBy(*groups).agg(*named(low="min(offset_id)", high="max(offset_id)", size="count(*)"))
-        for found in sorted(counted.collect()):
+        for found in sorted(spans):
             if rank <= found.size:
                 break
             rank -= found.size
@@ -35,4 +45,4 @@ def nth_position(messages: DataFrame, rank: int) -> list:
             f" AND offset_id BETWEEN {found.low} AND {found.high}"
         )
         width = (found.high - found.low) // RANGES_PER_PASS + 1
-        groups = ["topic", "partition_id", *named(step=f"(offset_id - ({found.low})) DIV {width}")]
+        spans = offset_spans(messages, step=f"(offset_id - ({found.low})) DIV {width}")

@@ -18,13 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.errors import MarketmillError, RunConflict
 from marketmill.functions.sql import named, with_named
-from marketmill.session import session_settings, still_unset
+from marketmill.session import cached, session_settings, still_unset
 from marketmill.sources.expiry import expire
 from marketmill.sources.files import Folder
 from marketmill.sources.store import Store
-from marketmill.streaming.positions import nth_position, up_to
+from marketmill.streaming.positions import nth_position, offset_spans, up_to
 from marketmill.streaming.tables import Changes, changing
-from marketmill.streaming.topics import Topic
+from marketmill.streaming.topics import FolderTopic, Topic
 
 TRIGGER_INTERVAL = "1 second"
 POLL_SECONDS = 0.2
@@ -123,12 +123,9 @@ class StreamRun:
                 batch.write.format("noop").mode("append").save()
             return
         self._interrupt_if(self._is_at_limit())
-        if progress["stopped_at"]:
-            batch = batch.where(f"NOT {up_to(progress['stopped_at'])}")
-        waiting = batch.count() if self._allowance else 0
-        stop_at = nth_position(batch, self._allowance) if self._allowance and waiting > self._allowance else None
+        batch, waiting, stop_at = self._share_of(batch, progress["stopped_at"])
         if not self.job.stateful:
-            batch = self.job.prepare(batch.where(up_to(stop_at)) if stop_at else batch)
+            batch = self.job.prepare(batch)
         with changing(self.store) as changes:
             totals = Counter(progress["totals"]) + Counter(self.job.apply(batch, changes))
             changes.notes[self._stream_id()] = {"last_batch": batch_id, "stopped_at": stop_at, "totals": dict(totals)}
@@ -139,6 +136,22 @@ class StreamRun:
             self._expired_at = time.monotonic()
         self._interrupt_if(stop_at is not None)
 
+    def _share_of(self, batch: DataFrame, stopped_at: list | None) -> tuple[DataFrame, int, list | None]:
+        """This run's rows of a batch. Under a limit, also how many were waiting, and where it stops if not all fit."""
+        unread = f"NOT {up_to(stopped_at)}" if stopped_at else "true"
+        if not self._allowance:
+            return batch.where(unread), 0, None
+        with cached(batch.where(unread).drop("message_key", "payload", "broker_time")) as positions:
+            spans = offset_spans(positions)
+            waiting = sum(span.size for span in spans)
+            stop_at = nth_position(positions, self._allowance, spans) if waiting > self._allowance else None
+            messages = self.topic.read_files_of(positions) if self._streams_positions() else batch
+        return messages.where(f"{unread} AND {up_to(stop_at)}" if stop_at else unread), waiting, stop_at
+
+    def _streams_positions(self) -> bool:
+        """No filter reaches the scan behind a batch, so a limited run reads its share of a folder by itself."""
+        return self.until.max_messages is not None and isinstance(self.topic, FolderTopic)
+
     def _progress(self) -> dict:
         recorded = self.store.current().notes.get(self._stream_id(), {})
         return {"last_batch": -1, "stopped_at": None, "totals": {}} | recorded
@@ -151,7 +164,7 @@ class StreamRun:
         spark = self.store.spark
         if self.job.stateful and set(self.store.current().notes) - {self._stream_id()}:
             raise RunConflict(f"{self.store.folder.path} was filled under other progress, and would count events twice")
-        messages = self.topic.stream(spark)
+        messages = self.topic.stream_positions(spark) if self._streams_positions() else self.topic.stream(spark)
         writer = (self.job.prepare(messages) if self.job.stateful else messages).writeStream.outputMode("update")
         writer = writer.foreachBatch(self.apply_batch).option("checkpointLocation", self._checkpoint.path)
         trigger = {"availableNow": True} if self.until.drained else {"processingTime": TRIGGER_INTERVAL}

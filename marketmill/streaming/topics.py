@@ -14,6 +14,7 @@ from marketmill.sources.files import Folder
 from marketmill.sources.scratch import materialized
 from marketmill.sources.store import DRAFTS, Store
 from marketmill.sources.tables import table_path
+from marketmill.streaming.positions import POSITION
 
 REPLAY_BATCHES = 3
 FILES_PER_CORE = 6
@@ -22,6 +23,8 @@ MIN_MESSAGES_PER_FILE = 4000
 # Where a folder topic keeps its end offsets. Spark's readers skip names that start with an underscore.
 _LEDGER = "_ledger"
 
+_FILE = "_metadata.file_path"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -66,32 +69,43 @@ class FolderTopic:
         reader = spark.readStream.schema(SOURCE_SCHEMAS[MESSAGES])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
+    def stream_positions(self, spark: SparkSession) -> DataFrame:
+        """The batches of `stream`, with only the position of each message and the `file` that holds it."""
+        return self.stream(spark).select(*POSITION, *named(file=_FILE))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return _read_messages(spark, [self.path])
 
+    def read_files_of(self, positions: DataFrame) -> DataFrame:
+        """All messages in the files that a batch of `stream_positions` names, which are `files_per_batch` at most."""
+        files = [row.file for row in positions.select("file").distinct().collect()]
+        return self.read(positions.sparkSession).where(F.col(_FILE).isin(files))
+
     def last_sent(self, spark: SparkSession) -> DataFrame:
         """The messages of the latest `send`."""
         files = Store(spark, f"{self.path}/{_LEDGER}").current().notes.get("files", [])
         return _read_messages(spark, [f"{self.path}/{name}" for name in files])
 
-    def send(self, messages: DataFrame, stored: bool = False) -> int:
+    def send(self, messages: DataFrame, stored: bool = False, count: int | None = None) -> int:
         """Append each message to the partition of its key, keeping their order. Counts those that can be read back.
 
         The files are written out of sight, and moved in only after their offsets are recorded as taken.
         The messages are read several times, so they are written down first unless they are `stored` already.
+        A caller who knows their `count` saves one of those reads. It only sets the number of tasks and files.
         """
         if not stored:
             with materialized(_in_turn(messages)) as queued:
-                return self._append(queued)
-        return self._append(_in_turn(messages))
+                return self._append(queued, count)
+        return self._append(_in_turn(messages), count)
 
-    def _append(self, messages: DataFrame) -> int:
+    def _append(self, messages: DataFrame, count: int | None) -> int:
         spark = messages.sparkSession
         folder, ledger = Folder(spark, self.path), Store(spark, f"{self.path}/{_LEDGER}")
         before = ledger.current()
         ends = before.notes.get("ends") or self._first_offsets(spark)
+        segments = _segment_count(spark, messages.count() if count is None else count)
         with ledger.folder.attempt(DRAFTS) as draft:
-            self._placed(messages, ends).write.mode("append").parquet(ledger.folder / draft)
+            self._placed(messages, ends, segments).write.mode("append").parquet(ledger.folder / draft)
             files = ledger.folder.names(draft)
             written = _read_messages(spark, [ledger.folder / f"{draft}/{name}" for name in files])
             counts = dict(written.groupBy("partition_id").count().collect())
@@ -110,12 +124,12 @@ class FolderTopic:
         first = self.read(spark).selectExpr("coalesce(max(offset_id) + 1, 0)").first()[0] if has_files else 0
         return [first] * (self.partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def _placed(self, queued: DataFrame, ends: list[int]) -> DataFrame:
+    def _placed(self, queued: DataFrame, ends: list[int], segments: int) -> DataFrame:
         """Keys are dealt to segments, one for each task. Every segment has a stretch of each partition's offsets.
 
         So neither writing a partition nor reading it falls to one task. Counts say where the stretches start.
         """
-        segments, stretch = _segment_count(queued), ["segment", "partition_id"]
+        stretch = ["segment", "partition_id"]
         dealt = with_named(
             queued,
             segment=f"int(pmod(xxhash64(message_key), {segments}))",
@@ -179,9 +193,8 @@ def _in_turn(messages: DataFrame) -> DataFrame:
     return messages.select("message_key", "payload", *named(turn="monotonically_increasing_id()"))
 
 
-def _segment_count(messages: DataFrame) -> int:
+def _segment_count(spark: SparkSession, count: int) -> int:
     """Enough to keep each task within the session's limit of rows, and to load all cores unless they would be tiny."""
-    spark, count = messages.sparkSession, messages.count()
     busy_cores = min(count // MIN_MESSAGES_PER_FILE, spark.sparkContext.defaultParallelism)
     return max(ceil(count / group_limit(spark)), busy_cores, 1)
 

@@ -76,9 +76,12 @@ def rows_scanned(spark: SparkSession, records: list, folder: str) -> int:
 
 def bytes_shuffled(spark: SparkSession, records: list) -> int:
     """How many bytes those `executions` have written to shuffles."""
-    history = spark.sparkContext._jsc.sc().statusStore()
-    stages = {int(stage) for record in records for stage in record.stages().mkString(" ").split()}
-    return sum(history.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, records))
+
+
+def records_read(spark: SparkSession, records: list) -> int:
+    """How many rows of any file, and blocks of any cache, the tasks of those `executions` have read."""
+    return sum(stage.inputRecords() for stage in _stages(spark, records))
 
 
 def as_csv(records, line_end="\n", **dialect) -> bytes:
@@ -92,6 +95,12 @@ def files_below(folder) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def _stages(spark: SparkSession, records: list) -> list:
+    history = spark.sparkContext._jsc.sc().statusStore()
+    stages = {int(stage) for record in records for stage in record.stages().mkString(" ").split()}
+    return [history.lastStageAttempt(stage) for stage in stages]
+
+
 def _is_inexact(value) -> bool:
     return isinstance(value, (float, list))
 

@@ -1,6 +1,8 @@
 import os
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,14 +15,15 @@ from marketmill.operators.frames import literal_rows
 from marketmill.plans.store_sql import query_store
 from marketmill.sources.store import Store
 from marketmill.streaming import consumer, counts, event_store, queries, runner, tables, timeline
-from marketmill.streaming.drill import CrashingRun
+from marketmill.streaming.drill import CrashingRun, round_trip
 from marketmill.streaming.events import as_messages
+from marketmill.streaming.positions import up_to
 from marketmill.streaming.runner import StreamJob, StreamRun, Until
 from marketmill.streaming.tables import StreamTable, changing
 from marketmill.streaming.topics import FolderTopic, archived_topic
 from tests import market
 from tests.market import event, message
-from tests.support import by_key, executions, files_below, rows, rows_scanned
+from tests.support import by_key, executions, files_below, records_read, rows, rows_scanned
 
 
 @pytest.fixture
@@ -175,6 +178,34 @@ def test_a_limit_is_exact_within_a_batch_and_goes_by_position(topic, store):
     assert StreamRun(consumer.QUARANTINE_ONLY, topic, store).totals() == {"rejected": 7}
 
 
+def test_a_limited_run_reads_the_positions_once_and_only_its_own_payloads(spark, tmp_path, store):
+    (tmp_path / "100% of a topic").mkdir()
+    topic = FolderTopic(str(tmp_path / "100% of a topic"))
+    for first in (0, 100, 200):
+        deliver(topic, *(message(offset, None) for offset in range(first, first + 100)))
+    for _ in range(3):
+        with executions(spark) as ran:
+            handled = StreamRun(consumer.QUARANTINE_ONLY, topic, store, until=Until(max_messages=100)).run()
+        # 300 positions, 100 messages, and a few cached blocks.
+        assert handled == {"rejected": 100} and 400 <= records_read(spark, ran) < 450
+
+
+@pytest.mark.parametrize("has_files", [True, False])
+def test_a_limit_keeps_copies_together_and_a_run_without_one_takes_the_rest(topic, store, has_files):
+    source = topic if has_files else SimpleNamespace(stream=topic.stream)
+    for offsets in ([], [0, 1, 1, 3, 4], [0, 5]):
+        deliver(topic, *(message(offset, None) for offset in offsets))
+    runs = [StreamRun(consumer.QUARANTINE_ONLY, source, store, until=Until(max_messages=n)) for n in (2, 1, None)]
+    assert [run.run()["rejected"] for run in runs] == [3, 1, 3]
+    assert rows(consumer.QUARANTINE.read(store).select("offset_id")) == [(0,), (1,), (3,), (4,), (5,)]
+
+
+def test_positions_are_ordered_like_tuples_with_nulls_first(spark):
+    positions = product([None, "a", "b", "c"], [None, 0, 1, 2], [None, 4, 5, 6])
+    messages = literal_rows(spark, positions, "topic string, partition_id int, offset_id bigint")
+    assert messages.where(f"{up_to(['b', 1, 5])} = ((topic, partition_id, offset_id) <= ('b', 1, 5L))").count() == 64
+
+
 def test_a_small_batch_reads_no_more_of_a_store_that_is_twenty_times_larger(spark, tmp_path):
     def events(first: int, last: int):
         columns = "string(id) AS order_id", "'c' AS customer_id", "'order_created' AS event_type"
@@ -208,3 +239,13 @@ def test_the_round_trip_handles_a_third_of_the_topic_in_each_run(spark, sound_di
     times = datetime(2023, 1, 10, 9), datetime(2023, 4, 2, 8)
     assert tuple(found.pop("order_created"))[1:] == (6, 3, 3, *times, 0, 0, [8, 8, 6, 0])
     assert [tuple(row)[1:4] for row in found.values()] == [(4, 2, 2)] * 4
+
+
+def test_the_round_trip_reconciles_repeated_and_invalid_events_in_one_scan_of_the_store(spark, topic, store):
+    days = [datetime(2023, 1, day) for day in (1, 2, 3)]
+    orders = [("twice", days[0]), ("twice", days[0]), ("once", days[1]), (None, days[2]), ("", days[2])]
+    events = literal_rows(spark, orders, "order_id string, occurred_at timestamp_ntz")
+    report = round_trip(events.selectExpr("*", "'c' AS customer_id", "'order_created' AS event_type"), topic, store, 1)
+    with executions(spark) as ran:
+        assert rows(report) == [("order_created", 6, 2, 4, *days[:2], 1, 0, [6, 0])]
+    assert rows_scanned(spark, ran, store.folder.path) == 2
