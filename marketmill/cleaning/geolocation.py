@@ -14,6 +14,7 @@ from marketmill.functions.text import fold_text, pad_zip
 from marketmill.model import LATITUDES, LONGITUDES
 from marketmill.operators.grouping import most_frequent
 from marketmill.operators.quantiles import exact_medians
+from marketmill.operators.slices import GROUP_SIZE
 from marketmill.sources.scratch import materialize
 
 ZIP = "geolocation_zip_code_prefix"
@@ -32,7 +33,8 @@ SKETCH_ACCURACY = 500
 def clean_geolocation(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ZIP prefix with a point in the country: median coordinates, most frequent city and state."""
     points, key = materialize(kept_points(raw)), [*within, ZIP]
-    places = exact_medians(points, key, [LAT, LNG]).join(_usual_names(points, key), key, "left")
+    names = materialize(_usual_names(points, key))
+    places = exact_medians(points, key, [LAT, LNG], sizes=names).join(names.drop(GROUP_SIZE), key, "left")
     return with_named(places, **{ZIP: pad_zip(ZIP)})
 
 
@@ -70,8 +72,12 @@ def discarded_points(raw: DataFrame) -> DataFrame:
 
 
 def _usual_names(points: DataFrame, key: list[str]) -> DataFrame:
-    """City and state are elected separately. Counting first means that each spelling is folded only once."""
+    """City and state are elected separately. Counting first means that each spelling is folded only once.
+
+    Every point votes twice, so the votes also give the GROUP_SIZE of each prefix.
+    """
     spellings = points.groupBy(*key, CITY, STATE).count()
     ballots = as_rows([{CITY: fold_text(CITY), STATE: "NULL"}, {CITY: "NULL", STATE: STATE}])
     votes = spellings.selectExpr(*key, ballots, "count").groupBy(*key, CITY, STATE).agg(*named(votes="sum(count)"))
-    return votes.groupBy(*key).agg(*named(**{name: most_frequent(name, "votes") for name in (CITY, STATE)}))
+    winners = {name: most_frequent(name, "votes") for name in (CITY, STATE)}
+    return votes.groupBy(*key).agg(*named(**winners, **{GROUP_SIZE: "sum(votes) DIV 2"}))

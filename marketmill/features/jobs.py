@@ -10,7 +10,7 @@ from marketmill.features.orders import order_features
 from marketmill.features.products import catalogue, product_features
 from marketmill.model import CLEAN_SCHEMAS, PERSON
 from marketmill.operators.compare import unmatched_keys
-from marketmill.operators.reconcile import Check, Reconciliation, Total, reconcile
+from marketmill.operators.reconcile import Check, Reconciliation, Total, Totals, reconcile
 from marketmill.quality import rulebook
 from marketmill.quality.findings import require
 from marketmill.sources.store import Store
@@ -37,11 +37,12 @@ def store_features(clean: Tables, store: Store, gated: bool = False) -> Tables:
         require_sound_sources(clean)
     with store.replacing() as draft:
         features = draft.build(
+            _checks(),
             orders=lambda _: order_features(clean),
             customers=lambda built: customer_features(built["orders"], clean["customers"]),
             products=lambda built: product_features(catalogue(clean), clean["items"], built["orders"]),
         )
-        outcome = reconcile_features(store.spark, clean, features)
+        outcome = reconcile_features(store.spark, clean, features, draft.totals)
         outcome.enforce()
         return {**features, RECONCILIATION: draft.write_one(RECONCILIATION, outcome.report)}
 
@@ -52,36 +53,44 @@ def store_order_sequence(clean: Tables, store: Store) -> DataFrame:
     return store.replace({"order_sequence": order_sequence(clean)})["order_sequence"]
 
 
-def reconcile_features(spark: SparkSession, clean: Tables, features: Tables) -> Reconciliation:
+def reconcile_features(
+    spark: SparkSession, clean: Tables, features: Tables, known: Totals | None = None
+) -> Reconciliation:
     """Twenty checks that no row, count or amount was lost or doubled on the way into the feature tables."""
-    tables = {name: clean[name] for name in SOURCES}
+    tables = {f"clean {name}": clean[name] for name in SOURCES}
     tables["product/order pairs"] = clean["items"].select("product_id", "order_id").distinct()
+    for name, key in FEATURE_KEYS.items():
+        tables[name], tables[f"unmatched {name}"] = features[name], unmatched_keys(features[name], clean[name], [key])
+    return reconcile(spark, tables, _checks(), known)
+
+
+def _checks() -> list[Check]:
     checks = []
     for name, key in FEATURE_KEYS.items():
-        built, unmatched = f"{name} features", f"unmatched {name}"
-        tables[built], tables[unmatched] = features[name], unmatched_keys(features[name], clean[name], [key])
-        entities = Total(name, f"count(DISTINCT {key})" if key == PERSON else "count(*)")
+        unmatched = f"unmatched {name}"
+        entities = Total(f"clean {name}", f"count(DISTINCT {key})" if key == PERSON else "count(*)")
         checks += [
-            Check(f"{name}: row count", Total(built), entities),
+            Check(f"{name}: row count", Total(name), entities),
             Check(f"{name}: full key population", Total(unmatched, "int(count(*) = 0)"), Total(unmatched, "1")),
         ]
+    scored = Total("clean reviews", "count(review_score)")
     checks += [
         _same_money("orders", "item value", "total_item_value", "items", "price"),
         _same_money("orders", "freight", "total_freight", "items", "freight_value"),
         _same_money("orders", "payments", "total_payment", "payments", "payment_value"),
-        _same_count("orders", "item count", "item_count", Total("items")),
-        _same_count("orders", "payment count", "payment_count", Total("payments")),
-        _same_count("orders", "review count", "int(has_review)", Total("reviews")),
+        _same_count("orders", "item count", "item_count", Total("clean items")),
+        _same_count("orders", "payment count", "payment_count", Total("clean payments")),
+        _same_count("orders", "review count", "int(has_review)", Total("clean reviews")),
         _same_money("customers", "spend", "total_spend", "payments", "payment_value"),
-        _same_count("customers", "order count", "order_count", Total("orders")),
-        _same_count("customers", "item count", "total_items_purchased", Total("items")),
-        _same_count("customers", "reviewed orders", "reviewed_order_count", Total("reviews", "count(review_score)")),
+        _same_count("customers", "order count", "order_count", Total("clean orders")),
+        _same_count("customers", "item count", "total_items_purchased", Total("clean items")),
+        _same_count("customers", "reviewed orders", "reviewed_order_count", scored),
         _same_money("products", "revenue", "revenue", "items", "price"),
         _same_money("products", "freight", "total_freight", "items", "freight_value"),
-        _same_count("products", "units sold", "units_sold", Total("items")),
+        _same_count("products", "units sold", "units_sold", Total("clean items")),
         _same_count("products", "product/order pairs", "order_count", Total("product/order pairs")),
     ]
-    return reconcile(spark, tables, checks)
+    return checks
 
 
 def _sum(table: str, column: str) -> Total:
@@ -89,8 +98,8 @@ def _sum(table: str, column: str) -> Total:
 
 
 def _same_money(table: str, label: str, column: str, source: str, amount: str) -> Check:
-    return Check(f"{table}: {label}", _sum(f"{table} features", column), _sum(source, amount), MONEY_TOLERANCE)
+    return Check(f"{table}: {label}", _sum(table, column), _sum(f"clean {source}", amount), MONEY_TOLERANCE)
 
 
 def _same_count(table: str, label: str, column: str, expected: Total) -> Check:
-    return Check(f"{table}: {label}", _sum(f"{table} features", column), expected)
+    return Check(f"{table}: {label}", _sum(table, column), expected)

@@ -49,14 +49,17 @@ def exact_quantiles(weighted: DataFrame, group: Sequence[str], quantiles: Mappin
     return neighbours.groupBy(*group).agg(*named(**{name: _value_at(at) for name, at in positions.items()}))
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
     """One row per group with the median of each of `columns`, from plain rows without nulls in them.
 
     A group that has been counted and found small is sorted as an array, which is several times faster
     than a window. Crowded groups go through `exact_quantiles`. Materialize `rows` if it is costly.
+    `sizes` are counts that the caller has already, as for `split_crowded`.
     """
     limit = min(group_limit(rows.sparkSession), MAX_ARRAY_VALUES)
-    ordinary, crowd = split_crowded(rows.select(*group, *columns), group, limit)
+    ordinary, crowd = split_crowded(rows.select(*group, *columns), group, limit, sizes)
     values = {name: identifier(name) for name in columns}
     lists = ordinary.groupBy(*group).agg(
         *named(**{name: f"sort_array(collect_list(double({value})))" for name, value in values.items()})

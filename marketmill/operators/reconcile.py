@@ -1,15 +1,15 @@
 """Reconciling derived tables with their sources, one total against another."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from marketmill.errors import DataError
 from marketmill.functions.numbers import as_money
-from marketmill.functions.sql import Sql, literal
+from marketmill.functions.sql import Sql, literal, named
 from marketmill.operators.frames import literal_rows, union_all
 from marketmill.sources.tables import Tables
 
@@ -24,6 +24,9 @@ class Total:
     aggregate: Sql = "count(*)"
 
 
+Totals = Mapping[Total, Decimal | None]
+
+
 @dataclass(frozen=True)
 class Check:
     """Two totals that must agree. Two unknown totals do; an unknown and a known one do not."""
@@ -51,21 +54,53 @@ class Reconciliation:
             raise DataError(f"Reconciliation failed: {'; '.join(self.failures)}")
 
 
-def reconcile(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> Reconciliation:
-    """Compute all totals, with one scan of each table that yields a single row, and compare them."""
-    wanted = defaultdict(list)
-    for total in dict.fromkeys(total for check in checks for total in (check.actual, check.expected)):
-        wanted[total.table].append(total)
+class TotalsTap:
+    """Takes the totals that `checks` need of `tables` while an action reads all their rows anyway.
+
+    None of these totals may be over DISTINCT values, which Spark cannot observe.
+    """
+
+    def __init__(self, tables: Tables, checks: Sequence[Check]):
+        self._wanted = {table: totals for table, totals in _by_table(checks).items() if table in tables}
+        self._observations = {table: Observation() for table in self._wanted}
+        self.tables = dict(tables)
+        for table, totals in self._wanted.items():
+            values = named(**{f"total_{number}": as_money(total.aggregate) for number, total in enumerate(totals)})
+            self.tables[table] = tables[table].observe(self._observations[table], *values)
+
+    def result(self) -> Totals:
+        """Waits for the action on `tables` to finish."""
+        found = {}
+        for table, totals in self._wanted.items():
+            seen = self._observations[table].get
+            found |= {total: seen[f"total_{number}"] for number, total in enumerate(totals)}
+        return found
+
+
+def reconcile(
+    spark: SparkSession, tables: Tables, checks: Sequence[Check], known: Totals | None = None
+) -> Reconciliation:
+    """Compute the totals that are not `known`, with one scan of each table that yields one row, and compare all."""
+    found = dict(known or {})
+    wanted = _by_table(checks, without=found)
 
     def totals_of(table: str) -> DataFrame:
         values = ", ".join(as_money(total.aggregate) for total in wanted[table])
         return tables[table].selectExpr(f"{literal(table)} AS name", f"array({values}) AS totals")
 
-    computed = union_all(map(totals_of, wanted)).collect()
-    found = {total: value for name, values in computed for total, value in zip(wanted[name], values, strict=True)}
+    computed = union_all(map(totals_of, wanted)).collect() if wanted else []
+    found |= {total: value for name, values in computed for total, value in zip(wanted[name], values, strict=True)}
     rows = []
     for check in checks:
         actual, expected = found[check.actual], found[check.expected]
         rows.append((check.name, actual, expected, check.passes(actual, expected)))
     failures = [f"{name} is {actual}, not {expected}" for name, actual, expected, passed in rows if not passed]
     return Reconciliation(literal_rows(spark, rows, REPORT_SCHEMA), failures)
+
+
+def _by_table(checks: Sequence[Check], without: Container[Total] = ()) -> dict[str, list[Total]]:
+    wanted = defaultdict(list)
+    for total in dict.fromkeys(total for check in checks for total in (check.actual, check.expected)):
+        if total not in without:
+            wanted[total.table].append(total)
+    return wanted

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketmill.operators.joins import join_nulls_equal
 from marketmill.sources.scratch import materialize
 
-SLICE = "_slice"
+SLICE, GROUP_SIZE = "_slice", "_rows"
 
 # A group with more rows than this is crowded.
 GROUP_LIMIT_SETTING = "spark.marketmill.groupRowsPerTask"
@@ -44,15 +44,20 @@ def may_be_crowded(rows: DataFrame, group: Sequence[str], limit: int | None = No
     return (sizes.agg(F.max("count")).first()[0] or 0) > (limit or group_limit(rows.sparkSession))
 
 
-def split_crowded(rows: DataFrame, group: Sequence[str], limit: int | None = None) -> tuple[DataFrame, Crowd | None]:
+def split_crowded(
+    rows: DataFrame, group: Sequence[str], limit: int | None = None, sizes: DataFrame | None = None
+) -> tuple[DataFrame, Crowd | None]:
     """The rows of ordinary groups, and those of groups beyond the session's or the given limit, if any.
 
-    `rows` is read several times, so materialize it if it is costly to compute.
+    `rows` is read several times, so materialize it if it is costly to compute. A table of `sizes`, with
+    the GROUP_SIZE of every group, saves counting them.
     """
     spark = rows.sparkSession
     limit = limit or group_limit(spark)
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
-    crowded_rows = sizes.agg(F.sum("_rows")).first()[0]
+    if sizes is None:
+        sizes = rows.groupBy(*group).agg(F.count("*").alias(GROUP_SIZE))
+    sizes = sizes.where(f"{GROUP_SIZE} > {limit}")
+    crowded_rows = sizes.agg(F.sum(GROUP_SIZE)).first()[0]
     if not crowded_rows:
         return rows, None
     keys = materialize(sizes.select(*group))

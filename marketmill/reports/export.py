@@ -10,7 +10,7 @@ from marketmill.functions.numbers import as_money, money_sum
 from marketmill.functions.sql import literal, named
 from marketmill.model import PERSON
 from marketmill.operators.frames import union_all
-from marketmill.operators.reconcile import Check, Reconciliation, Total, reconcile
+from marketmill.operators.reconcile import Check, Reconciliation, Total, Totals, reconcile
 from marketmill.operators.slices import may_be_crowded
 from marketmill.reports import assortment, delivery, retention, sales
 from marketmill.reports.population import Selection, dated
@@ -111,28 +111,30 @@ def export_reports(data: ReportData, selection: Selection, store: Store) -> Tabl
         return reports[name].coalesce(1).sortWithinPartitions(*ranking, *REPORT_KEYS[name])
 
     with store.replacing() as draft:
-        written = draft.write(LazyTables(reports, for_reading), "csv")
-        cross_check(store.spark, written).enforce()
+        written = draft.write(LazyTables(reports, for_reading), "csv", _cross_checks())
+        cross_check(store.spark, written, draft.totals).enforce()
     return written
 
 
-def cross_check(spark: SparkSession, reports: Tables) -> Reconciliation:
+def cross_check(spark: SparkSession, reports: Tables, known: Totals | None = None) -> Reconciliation:
     """Every breakdown must add up to the overview, and every cohort must start with all its members."""
+    return reconcile(spark, reports, _cross_checks(), known)
 
+
+def _cross_checks() -> list[Check]:
     def adds_up(report: str, part: str, whole: str) -> Check:
         return Check(f"{report}: {whole}", Total(report, f"coalesce(sum({part}), 0)"), _overall(whole))
 
     with_revenue = ("monthly_sales", "category_sales", "product_sales", "seller_performance", "geography")
     with_orders = ("monthly_sales", "geography", "review_delivery")
     complete_cohorts = "IF(month_offset = 0 AND retention_rate = 1, cohort_size, 0)"
-    checks = [
+    return [
         *(adds_up(report, "item_revenue", "item_revenue") for report in with_revenue),
         *(adds_up(report, "order_count", "order_count") for report in with_orders),
         adds_up("customer_rfm", "frequency", "order_count"),
         adds_up("customer_activity", "new_customers", "customer_count"),
         adds_up("customer_cohorts", complete_cohorts, "customer_count"),
     ]
-    return reconcile(spark, reports, checks)
 
 
 def report_sizes(reports: Tables) -> DataFrame:

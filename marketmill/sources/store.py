@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from marketmill.errors import StoreError
 from marketmill.functions.sql import Sql, named
 from marketmill.operators.fingerprint import Fingerprint
+from marketmill.operators.reconcile import Check, Totals, TotalsTap
 from marketmill.session import concurrently
 from marketmill.sources.files import Folder
 from marketmill.sources.scratch import scratch_folder
@@ -175,18 +176,23 @@ class Draft:
         self._store, self._folder = store, folder
         self.parts: dict[str, list[Part]] = {}
         self.notes: dict = {}
+        self.totals: Totals = {}
 
-    def write(self, tables: Tables, file_format: str = "parquet") -> Tables:
-        """Write the tables side by side, read each back to verify it, and return the stored copies."""
-        return self._all_at_once(LazyTables(tables, lambda name: self._write_typed(name, tables[name], file_format)))
+    def write(self, tables: Tables, file_format: str = "parquet", checks: Sequence[Check] = ()) -> Tables:
+        """Write the tables side by side, read each back to verify it, and return the stored copies.
 
-    def build(self, **builders: Callable[[Tables], DataFrame]) -> Tables:
+        That read also takes the `totals` that `checks` need of these tables.
+        """
+        stored = LazyTables(tables, lambda name: self._write_typed(name, tables[name], file_format))
+        return self._all_at_once(stored, checks)
+
+    def build(self, checks: Sequence[Check] = (), /, **builders: Callable[[Tables], DataFrame]) -> Tables:
         """Like `write`, for tables that are built from the stored copies of each other.
 
         Each builder is given those copies, and waits only for the ones that it takes.
         """
         stored = LazyTables(builders, lambda name: self._write_typed(name, builders[name](stored), "parquet"))
-        return self._all_at_once(stored)
+        return self._all_at_once(stored, checks)
 
     def write_one(self, name: str, frame: DataFrame, file_format: str = "parquet", verify: bool = True) -> DataFrame:
         """Write one table. A column SHELF is not stored: it names the subfolder for its row."""
@@ -203,11 +209,13 @@ class Draft:
         self.write_one(name, frame, file_format, verify=False)
         return read_back(self._store.spark, self._store.folder / self.parts[name][0].folder, frame.schema, file_format)
 
-    def _all_at_once(self, tables: LazyTables) -> Tables:
+    def _all_at_once(self, tables: LazyTables, checks: Sequence[Check]) -> Tables:
         """Write the tables side by side, and verify them together."""
         stored = concurrently(self._store.spark, {name: partial(getitem, tables, name) for name in tables})
         written = {name: Fingerprint(part.rows, part.digest) for name, (part,) in self.parts.items()}
-        require_fingerprints(stored, written)
+        tap = TotalsTap(stored, checks)
+        require_fingerprints(tap.tables, written)
+        self.totals = {**self.totals, **tap.result()}
         return stored
 
 

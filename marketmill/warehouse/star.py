@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.features.products import catalogue
 from marketmill.model import PERSON
-from marketmill.operators.reconcile import Check, Reconciliation, Total, reconcile
+from marketmill.operators.reconcile import Check, Reconciliation, Total, Totals, reconcile
 from marketmill.sources.store import Draft, Store
 from marketmill.sources.tables import Tables, require_columns
 from marketmill.warehouse import dimensions, facts
@@ -34,16 +34,16 @@ def refresh_star(clean: Tables, store: Store) -> Tables:
     with store.replacing() as draft:
         star = _write_star(clean, draft)
         require_columns(star, STAR_SCHEMAS, typed=True)
-        outcome = reconcile_star(store.spark, clean, star)
+        outcome = reconcile_star(store.spark, clean, star, draft.totals)
         store.child(VALIDATION).replace({VALIDATION: outcome.report}, passed=not outcome.failures)
         outcome.enforce()
     return star
 
 
-def reconcile_star(spark: SparkSession, clean: Tables, star: Tables) -> Reconciliation:
+def reconcile_star(spark: SparkSession, clean: Tables, star: Tables, known: Totals | None = None) -> Reconciliation:
     """Nine exact checks of rows and money in the star schema against its sources."""
     sources = {check.expected.table: clean[check.expected.table] for check in STAR_CHECKS}
-    return reconcile(spark, {**sources, **star}, STAR_CHECKS)
+    return reconcile(spark, {**sources, **star}, STAR_CHECKS, known)
 
 
 def _write_star(clean: Tables, draft: Draft) -> Tables:
@@ -52,6 +52,7 @@ def _write_star(clean: Tables, draft: Draft) -> Tables:
         return dimensions.dim_geography(keys, clean["geolocation"])
 
     return draft.build(
+        STAR_CHECKS,
         dim_customer=lambda _: dimensions.dim_customer(clean["customers"]),
         dim_geography=lambda _: geography(),
         dim_product=lambda _: dimensions.dim_product(catalogue(clean)),

@@ -7,10 +7,10 @@ import pytest
 from marketmill.errors import DataError, SourceError
 from marketmill.model import TABLES, source_name
 from marketmill.operators.frames import literal_rows
-from marketmill.quality import queries, rules
+from marketmill.quality import queries, rulebook, rules
 from marketmill.quality.categories import category_findings
 from marketmill.quality.columns import ColumnSet
-from marketmill.quality.findings import find_violations
+from marketmill.quality.findings import count_violations, find_violations
 from marketmill.quality.gates import run_gate
 from marketmill.quality.outliers import outlier_findings
 from marketmill.quality.profile import approximate_profile, profile
@@ -46,6 +46,28 @@ def test_nulls_break_only_the_rules_that_are_about_nulls(spark):
     assert found["invalid_range"].message == "child (n), invalid_range: 3 of 6 rows have a value < 0 or > 5"
 
 
+@pytest.mark.parametrize("export", [market.sound(), market.awkward(), dict.fromkeys(TABLES, [])])
+def test_row_rules_count_the_same_with_and_without_key_rules(spark, export):
+    tables, checks = market.frames(spark, export), [*rulebook.gate_rules(False), *rulebook.parsable_times()]
+    checks = [rule for rule in checks if rule.check != rules.DUPLICATES or not TABLES[rule.table].keyed_when_raw]
+    of_rows, of_keys = (
+        count_violations(tables, [rule for rule in checks if isinstance(rule, kind)])
+        for kind in (rules.RowRule, rules.KeyRule)
+    )
+    assert rows(count_violations(tables, checks)) == rows(of_rows.union(of_keys))
+
+
+@pytest.mark.parametrize("kind, keys", [("string", ["#1", "#2", "##1", "#", ""]), ("bigint", [1, 2, 3, 4, 5])])
+def test_no_key_is_mistaken_for_a_broken_row_rule(spark, kind, keys):
+    table = literal_rows(spark, [(key, -1) for key in (*keys, keys[0], None, None)], f"id {kind}, n int")
+    found = count_violations({"t": table}, [*rules.primary_key("t", "id"), rules.in_range("t", "n", 0)])
+    assert rows(found.select("check_name", "finding_count", "row_count")) == [
+        ("invalid_range", 8, 8),
+        ("null_key", 2, 8),
+        ("unique_values", 2, 8),
+    ]
+
+
 def test_spelling_variants_and_disallowed_values(spark):
     values = [" Vila É", "vila e", "vila e", None, *"gfedcba"]
     columns = ColumnSet({"t": literal_rows(spark, zip(values), "city string")})

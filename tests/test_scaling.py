@@ -8,14 +8,18 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from marketmill.cleaning.geolocation import clean_geolocation
 from marketmill.cleaning.tables import clean_payments, open_cleaned
 from marketmill.features.orders import order_features
 from marketmill.features.products import catalogue
+from marketmill.model import RAW_SCHEMAS
+from marketmill.operators.frames import literal_rows
 from marketmill.operators.joins import lookup
+from marketmill.operators.reconcile import Check, Total, reconcile
 from marketmill.operators.slices import GROUP_LIMIT_SETTING, SLICE, cut_into_slices, split_crowded
 from marketmill.quality import queries as quality
 from marketmill.quality.findings import list_violations
-from marketmill.quality.rules import primary_key
+from marketmill.quality.rules import in_range, no_copies, primary_key
 from marketmill.reports import queries as reports
 from marketmill.reports.export import ReportData, export_reports
 from marketmill.reports.population import Selection
@@ -23,7 +27,8 @@ from marketmill.session import session_settings
 from marketmill.sources.csv_tables import read_csv
 from marketmill.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, without_leftovers
 from marketmill.warehouse import queries as warehouse
-from tests.support import as_csv, assert_close, bytes_shuffled, executions, final_plan, rows
+from marketmill.warehouse.star import refresh_star
+from tests.support import as_csv, assert_close, bytes_shuffled, executions, final_plan, records_read, rows, rows_scanned
 
 HOT_KEY = "md5(string(IF(id % 3 = 0, 0, id)))"
 
@@ -142,6 +147,40 @@ def test_a_composite_key_that_holds_is_checked_without_shuffling_it(spark):
     assert (repeats.check_name, repeats.finding_count) == ("unique_values", 2)
 
 
+@pytest.mark.parametrize("key_rules", [primary_key("t", "key"), [no_copies("t", ["key", "id"])]])
+def test_row_rules_share_the_scan_of_a_key_rule(spark, key_rules):
+    table = materialize(spark.range(100).selectExpr("string(id) AS key", "id"))
+    with executions(spark) as ran:
+        (found,) = list_violations({"t": table}, [*key_rules, in_range("t", "id", 10)])
+    assert (found.finding_count, records_read(spark, ran)) == (10, 100)
+
+
+def test_points_are_read_for_names_and_medians_but_not_to_be_counted(spark):
+    points = [(1, -n / 100, -50.0, None if n else "Vila", None) for n in range(101)]
+    raw = literal_rows(spark, [*points, *points, (None, -1.0, -50.0, "x", "y")], RAW_SCHEMAS["geolocation"])
+    with executions(spark) as ran:
+        assert rows(clean_geolocation(raw)) == [("00001", -0.5, -50.0, "vila", None)]
+    assert records_read(spark, ran) < 3 * len(points)
+    for limit, is_crowded in (("101", False), ("100", True)):
+        with session_settings(spark, {GROUP_LIMIT_SETTING: limit}), executions(spark) as ran:
+            assert rows(clean_geolocation(raw)) == [("00001", -0.5, -50.0, "vila", None)]
+        assert any("LeftAnti" in record.physicalPlanDescription() for record in ran) == is_crowded
+
+
+def test_a_fact_table_is_verified_and_reconciled_by_one_read(spark, clean, store):
+    with executions(spark) as ran:
+        star = refresh_star(clean, store)
+    assert rows_scanned(spark, ran, "/fact_order_items") == star["fact_order_items"].count() > 0
+
+
+@pytest.mark.parametrize("values", [[], [None], [2, 2, None, -7]])
+def test_totals_taken_while_verifying_equal_those_of_a_separate_scan(spark, store, values):
+    checks = [Check("sum", Total("t", "sum(n) / 4"), Total("t")), Check("known", Total("t", "count(n)"), Total("t"))]
+    with store.replacing() as draft:
+        stored = draft.write({"t": literal_rows(spark, zip(values), "n int")}, checks=checks)
+    assert rows(reconcile(spark, {}, checks, draft.totals).report) == rows(reconcile(spark, stored, checks).report)
+
+
 def test_baskets_multiply_their_rows_only_if_an_order_is_crowded(spark, clean):
     ordinary = order_features(clean)
     with session_settings(spark, {GROUP_LIMIT_SETTING: "2"}):
