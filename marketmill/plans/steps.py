stepwise_csv_to_reports: parse the CSV export once per run

Symptom: A run of all five steps inspected, parsed and staged the nine CSV files twice, once for the raw gate and once for cleaning.
Evidence: At 10 times sf0.1, one reading of the export takes 59 stages and 5.1 million of the run's 34.0 million rows read.
Fix: Open the export when the first step needs it and give both steps those tables, so cleaning also gets exactly the rows that passed the gate. Each new run and each stand-alone command still reads the files itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2305 -> 2045 s, shuffle 5.77 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 8.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 7288 -> 6060 s, shuffle 36.83 -> 36.46 GB, spill 0.00 -> 0.00 GB, read 79.04 -> 53.59 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2316 -> 1932 s, shuffle 5.75 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 9.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -5,6 +5,7 @@ input is missing or breaks a rule; a gate stores its findings first.
 """
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -32,12 +33,16 @@ _REVENUE_COLUMNS = ("price", "total_item_value", "revenue", "item_revenue")
 
 
 def run_steps(source: Source, outputs: Store, selection: Selection = ALL_ORDERS) -> DataFrame:
-    """Run the STEPS into child stores of `outputs` until one fails, and size up what this run has stored."""
+    """Run the STEPS into child stores of `outputs` until one fails, and size up what this run has stored.
+
+    The raw gate and cleaning share one reading of the export, so cleaning gets exactly the rows that have passed.
+    """
     spark, stores = outputs.spark, {step: outputs.child(step) for step in STEPS}
+    raw = cache(lambda: source.open(spark))
     clean, features = stores["clean"].published, stores["features"].published
     actions = {
-        "raw_gate": lambda store: run_gate(source.open(spark), store, cleaned=False).enforce(),
-        "clean": lambda store: store_cleaned(source.open(spark), store),
+        "raw_gate": lambda store: run_gate(raw(), store, cleaned=False).enforce(),
+        "clean": lambda store: store_cleaned(raw(), store),
         "clean_gate": lambda store: run_gate(clean(), store, cleaned=True).enforce(),
         "features": lambda store: store_features(clean(), store, gated=True),
         "reports": lambda store: export_reports(ReportData.of_steps(clean(), features()), selection, store),

@@ -5,13 +5,14 @@ from decimal import Decimal
 
 import pytest
 
+from marketmill.cleaning.tables import cleaned_tables
 from marketmill.cli import main
 from marketmill.model import DELIVERED_FILES, RAW_SCHEMAS, TABLES
 from marketmill.plans.delivery_load import delivery_totals, load_deliveries
 from marketmill.plans.steps import STEPS, run_steps
 from marketmill.sources.exports import Source
 from tests import market
-from tests.support import as_csv, by_key, files_below, rows
+from tests.support import as_csv, by_key, executions, files_below, rows, rows_scanned
 
 FILES = {name: f"shop {name.upper()}.txt" for name in TABLES}
 
@@ -73,6 +74,22 @@ def test_the_steps_lead_from_files_of_any_name_to_reports(tmp_path, store):
     assert [row.item_revenue for row in found.values() if row.item_revenue is not None] == [98] * 9
 
 
+def test_a_run_of_the_steps_reads_the_files_once_and_the_next_run_reads_them_anew(spark, tmp_path, store):
+    source = export(tmp_path / "csv", items=(b"15.00", b""))
+    points = tmp_path / "csv" / FILES["geolocation"]
+    points.write_bytes(points.read_bytes() + points.read_bytes().partition(b"\n")[2] + b"\n,,,,\n")
+    with executions(spark) as opening:
+        raw = source.open(spark)
+    with executions(spark) as running:
+        run_steps(source, store)
+    assert rows_scanned(spark, running, source.path) == rows_scanned(spark, opening, source.path) > 0
+    for name, expected in cleaned_tables(raw).items():
+        assert rows(store.child("clean").published()[name]) == rows(expected)
+
+    (tmp_path / "csv" / FILES["sellers"]).write_bytes(as_csv([RAW_SCHEMAS["sellers"].names]))
+    assert [row.step for row in run_steps(source, store).collect()] == ["raw_gate"]
+
+
 @pytest.mark.parametrize(
     ("fault", "steps"),
     [((b"15.00", b"15.005"), []), ((b"north", b"nomad"), ["raw_gate"]), ((b"2023-01-20", b"soon"), ["raw_gate"])],
